@@ -1,12 +1,19 @@
 """Where sessions leave the shopping funnel, and how fast they move through it."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import MINUTE, SECOND
+from footfall.functions.dates import SECOND
 from footfall.functions.events import FUNNEL_STEPS, is_named, step_order
 from footfall.marts.sessions import SESSION_KEY, STEP_COLUMNS, session_events, session_rollup
-from footfall.operators.ordered import collect_traces
+from footfall.operators.joins import with_group_values
+from footfall.operators.traces import collect_traces
+from footfall.sources.scratch import materialize
+
+# A session with more funnel events is followed by joins instead of as an array.
+LONGEST_TRACE = 20_000
 
 
 def dropoff_by_device(staged: DataFrame) -> DataFrame:
@@ -27,13 +34,15 @@ def dropoff_by_device(staged: DataFrame) -> DataFrame:
     )
 
 
-def funnel_in_order(staged: DataFrame) -> DataFrame:
+def funnel_in_order(staged: DataFrame, longest_trace: int = LONGEST_TRACE) -> DataFrame:
     """Per date and step: the sessions that got there step by step, and their mean time to do so."""
-    events = session_events(staged.where(is_named(*FUNNEL_STEPS)))
-    traces = collect_traces(
-        events, SESSION_KEY[::-1], step_order(F.col("event_name")), _possible_progress, [MINUTE]
+    events = session_events(staged.where(is_named(*FUNNEL_STEPS))).select(
+        *SESSION_KEY,
+        F.col("event_timestamp").alias("time"),
+        step_order(F.col("event_name")).alias("step"),
     )
-    progress = traces.select("event_date", _progress(F.col("trace"), F.lit(1))["time"].alias("at"))
+    traces = collect_traces(materialize(events), SESSION_KEY, _progress_by_joins, longest_trace)
+    progress = traces.select("event_date", _progress(F.col("trace"))["time"].alias("at"))
 
     def seconds_to(index: int) -> Column:
         return (F.unix_micros(F.get("at", index)) - F.unix_micros(F.get("at", 0))) / SECOND
@@ -46,21 +55,30 @@ def funnel_in_order(staged: DataFrame) -> DataFrame:
     return per_date.where(F.col("steps")[0]["sessions"] > 0).select("event_date", F.inline("steps"))
 
 
-def _progress(trace: Column, first_step: Column) -> Column:
-    """The earliest events of a trace that take the steps from `first_step` on, one by one."""
+def _progress(trace: Column) -> Column:
+    """The earliest events of a trace that take the steps one by one."""
 
     def advance(taken: Column, event: Column) -> Column:
-        is_next = event["step"] == first_step + F.size(taken)
+        is_next = event["step"] == F.size(taken) + 1
         return F.when(is_next, F.array_append(taken, event)).otherwise(taken)
 
     return F.aggregate(trace, F.slice(trace, 1, 0), advance)
 
 
-def _possible_progress(stretch: Column) -> Column:
-    """The events of a stretch that a session would use, whichever step it needs on entering it."""
-    needed_steps = F.sequence(F.lit(1), F.lit(len(FUNNEL_STEPS)))
-    used = F.flatten(F.transform(needed_steps, lambda step: _progress(stretch, step)))
-    return F.sort_array(F.array_distinct(used))
+def _progress_by_joins(events: DataFrame) -> DataFrame:
+    """The same events as `_progress` picks, for sessions of any size: one pass per step."""
+    time, step = F.col("time"), F.col("step")
+
+    def earliest(candidates: DataFrame) -> DataFrame:
+        return materialize(candidates.groupBy(*SESSION_KEY, step).agg(F.min(time).alias("time")))
+
+    reached = [earliest(events.where(step == 1))]
+    for number in range(2, len(FUNNEL_STEPS) + 1):
+        both = reached[-1].unionByName(events.where(step == number))
+        ready_at = F.min(F.when(step < number, time))
+        timed = with_group_values(both, SESSION_KEY, "time", ready_at=ready_at)
+        reached.append(earliest(timed.where((step == number) & (time >= F.col("ready_at")))))
+    return reduce(DataFrame.unionByName, reached)
 
 
 def _step(index: int, **measures: Column) -> Column:

@@ -23,8 +23,8 @@ from footfall.marts.purchases import orders, purchased_items, transactions
 from footfall.marts.sessions import sessions
 from footfall.marts.staging import read_staged
 from footfall.sources.inputs import DEFAULT_AS_OF, read_input
+from footfall.sources.parquet import store
 from footfall.sources.scratch import scratch_folder
-from footfall.sources.tables import store
 
 
 def sessions_across_midnight(spark: SparkSession, data_dir: str) -> DataFrame:

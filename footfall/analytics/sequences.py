@@ -1,47 +1,71 @@
 """Finding the sequences of events that many sessions contain."""
 
-from collections.abc import Callable
-from functools import reduce
-from operator import gt, lt
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DAY, MINUTE
 from footfall.functions.nulls import all_present
 from footfall.marts.sessions import VISIT_KEY
-from footfall.operators.ordered import collect_traces
+from footfall.operators.joins import lookup_side, with_group_values
+from footfall.operators.traces import collect_traces
 from footfall.sources.scratch import materialize
 
 MIN_SUPPORT = 0.05
 STEPS = ("step_1", "step_2", "step_3", "step_4")
 
+# A session with more events is first reduced to those that decide what it contains.
+LONGEST_TRACE = 1000
 
-def frequent_sequences(staged: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+
+def frequent_sequences(
+    staged: DataFrame, min_support: float = MIN_SUPPORT, longest_trace: int = LONGEST_TRACE
+) -> DataFrame:
     """The sequences of two to four event names found in at least `min_support` of all sessions.
 
-    A session contains a sequence if it has those events at strictly rising times. Sequences are
-    grown one name at a time, and only frequent ones are grown further.
+    A session contains a sequence if it has those events at strictly rising times. Every part of a
+    frequent sequence is frequent itself, so rarer names are left out from the start.
     """
-    events = staged.where(all_present(*VISIT_KEY, "event_name"))
-    traces = collect_traces(events, VISIT_KEY, F.col("event_name"), _decisive_events, [MINUTE, DAY])
-    shapes = materialize(_shapes(traces))
-    all_sessions = F.lit(shapes.agg(F.sum("sessions")).first()[0]).cast("long")
-
-    matches = shapes.withColumn("consumed", F.lit(0))
+    if min_support <= 0:
+        raise ValueError("The support must be positive")
+    named = staged.where(all_present(*VISIT_KEY, "event_name"))
+    time = F.unix_micros("event_timestamp").alias("time")
+    events = materialize(named.select(*VISIT_KEY, time, "event_name"))
+    all_sessions = events.select(*VISIT_KEY).distinct().count()
+    names = _frequent_names(events, all_sessions, min_support)
+
+    vocabulary = F.lit(names).cast("array<string>")
+    code = F.array_position(vocabulary, F.col("event_name")).cast("int") - 1
+    coded = events.select(*VISIT_KEY, "time", code.alias("step")).where(F.col("step") >= 0)
+    thin = partial(_decisive_events, codes=range(len(names)))
+    shapes = materialize(_shapes(collect_traces(coded, VISIT_KEY, thin, longest_trace)))
+    sequences = _grown(shapes, all_sessions, min_support)
+    return sequences.withColumns({step: F.get(vocabulary, step) for step in STEPS})
+
+
+def _frequent_only(counts: DataFrame, all_sessions: int, min_support: float) -> DataFrame:
+    shares = counts.withColumn("support", F.col("sessions") / all_sessions)
+    return shares.where(F.col("support") >= min_support)
+
+
+def _frequent_names(events: DataFrame, all_sessions: int, min_support: float) -> list[str]:
+    """They number at most the distinct names of an average session, divided by the support."""
+    counts = events.groupBy("event_name").agg(F.count_distinct(*VISIT_KEY).alias("sessions"))
+    frequent = _frequent_only(counts, all_sessions, min_support)
+    return sorted(row.event_name for row in frequent.collect())
+
+
+def _grown(shapes: DataFrame, all_sessions: int, min_support: float) -> DataFrame:
+    """Grow sequences one name at a time, and only the frequent ones further."""
+    matches = _extended(shapes.withColumn("consumed", F.lit(0)), STEPS[0])
     found = []
-    for length, step in enumerate(STEPS, start=1):
+    for length, step in enumerate(STEPS[1:], start=2):
         sequence = list(STEPS[:length])
         matches = _extended(matches, step)
-        frequent = materialize(
-            matches.groupBy(sequence)
-            .agg(F.sum("sessions").alias("sessions"))
-            .withColumn("support", F.col("sessions") / all_sessions)
-            .where(F.col("support") >= min_support)
-        )
-        matches = matches.join(frequent, sequence, "left_semi")
-        found.append(frequent)
-    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found[1:])
+        counts = matches.groupBy(sequence).agg(F.sum("sessions").alias("sessions"))
+        found.append(lookup_side(_frequent_only(counts, all_sessions, min_support)))
+        matches = matches.join(found[-1], sequence, "left_semi")
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
     return union.select(*STEPS, "sessions", "support")
 
 
@@ -56,7 +80,9 @@ def _shapes(traces: DataFrame) -> DataFrame:
         "times", lambda time: F.size("times") + 1 - F.array_position("backwards", time).cast("int")
     )
     alike = backwards.groupBy("names", through.alias("through"))
-    return alike.agg(F.count("*").alias("sessions"))
+    # A shape is a few bytes but much work, so shapes must not be packed into tasks by their size.
+    cores = traces.sparkSession.sparkContext.defaultParallelism
+    return alike.agg(F.count("*").alias("sessions")).repartition(cores, "names", "through")
 
 
 def _extended(matches: DataFrame, step: str) -> DataFrame:
@@ -67,32 +93,18 @@ def _extended(matches: DataFrame, step: str) -> DataFrame:
     return extended.withColumn("consumed", F.element_at("through", place))
 
 
-def _decisive_events(stretch: Column) -> Column:
-    """The events of a stretch that suffice to match all its sequences of up to four names.
+def _decisive_events(events: DataFrame, codes: range) -> DataFrame:
+    """The events of each session that suffice to match all its sequences of up to four names.
 
     Any match can be moved so that its first two events come as early and its last two as late as
-    possible. Such events number at most about twice the square of the distinct names.
+    possible. The first and last occurrences of the names cut a session into phases, and each of
+    those events is the first or last of its name in some phase.
     """
-    kept = F.array_union(_outermost(stretch, gt), _outermost(F.reverse(stretch), lt))
-    return F.sort_array(kept)
-
-
-def _outermost(events: Column, comes_after: Callable[[Column, Column], Column]) -> Column:
-    """The first event of each name, and the first of each name after any of those."""
-
-    def followers(first: Column) -> Column:
-        later = F.filter(events, lambda event: comes_after(event["time"], first["time"]))
-        return F.array_append(_first_of_each_name(later), first)
-
-    return F.flatten(F.transform(_first_of_each_name(events), followers))
-
-
-def _first_of_each_name(events: Column) -> Column:
-    def pick(held: Column) -> Column:
-        names = held["step"]
-        return F.transform(
-            F.array_distinct(names),
-            lambda name: F.element_at(held, F.array_position(names, name).cast("int")),
-        )
-
-    return F.transform(F.array(events), pick)[0]
+    time, step = F.col("time"), F.col("step")
+    ends = [pick(F.when(step == code, time)) for code in codes for pick in (F.min, F.max)]
+    bounded = with_group_values(events, VISIT_KEY, "time", ends=F.array(*ends))
+    sides = (F.sign(time - F.col("ends")[index]) for index in range(len(ends)))
+    phase = sum(F.zeroifnull(side) for side in sides)
+    outermost = F.array(F.min(time), F.max(time)).alias("times")
+    per_phase = bounded.groupBy(*VISIT_KEY, step, phase).agg(outermost)
+    return per_phase.select(*VISIT_KEY, F.explode(F.array_distinct("times")).alias("time"), step)

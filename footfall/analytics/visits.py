@@ -9,6 +9,7 @@ from footfall.functions.events import is_named
 from footfall.functions.nulls import all_present
 from footfall.marts.sessions import VISIT_KEY
 from footfall.marts.staging import with_dates
+from footfall.operators.joins import lookup_side
 from footfall.sources.scratch import materialize
 
 INACTIVITY_MINUTES = 30
@@ -93,7 +94,10 @@ def automated_visitor_days(
         .when(is_burst, "burst")
         .when(is_shared, "many_sessions")
     )
-    days = totals.join(_peak_events(events), _VISITOR_DAY)
+    # A day with fewer events than a burst cannot hold one, which spares most of the sweep.
+    suspects = lookup_side(totals.where((F.col("events") >= burst_events) | is_shared))
+    peaks = _peak_events(events.join(suspects, _VISITOR_DAY, "left_semi"))
+    days = suspects.join(peaks, _VISITOR_DAY)
     return days.where(is_burst | is_shared).withColumn("reason", reason)
 
 

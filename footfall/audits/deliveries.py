@@ -1,8 +1,5 @@
 """Screening, profiling and deduplicating the raw export."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +9,13 @@ from footfall.functions.nulls import all_present
 from footfall.functions.parameters import int_parameter, repeats_parameter
 from footfall.marts.staging import STAGED_PARAMETERS
 from footfall.sources.schema import EXPORT, RAW_EVENT, require_fields
-from footfall.threads import map_concurrently
 
 # The faults that stop a strict build or fail a check. The others only keep a row out of some marts.
 REJECTING_FAULTS = ("bad_date", "no_name", "repeated_parameter")
 
+# This folder holds two tables: `verdict=accepted`, fit for a strict run, and `verdict=quarantined`.
+SCREENED_EVENTS = "screened_events"
+
 
 def faults() -> dict[str, Column]:
     """The faults that a row of the export can have."""
@@ -32,30 +31,21 @@ def faults() -> dict[str, Column]:
 
 
 def screen_export(export: DataFrame, target: str) -> DataFrame:
-    """Split the export into `accepted_events` and `quarantine/events`; count faults per day.
+    """Split the export into accepted and quarantined rows, and count each day's faults.
 
     `export` must be read with the schema that its files have, so that it can be compared with the
-    declared one. Quarantined rows carry the list of all their faults.
+    declared one. It is scanned once. Every stored row carries the list of its `faults`, and the
+    counts are taken from those lists.
     """
     require_fields(export.schema, EXPORT)
     found = F.array_compact(F.array(*(F.when(test, name) for name, test in faults().items())))
-    outputs = {
-        f"{target}/accepted_events": export.where(~_is_rejected()),
-        f"{target}/quarantine/events": export.where(_is_rejected()).withColumn("faults", found),
-    }
-    map_concurrently(
-        export.sparkSession, lambda path: outputs[path].write.parquet(path, "overwrite"), outputs
-    )
-    return fault_counts(export)
-
-
-def fault_counts(export: DataFrame) -> DataFrame:
-    """Per UTC day of delivery: the rows, those with each fault, and those rejected."""
-    return export.groupBy(utc_date("received_at").alias("received_date")).agg(
-        F.count("*").alias("events"),
-        *(F.count_if(test).alias(name) for name, test in faults().items()),
-        F.count_if(_is_rejected()).alias("rejected"),
+    verdict = F.when(_is_rejected(), "quarantined").otherwise("accepted")
+    screened = export.withColumn("faults", found).withColumn("verdict", verdict)
+    folder = f"{target}/{SCREENED_EVENTS}"
+    screened.write.option("partitionOverwriteMode", "static").parquet(
+        folder, mode="overwrite", partitionBy="verdict"
     )
+    return _fault_counts(export.sparkSession.read.schema(screened.schema).parquet(folder))
 
 
 def parameter_usage(export: DataFrame) -> DataFrame:
@@ -92,9 +82,17 @@ def distinct_events(export: DataFrame) -> DataFrame:
     )
 
 
+def _fault_counts(screened: DataFrame) -> DataFrame:
+    """Per UTC day of delivery: the rows, those with each fault, and those rejected."""
+    return screened.groupBy(utc_date("received_at").alias("received_date")).agg(
+        F.count("*").alias("events"),
+        *(F.count_if(F.array_contains("faults", name)).alias(name) for name in faults()),
+        F.count_if(_is_rejected()).alias("rejected"),
+    )
+
+
 def _is_rejected() -> Column:
-    tests = faults()
-    return reduce(or_, (tests[name] for name in REJECTING_FAULTS))
+    return F.arrays_overlap("faults", F.lit(list(REJECTING_FAULTS)))
 
 
 def _first_entry_without_key() -> Column:

@@ -16,8 +16,8 @@ from footfall.operators.merge import upsert_unique
 from footfall.plans.merging import lookback_start
 from footfall.sources.export import dated_between
 from footfall.sources.inputs import DEFAULT_AS_OF, input_path, read_input
+from footfall.sources.parquet import store
 from footfall.sources.scratch import materialize, scratch_folder
-from footfall.sources.tables import store
 
 
 def validate_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

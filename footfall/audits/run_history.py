@@ -146,6 +146,7 @@ def _figure_changes(events: DataFrame) -> DataFrame:
     ).where(received_at.isNotNull())
 
     sales = events.where(is_transaction())
+    sales = materialize(sales.select("event_date", "transaction_id", received_at, "revenue_usd"))
     new_orders = sales.groupBy("event_date", "transaction_id").agg(
         F.min(received_at).alias("received_at"), F.lit(1).alias("total_purchases")
     )

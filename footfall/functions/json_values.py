@@ -1,7 +1,7 @@
 """Reading JSON against a schema, telling a value of the wrong type from an absent one.
 
-`from_json` can do neither: it refuses quoted integers and accepts any JSON as text. Here the line
-is parsed once into a variant, and the schema is walked to build two expressions over it.
+`from_json` alone can't: it refuses quoted integers and accepts any JSON as text. Here it reads only
+the nesting. The values are kept as variants, which remember their JSON type, checked and then cast.
 """
 
 from functools import reduce
@@ -20,52 +20,69 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null.
 
-    The parser stops at the end of the first value. Reading the text as the content of an array
-    makes it notice whatever follows the object.
-    """
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(looks_like_object, _only_element(values))
+def parse_untyped(text: Column, schema: StructType) -> Column:
+    """Parse the text, for `typed_object`. Keep the result in a column, so it is parsed once."""
+    envelope = (
+        StructType()
+        .add("values", ArrayType(_with_variant_values(schema)))
+        .add("complete", "boolean")
+        .add("unreadable", "string")
+    )
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "unreadable"}
+    return F.from_json(_in_envelope(text), envelope, options)
 
 
-def fits_type(value: Column, data_type: DataType) -> Column:
-    """Whether a variant is null or can be read as the type, at every depth; never null.
+def typed_object(parsed: Column, schema: StructType) -> Column:
+    """The parsed text as a struct, or null unless it is one object whose known fields all fit.
 
-    Integers may be quoted. Fields that the type doesn't name are ignored.
+    Integers may be quoted. Absent fields are null, and those the schema doesn't name are ignored.
     """
-    is_null = value.isNull() | F.is_variant_null(value)
-    return is_null | F.coalesce(_has_type(value, data_type), F.lit(False))
+    value = F.get(parsed["values"], 0)
+    is_single = parsed["unreadable"].isNull() & parsed["complete"] & (F.size(parsed["values"]) == 1)
+    return F.when(is_single & _fits(value, schema), value.try_cast(schema))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object, with whatever fields; never null."""
+    envelope = F.from_json(
+        _in_envelope(text), "values ARRAY<STRUCT<>>, complete BOOLEAN", _STANDARD_JSON
+    )
+    return F.to_json(envelope).eqNullSafe(_in_envelope(F.lit("{}")))
+
 
+def _in_envelope(text: Column) -> Column:
+    """The parser stops after the first value. Inside an envelope, it must read all of the text."""
+    return F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
 
-def _has_type(value: Column, data_type: DataType) -> Column:
+
+def _with_variant_values(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
-        shallow = StructType([StructField(name, VariantType()) for name in data_type.names])
-        return F.forall(
-            F.array(value.try_cast(shallow)),
-            lambda members: reduce(
-                and_,
-                (fits_type(members[field.name], field.dataType) for field in data_type),
-                members.isNotNull(),
-            ),
+        return StructType(
+            [StructField(field.name, _with_variant_values(field.dataType)) for field in data_type]
         )
     if isinstance(data_type, ArrayType):
-        elements = value.try_cast("array<variant>")
-        return F.forall(elements, lambda element: fits_type(element, data_type.elementType))
+        return ArrayType(_with_variant_values(data_type.elementType))
+    return VariantType()
+
+
+def _fits(value: Column, data_type: DataType) -> Column:
+    """Whether every variant in the value is null or of its declared type."""
+    if isinstance(data_type, StructType):
+        return reduce(and_, (_fits(value[field.name], field.dataType) for field in data_type))
+    if isinstance(data_type, ArrayType):
+        return value.isNull() | F.forall(value, lambda entry: _fits(entry, data_type.elementType))
+    return value.isNull() | F.is_variant_null(value) | _has_type(value, data_type)
+
+
+def _has_type(variant: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
-        return F.schema_of_variant(value) == "STRING"
+        return F.schema_of_variant(variant) == "STRING"
     if isinstance(data_type, LongType):
-        is_whole = value.try_cast("string").rlike(r"^-?[0-9]+\z")
-        return is_whole & value.try_cast("bigint").isNotNull()
+        is_whole = variant.try_cast("string").rlike(r"^-?[0-9]+\z")
+        return is_whole & variant.try_cast("bigint").isNotNull()
     if isinstance(data_type, DoubleType):
-        return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+        return F.schema_of_variant(variant).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     raise TypeError(f"No JSON form is defined for {data_type.simpleString()}")
-
-
-def _only_element(values: Column) -> Column:
-    """The element of a one-element array. The lambda evaluates `values` just once."""
-    return F.transform(F.array(values), lambda held: F.when(F.size(held) == 1, held[0]))[0]

@@ -18,12 +18,13 @@ def int_parameter(key: str) -> Column:
 
 def text_parameter(key: str) -> Column:
     """The text of the first entry with exactly this key."""
-    return F.get("event_params.value.string_value", _first_index(key))
+    return _value(key)["string_value"]
 
 
 def parameter_as_text(key: str) -> Column:
     """A parameter that is sent in either type: its text or, failing that, its integer as text."""
-    return F.coalesce(text_parameter(key), int_parameter(key).cast("string"))
+    value = _value(key)
+    return F.coalesce(value["string_value"], value["int_value"].cast("string"))
 
 
 def repeats_parameter(keys: Iterable[str]) -> Column:
@@ -34,6 +35,10 @@ def repeats_parameter(keys: Iterable[str]) -> Column:
     return F.when(_has_repeats(sent), _has_repeats(entries)).otherwise(False)
 
 
+def _value(key: str) -> Column:
+    return F.get("event_params", _first_index(key))["value"]
+
+
 def _first_index(key: str) -> Column:
     return (F.array_position("event_params.key", key) - 1).cast("int")
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.nulls import all_present
+from footfall.operators.calendar import dates_in
 from footfall.sources.scratch import materialize
-from footfall.sources.tables import dates_in
 
 FORECAST_DAYS = 7
 # Smaller forecasts, negative ones included, are reported as 0.

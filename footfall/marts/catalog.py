@@ -1,6 +1,6 @@
 """The five marts as stored tables: their columns, keys and layout."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from footfall.functions.aggregates import sum_or_zero
 from footfall.marts import purchases, sessions
 from footfall.sources.tables import DatedTable, MissingTableError
+from footfall.threads import map_concurrently
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -118,8 +119,13 @@ class MartStore:
 
     def table(self, mart: Mart) -> DatedTable:
         """The mart's stored table."""
-        schema = StructType.fromDDL(mart.columns)
-        return DatedTable(self.spark, f"{self.root}/{mart.name}", schema, mart.cluster_by)
+        return DatedTable(
+            self.spark,
+            f"{self.root}/{mart.name}",
+            StructType.fromDDL(mart.columns),
+            mart.cluster_by,
+            few_rows=mart.key == ("event_date",),
+        )
 
     def quarantine(self, mart: Mart) -> DatedTable:
         """The source rows that merges into the mart set aside, with the run that did so."""
@@ -130,17 +136,28 @@ class MartStore:
         """All stored rows of the mart."""
         return self.table(mart).read()
 
-    def require_built(self) -> None:
-        """Fail unless all marts exist: part of a mart must not pass for a whole one."""
-        missing = [mart.name for mart in MARTS if not self.table(mart).exists()]
+    def read_all(self, marts: Sequence[Mart] = MARTS) -> dict[Mart, DataFrame]:
+        """The stored rows of several marts, whose files are listed side by side."""
+        return dict(zip(marts, map_concurrently(self.spark, self.read, marts, len(marts))))
+
+    def register_views(self) -> None:
+        """Offer each mart, as it is stored now, to Spark SQL under its name."""
+        for mart, rows in self.read_all().items():
+            rows.createOrReplaceTempView(mart.name)
+
+    def require_built(self, marts: Sequence[Mart] = MARTS) -> None:
+        """Fail unless the marts exist: part of a mart must not pass for a whole one."""
+        missing = [mart.name for mart in marts if not self.table(mart).exists()]
         if missing:
             raise MissingTableError(f"Not built yet in {self.root}: {', '.join(missing)}")
 
     def control_totals(self) -> DataFrame:
         """Row count and control total of every mart and date, as stored."""
-        return reduce(DataFrame.unionByName, map(self._control_totals_of, MARTS))
+        totals = (_control_totals(mart, rows) for mart, rows in self.read_all().items())
+        return reduce(DataFrame.unionByName, totals)
+
 
-    def _control_totals_of(self, mart: Mart) -> DataFrame:
-        total = sum(sum_or_zero(F.col(name).cast("double")) for name in mart.control_columns)
-        per_date = self.read(mart).groupBy(F.lit(mart.name).alias("mart"), "event_date")
-        return per_date.agg(F.count("*").alias("row_count"), total.alias("control_total"))
+def _control_totals(mart: Mart, rows: DataFrame) -> DataFrame:
+    total = sum(sum_or_zero(F.col(name).cast("double")) for name in mart.control_columns)
+    per_date = rows.groupBy(F.lit(mart.name).alias("mart"), "event_date")
+    return per_date.agg(F.count("*").alias("row_count"), total.alias("control_total"))

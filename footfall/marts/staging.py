@@ -1,6 +1,7 @@
 """The staging view: the nested export as flat, typed columns. Every mart reads it."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,15 +62,7 @@ def flatten_events(
         )
         is_unambiguous = ~repeats_parameter(STAGED_PARAMETERS)
         export = export.where(F.assert_true(is_unambiguous, message).isNull())
-    return export.select(
-        "event_date",
-        F.timestamp_micros("event_timestamp").alias("event_timestamp"),
-        "event_name",
-        "user_pseudo_id",
-        *(read(key).alias(name) for name, (key, read) in PARAMETER_COLUMNS.items()),
-        *(F.col(field).alias(name) for name, field in FIELD_COLUMNS.items()),
-        *extra,
-    )
+    return export.select(*_staged_columns(), *extra)
 
 
 def with_dates(events: DataFrame, strict: bool = False) -> DataFrame:
@@ -80,3 +73,16 @@ def with_dates(events: DataFrame, strict: bool = False) -> DataFrame:
 def read_staged(spark: SparkSession, data_dir: str, table: str = "event_export") -> DataFrame:
     """The staged events of one of a data folder's exports."""
     return flatten_events(read_input(spark, data_dir, table))
+
+
+@cache
+def _staged_columns() -> tuple[Column, ...]:
+    """Built once, because every job needs them and each takes several calls into the JVM."""
+    return (
+        F.col("event_date"),
+        F.timestamp_micros("event_timestamp").alias("event_timestamp"),
+        F.col("event_name"),
+        F.col("user_pseudo_id"),
+        *(read(key).alias(name) for name, (key, read) in PARAMETER_COLUMNS.items()),
+        *(F.col(field).alias(name) for name, field in FIELD_COLUMNS.items()),
+    )

@@ -1,9 +1,16 @@
-"""Filling the gaps in a series of dates."""
+"""The dates that some rows have, and the gaps between them."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def dates_in(rows: DataFrame, column: str = "event_date") -> list[date | None]:
+    """The distinct dates of some rows: a list bounded by the calendar, not by the rows."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
+
+
 def every_date(rows: DataFrame, column: str = "event_date") -> DataFrame:
     """One row per calendar date from the first to the last date of `rows`."""
     span = rows.agg(F.sequence(F.min(column), F.max(column)).alias("dates"))

@@ -5,9 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.sources.scratch import materialize
+
 # The most parts into which one group is split.
 SALTS = 4096
 
+# The largest table that is broadcast, measured as JSON text.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def lookup_side(rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Prepare the smaller side of a join: compute it, measure it and, if it is small, broadcast it.
+
+    A larger side reaches the join through a plain shuffle, which lets adaptive execution split the
+    other side's oversized partitions.
+    """
+    rows = materialize(rows)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= max_broadcast_bytes else rows
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

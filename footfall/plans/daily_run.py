@@ -4,13 +4,12 @@ import logging
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from footfall.marts.catalog import MARTS, MartStore
+from footfall.marts.catalog import MartStore
 from footfall.marts.staging import flatten_events
 from footfall.plans.merging import LOOKBACK_DAYS, MergeRules, lookback_start
-from footfall.plans.quality import check_tables
+from footfall.plans.quality import check_tables, failed_checks
 from footfall.plans.refresh import Refresh
 from footfall.plans.run_log import Run, RunLog
 from footfall.reports.dashboard import publish_reports
@@ -60,14 +59,8 @@ def run_daily(
 
     rules = MergeRules(null_safe, strict)
     Refresh(marts, events, since, rules, run.run_id, threads, progress).apply(strict_input=strict)
-    failed_checks = _failed_checks(marts, events)
+    results = check_tables(flatten_events(events), marts.read_all(), target)
     progress("checks stored")
     publish_reports(marts, threads)
     progress("reports stored")
-    return run_log.finish(run, failed_checks)
-
-
-def _failed_checks(marts: MartStore, export: DataFrame) -> list[str]:
-    tables = {"staging": flatten_events(export), **{mart.name: marts.read(mart) for mart in MARTS}}
-    failed = check_tables(tables, marts.root).where(~F.col("passed")).collect()
-    return sorted(f"{row.check_name}({row.table_name}.{row.column_name})" for row in failed)
+    return run_log.finish(run, failed_checks(results))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.nulls import all_present
 from footfall.marts.catalog import DAILY_METRICS, EVENT_MARTS, MartStore
+from footfall.operators.calendar import dates_in
+from footfall.operators.joins import lookup_side
 from footfall.plans.refresh import stored_daily_metrics
-from footfall.sources.scratch import materialize
-from footfall.sources.tables import DatedTable, dates_in
+from footfall.sources.tables import DatedTable
 from footfall.threads import map_concurrently
 
 VISITOR = "user_pseudo_id"
@@ -19,10 +20,8 @@ def erase(marts: MartStore, requests: DataFrame) -> None:
     an interrupted erasure also corrects them. The export is not changed: erase the visitors there
     too, or the next run that reads their dates brings them back.
     """
-    marts.require_built()
-    # Materialized ids reach the joins below through a plain shuffle if they are too many to be
-    # broadcast, which lets adaptive execution split the partition of a very busy visitor.
-    visitors = materialize(requests.where(all_present(VISITOR)).select(VISITOR).distinct())
+    marts.require_built(EVENT_MARTS)
+    visitors = lookup_side(requests.where(all_present(VISITOR)).select(VISITOR).distinct())
     tables = [marts.table(mart) for mart in EVENT_MARTS]
     tables += [table for table in map(marts.quarantine, EVENT_MARTS) if table.exists()]
     map_concurrently(marts.spark, lambda table: _erase_from(table, visitors), tables)
@@ -30,6 +29,7 @@ def erase(marts: MartStore, requests: DataFrame) -> None:
 
 
 def _erase_from(table: DatedTable, visitors: DataFrame) -> None:
+    table.publish()
     affected = dates_in(table.read().join(visitors, VISITOR, "left_semi"))
     if affected:
         table.replace_dates(table.read(affected).join(visitors, VISITOR, "left_anti"), affected)

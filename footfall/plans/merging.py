@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.marts.catalog import Mart, MartStore
+from footfall.operators.calendar import dates_in
 from footfall.operators.merge import upsert, upsert_unique
-from footfall.sources.tables import DatedTable, dates_in
+from footfall.sources.tables import DatedTable
 
 # Days before the as-of date that a daily run processes again, to pick up late events.
 LOOKBACK_DAYS = 3

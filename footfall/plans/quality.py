@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.marts.catalog import Mart
 from footfall.operators.checks import CheckKind, ColumnCheck, run_checks
-from footfall.sources.tables import store
+from footfall.sources.parquet import store
 
 CHECKS = (
     ColumnCheck("staging", "event_date", CheckKind.NOT_NULL),
@@ -22,11 +23,12 @@ CHECKS = (
 )
 
 
-def check_tables(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
+def check_tables(staged: DataFrame, marts: Mapping[Mart, DataFrame], target: str) -> DataFrame:
     """Run all checks on staging and the marts, and return the results as stored.
 
     They go to the table `check_results`, and their overall verdict to `check_status`.
     """
+    tables = {"staging": staged, **{mart.name: rows for mart, rows in marts.items()}}
     results = store(run_checks(tables, CHECKS), f"{target}/check_results")
     verdict = results.agg(
         F.when(F.bool_and("passed"), "pass").otherwise("fail").alias("status"),
@@ -35,3 +37,9 @@ def check_tables(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     )
     store(verdict, f"{target}/check_status")
     return results
+
+
+def failed_checks(results: DataFrame) -> list[str]:
+    """The checks that did not pass, each named like `not_null(sessions.event_date)`."""
+    failed = results.where(~F.col("passed")).collect()
+    return sorted(f"{row.check_name}({row.table_name}.{row.column_name})" for row in failed)

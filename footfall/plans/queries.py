@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.marts import catalog
 from footfall.marts.catalog import Mart, MartStore
-from footfall.marts.daily import daily_metrics_of_events
-from footfall.marts.staging import read_staged
+from footfall.marts.daily import daily_metrics
+from footfall.marts.staging import flatten_events
 from footfall.plans.backfill import backfill
 from footfall.plans.daily_run import run_daily
 from footfall.plans.erasure import erase
 from footfall.plans.merging import MergeRules, lookback_start
 from footfall.plans.quality import check_tables
-from footfall.plans.refresh import Refresh
+from footfall.plans.refresh import Refresh, build_rows
 from footfall.reports.dashboard import long_form, publish_reports
 from footfall.sources.inputs import DEFAULT_AS_OF, input_path, read_input
 from footfall.sources.scratch import scratch_folder
@@ -55,7 +55,7 @@ def daily_run_restart(
         if step == stop_at:
             raise _PlannedStop(step)
 
-    marts = _after_full_refresh(spark, data_dir)
+    marts = _built(spark, data_dir)
     export = input_path(data_dir, "event_reexport")
     with suppress(_PlannedStop):
         run_daily(spark, export, marts.root, as_of, threads=1, progress=stop)
@@ -90,13 +90,11 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared checks on staging and the marts, and tell which fail."""
-    staged = read_staged(spark, data_dir)
-    tables = {
-        "staging": staged,
-        **{mart.name: mart.build(staged) for mart in catalog.EVENT_MARTS},
-        catalog.DAILY_METRICS.name: daily_metrics_of_events(staged),
-    }
-    return check_tables(tables, scratch_folder(spark))
+    export = read_input(spark, data_dir, "event_export")
+    rows = build_rows(export, catalog.EVENT_MARTS)
+    daily = daily_metrics(rows[catalog.SESSIONS], rows[catalog.TRANSACTIONS])
+    marts = {**rows, catalog.DAILY_METRICS: daily}
+    return check_tables(flatten_events(export), marts, scratch_folder(spark))
 
 
 def merge_sessions(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from footfall.marts.catalog import DAILY_METRICS, FUNNEL, PURCHASED_ITEMS, Mart, MartStore
 from footfall.reports import figures
+from footfall.sources.parquet import store
 from footfall.sources.scratch import materialize
-from footfall.sources.tables import store
 from footfall.threads import DEFAULT_THREADS, map_concurrently
 
 
@@ -40,9 +40,10 @@ REPORTS = (
 
 def publish_reports(marts: MartStore, threads: int = DEFAULT_THREADS) -> dict[str, DataFrame]:
     """Replace the tables `reports/<name>` from the stored marts and return them as stored."""
-    inputs = {mart: marts.read(mart) for mart in {report.mart for report in REPORTS}}
-    # Most reports read the daily metrics, which lie in one small file per date: open those once.
-    inputs[DAILY_METRICS] = materialize(inputs[DAILY_METRICS].hint("rebalance"))
+    inputs = marts.read_all(list({report.mart for report in REPORTS}))
+    # Most reports read the daily metrics: one row per date, each in a file of its own. Gathered
+    # once, those rows need no further shuffle.
+    inputs[DAILY_METRICS] = materialize(inputs[DAILY_METRICS]).coalesce(1)
 
     def publish(report: Report) -> tuple[str, DataFrame]:
         rows = report.compute(inputs[report.mart])

@@ -10,13 +10,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.dates import parse_event_date
 from footfall.sources.files import Files
+from footfall.sources.parquet import arranged_for_writing, read_partitions
 from footfall.sources.schema import EXPORT
-from footfall.sources.tables import read_partitions
 
 SHARD_PREFIX = "events_"
 UNDATED_SHARD = f"{SHARD_PREFIX}undated"
 SHARDED_EXPORT = StructType([*EXPORT.fields, StructField("shard", StringType())])
 
+# A stream works off a backlog in batches of this size, so a failure costs no more than one.
+STREAM_BATCH_SIZE = "100g"
+
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file, a folder or a glob such as `raw/events_*` with the declared schema.
@@ -27,12 +30,10 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXPORT).parquet(path)
 
 
-def stream_export(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_export(spark: SparkSession, path: str, batch_size: str = STREAM_BATCH_SIZE) -> DataFrame:
     """Read the Parquet files at or below `path` as a stream, each file once."""
-    reader = spark.readStream.schema(EXPORT).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    reader = spark.readStream.schema(EXPORT)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_size).parquet(path)
 
 
 def dated_between(export: DataFrame, first: date, last: date = date.max) -> DataFrame:
@@ -51,7 +52,7 @@ def dated_between(export: DataFrame, first: date, last: date = date.max) -> Data
 def write_shards(export: DataFrame, folder: str) -> None:
     """Store the export in a new folder, with one subfolder `shard=events_<date>` per day."""
     sharded = export.select(*EXPORT.names, _shard_name().alias("shard"))
-    sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+    arranged_for_writing(sharded, "shard").write.partitionBy("shard").parquet(folder)
 
 
 def read_shards(spark: SparkSession, folder: str, pattern: str = f"{SHARD_PREFIX}*") -> DataFrame:

@@ -1,93 +1,111 @@
 """Loading JSON-lines exports into a typed table of raw events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.functions.dates import parse_event_date
-from footfall.functions.json_values import fits_type, parse_json_object
+from footfall.functions.json_values import is_json_object, parse_untyped, typed_object
 from footfall.functions.nulls import all_present
 from footfall.functions.parameters import int_parameter, text_parameter
+from footfall.operators.calendar import dates_in
 from footfall.sources.files import Files
-from footfall.sources.schema import EVENT_LINES, RAW_EVENT
+from footfall.sources.parquet import (
+    arranged_for_writing,
+    partition_name,
+    read_if_present,
+    read_partitions,
+)
+from footfall.sources.schema import EVENT_LINES, EXPORT, RAW_EVENT
 from footfall.sources.scratch import materialize
-from footfall.sources.tables import DatedTable, dates_in, empty_frame
 
 LOADED = "loaded"
 LINE_KEY = ["file_name", "line_id"]
 
-LOADED_EVENTS = StructType(
-    [
-        *(EVENT_LINES[name] for name in LINE_KEY),
-        StructField("event_date", DateType()),
-        *(field for field in RAW_EVENT if field.name != "event_date"),
-    ]
-)
+LOADED_EVENTS = StructType([*(EVENT_LINES[name] for name in LINE_KEY), *EXPORT.fields])
 QUARANTINED_LINES = StructType([*EVENT_LINES.fields, StructField("status", StringType())])
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files, each with its file's path and its number in that file, from 1.
+
+    A large file is read in blocks. Lines are numbered from their block's start, and only the
+    blocks' lengths are added up per file.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("payload"),
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    offsets = (
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select("file_name", "block", (lines_so_far - F.col("last_place")).alias("offset"))
+    )
+    numbered = lines.join(offsets, ["file_name", "block"])
+    return numbered.withColumn("line_id", F.expr("place + offset")).select(EVENT_LINES.names)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give each line a `status` and, if that is `loaded`, its typed `event`.
 
     The status is the first that applies: not_object, bad_type, bad_date, incomplete, loaded.
     """
-    json = F.col("json")
+    why_unreadable = F.when(is_json_object(F.col("payload")), "bad_type").otherwise("not_object")
     status = (
-        F.when(json.isNull(), "not_object")
-        .when(F.col("event").isNull(), "bad_type")
+        F.when(F.col("event").isNull(), why_unreadable)
         .when(parse_event_date(F.col("event.event_date")).isNull(), "bad_date")
         .when(~all_present("event.event_timestamp", "event.event_name"), "incomplete")
         .otherwise(LOADED)
     )
     return (
-        lines.withColumn("json", parse_json_object(F.col("payload")))
-        .withColumn("event", F.when(fits_type(json, RAW_EVENT), json.try_cast(RAW_EVENT)))
+        lines.withColumn("parsed", parse_untyped(F.col("payload"), RAW_EVENT))
+        .withColumn("event", typed_object(F.col("parsed"), RAW_EVENT))
         .withColumn("status", status)
         .withColumn("event", F.when(F.col("status") == LOADED, F.col("event")))
-        .drop("json")
+        .drop("parsed")
     )
 
 
 class LineLoader:
-    """The tables that JSON lines end up in: `raw_events` and `quarantine/event_lines`."""
+    """The tables that JSON lines end up in: `raw_events` and `quarantine/event_lines`.
+
+    `raw_events` is an export like any other, received at the time of loading, so the daily run can
+    read it.
+    """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         self._spark = spark
-        self._events = DatedTable(spark, f"{target}/raw_events", LOADED_EVENTS)
-        self._quarantine_path = f"{target}/quarantine/event_lines"
+        self.events_path = f"{target}/raw_events"
+        self.quarantine_path = f"{target}/quarantine/event_lines"
 
     def load(self, lines: DataFrame) -> None:
         """Store the lines that neither table has yet, so a load can be repeated or resumed."""
         is_loaded = F.col("status") == LOADED
-        parsed = materialize(
-            parse_lines(lines).withColumn("payload", F.when(~is_loaded, F.col("payload")))
-        )
-
-        events = parsed.where(is_loaded).select(*LINE_KEY, "event.*")
-        events = events.withColumn("event_date", parse_event_date(F.col("event_date")))
-        known = self._events.read_or_empty(dates_in(events))
-        self._events.append(events.join(known, LINE_KEY, "left_anti"))
+        parsed = parse_lines(_on_all_cores(lines))
+        parsed = materialize(parsed.withColumn("payload", F.when(~is_loaded, F.col("payload"))))
+        self._append_events(parsed.where(is_loaded).select(*LINE_KEY, "event.*"))
 
         refused = parsed.where(~is_loaded).join(self.quarantined(), LINE_KEY, "left_anti")
         refused = refused.select(QUARANTINED_LINES.names).hint("rebalance")
-        refused.write.mode("append").parquet(self._quarantine_path)
+        refused.write.parquet(self.quarantine_path, mode="append")
 
     def events(self) -> DataFrame:
         """All loaded events, with the file and line that each came from."""
-        return self._events.read_or_empty()
+        return read_if_present(self._spark, LOADED_EVENTS, self.events_path)
 
     def quarantined(self) -> DataFrame:
         """All refused lines, with their payload and the reason."""
-        if not Files(self._spark).names_in(self._quarantine_path):
-            return empty_frame(self._spark, QUARANTINED_LINES)
-        return self._spark.read.schema(QUARANTINED_LINES).parquet(self._quarantine_path)
+        return read_if_present(self._spark, QUARANTINED_LINES, self.quarantine_path)
 
     def outcomes(self) -> DataFrame:
         """One row per stored line: its status and, if it was loaded, the event's main fields."""
         loaded = self.events().select(
             "line_id",
             F.lit(LOADED).alias("status"),
-            "event_date",
+            parse_event_date(F.col("event_date")).alias("event_date"),
             F.timestamp_micros("event_timestamp").alias("event_timestamp"),
             "event_name",
             "user_pseudo_id",
@@ -98,3 +116,18 @@ class LineLoader:
         )
         refused = self.quarantined().select("line_id", "status")
         return loaded.unionByName(refused, allowMissingColumns=True)
+
+    def _append_events(self, events: DataFrame) -> None:
+        """Add the new events, looking for earlier copies only among the dates that they have."""
+        dates = {partition_name("event_date", day) for day in dates_in(events)}
+        stored_dates = dates.intersection(Files(self._spark).names_in(self.events_path))
+        known = read_partitions(self._spark, LOADED_EVENTS, self.events_path, stored_dates)
+        new = events.join(known, LINE_KEY, "left_anti").withColumn("received_at", F.now())
+        writer = arranged_for_writing(new, "event_date").write
+        writer.parquet(self.events_path, mode="append", partitionBy="event_date")
+
+
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Parsing costs far more than a shuffle, so lines that come in few pieces are spread first."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines

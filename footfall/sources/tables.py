@@ -8,13 +8,15 @@ from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.sources.files import Files
-
-# The folder value that Spark gives to rows whose partition column is null.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from footfall.sources.parquet import (
+    arranged_for_writing,
+    empty_frame,
+    partition_name,
+    read_partitions,
+)
 
 
 class MissingTableError(FileNotFoundError):
@@ -38,6 +40,8 @@ class DatedTable:
     aside, notes that they are complete, and only then copies them over the table. A job that stops
     before the note has changed nothing. After it, `read` already returns the new rows and the next
     writer completes the copy.
+
+    Each file is sorted by `cluster_by`. `few_rows` marks a table whose dates can never grow large.
     """
 
     spark: SparkSession
@@ -45,6 +49,7 @@ class DatedTable:
     schema: StructType
     cluster_by: tuple[str, ...] = ()
     date_column: str = "event_date"
+    few_rows: bool = False
 
     def exists(self) -> bool:
         """Whether a write has ever finished."""
@@ -81,13 +86,13 @@ class DatedTable:
 
     def replace(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Make `rows` the table's whole content."""
-        self._writer(self._rebalanced(rows), "static").parquet(self.path)
+        self._writer(self._arranged(rows), "static").parquet(self.path)
         self._save(TableState(change_id))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A caller that may be repeated must leave out those already stored."""
         self.publish()
-        self._writer(self._rebalanced(rows), "static").mode("append").parquet(self.path)
+        self._writer(self._arranged(rows), "static").mode("append").parquet(self.path)
         self._save(TableState(self.last_change()))
 
     def overwrite_dates(self, rows: DataFrame) -> None:
@@ -96,7 +101,7 @@ class DatedTable:
         Only for rows that don't derive from this table and that a retry would write again.
         """
         self.publish()
-        self._writer(self._rebalanced(rows), "dynamic").parquet(self.path)
+        self._writer(self._arranged(rows), "dynamic").parquet(self.path)
         self._save(TableState(self.last_change()))
 
     def replace_dates(
@@ -110,7 +115,7 @@ class DatedTable:
         self.publish()
         name = f"{posixpath.basename(self.path)}-{uuid4().hex}"
         staging = self._staging_folder(name)
-        self._writer(self._rebalanced(rows), "static").parquet(staging)
+        self._writer(self._arranged(rows), "static").parquet(staging)
         partitions = {*self._partitions_in(staging), *self._partitions_of(dates)}
         self._save(TableState(change_id or self.last_change(), name, sorted(partitions)))
         if on_staged:
@@ -132,9 +137,8 @@ class DatedTable:
             nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
         self._save(TableState(state.change_id))
 
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each date's rows; unlike `repartition`, this splits a big date over many tasks."""
-        return rows.select(self.schema.names).hint("rebalance", self.date_column)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return arranged_for_writing(rows.select(self.schema.names), self.date_column, self.few_rows)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         return (
@@ -173,35 +177,3 @@ class DatedTable:
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark)
-
-
-def partition_name(column: str, day: date | None) -> str:
-    """The name of the folder in which Spark keeps a date's rows."""
-    return f"{column}={NULL_PARTITION if day is None else day.isoformat()}"
-
-
-def read_partitions(
-    spark: SparkSession, schema: StructType, folder: str, partitions: Collection[str]
-) -> DataFrame:
-    """Read the named subfolders of a partitioned Parquet table, and list no others."""
-    if not partitions:
-        return empty_frame(spark, schema)
-    paths = [f"{folder}/{name}" for name in sorted(partitions)]
-    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(schema.names)
-
-
-def dates_in(rows: DataFrame, column: str = "event_date") -> list[date | None]:
-    """The distinct dates of some rows: a list bounded by the calendar, not by the rows."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer removes from unions and joins."""
-    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(1).select(columns).limit(0)
-
-
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace an unpartitioned table and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

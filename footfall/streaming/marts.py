@@ -73,5 +73,9 @@ LIVE_SESSIONS = LiveTable(
 )
 
 LIVE_DAILY_METRICS = LiveTable(
-    name=DAILY_METRICS.name, reduce=_daily_facts, finish=_daily_metrics, date_column="event_date"
+    name=DAILY_METRICS.name,
+    reduce=_daily_facts,
+    finish=_daily_metrics,
+    date_column="event_date",
+    few_rows=True,
 )

@@ -121,10 +121,15 @@ HOURLY_REVENUE = LiveTable(
     reduce=_distinct_purchases,
     finish=_hourly_revenue,
     date_column=DAY_COLUMN,
+    few_rows=True,
 )
 
 LIVE_ACTIVITY = LiveTable(
-    name="live_activity", reduce=_visitor_steps, finish=_live_activity, date_column=DAY_COLUMN
+    name="live_activity",
+    reduce=_visitor_steps,
+    finish=_live_activity,
+    date_column=DAY_COLUMN,
+    few_rows=True,
 )
 
 CHECKOUT_OUTCOMES = LiveTable(

@@ -14,21 +14,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from footfall.functions.dates import parse_event_date
 from footfall.marts.staging import flatten_events
+from footfall.operators.calendar import dates_in
 from footfall.operators.joins import join_null_safe
 from footfall.operators.merge import upsert_unique
-from footfall.sources.schema import EXPORT
-from footfall.sources.scratch import materialize
-from footfall.sources.tables import (
-    DatedTable,
-    dates_in,
+from footfall.sources.parquet import (
+    arranged_for_writing,
     empty_frame,
     partition_name,
     read_partitions,
 )
+from footfall.sources.schema import EXPORT
+from footfall.sources.scratch import materialize
+from footfall.sources.tables import DatedTable
 
 STAGED_EVENTS = "staged_events"
 
@@ -48,6 +48,7 @@ class LiveTable:
     date_column: str
     key: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    few_rows: bool = False
 
     def start(self, export: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume feeding the table from a stream of the export.
@@ -84,7 +85,8 @@ class LiveTable:
     ) -> DataFrame:
         """Store a batch's partials, and return those of all batches for the same dates."""
         folder = f"{target}/stream_state/{self.name}/partials"
-        numbered = partials.hint("rebalance", self.date_column).withColumn("batch", F.lit(number))
+        arranged = arranged_for_writing(partials, self.date_column)
+        numbered = arranged.withColumn("batch", F.lit(number))
         writer = numbered.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(folder, mode="overwrite", partitionBy=[self.date_column, "batch"])
         names = [partition_name(self.date_column, day) for day in dates]
@@ -92,10 +94,8 @@ class LiveTable:
 
     def _table(self, spark: SparkSession, target: str) -> DatedTable:
         path = f"{target}/{self.name}"
-        return DatedTable(spark, path, self._schema(spark), self.cluster_by, self.date_column)
-
-    def _schema(self, spark: SparkSession) -> StructType:
-        return self.finish(self.reduce(_no_events(spark))).schema
+        schema = self.finish(self.reduce(_no_events(spark))).schema
+        return DatedTable(spark, path, schema, self.cluster_by, self.date_column, self.few_rows)
 
 
 def start_staging(export: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
