@@ -18,7 +18,7 @@ UNDATED_SHARD = f"{SHARD_PREFIX}undated"
 SHARDED_EXPORT = StructType([*EXPORT.fields, StructField("shard", StringType())])
 
 # A stream works off a backlog in batches of this size, so a failure costs no more than one.
-STREAM_BATCH_SIZE = "100g"
+STREAM_BATCH_BYTES = 100 * 1024**3
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -30,10 +30,12 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXPORT).parquet(path)
 
 
-def stream_export(spark: SparkSession, path: str, batch_size: str = STREAM_BATCH_SIZE) -> DataFrame:
+def stream_export(
+    spark: SparkSession, path: str, batch_bytes: int = STREAM_BATCH_BYTES
+) -> DataFrame:
     """Read the Parquet files at or below `path` as a stream, each file once."""
     reader = spark.readStream.schema(EXPORT)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_size).parquet(path)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(path)
 
 
 def dated_between(export: DataFrame, first: date, last: date = date.max) -> DataFrame:

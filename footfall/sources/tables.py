@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from footfall.sources.files import Files
 from footfall.sources.parquet import (
+    NULL_PARTITION,
     arranged_for_writing,
     empty_frame,
     partition_name,
