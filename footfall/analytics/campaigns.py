@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.aggregates import sum_or_zero
+from footfall.functions.aggregates import any_row, sum_or_zero
+from footfall.functions.events import is_named
 from footfall.functions.nulls import nulls_last
 from footfall.marts.purchases import is_transaction
-from footfall.marts.sessions import roll_up_sessions, session_events
+from footfall.marts.sessions import SESSION_KEY, session_events, was_engaged
 
 CAMPAIGN = ("traffic_source", "traffic_medium", "traffic_campaign")
 
@@ -17,16 +18,19 @@ def campaign_report(staged: DataFrame) -> DataFrame:
     A session belongs to the source, medium and campaign of its first event, taken together. The
     sessions mart can't tell that, as it picks source and medium independently.
     """
-    sessions = roll_up_sessions(
-        session_events(staged),
-        entry=F.min(F.struct("event_timestamp", *nulls_last(*CAMPAIGN))),
-        revenue_usd=F.sum(F.when(is_transaction(), F.col("revenue_usd"))),
+    per_session = session_events(staged).groupBy(*reversed(SESSION_KEY))
+    sessions = per_session.agg(
+        F.min(F.struct("event_timestamp", *nulls_last(*CAMPAIGN))).alias("entry"),
+        F.max("ga_session_number").alias("ga_session_number"),
+        was_engaged().alias("is_engaged"),
+        any_row(is_named("purchase")).alias("has_purchase"),
+        F.sum(F.when(is_transaction(), F.col("revenue_usd"))).alias("revenue_usd"),
     )
     return sessions.groupBy(*(F.col("entry")[name].alias(name) for name in CAMPAIGN)).agg(
         F.count("*").alias("sessions"),
         F.count_if(F.col("ga_session_number") == 1).alias("new_sessions"),
         F.count_if(F.col("ga_session_number") > 1).alias("returning_sessions"),
-        F.count_if(F.col("is_engaged") == 1).alias("engaged_sessions"),
+        F.count_if("is_engaged").alias("engaged_sessions"),
         F.count_if("has_purchase").alias("converting_sessions"),
         sum_or_zero("revenue_usd").alias("revenue_usd"),
     )

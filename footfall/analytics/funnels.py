@@ -21,7 +21,8 @@ def dropoff_by_device(staged: DataFrame) -> DataFrame:
 
     The session rollup holds both the step flags and the device, so no marts have to be joined.
     """
-    shoppers = session_rollup(staged).where(F.greatest(*STEP_COLUMNS))
+    rollup = session_rollup(staged, dimensions=["device_category"])
+    shoppers = rollup.where(F.greatest(*STEP_COLUMNS))
     took = [F.col(column) for column in STEP_COLUMNS]
     continued = [F.count_if(this & following) for this, following in zip(took, took[1:])]
     steps = [

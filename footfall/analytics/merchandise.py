@@ -7,7 +7,7 @@ from footfall.functions.aggregates import any_row, sum_or_zero
 from footfall.functions.dates import week_start
 from footfall.functions.events import has_real_order_id, is_named
 from footfall.functions.nulls import all_present
-from footfall.marts.sessions import VISIT_KEY
+from footfall.marts.sessions import VISIT_KEY, visit_events
 from footfall.operators.joins import join_null_safe, with_group_values
 from footfall.operators.pairs import shared_pairs
 from footfall.sources.scratch import materialize
@@ -23,12 +23,10 @@ def item_events(staged: DataFrame, *names: str) -> DataFrame:
 
 def conversion_per_item(staged: DataFrame) -> DataFrame:
     """Per item: the sessions that viewed, added and bought it, and the rates among its viewers."""
-    events = item_events(staged, "view_item", "add_to_cart", "purchase")
+    events = item_events(visit_events(staged), "view_item", "add_to_cart", "purchase")
     actions = {"viewed": "view_item", "added": "add_to_cart", "bought": "purchase"}
     contacts = materialize(
-        events.where(all_present("ga_session_id"))
-        .groupBy("item_id", "item_name", *VISIT_KEY)
-        .agg(
+        events.groupBy("item_id", "item_name", *VISIT_KEY).agg(
             F.count("*").alias("mentions"),
             *(any_row(is_named(name)).alias(action) for action, name in actions.items()),
         )

@@ -8,16 +8,17 @@ from footfall.functions.dates import MINUTE, time_slot
 from footfall.functions.events import is_named
 from footfall.functions.nulls import all_present
 from footfall.functions.parameters import text_parameter
-from footfall.marts.sessions import VISIT_KEY
+from footfall.marts.sessions import VISIT_KEY, visit_events
 from footfall.marts.staging import flatten_events
+from footfall.operators.filters import computed_once, where_known
 from footfall.operators.joins import with_group_values
 from footfall.operators.ordered import SlicedWindow
 from footfall.sources.scratch import materialize
 
 
-def is_page_view() -> Column:
-    """Whether a staged event is a view of a known address."""
-    return is_named("page_view") & all_present("page_location")
+def page_views(staged: DataFrame) -> DataFrame:
+    """The staged events that are views of a known address."""
+    return where_known(staged.where(is_named("page_view")), "page_location")
 
 
 def page_of(address: str) -> Column:
@@ -28,17 +29,19 @@ def page_of(address: str) -> Column:
 def page_report(staged: DataFrame) -> DataFrame:
     """Per page: views, visitors, and the sessions that began or ended there."""
     # Purchases travel along as rows without a page, which saves a second scan and a join.
-    page = F.when(is_page_view(), page_of("page_location"))
+    page = F.when(is_named("page_view"), page_of("page_location"))
+    events = staged.where(is_named("page_view", "purchase")).withColumn("page", page)
+    is_view = all_present("page")
     stays = materialize(
-        staged.where(is_page_view() | is_named("purchase"))
-        .groupBy(*VISIT_KEY, page.alias("page"))
+        computed_once(events, "page")
+        .where(is_view | is_named("purchase"))
+        .groupBy(*VISIT_KEY, "page")
         .agg(
             F.count("*").alias("views"),
             F.min("event_timestamp").alias("first_at"),
             F.max("event_timestamp").alias("last_at"),
         )
     )
-    is_view = all_present("page")
     traffic = (
         stays.where(is_view)
         .groupBy("page")
@@ -68,7 +71,7 @@ def page_report(staged: DataFrame) -> DataFrame:
 
 def transitions_between_pages(staged: DataFrame) -> DataFrame:
     """How often sessions go from one page to another; a null `to_page` is leaving the site."""
-    views = staged.where(is_page_view() & all_present(*VISIT_KEY)).select(
+    views = visit_events(page_views(staged)).select(
         *VISIT_KEY, "event_timestamp", page_of("page_location").alias("from_page")
     )
     in_order = SlicedWindow(
@@ -93,7 +96,8 @@ def search_terms(export: DataFrame) -> DataFrame:
     )
     # Purchases travel along as rows without a term.
     uses = materialize(
-        events.where(~is_search | (F.col("term") != ""))
+        computed_once(events, "term")
+        .where(~is_search | (F.col("term") != ""))
         .groupBy(*VISIT_KEY, "term")
         .agg(
             F.count("*").alias("searches"),

@@ -45,7 +45,8 @@ def automated_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the dashboard's figures down by week, device, country and medium, with subtotals."""
     staged = read_staged(spark, data_dir)
-    return breakdowns.segment_cube(sessions(staged), transactions(staged))
+    session_mart = sessions(staged, dimensions=["device_category", "country", "traffic_medium"])
+    return breakdowns.segment_cube(session_mart, transactions(staged))
 
 
 def daily_metric_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,12 +118,14 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit order revenue to channels by first touch, last touch and equal shares."""
     staged = read_staged(spark, data_dir)
-    return attribution.attribute_revenue(sessions(staged), orders(staged))
+    touches = sessions(staged, dimensions=attribution.CHANNEL)
+    return attribution.attribute_revenue(touches, orders(staged))
 
 
 def removal_effect_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit conversions to media by how far the chance of converting falls without each."""
-    return journeys.attribute_conversions(sessions(read_staged(spark, data_dir)))
+    staged = read_staged(spark, data_dir)
+    return journeys.attribute_conversions(sessions(staged, dimensions=["traffic_medium"]))
 
 
 def item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +160,8 @@ def approx_visitor_rollups(
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of session engagement, session size and order value per device."""
     staged = read_staged(spark, data_dir)
-    return sketches.engagement_quantiles(sessions(staged), transactions(staged))
+    session_mart = sessions(staged, dimensions=["device_category"])
+    return sketches.engagement_quantiles(session_mart, transactions(staged))
 
 
 def approx_frequent_pages(spark: SparkSession, data_dir: str) -> DataFrame:

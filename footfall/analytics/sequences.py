@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.nulls import all_present
-from footfall.marts.sessions import VISIT_KEY
+from footfall.marts.sessions import VISIT_KEY, visit_events
 from footfall.operators.joins import lookup_side, with_group_values
 from footfall.operators.traces import collect_traces
 from footfall.sources.scratch import materialize
@@ -28,7 +28,7 @@ def frequent_sequences(
     """
     if min_support <= 0:
         raise ValueError("The support must be positive")
-    named = staged.where(all_present(*VISIT_KEY, "event_name"))
+    named = visit_events(staged.where(all_present("event_name")))
     time = F.unix_micros("event_timestamp").alias("time")
     events = materialize(named.select(*VISIT_KEY, time, "event_name"))
     all_sessions = events.select(*VISIT_KEY).distinct().count()

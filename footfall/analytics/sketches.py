@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.analytics.pages import is_page_view
+from footfall.analytics.pages import page_views
 from footfall.analytics.visitors import known_visitor_events
 from footfall.functions.dates import week_start
 from footfall.functions.nulls import all_present
-from footfall.marts.staging import with_dates
+from footfall.marts.staging import dated_events
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import DatedTable
 
@@ -78,7 +78,7 @@ def engagement_quantiles(sessions: DataFrame, transactions: DataFrame) -> DataFr
 
 def frequent_addresses(staged: DataFrame) -> DataFrame:
     """Each week's full addresses with about 1% of its views or more. Rare ones aren't shuffled."""
-    views = with_dates(staged.where(is_page_view())).where(all_present("event_date"))
+    views = dated_events(page_views(staged))
     most = math.ceil(1 / FREQUENT_PAGE_SHARE * 1.1)
     top = F.call_function("approx_top_k", "page_location", F.lit(most), F.lit(PAGE_COUNTERS))
     weeks = views.groupBy(week_start("event_date").alias("week_start")).agg(

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.analytics.visitors import known_visitor_events
 from footfall.functions.aggregates import any_row, earliest_value, sum_or_zero
 from footfall.functions.dates import MINUTE, time_slot
 from footfall.functions.events import is_named
 from footfall.functions.nulls import all_present
-from footfall.marts.sessions import VISIT_KEY
+from footfall.marts.sessions import VISIT_KEY, visit_events
 from footfall.marts.staging import with_dates
 from footfall.operators.joins import lookup_side
 from footfall.sources.scratch import materialize
@@ -23,7 +24,7 @@ _VISITOR_DAY = ["event_date", "user_pseudo_id"]
 
 def whole_sessions(staged: DataFrame) -> DataFrame:
     """One row per visitor and session id, however many dates the session spans."""
-    events = with_dates(staged.where(all_present(*VISIT_KEY)))
+    events = with_dates(visit_events(staged))
     return events.groupBy(*VISIT_KEY).agg(
         F.min("event_timestamp").alias("started_at"),
         F.max("event_timestamp").alias("ended_at"),
@@ -83,7 +84,7 @@ def automated_visitor_days(
     staged: DataFrame, burst_events: int = BURST_EVENTS, many_sessions: int = MANY_SESSIONS
 ) -> DataFrame:
     """The visitor-days that look like a crawler (`burst`) or a shared cookie (`many_sessions`)."""
-    events = with_dates(staged).where(all_present(*_VISITOR_DAY))
+    events = known_visitor_events(staged)
     totals = events.groupBy(_VISITOR_DAY).agg(
         F.count("*").alias("events"), F.count_distinct("ga_session_id").alias("sessions")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import parse_event_date, utc_date
 from footfall.functions.events import is_named
 from footfall.functions.nulls import all_present
-from footfall.functions.parameters import int_parameter, repeats_parameter
+from footfall.functions.parameters import entries_by_key, int_parameter, repeats_parameter
 from footfall.marts.staging import STAGED_PARAMETERS
 from footfall.sources.schema import EXPORT, RAW_EVENT, require_fields
 
@@ -50,17 +50,17 @@ def screen_export(export: DataFrame, target: str) -> DataFrame:
 
 def parameter_usage(export: DataFrame) -> DataFrame:
     """Per event name and parameter key: how often it is sent, in which types, with what values."""
-    entries = export.select(
-        "event_name",
-        F.col("event_params.key").alias("keys"),
-        _first_entry_without_key().alias("first_without_key"),
-        F.posexplode("event_params").alias("index", "entry"),
-    ).where(F.col("entry").isNotNull())
-    first_place = F.coalesce(F.array_position("keys", F.col("entry.key")), "first_without_key")
+    entries = (
+        export.select("event_name", entries_by_key().alias("entries"))
+        .select("*", F.posexplode_outer("entries").alias("index", "entry"))
+        .where(F.col("entry").isNotNull())
+    )
+    previous = F.get("entries", F.col("index") - 1)
+    is_first_of_key = previous.isNull() | ~previous["key"].eqNullSafe(F.col("entry.key"))
     text, number = F.col("entry.value.string_value"), F.col("entry.value.int_value")
     return entries.groupBy("event_name", F.col("entry.key").alias("param_key")).agg(
         F.count("*").alias("entries"),
-        F.count_if(F.col("index") + 1 == first_place).alias("events"),
+        F.count_if(is_first_of_key).alias("events"),
         F.count(text).alias("text_entries"),
         F.count(number).alias("int_entries"),
         F.count_if(text.isNull() & number.isNull()).alias("empty_entries"),
@@ -93,9 +93,3 @@ def _fault_counts(screened: DataFrame) -> DataFrame:
 
 def _is_rejected() -> Column:
     return F.arrays_overlap("faults", F.lit(list(REJECTING_FAULTS)))
-
-
-def _first_entry_without_key() -> Column:
-    """The place of the first real entry whose key is null, which a search by key cannot find."""
-    is_keyless = F.transform("event_params", lambda entry: entry.isNotNull() & entry.key.isNull())
-    return F.array_position(is_keyless, True)

@@ -16,7 +16,8 @@ from footfall.functions.events import is_named
 from footfall.functions.nulls import all_present
 from footfall.marts.purchases import is_transaction
 from footfall.marts.sessions import SESSION_KEY
-from footfall.marts.staging import with_dates
+from footfall.marts.staging import dated_events
+from footfall.operators.filters import where_known
 from footfall.plans.merging import LOOKBACK_DAYS
 from footfall.sources.scratch import materialize
 
@@ -54,7 +55,7 @@ class RunHistory:
         If the first run after a delivery no longer looks back to its date, no later daily run
         does; only a full refresh picks it up. `lookback_needed` would have caught every row.
         """
-        events = self._with_first_run(_dated(staged))
+        events = self._with_first_run(dated_events(staged))
         age = F.datediff(utc_date("first_run_at"), "event_date")
         is_refreshed = F.coalesce(F.col("received_at") <= self._last_refresh, F.lit(False))
         is_loaded = is_refreshed | (age <= self._lookback_days)
@@ -71,7 +72,7 @@ class RunHistory:
     def replay(self, staged: DataFrame) -> DataFrame:
         """Per run and date that it covered: the daily figures from the rows delivered by then."""
         changes = materialize(
-            self._with_first_run(_figure_changes(_dated(staged)))
+            self._with_first_run(_figure_changes(dated_events(staged)))
             .where(all_present("first_run_at"))
             .groupBy("event_date", F.col("first_run_at").alias("started_at"))
             .agg(*(sum_or_zero(figure).alias(figure) for figure in FIGURES))
@@ -121,10 +122,6 @@ class RunHistory:
         return covering.select("event_date", "started_at", "run_id")
 
 
-def _dated(staged: DataFrame) -> DataFrame:
-    return with_dates(staged).where(all_present("event_date"))
-
-
 def _figure_changes(events: DataFrame) -> DataFrame:
     """Each delivery that moved a daily figure, and by how much.
 
@@ -133,7 +130,7 @@ def _figure_changes(events: DataFrame) -> DataFrame:
     """
     received_at = F.col("received_at")
     per_session = (
-        events.where(all_present("ga_session_id"))
+        where_known(events, "ga_session_id")
         .groupBy(*SESSION_KEY)
         .agg(
             F.min(received_at).alias("seen_at"),

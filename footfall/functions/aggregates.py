@@ -1,7 +1,5 @@
 """Aggregates with a fixed-size state, so that a huge group is combined before the shuffle."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,20 +24,6 @@ def latest_value(column: str, time: str = "event_timestamp") -> Column:
     return _value_with_least(column, F.bitwise_not(F.unix_micros(time)))
 
 
-def count_distinct_mostly(values: Column, usual: Sequence[str]) -> Column:
-    """The exact number of distinct values, for a column that mostly holds a few known ones.
-
-    Each usual value is one bit of a mask, so a group is shuffled as one row plus one per
-    unexpected value, where a plain distinct count shuffles one row for every value.
-    """
-    if len(usual) > 64:
-        raise ValueError("At most 64 usual values fit the mask")
-    place = F.array_position(F.lit(list(usual)), values).cast("int")
-    bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("long"), place - 1))
-    usual_seen = F.bit_count(F.bit_or(bit.otherwise(0)))
-    return usual_seen + F.count_distinct(F.when(place == 0, values))
-
-
 def _value_with_least(column: str, order: Column) -> Column:
     candidate = F.struct(order.alias("order"), F.col(column).alias("value"))
     return F.min(F.when(F.col(column).isNotNull(), candidate))["value"]

@@ -14,7 +14,7 @@ FUNNEL_STEPS = (
     "purchase",
 )
 
-# The names that nearly all events carry. Others occur, and no result depends on this list.
+# The names that nearly all events carry. Others occur, and the marts count them like these.
 USUAL_EVENT_NAMES = (
     *FUNNEL_STEPS,
     "first_visit",

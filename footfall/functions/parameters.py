@@ -35,6 +35,12 @@ def repeats_parameter(keys: Iterable[str]) -> Column:
     return F.when(_has_repeats(sent), _has_repeats(entries)).otherwise(False)
 
 
+def entries_by_key() -> Column:
+    """The event's entries, ordered so that those with the same key are neighbours."""
+    entries = F.col("event_params")
+    return F.when(_has_repeats(entries["key"]), F.sort_array(entries)).otherwise(entries)
+
+
 def _value(key: str) -> Column:
     return F.get("event_params", _first_index(key))["value"]
 

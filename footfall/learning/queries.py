@@ -45,7 +45,7 @@ def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast next week's sessions and revenue per country from trend and weekday."""
     staged = read_staged(spark, data_dir)
-    return forecast_by_country(sessions(staged), transactions(staged))
+    return forecast_by_country(sessions(staged, dimensions=["country"]), transactions(staged))
 
 
 def visitor_lifetime_value(

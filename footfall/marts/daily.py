@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import sum_or_zero
 from footfall.marts.purchases import transactions
-from footfall.marts.sessions import sessions
+from footfall.marts.sessions import session_flags
 
 SALES_TOTALS = ("total_purchases", "total_revenue_usd", "total_items_purchased")
 
@@ -38,4 +38,4 @@ def daily_metrics(session_mart: DataFrame, transaction_mart: DataFrame) -> DataF
 
 def daily_metrics_of_events(staged: DataFrame) -> DataFrame:
     """The daily metrics straight from staged events, without storing the marts in between."""
-    return daily_metrics(sessions(staged), transactions(staged))
+    return daily_metrics(session_flags(staged), transactions(staged))

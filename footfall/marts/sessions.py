@@ -4,15 +4,17 @@ The date is part of a session's key, so a session that crosses midnight has two
 every date can be rebuilt from its own events.
 """
 
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.aggregates import any_row, count_distinct_mostly
+from footfall.functions.aggregates import any_row
 from footfall.functions.events import FUNNEL_STEPS, USUAL_EVENT_NAMES, is_named
+from footfall.functions.name_sets import count_usual, holds, holds_nothing_but, name_set
+from footfall.functions.nulls import all_present
 from footfall.marts.staging import with_dates
+from footfall.operators.filters import where_known
 
 SESSION_KEY = ("event_date", "user_pseudo_id", "ga_session_id")
 # A session regardless of dates; it only means something when both parts are present.
@@ -21,26 +23,33 @@ SESSION_DIMENSIONS = ("country", "device_category", "traffic_source", "traffic_m
 STEP_COLUMNS = tuple(f"step_{step}" for step in FUNNEL_STEPS)
 
 
-def session_events(staged: DataFrame, strict: bool = False) -> DataFrame:
-    """The staged events that belong to a session, with their dates read."""
-    return with_dates(staged.where(F.col("ga_session_id").isNotNull()), strict)
+def sessions(
+    staged: DataFrame, strict: bool = False, dimensions: Sequence[str] = SESSION_DIMENSIONS
+) -> DataFrame:
+    """One row per date, visitor and session, with its size, engagement, origin and outcome.
 
+    A session has bounced if nothing happened after its start. Where a dimension changes within the
+    session, the greatest value stands for it. Dimensions that aren't asked for are not read.
+    """
+    return session_rows(session_rollup(staged, strict, dimensions))
 
-def roll_up_sessions(events: DataFrame, **overrides: Column) -> DataFrame:
-    """Reduce session events to one row per session key, with the columns of both marts.
 
-    `overrides` replaces or adds aggregates. Those that a caller doesn't select are never computed.
-    """
-    measures = {**_session_measures(), **overrides}
-    # Text maxima make Spark sort each group, which is quickest with the most varied key first.
-    grouped = events.groupBy(*reversed(SESSION_KEY))
-    rollup = grouped.agg(*(measure.alias(name) for name, measure in measures.items()))
-    return rollup.select(*SESSION_KEY, *measures)
+def funnel(staged: DataFrame, strict: bool = False) -> DataFrame:
+    """Which shopping steps each session took on each date, in whatever order."""
+    return funnel_rows(session_flags(staged.where(is_named(*FUNNEL_STEPS)), strict))
+
 
+def session_flags(staged: DataFrame, strict: bool = False) -> DataFrame:
+    """Per session, just what its event names tell: bounce, purchase and shopping steps."""
+    named = session_events(staged, strict).groupBy(*SESSION_KEY).agg(name_set().alias("names"))
+    return named.select(*SESSION_KEY, *_flags(F.col("names")))
 
-def session_rollup(staged: DataFrame, strict: bool = False) -> DataFrame:
-    """The aggregation behind the sessions and funnel marts."""
-    return roll_up_sessions(session_events(staged, strict))
+
+def session_rollup(
+    staged: DataFrame, strict: bool = False, dimensions: Sequence[str] = SESSION_DIMENSIONS
+) -> DataFrame:
+    """One row per session with the columns of both marts, for building them in one pass."""
+    return combine_parts(session_parts(staged, strict, dimensions))
 
 
 def session_rows(rollup: DataFrame) -> DataFrame:
@@ -50,34 +59,73 @@ def session_rows(rollup: DataFrame) -> DataFrame:
 
 def funnel_rows(rollup: DataFrame) -> DataFrame:
     """The funnel mart's part of the rollup: the sessions that took some shopping step."""
-    took_a_step = reduce(or_, map(F.col, STEP_COLUMNS))
-    return rollup.where(took_a_step).select(*SESSION_KEY, *STEP_COLUMNS)
+    return rollup.where(F.greatest(*STEP_COLUMNS)).select(*SESSION_KEY, *STEP_COLUMNS)
 
 
-def sessions(staged: DataFrame, strict: bool = False) -> DataFrame:
-    """One row per date, visitor and session, with its size, engagement, origin and outcome.
+def session_events(staged: DataFrame, strict: bool = False) -> DataFrame:
+    """The staged events that belong to a session, with their dates read."""
+    return with_dates(where_known(staged, "ga_session_id"), strict)
 
-    A session has bounced if nothing happened after its start. Where a dimension changes within the
-    session, the greatest value stands for it.
-    """
-    return session_rows(session_rollup(staged, strict))
 
+def visit_events(staged: DataFrame) -> DataFrame:
+    """The staged events that have both a visitor and a session id."""
+    return where_known(staged.where(all_present("user_pseudo_id")), "ga_session_id")
 
-def funnel(staged: DataFrame, strict: bool = False) -> DataFrame:
-    """Which shopping steps each session took on each date, in whatever order."""
-    return funnel_rows(session_rollup(staged.where(is_named(*FUNNEL_STEPS)), strict))
-
-
-def _session_measures() -> dict[str, Column]:
-    return {
-        "ga_session_number": F.max("ga_session_number"),
-        "unique_event_types": count_distinct_mostly(F.col("event_name"), USUAL_EVENT_NAMES),
-        "total_events": F.count("*"),
-        "max_engagement_time_msec": F.max("engagement_time_msec"),
-        "is_engaged": any_row(F.col("session_engaged") == "1").cast("int"),
-        **{dimension: F.max(dimension) for dimension in SESSION_DIMENSIONS},
-        "session_start_ts": F.min("event_timestamp"),
-        "is_bounced": ~any_row(~is_named("session_start")),
-        "has_purchase": any_row(is_named("purchase")),
-        **{column: any_row(is_named(step)) for column, step in zip(STEP_COLUMNS, FUNNEL_STEPS)},
-    }
+
+def was_engaged() -> Column:
+    """Aggregate: whether some event of the group marks its session as engaged."""
+    return any_row(F.col("session_engaged") == "1")
+
+
+def session_parts(
+    staged: DataFrame, strict: bool = False, dimensions: Sequence[str] = SESSION_DIMENSIONS
+) -> DataFrame:
+    """Condense events to one part per session and combination of dimensions: mostly just one.
+
+    An aggregate over text would make Spark sort all events. Grouping by the text keeps this step in
+    a hash table and leaves only the parts to be sorted. Names too unusual for the set of `names`
+    are counted through extra parts, one per `unusual_name`, that have no dimensions or events.
+    """
+    no_name = F.lit(None).cast("string")
+    copies = F.when(~is_named(*USUAL_EVENT_NAMES), F.array(no_name, "event_name"))
+    is_event = F.col("unusual_name").isNull()
+    origin = [F.when(is_event, F.col(name)).alias(name) for name in dimensions]
+    return (
+        session_events(staged, strict)
+        .withColumn("unusual_name", F.explode_outer(copies))
+        .groupBy(*SESSION_KEY, *origin, "unusual_name")
+        .agg(
+            F.count_if(is_event).alias("events"),
+            name_set().alias("names"),
+            was_engaged().alias("engaged"),
+            F.min("event_timestamp").alias("started_at"),
+            F.max("ga_session_number").alias("ga_session_number"),
+            F.max("engagement_time_msec").alias("engagement_time_msec"),
+        )
+    )
+
+
+def combine_parts(parts: DataFrame, of_several_batches: bool = False) -> DataFrame:
+    """Finish the rollup. Parts made from several batches of events may repeat an unusual name."""
+    names = F.bit_or("names")
+    count_unusual = F.count_distinct if of_several_batches else F.count
+    # The parts are sorted by the grouping columns, which is quickest with the most varied first.
+    rollup = parts.groupBy(*reversed(SESSION_KEY)).agg(
+        F.max("ga_session_number").alias("ga_session_number"),
+        (count_usual(names) + count_unusual("unusual_name")).alias("unique_event_types"),
+        F.sum("events").alias("total_events"),
+        F.max("engagement_time_msec").alias("max_engagement_time_msec"),
+        F.bool_or("engaged").cast("int").alias("is_engaged"),
+        *(F.max(name).alias(name) for name in parts.columns if name in SESSION_DIMENSIONS),
+        F.min("started_at").alias("session_start_ts"),
+        *_flags(names),
+    )
+    return rollup.select(*SESSION_KEY, *rollup.columns[len(SESSION_KEY) :])
+
+
+def _flags(names: Column) -> list[Column]:
+    return [
+        holds_nothing_but(names, "session_start").alias("is_bounced"),
+        holds(names, "purchase").alias("has_purchase"),
+        *(holds(names, step).alias(column) for step, column in zip(FUNNEL_STEPS, STEP_COLUMNS)),
+    ]

@@ -13,6 +13,7 @@ from footfall.functions.parameters import (
     repeats_parameter,
     text_parameter,
 )
+from footfall.operators.filters import where_known
 from footfall.sources.inputs import read_input
 
 STAGING_VIEW = "staged_events"
@@ -70,6 +71,11 @@ def with_dates(events: DataFrame, strict: bool = False) -> DataFrame:
     return events.withColumn("event_date", parse_event_date(F.col("event_date"), strict))
 
 
+def dated_events(staged: DataFrame) -> DataFrame:
+    """The events that have a readable date, with that date read."""
+    return where_known(with_dates(staged), "event_date")
+
+
 def read_staged(spark: SparkSession, data_dir: str, table: str = "event_export") -> DataFrame:
     """The staged events of one of a data folder's exports."""
     return flatten_events(read_input(spark, data_dir, table))

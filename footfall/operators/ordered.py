@@ -28,12 +28,13 @@ class SlicedWindow:
 
     def running_totals(self, rows: DataFrame, **amounts: Column) -> DataFrame:
         """Add the sum of each non-null amount from the group's first row through this one."""
-        sliced = rows.withColumn("_slice", self.slice_by)
+        sliced = self._sliced(rows)
         sums = sliced.groupBy(*self._slice_keys).agg(
             *(F.sum(amount).alias(name) for name, amount in amounts.items())
         )
         earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts))
+        earlier = F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts))
+        carried = F.when(F.row_number().over(self._across_slices) > 1, earlier)
         so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {
             name: F.coalesce(F.col("_carried")[name], F.lit(0)) + F.sum(amount).over(so_far)
@@ -43,7 +44,7 @@ class SlicedWindow:
 
     def next_value(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add as `name` the column's first non-null value in the group's later rows, if any."""
-        sliced = rows.withColumn("_slice", self.slice_by)
+        sliced = self._sliced(rows)
         place = F.when(F.col(column).isNotNull(), F.struct(*self.order))
         heads = sliced.groupBy(*self._slice_keys).agg(F.min_by(column, place).alias(column))
         lead = F.expr(f"lead(`{column}`) IGNORE NULLS")
@@ -64,6 +65,11 @@ class SlicedWindow:
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_slice")
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Known to be non-null, the slice needs no filter, so both reads can share a shuffle."""
+        return rows.withColumn("_slice", F.coalesce(self.slice_by, F.lit(0)))
+
     def _with_carried(self, sliced: DataFrame, summaries: DataFrame, carried: Column) -> DataFrame:
+        """Most groups are a single slice, which has nothing carried to it."""
         per_slice = summaries.select(*self._slice_keys, carried.alias("_carried"))
-        return sliced.join(per_slice, self._slice_keys)
+        return sliced.join(per_slice.where(F.col("_carried").isNotNull()), self._slice_keys, "left")

@@ -59,8 +59,9 @@ def run_daily(
 
     rules = MergeRules(null_safe, strict)
     Refresh(marts, events, since, rules, run.run_id, threads, progress).apply(strict_input=strict)
-    results = check_tables(flatten_events(events), marts.read_all(), target)
+    stored = marts.read_all()
+    results = check_tables(flatten_events(events), stored, target)
     progress("checks stored")
-    publish_reports(marts, threads)
+    publish_reports(stored, target, threads)
     progress("reports stored")
     return run_log.finish(run, failed_checks(results))

@@ -20,7 +20,7 @@ from footfall.plans.erasure import erase
 from footfall.plans.merging import MergeRules, lookback_start
 from footfall.plans.quality import check_tables
 from footfall.plans.refresh import Refresh, build_rows
-from footfall.reports.dashboard import long_form, publish_reports
+from footfall.reports.dashboard import long_form, refresh_reports
 from footfall.sources.inputs import DEFAULT_AS_OF, input_path, read_input
 from footfall.sources.scratch import scratch_folder
 
@@ -31,14 +31,16 @@ class _PlannedStop(Exception):
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all five marts from the export, check them and publish the reports."""
-    return _after_full_refresh(spark, data_dir).control_totals()
+    target = scratch_folder(spark)
+    run_daily(spark, input_path(data_dir, "event_export"), target, DEFAULT_AS_OF, full_refresh=True)
+    return MartStore(spark, target).control_totals()
 
 
 def daily_incremental_run(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Merge the lookback days into all five marts, check them and refresh the reports."""
-    marts = _after_full_refresh(spark, data_dir)
+    marts = _built(spark, data_dir)
     run_daily(spark, input_path(data_dir, "event_reexport"), marts.root, as_of)
     return marts.control_totals()
 
@@ -71,7 +73,7 @@ def backfill_date_range(
     last: date = date(2024, 2, 28),
 ) -> DataFrame:
     """Rebuild a range of dates in all marts from the newer export."""
-    marts = _after_full_refresh(spark, data_dir)
+    marts = _built(spark, data_dir)
     backfill(spark, input_path(data_dir, "event_reexport"), marts.root, first, last)
     return marts.control_totals()
 
@@ -85,7 +87,7 @@ def erase_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten reports from the stored marts and return their content in long form."""
-    return long_form(publish_reports(_built(spark, data_dir)))
+    return long_form(refresh_reports(spark, _built(spark, data_dir).root))
 
 
 def run_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +139,6 @@ def merge_daily_metrics(
     return _merged(spark, data_dir, needed, [as_of])
 
 
-def _after_full_refresh(spark: SparkSession, data_dir: str) -> MartStore:
-    target = scratch_folder(spark)
-    run_daily(spark, input_path(data_dir, "event_export"), target, DEFAULT_AS_OF, full_refresh=True)
-    return MartStore(spark, target)
-
-
 def _built(
     spark: SparkSession, data_dir: str, selection: Sequence[Mart] = catalog.MARTS
 ) -> MartStore:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.marts.catalog import DAILY_METRICS, FUNNEL, PURCHASED_ITEMS, Mart, MartStore
@@ -38,18 +38,26 @@ REPORTS = (
 )
 
 
-def publish_reports(marts: MartStore, threads: int = DEFAULT_THREADS) -> dict[str, DataFrame]:
-    """Replace the tables `reports/<name>` from the stored marts and return them as stored."""
-    inputs = marts.read_all(list({report.mart for report in REPORTS}))
+def refresh_reports(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """Publish the reports of the marts stored in `target`, and return them as stored."""
+    needed = list({report.mart for report in REPORTS})
+    return publish_reports(MartStore(spark, target).read_all(needed), target)
+
+
+def publish_reports(
+    marts: Mapping[Mart, DataFrame], target: str, threads: int = DEFAULT_THREADS
+) -> dict[str, DataFrame]:
+    """Replace the tables `reports/<name>` in `target`, and return them as stored."""
     # Most reports read the daily metrics: one row per date, each in a file of its own. Gathered
     # once, those rows need no further shuffle.
-    inputs[DAILY_METRICS] = materialize(inputs[DAILY_METRICS]).coalesce(1)
+    daily = materialize(marts[DAILY_METRICS]).coalesce(1)
+    inputs = {**marts, DAILY_METRICS: daily}
 
     def publish(report: Report) -> tuple[str, DataFrame]:
         rows = report.compute(inputs[report.mart])
-        return report.name, store(rows, f"{marts.root}/reports/{report.name}")
+        return report.name, store(rows, f"{target}/reports/{report.name}")
 
-    return dict(map_concurrently(marts.spark, publish, REPORTS, threads))
+    return dict(map_concurrently(daily.sparkSession, publish, REPORTS, threads))
 
 
 def long_form(published: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,7 +1,10 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop-compatible file system."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +17,11 @@ class Files:
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at this location."""
+        system, path = self._resolve(location)
+        return system.exists(path)
+
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it doesn't exist."""
         system, path = self._resolve(folder)
@@ -46,9 +54,16 @@ class Files:
         context = self._hadoop.FileContext.getFileContext(system.getUri(), self._configuration)
         context.rename(draft, path, options)
 
-    def discard(self, own_folder: str) -> None:
-        """Remove a working folder that the caller itself has just created."""
-        system, path = self._resolve(own_folder)
+    @contextmanager
+    def work_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new name in `parent`, and remove it again if the work succeeds.
+
+        After a failure it stays, because whoever finishes the work will need it.
+        """
+        name = uuid4().hex
+        system, path = self._resolve(f"{parent}/{name}")
+        system.mkdirs(path)
+        yield name
         system.delete(path, True)
 
     def _resolve(self, location: str) -> tuple[Any, Any]:

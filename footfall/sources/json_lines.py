@@ -9,11 +9,10 @@ from footfall.functions.json_values import is_json_object, parse_untyped, typed_
 from footfall.functions.nulls import all_present
 from footfall.functions.parameters import int_parameter, text_parameter
 from footfall.operators.calendar import dates_in
-from footfall.sources.files import Files
 from footfall.sources.parquet import (
     arranged_for_writing,
     partition_name,
-    read_if_present,
+    read_folder,
     read_partitions,
 )
 from footfall.sources.schema import EVENT_LINES, EXPORT, RAW_EVENT
@@ -94,11 +93,11 @@ class LineLoader:
 
     def events(self) -> DataFrame:
         """All loaded events, with the file and line that each came from."""
-        return read_if_present(self._spark, LOADED_EVENTS, self.events_path)
+        return read_folder(self._spark, LOADED_EVENTS, self.events_path)
 
     def quarantined(self) -> DataFrame:
         """All refused lines, with their payload and the reason."""
-        return read_if_present(self._spark, QUARANTINED_LINES, self.quarantine_path)
+        return read_folder(self._spark, QUARANTINED_LINES, self.quarantine_path)
 
     def outcomes(self) -> DataFrame:
         """One row per stored line: its status and, if it was loaded, the event's main fields."""
@@ -120,8 +119,7 @@ class LineLoader:
     def _append_events(self, events: DataFrame) -> None:
         """Add the new events, looking for earlier copies only among the dates that they have."""
         dates = {partition_name("event_date", day) for day in dates_in(events)}
-        stored_dates = dates.intersection(Files(self._spark).names_in(self.events_path))
-        known = read_partitions(self._spark, LOADED_EVENTS, self.events_path, stored_dates)
+        known = read_partitions(self._spark, LOADED_EVENTS, self.events_path, dates)
         new = events.join(known, LINE_KEY, "left_anti").withColumn("received_at", F.now())
         writer = arranged_for_writing(new, "event_date").write
         writer.parquet(self.events_path, mode="append", partitionBy="event_date")

@@ -34,23 +34,23 @@ def partition_name(column: str, value: date | str | None) -> str:
     return f"{column}={NULL_PARTITION if value is None else value}"
 
 
+def read_folder(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
+    """Read a table with its columns in the schema's order; one not yet written has no rows."""
+    if not Files(spark).exists(folder):
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(folder).select(schema.names)
+
+
 def read_partitions(
     spark: SparkSession, schema: StructType, folder: str, partitions: Collection[str]
 ) -> DataFrame:
-    """Read the named subfolders of a partitioned table, and list no others."""
-    if not partitions:
+    """Read those of the named subfolders of a table that exist, and list no others."""
+    paths = list(filter(Files(spark).exists, (f"{folder}/{name}" for name in sorted(partitions))))
+    if not paths:
         return empty_frame(spark, schema)
-    paths = [f"{folder}/{name}" for name in sorted(partitions)]
     return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(schema.names)
 
 
-def read_if_present(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
-    """Read a folder; one that doesn't exist yet has no rows."""
-    if not Files(spark).names_in(folder):
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(folder).select(schema.names)
-
-
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace an unpartitioned table and return it as stored."""
     rows.write.mode("overwrite").parquet(path)

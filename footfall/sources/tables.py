@@ -5,7 +5,6 @@ from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +15,7 @@ from footfall.sources.parquet import (
     arranged_for_writing,
     empty_frame,
     partition_name,
+    read_folder,
     read_partitions,
 )
 
@@ -69,16 +69,13 @@ class DatedTable:
     def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
         """The table's rows, or those of some dates; other dates' files are not even listed."""
         state = self._required_state()
-        wanted = None if dates is None else set(self._partitions_of(dates))
-
-        def partitions(folder: str) -> set[str]:
-            present = set(self._partitions_in(folder))
-            return present if wanted is None else present & wanted
-
-        rows = self._scan(self.path, partitions(self.path) - set(state.staged_partitions))
-        if state.staged_in:
-            staging = self._staging_folder(state.staged_in)
-            rows = rows.unionByName(self._scan(staging, partitions(staging)))
+        if dates is None and state.staged_in is None:
+            return read_folder(self.spark, self.schema, self.path)
+        wanted = set(self._partitions_of(self.dates() if dates is None else dates))
+        waiting = wanted.intersection(state.staged_partitions)
+        rows = self._scan(self.path, wanted - waiting)
+        if waiting:
+            rows = rows.unionByName(self._scan(f"{self._staging}/{state.staged_in}", waiting))
         return rows
 
     def read_or_empty(self, dates: Iterable[date | None] | None = None) -> DataFrame:
@@ -114,30 +111,32 @@ class DatedTable:
     ) -> None:
         """Replace the dates that occur in `rows` and empty the rest of `dates`: all or nothing."""
         self.publish()
-        name = f"{posixpath.basename(self.path)}-{uuid4().hex}"
-        staging = self._staging_folder(name)
-        self._writer(self._arranged(rows), "static").parquet(staging)
-        partitions = {*self._partitions_in(staging), *self._partitions_of(dates)}
-        self._save(TableState(change_id or self.last_change(), name, sorted(partitions)))
-        if on_staged:
-            on_staged()
-        self.publish()
-        self._files.discard(staging)
+        with self._files.work_folder(self._staging) as name:
+            folder = f"{self._staging}/{name}"
+            self._writer(self._arranged(rows), "static").parquet(folder)
+            partitions = {*self._partitions_in(folder), *self._partitions_of(dates)}
+            self._save(TableState(change_id or self.last_change(), name, sorted(partitions)))
+            if on_staged:
+                on_staged()
+            self.publish()
 
     def publish(self) -> None:
         """Copy staged rows over the table, if any wait. Safe to repeat after a failure."""
         state = self._state()
         if state is None or state.staged_in is None:
             return
-        staging = self._staging_folder(state.staged_in)
-        filled = self._partitions_in(staging)
-        self._writer(self._scan(staging, filled), "dynamic").parquet(self.path)
-        emptied = set(state.staged_partitions).difference(filled)
-        for partition in emptied.intersection(self._partitions_in(self.path)):
-            nothing = empty_frame(self.spark, self.schema).drop(self.date_column)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
+        folder = f"{self._staging}/{state.staged_in}"
+        self._writer(read_folder(self.spark, self.schema, folder), "dynamic").parquet(self.path)
+        for partition in set(state.staged_partitions).difference(self._partitions_in(folder)):
+            self._empty(f"{self.path}/{partition}")
         self._save(TableState(state.change_id))
 
+    def _empty(self, date_folder: str) -> None:
+        """An overwrite by date passes over dates without rows, so these are written one by one."""
+        if self._files.exists(date_folder):
+            nothing = empty_frame(self.spark, self.schema).drop(self.date_column)
+            nothing.write.mode("overwrite").parquet(date_folder)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return arranged_for_writing(rows.select(self.schema.names), self.date_column, self.few_rows)
 
@@ -159,9 +158,6 @@ class DatedTable:
     def _partitions_of(self, dates: Iterable[date | None]) -> list[str]:
         return [partition_name(self.date_column, day) for day in dates]
 
-    def _staging_folder(self, name: str) -> str:
-        return posixpath.join(posixpath.dirname(self.path), "_staging", name)
-
     def _state(self) -> TableState | None:
         document = self._files.read_json(f"{self.path}/_state.json")
         return None if document is None else TableState(**document)
@@ -175,6 +171,10 @@ class DatedTable:
     def _save(self, state: TableState) -> None:
         self._files.write_json(f"{self.path}/_state.json", asdict(state))
 
+    @property
+    def _staging(self) -> str:
+        return posixpath.join(posixpath.dirname(self.path), "_staging")
+
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark)

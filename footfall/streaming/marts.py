@@ -9,39 +9,20 @@ from footfall.functions.nulls import all_present
 from footfall.marts.catalog import DAILY_METRICS, SESSIONS
 from footfall.marts.daily import daily_metrics
 from footfall.marts.purchases import is_transaction
-from footfall.marts.sessions import (
-    SESSION_DIMENSIONS,
-    SESSION_KEY,
-    roll_up_sessions,
-    session_events,
-    session_rows,
-)
+from footfall.marts.sessions import SESSION_KEY, combine_parts, session_parts, session_rows
 from footfall.marts.staging import with_dates
+from footfall.operators.filters import computed_once
 from footfall.streaming.runner import LiveTable
 
 
-def _condense_events(staged: DataFrame) -> DataFrame:
-    """One stand-in event per session and name, which rolls up like the `events` it replaces."""
-    maxima = ("ga_session_number", "engagement_time_msec", *SESSION_DIMENSIONS)
-    return (
-        session_events(staged)
-        .groupBy(*reversed(SESSION_KEY), "event_name")
-        .agg(
-            F.count("*").alias("events"),
-            F.min("event_timestamp").alias("event_timestamp"),
-            F.when(any_row(F.col("session_engaged") == "1"), "1").alias("session_engaged"),
-            *(F.max(name).alias(name) for name in maxima),
-        )
-    )
-
-
-def _sessions(condensed: DataFrame) -> DataFrame:
-    return session_rows(roll_up_sessions(condensed, total_events=F.sum("events")))
+def _sessions(parts: DataFrame) -> DataFrame:
+    return session_rows(combine_parts(parts, of_several_batches=True))
 
 
 def _daily_facts(staged: DataFrame) -> DataFrame:
     """What a batch tells about each session and order id; a row may speak of either or both."""
-    events = with_dates(staged.where(all_present("ga_session_id") | is_transaction()))
+    counts = all_present("ga_session_id") | is_transaction()
+    events = with_dates(computed_once(staged, "ga_session_id").where(counts))
     order_id = F.when(is_transaction(), F.col("transaction_id"))
     return events.groupBy(*SESSION_KEY, order_id.alias("transaction_id")).agg(
         (~any_row(~is_named("session_start"))).alias("is_bounced"),
@@ -65,7 +46,7 @@ def _daily_metrics(facts: DataFrame) -> DataFrame:
 
 LIVE_SESSIONS = LiveTable(
     name=SESSIONS.name,
-    reduce=_condense_events,
+    reduce=session_parts,
     finish=_sessions,
     date_column="event_date",
     key=SESSIONS.key,
