@@ -1,4 +1,4 @@
-"""What visitors look at, where they go next and what they search for."""
+"""What visitors look at and where they go next."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +7,7 @@ from footfall.functions.aggregates import any_row
 from footfall.functions.dates import MINUTE, time_slot
 from footfall.functions.events import is_named
 from footfall.functions.nulls import all_present
-from footfall.functions.parameters import text_parameter
 from footfall.marts.sessions import VISIT_KEY, visit_events
-from footfall.marts.staging import flatten_events
 from footfall.operators.filters import computed_once, where_known
 from footfall.operators.joins import with_group_values
 from footfall.operators.ordered import SlicedWindow
@@ -84,36 +82,3 @@ def transitions_between_pages(staged: DataFrame) -> DataFrame:
     )
     totals = with_group_values(moves, ["from_page"], "to_page", leaving=F.sum("transitions"))
     return totals.withColumn("share", F.col("transitions") / F.col("leaving")).drop("leaving")
-
-
-def search_terms(export: DataFrame) -> DataFrame:
-    """Per term, whatever its case and spacing: searches, sessions, and those that then bought."""
-    tidied = F.trim(F.regexp_replace(F.lower(text_parameter("search_term")), r"\s+", " "))
-    is_search = is_named("view_search_results")
-    events = flatten_events(
-        export.where(is_named("view_search_results", "purchase")),
-        extra=[F.when(is_search, tidied).alias("term")],
-    )
-    # Purchases travel along as rows without a term.
-    uses = materialize(
-        computed_once(events, "term")
-        .where(~is_search | (F.col("term") != ""))
-        .groupBy(*VISIT_KEY, "term")
-        .agg(
-            F.count("*").alias("searches"),
-            F.min("event_timestamp").alias("searched_at"),
-            F.max(F.when(~is_search, F.col("event_timestamp"))).alias("bought_at"),
-        )
-    )
-    searches = with_group_values(uses, VISIT_KEY, "term", last_bought_at=F.max("bought_at"))
-    in_session = all_present(*VISIT_KEY)
-    converts = in_session & (F.col("last_bought_at") >= F.col("searched_at"))
-    return (
-        searches.where(all_present("term"))
-        .groupBy("term")
-        .agg(
-            F.sum("searches").alias("searches"),
-            F.count_if(in_session).alias("sessions"),
-            F.count_if(converts).alias("converting_sessions"),
-        )
-    )

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.analytics import (
     attribution,
     breakdowns,
+    buyers,
     campaigns,
+    choices,
+    experiments,
     funnels,
     identities,
     journeys,
     merchandise,
     pages,
+    refunds,
     sequences,
     sketches,
     visitors,
@@ -81,7 +85,17 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what visitors search for and how often a purchase follows."""
-    return pages.search_terms(read_input(spark, data_dir, "event_export"))
+    return choices.search_terms(read_input(spark, data_dir, "event_export"))
+
+
+def payment_method_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often a purchase follows each means of payment, to spot one that fails."""
+    return choices.payment_methods(read_input(spark, data_dir, "event_export"))
+
+
+def experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare an experiment's variants by the share of their visitors who went on to buy."""
+    return experiments.variant_results(read_input(spark, data_dir, "event_export"))
 
 
 def visitor_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -102,7 +116,14 @@ def rolling_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spending."""
-    return visitors.rfm_scores(orders(read_staged(spark, data_dir)), as_of)
+    return buyers.rfm_scores(orders(read_staged(spark, data_dir)), as_of)
+
+
+def repeat_order_curve(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Estimate the share of buyers who order again within so many days, to time reminders."""
+    return buyers.second_order_curve(orders(read_staged(spark, data_dir)), as_of)
 
 
 def stitch_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +169,16 @@ def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchandise.item_associations(purchased_items(read_staged(spark, data_dir)))
 
 
+def net_revenue_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take later refunds off the revenue of each date's real orders."""
+    return refunds.net_revenue(read_staged(spark, data_dir))
+
+
+def item_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each item's units refunded with those sold."""
+    return refunds.return_rates(read_staged(spark, data_dir))
+
+
 def approx_visitor_rollups(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

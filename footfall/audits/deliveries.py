@@ -1,13 +1,15 @@
 """Screening, profiling and deduplicating the raw export."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.dates import parse_event_date, utc_date
 from footfall.functions.events import is_named
 from footfall.functions.nulls import all_present
 from footfall.functions.parameters import entries_by_key, int_parameter, repeats_parameter
-from footfall.marts.staging import STAGED_PARAMETERS
+from footfall.marts.purchases import is_transaction
+from footfall.marts.staging import STAGED_PARAMETERS, dated_events
 from footfall.sources.schema import EXPORT, RAW_EVENT, require_fields
 
 # The faults that stop a strict build or fail a check. The others only keep a row out of some marts.
@@ -82,6 +84,24 @@ def distinct_events(export: DataFrame) -> DataFrame:
     )
 
 
+def delay_profile(staged: DataFrame) -> DataFrame:
+    """Per number of days between an event's date and its `received_at`: what came that late.
+
+    `share_delivered` is the share of all events that had come by then.
+    """
+    days_late = F.datediff(utc_date("received_at"), "event_date").alias("days_late")
+    per_delay = dated_events(staged).groupBy(days_late)
+    delays = per_delay.agg(
+        F.count("*").alias("events"),
+        sum_or_zero(F.when(is_transaction(), F.col("revenue_usd"))).alias("revenue_usd"),
+    )
+    # There is one row per number of days, so a single window can hold them.
+    so_far = Window.orderBy("days_late")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    events = F.sum("events")
+    return delays.withColumn("share_delivered", events.over(so_far) / events.over(overall))
+
+
 def _fault_counts(screened: DataFrame) -> DataFrame:
     """Per UTC day of delivery: the rows, those with each fault, and those rejected."""
     return screened.groupBy(utc_date("received_at").alias("received_date")).agg(

@@ -77,6 +77,11 @@ def incremental_drift(
     return merges.session_drift(upsert_unique(before, source, SESSION_KEY), rebuilt)
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days late events and revenue arrive, to choose the lookback."""
+    return deliveries.delay_profile(_delivered(spark, data_dir))
+
+
 def lookback_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events and revenue that late delivery or failed runs kept out of the marts."""
     history = RunHistory(read_input(spark, data_dir, "job_runs"))

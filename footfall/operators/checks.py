@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import lookup_side
+
 
 class CheckKind(StrEnum):
     """NOT_NULL fails once per null row, UNIQUE once per non-null value that repeats."""
@@ -41,6 +43,14 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[ColumnCheck]) -
     return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
 
 
+def failing_rows(table: DataFrame, check: ColumnCheck) -> DataFrame:
+    """The rows of the table that make a check fail; none if it passes."""
+    if CheckKind(check.kind) is CheckKind.NOT_NULL:
+        return table.where(F.col(check.column).isNull())
+    repeated = table.groupBy(check.column).count().where(F.col("count") > 1)
+    return table.join(lookup_side(repeated), check.column, "left_semi").select(table.columns)
+
+
 def _count_nulls(table: DataFrame, checks: Sequence[ColumnCheck]) -> DataFrame:
     outcomes = [
         _outcome(check, F.count("*"), F.count_if(F.col(check.column).isNull())) for check in checks

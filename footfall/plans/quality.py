@@ -1,12 +1,13 @@
 """The checks that follow every run."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.marts.catalog import Mart
-from footfall.operators.checks import CheckKind, ColumnCheck, run_checks
+from footfall.operators.checks import CheckKind, ColumnCheck, failing_rows, run_checks
 from footfall.sources.parquet import store
 
 CHECKS = (
@@ -22,14 +23,16 @@ CHECKS = (
     ColumnCheck("daily_metrics", "event_date", CheckKind.UNIQUE),
 )
 
+# The columns, besides the date, by which a failing row can be traced back to its events.
+TRACE_COLUMNS = ("user_pseudo_id", "ga_session_id", "transaction_id")
+
 
 def check_tables(staged: DataFrame, marts: Mapping[Mart, DataFrame], target: str) -> DataFrame:
     """Run all checks on staging and the marts, and return the results as stored.
 
     They go to the table `check_results`, and their overall verdict to `check_status`.
     """
-    tables = {"staging": staged, **{mart.name: rows for mart, rows in marts.items()}}
-    results = store(run_checks(tables, CHECKS), f"{target}/check_results")
+    results = store(run_checks(_by_name(staged, marts), CHECKS), f"{target}/check_results")
     verdict = results.agg(
         F.when(F.bool_and("passed"), "pass").otherwise("fail").alias("status"),
         F.count("*").alias("checks"),
@@ -43,3 +46,25 @@ def failed_checks(results: DataFrame) -> list[str]:
     """The checks that did not pass, each named like `not_null(sessions.event_date)`."""
     failed = results.where(~F.col("passed")).collect()
     return sorted(f"{row.check_name}({row.table_name}.{row.column_name})" for row in failed)
+
+
+def trace_failures(staged: DataFrame, marts: Mapping[Mart, DataFrame]) -> DataFrame:
+    """The rows behind every failed check, counted per date text, visitor, session and order."""
+    tables = _by_name(staged, marts)
+
+    def traced(check: ColumnCheck) -> DataFrame:
+        rows = failing_rows(tables[check.table], check)
+        return rows.select(
+            F.lit(check.table).alias("table_name"),
+            F.lit(check.column).alias("column_name"),
+            F.lit(str(check.kind)).alias("check_name"),
+            F.col("event_date").cast("string"),
+            *(name for name in TRACE_COLUMNS if name in rows.columns),
+        )
+
+    failures = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(traced, CHECKS))
+    return failures.groupBy(failures.columns).agg(F.count("*").alias("failing_rows"))
+
+
+def _by_name(staged: DataFrame, marts: Mapping[Mart, DataFrame]) -> dict[str, DataFrame]:
+    return {"staging": staged, **{mart.name: rows for mart, rows in marts.items()}}

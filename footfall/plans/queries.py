@@ -18,7 +18,7 @@ from footfall.plans.backfill import backfill
 from footfall.plans.daily_run import run_daily
 from footfall.plans.erasure import erase
 from footfall.plans.merging import MergeRules, lookback_start
-from footfall.plans.quality import check_tables
+from footfall.plans.quality import check_tables, trace_failures
 from footfall.plans.refresh import Refresh, build_rows
 from footfall.reports.dashboard import long_form, refresh_reports
 from footfall.sources.inputs import DEFAULT_AS_OF, input_path, read_input
@@ -93,10 +93,13 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared checks on staging and the marts, and tell which fail."""
     export = read_input(spark, data_dir, "event_export")
-    rows = build_rows(export, catalog.EVENT_MARTS)
-    daily = daily_metrics(rows[catalog.SESSIONS], rows[catalog.TRANSACTIONS])
-    marts = {**rows, catalog.DAILY_METRICS: daily}
-    return check_tables(flatten_events(export), marts, scratch_folder(spark))
+    return check_tables(flatten_events(export), _mart_rows(export), scratch_folder(spark))
+
+
+def trace_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the dates, visitors, sessions and orders whose rows make a check fail."""
+    export = read_input(spark, data_dir, "event_export")
+    return trace_failures(flatten_events(export), _mart_rows(export))
 
 
 def merge_sessions(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -139,6 +142,12 @@ def merge_daily_metrics(
     return _merged(spark, data_dir, needed, [as_of])
 
 
+def _mart_rows(export: DataFrame) -> dict[Mart, DataFrame]:
+    rows = build_rows(export, catalog.EVENT_MARTS)
+    daily = daily_metrics(rows[catalog.SESSIONS], rows[catalog.TRANSACTIONS])
+    return {**rows, catalog.DAILY_METRICS: daily}
+
+
 def _built(
     spark: SparkSession, data_dir: str, selection: Sequence[Mart] = catalog.MARTS
 ) -> MartStore:

@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Listing a few months of date folders directly is quicker than starting a task for each.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # Recording the Python line of every expression takes longer than planning the query.

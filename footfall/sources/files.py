@@ -2,12 +2,14 @@
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager, suppress
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_DRAFT = ".draft"
+
 
 class Files:
     """Listings and small JSON documents, resolved with the session's Hadoop configuration."""
@@ -30,29 +32,26 @@ class Files:
         return [status.getPath().getName() for status in system.listStatus(path)]
 
     def read_json(self, location: str) -> dict[str, Any] | None:
-        """A stored document, or None if there is none."""
-        system, path = self._resolve(location)
-        if not system.exists(path):
-            return None
-        stream = system.open(path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        """A stored document, or None if there is none.
+
+        Where renaming is not atomic, a writer that stopped may have left only its draft.
+        """
+        if self.exists(location):
+            return json.loads(self._content(location))
+        if self.exists(location + _DRAFT):
+            with suppress(json.JSONDecodeError):
+                return json.loads(self._content(location + _DRAFT))
+        return None
 
     def write_json(self, location: str, document: dict[str, Any]) -> None:
         """Store a document by renaming a finished draft, so that nobody reads half of it."""
         system, path = self._resolve(location)
-        draft = path.suffix(".draft")
-        stream = system.create(draft, True)
-        try:
+        draft = path.suffix(_DRAFT)
+        with closing(system.create(draft, True)) as stream:
             stream.write(json.dumps(document).encode())
-        finally:
-            stream.close()
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._configuration)
-        context.rename(draft, path, options)
+        self._hadoop.FileUtil.rename(system, draft, path, options)
 
     @contextmanager
     def work_folder(self, parent: str) -> Iterator[str]:
@@ -66,6 +65,11 @@ class Files:
         yield name
         system.delete(path, True)
 
+    def _content(self, location: str) -> bytes:
+        system, path = self._resolve(location)
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def _resolve(self, location: str) -> tuple[Any, Any]:
         path = self._hadoop.Path(location)
         return path.getFileSystem(self._configuration), path

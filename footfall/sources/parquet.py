@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,11 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SMALL_WRITE_BYTES = 16 * 1024 * 1024
 SMALL_WRITE_TASKS = 32
 
+# Listing a few months of date folders directly is quicker than starting a task for each, which
+# Spark does from 33 on. This applies unless the session has a value of its own.
+LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+DIRECTLY_LISTED_FOLDERS = 128
+
 
 def arranged_for_writing(rows: DataFrame, column: str, few_rows: bool = False) -> DataFrame:
     """Shuffle rows so that a write partitioned by `column` makes few, well-sized files.
@@ -38,7 +43,7 @@ def read_folder(spark: SparkSession, schema: StructType, folder: str) -> DataFra
     """Read a table with its columns in the schema's order; one not yet written has no rows."""
     if not Files(spark).exists(folder):
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(folder).select(schema.names)
+    return _reader(spark, schema).parquet(folder).select(schema.names)
 
 
 def read_partitions(
@@ -48,7 +53,7 @@ def read_partitions(
     paths = list(filter(Files(spark).exists, (f"{folder}/{name}" for name in sorted(partitions))))
     if not paths:
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(schema.names)
+    return _reader(spark, schema).option("basePath", folder).parquet(*paths).select(schema.names)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -62,6 +67,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    if spark.conf.get(LISTING_SETTING, None) is None:
+        spark.conf.set(LISTING_SETTING, DIRECTLY_LISTED_FOLDERS)
+    return spark.read.schema(schema)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
