@@ -1,19 +1,55 @@
-"""Comparing results with expected rows, whatever their order."""
+"""Making small tables, and comparing results with expected rows whatever their order."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from footfall.plain_sql import plain_sql
 from footfall.sources.inputs import SCHEMAS
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:
+    """A table of these rows, with columns given as DDL."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def rows_of(data_dir: str | Path, statement: str, columns: str = "*") -> list[dict[str, Any]]:
+    """The result of one of the library's plain SQL statements."""
+    return records(run_sql(data_dir, f"SELECT {columns} FROM ({plain_sql(statement)})"))
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables that a data folder has."""
     with duckdb.connect() as connection:
