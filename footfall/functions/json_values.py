@@ -6,6 +6,7 @@ the nesting. The values are kept as variants, which remember their JSON type, ch
 
 from functools import reduce
 from operator import and_
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,15 +23,14 @@ from pyspark.sql.types import (
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A field name that no line can know, and so cannot imitate.
+_SEAL = f"seal_{uuid4().hex}"
+
 
 def parse_untyped(text: Column, schema: StructType) -> Column:
     """Parse the text, for `typed_object`. Keep the result in a column, so it is parsed once."""
-    envelope = (
-        StructType()
-        .add("values", ArrayType(_with_variant_values(schema)))
-        .add("complete", "boolean")
-        .add("unreadable", "string")
-    )
+    element = _with_variant_values(schema).add(_SEAL, "boolean")
+    envelope = StructType().add(_SEAL, ArrayType(element)).add("unreadable", "string")
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "unreadable"}
     return F.from_json(_in_envelope(text), envelope, options)
 
@@ -40,22 +40,21 @@ def typed_object(parsed: Column, schema: StructType) -> Column:
 
     Integers may be quoted. Absent fields are null, and those the schema doesn't name are ignored.
     """
-    value = F.get(parsed["values"], 0)
-    is_single = parsed["unreadable"].isNull() & parsed["complete"] & (F.size(parsed["values"]) == 1)
-    return F.when(is_single & _fits(value, schema), value.try_cast(schema))
+    value = F.get(parsed[_SEAL], 0)
+    is_single = parsed["unreadable"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL]
+    return F.when(is_single & _fits(value, schema), value.dropFields(_SEAL).try_cast(schema))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object, with whatever fields; never null."""
-    envelope = F.from_json(
-        _in_envelope(text), "values ARRAY<STRUCT<>>, complete BOOLEAN", _STANDARD_JSON
-    )
+    seal_only = f"{_SEAL} ARRAY<STRUCT<{_SEAL} BOOLEAN>>"
+    envelope = F.from_json(_in_envelope(text), seal_only, _STANDARD_JSON)
     return F.to_json(envelope).eqNullSafe(_in_envelope(F.lit("{}")))
 
 
 def _in_envelope(text: Column) -> Column:
-    """The parser stops after the first value. Inside an envelope, it must read all of the text."""
-    return F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    """The parser ignores what follows a first value. To reach the seal, it must read everything."""
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
 
 def _with_variant_values(data_type: DataType) -> DataType:

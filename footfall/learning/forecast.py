@@ -6,12 +6,17 @@ from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.nulls import all_present
 from footfall.operators.calendar import dates_in
+from footfall.sources.parquet import empty_frame
 from footfall.sources.scratch import materialize
 
+FORECAST_COLUMNS = (
+    "country STRING, forecast_date DATE, sessions_forecast DOUBLE, revenue_forecast DOUBLE"
+)
 FORECAST_DAYS = 7
 # Smaller forecasts, negative ones included, are reported as 0.
 SMALLEST_FORECAST = 1e-6
@@ -37,7 +42,9 @@ def forecast_by_country(
     )
     has_sessions = F.col("sessions") > 0
     training_dates = dates_in(series.where(has_sessions))
-    last = max(training_dates, default=date.min)
+    if not training_dates:
+        return empty_frame(series.sparkSession, StructType.fromDDL(FORECAST_COLUMNS))
+    last = max(training_dates)
     forecasts = [_forecast(training_dates, last + timedelta(n + 1)) for n in range(days_ahead)]
     return (
         series.where(F.col("event_date").isin(training_dates))

@@ -34,7 +34,7 @@ def behaviour_segments(staged: DataFrame, segments: int = SEGMENTS) -> DataFrame
         )
     )
     points = materialize(_with_features(visitors.groupBy(*COUNTS).count()))
-    if points.isEmpty():
+    if points.count() < 2:
         return visitors.withColumn("segment", F.lit(1))
 
     starts = [

@@ -20,7 +20,7 @@ from footfall.marts.catalog import (
 from footfall.marts.daily import daily_metrics
 from footfall.marts.staging import flatten_events
 from footfall.plans.merging import MergeRules, merge_into
-from footfall.sources.export import dated_between
+from footfall.sources.export import dated_between, require_readable_dates
 from footfall.sources.scratch import materialize
 from footfall.threads import DEFAULT_THREADS, map_concurrently
 
@@ -95,6 +95,8 @@ class Refresh:
         if rebuilt:
             rows |= build_rows(self.export, rebuilt, strict, self.threads)
         if merged:
+            if strict:
+                require_readable_dates(self.export)
             rows |= build_rows(dated_between(self.export, self.since), merged, strict, self.threads)
         return rows
 

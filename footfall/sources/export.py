@@ -51,6 +51,12 @@ def dated_between(export: DataFrame, first: date, last: date = date.max) -> Data
     return export.where(text.between(low, high) & parse_event_date(text).isNotNull())
 
 
+def require_readable_dates(export: DataFrame) -> None:
+    """Fail on a date that `dated_between` would silently pass over because it cannot be read."""
+    texts = export.select("event_date").distinct()
+    texts.select(F.max(parse_event_date(F.col("event_date"), strict=True))).first()
+
+
 def write_shards(export: DataFrame, folder: str) -> None:
     """Store the export in a new folder, with one subfolder `shard=events_<date>` per day."""
     sharded = export.select(*EXPORT.names, _shard_name().alias("shard"))

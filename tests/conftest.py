@@ -19,8 +19,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
+        # Tiny jobs end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.maxMetadataStringLength": "2000",
         # No result may depend on the time zone, so the tests run far from UTC.
@@ -52,7 +54,7 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_data", "odd_data", "empty_data"])
+@pytest.fixture(scope="module", params=["sample_data", "odd_data", "empty_data"])
 def any_data(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 

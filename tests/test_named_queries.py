@@ -1,5 +1,7 @@
 """Each named query returns what its plain SQL statement does, on usual, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall.named_queries import named_queries
@@ -99,10 +101,24 @@ WITHOUT_STATEMENT = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, any_data, request):
+    """The selected tests' comparisons, started side by side: alone, each leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(named_queries()[name](spark, any_data), any_data, STATEMENTS[name])
+
+    selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_query_is_tested():
     assert set(named_queries()) == set(STATEMENTS) | WITHOUT_STATEMENT
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, name, any_data):
-    assert_matches_sql(named_queries()[name](spark, any_data), any_data, STATEMENTS[name])
+def test_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()
