@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.nulls import all_present
 from footfall.operators.ordered import SlicedWindow
 from footfall.sources.scratch import materialize
@@ -18,13 +19,14 @@ def rfm_scores(real_orders: DataFrame, as_of: date) -> DataFrame:
     A score tells in which fifth a buyer stands, by the share of buyers who are strictly worse, so
     equal values score alike. Buyers are compared with the cut points instead of being sorted.
     """
+    cents = F.round(F.col("revenue_usd") * 100).try_cast("long")
     buyers = materialize(
         _placed_by(real_orders, as_of)
         .groupBy("user_pseudo_id")
         .agg(
             F.datediff(F.lit(as_of), F.max("event_date")).alias("recency_days"),
             F.count("*").alias("orders"),
-            F.sum(F.round(F.col("revenue_usd") * 100).cast("long")).alias("spend_cents"),
+            sum_or_zero(cents).alias("spend_cents"),
         )
     )
     merits = {

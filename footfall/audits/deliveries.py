@@ -40,7 +40,8 @@ def screen_export(export: DataFrame, target: str) -> DataFrame:
     counts are taken from those lists.
     """
     require_fields(export.schema, EXPORT)
-    found = F.array_compact(F.array(*(F.when(test, name) for name, test in faults().items())))
+    names = [F.when(test, name).otherwise("") for name, test in faults().items()]
+    found = F.array_remove(F.array(*names), "")
     verdict = F.when(_is_rejected(), "quarantined").otherwise("accepted")
     screened = export.withColumn("faults", found).withColumn("verdict", verdict)
     folder = f"{target}/{SCREENED_EVENTS}"

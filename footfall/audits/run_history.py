@@ -18,6 +18,7 @@ from footfall.marts.purchases import is_transaction
 from footfall.marts.sessions import SESSION_KEY
 from footfall.marts.staging import dated_events
 from footfall.operators.filters import where_known
+from footfall.operators.joins import lookup_side
 from footfall.plans.merging import LOOKBACK_DAYS
 from footfall.sources.scratch import materialize
 
@@ -105,7 +106,7 @@ class RunHistory:
         later_starts = F.filter("starts", lambda start: start >= F.col("received_at"))
         return (
             rows.withColumn("lookup_day", F.greatest(utc_date("received_at"), self._first_day))
-            .join(calendar, "lookup_day", "left")
+            .join(lookup_side(calendar), "lookup_day", "left")
             .select(*rows.columns, F.array_min(later_starts).alias("first_run_at"))
         )
 

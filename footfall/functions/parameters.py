@@ -6,6 +6,8 @@ skip the bulky text values when a job only needs integer parameters.
 """
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,9 +32,8 @@ def parameter_as_text(key: str) -> Column:
 def repeats_parameter(keys: Iterable[str]) -> Column:
     """Whether any of the keys occurs more than once in the event; never null."""
     sent = F.col("event_params.key")
-    wanted = list(keys)
-    entries = F.filter(sent, lambda key: key.isin(wanted))
-    return F.when(_has_repeats(sent), _has_repeats(entries)).otherwise(False)
+    repeats = (F.array_size(F.array_remove(sent, key)) < F.array_size(sent) - 1 for key in keys)
+    return F.when(_has_repeats(sent), reduce(or_, repeats)).otherwise(False)
 
 
 def entries_by_key() -> Column:

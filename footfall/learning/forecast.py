@@ -1,22 +1,15 @@
 """Next week's sessions and revenue per country, from a linear trend and a level per weekday."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.nulls import all_present
-from footfall.operators.calendar import dates_in
-from footfall.sources.parquet import empty_frame
 from footfall.sources.scratch import materialize
 
-FORECAST_COLUMNS = (
-    "country STRING, forecast_date DATE, sessions_forecast DOUBLE, revenue_forecast DOUBLE"
-)
 FORECAST_DAYS = 7
 # Smaller forecasts, negative ones included, are reported as 0.
 SMALLEST_FORECAST = 1e-6
@@ -31,23 +24,21 @@ def forecast_by_country(
     daily values, and one aggregation fits every series. Dates on which a country had nothing count
     as 0. Forecasts are null unless the dates determine the model: eight, covering all weekdays.
     """
-    cell = ["country", "event_date"]
+    cell = ["country", F.unix_date("event_date").alias("day")]
     visits = sessions.select(*cell, F.lit(1).alias("sessions"))
     sales = transactions.select(*cell, F.col("revenue_usd").alias("revenue"))
     series = materialize(
         visits.unionByName(sales, allowMissingColumns=True)
-        .where(all_present("event_date"))
-        .groupBy(cell)
+        .groupBy("country", "day")
         .agg(sum_or_zero("sessions").alias("sessions"), sum_or_zero("revenue").alias("revenue"))
     )
     has_sessions = F.col("sessions") > 0
-    training_dates = dates_in(series.where(has_sessions))
-    if not training_dates:
-        return empty_frame(series.sparkSession, StructType.fromDDL(FORECAST_COLUMNS))
-    last = max(training_dates)
-    forecasts = [_forecast(training_dates, last + timedelta(n + 1)) for n in range(days_ahead)]
+    visited = series.where(has_sessions & all_present("day")).select("day").distinct()
+    training_days = [row.day for row in visited.collect()]
+    last = max(training_days, default=0)
+    forecasts = [_forecast(training_days, last + 1 + ahead) for ahead in range(days_ahead)]
     return (
-        series.where(F.col("event_date").isin(training_dates))
+        series.where(F.col("day").isin(training_days))
         .groupBy("country")
         .agg(F.array(*forecasts).alias("forecasts"), F.bool_or(has_sessions).alias("was_visited"))
         .where("was_visited")
@@ -55,32 +46,31 @@ def forecast_by_country(
     )
 
 
-def _forecast(training_dates: Sequence[date], target: date) -> Column:
-    weight = _weight(training_dates, target)
+def _forecast(training_days: Sequence[int], target: int) -> Column:
+    weight = _weight(training_days, target)
 
     def fitted(measure: str) -> Column:
         value = F.sum(F.col(measure) * weight)
         return F.when(value < SMALLEST_FORECAST, 0.0).otherwise(value).alias(f"{measure}_forecast")
 
-    return F.struct(F.lit(target).alias("forecast_date"), fitted("sessions"), fitted("revenue"))
+    day = F.date_from_unix_date(F.lit(target)).alias("forecast_date")
+    return F.struct(day, fitted("sessions"), fitted("revenue"))
 
 
-def _weight(training_dates: Sequence[date], target: date) -> Column:
-    """What the value on `event_date` adds to the forecast for `target`, per unit.
+def _weight(training_days: Sequence[int], target: int) -> Column:
+    """What the value on `day` adds to the forecast for `target`, per unit.
 
     It has a part in the mean of its weekday, and one in the slope that grows with its distance from
-    the middle of that weekday's dates.
+    the middle of that weekday's dates. Days and weekdays are counted from the target's.
     """
-    offsets = [
-        [(day - target).days for day in training_dates if day.weekday() == weekday]
-        for weekday in range(7)
-    ]
-    if len(training_dates) < 8 or not all(offsets):
+    offsets = [day - target for day in training_days]
+    by_weekday = [[offset for offset in offsets if offset % 7 == weekday] for weekday in range(7)]
+    if len(offsets) < 8 or not all(by_weekday):
         return F.lit(None).cast("double")
-    middles = [fmean(days) for days in offsets]
-    spread = sum((day - middle) ** 2 for days, middle in zip(offsets, middles) for day in days)
+    middles = [fmean(days) for days in by_weekday]
+    spread = sum((offset - middles[offset % 7]) ** 2 for offset in offsets)
 
-    weekday = F.weekday("event_date")
-    distance = F.datediff("event_date", F.lit(target)) - F.lit(middles)[weekday]
-    in_mean = F.when(weekday == target.weekday(), 1 / len(offsets[target.weekday()])).otherwise(0)
-    return in_mean - distance * middles[target.weekday()] / spread
+    weekday = F.pmod(F.col("day") - target, F.lit(7))
+    distance = F.col("day") - target - F.lit(middles)[weekday]
+    in_mean = F.when(weekday == 0, 1 / len(by_weekday[0])).otherwise(0)
+    return in_mean - distance * middles[0] / spread

@@ -13,6 +13,8 @@ from footfall.sources.scratch import materialize
 HORIZON_DAYS = 14
 TRAINING_PERIODS = 2
 REGULARIZATION = 0.01
+# Further digits depend on the order in which tasks finish, and would differ between runs.
+SCORE_DIGITS = 6
 
 
 def purchase_chances(
@@ -39,4 +41,5 @@ def _scored(visitors: DataFrame, examples: DataFrame) -> DataFrame:
         # With one kind of outcome nothing tells visitors apart: all get its smoothed frequency.
         return visitors.withColumn("score", F.lit((buyers + 1) / (total + 2)))
     model = LogisticRegression(regParam=REGULARIZATION).fit(examples)
-    return model.transform(visitors).withColumn("score", vector_to_array("probability")[1])
+    chance = vector_to_array("probability")[1]
+    return model.transform(visitors).withColumn("score", F.round(chance, SCORE_DIGITS))

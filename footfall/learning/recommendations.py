@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.analytics.merchandise import item_events
+from footfall.operators.joins import lookup_side, with_group_values
+from footfall.operators.ordered import SlicedWindow
 from footfall.sources.scratch import materialize
 
 SUGGESTIONS = 10
@@ -23,6 +25,8 @@ MOST_SMOOTHING = 1000.0
 VISITOR = "user_pseudo_id"
 # A shelf is a ranking of items. Each category has one, whose name is never this.
 _WHOLE_SHOP = "shop"
+# Equally popular items, which may be most of the range, are ranked in this many separate lots.
+_LOTS = 64
 
 
 def interactions(staged: DataFrame) -> DataFrame:
@@ -37,7 +41,7 @@ def recommend_items(staged: DataFrame, suggestions: int = SUGGESTIONS) -> DataFr
     )
     items = materialize(_catalogue(met))
     tastes = materialize(
-        met.join(items, "item_id")
+        met.join(lookup_side(items), "item_id")
         .groupBy(VISITOR, "shelf")
         .agg(F.count("*").alias("met"), F.max("shelf_share").alias("shelf_share"))
         .withColumn("met_in_all", F.sum("met").over(Window.partitionBy(VISITOR)))
@@ -47,7 +51,7 @@ def recommend_items(staged: DataFrame, suggestions: int = SUGGESTIONS) -> DataFr
     candidates = (
         _shelf_weights(tastes, _smoothing(tastes, items))
         .select(VISITOR, "shelf", "weight", places)
-        .join(_shelves(items), ["shelf", "place"])
+        .join(lookup_side(_shelves(items)), ["shelf", "place"])
         .select(VISITOR, "item_id", (F.col("weight") * F.col("share")).alias("score"))
     )
     # Items already met join the candidates without a score, which strikes them out.
@@ -67,17 +71,21 @@ def _catalogue(met: DataFrame) -> DataFrame:
     """Per item: the shelf of its usual category, and its and that shelf's share of all meetings."""
     usual_kind = F.max(F.struct("count", "kind"))["kind"]
     per_item = met.groupBy("item_id", "kind").count().groupBy("item_id")
-    return per_item.agg(
+    items = per_item.agg(
         F.concat_ws("=", F.lit("category"), usual_kind).alias("shelf"),
+        F.sum("count").alias("visitors"),
         F.try_divide(F.sum("count"), F.lit(met.count())).alias("share"),
-    ).withColumn("shelf_share", F.sum("share").over(Window.partitionBy("shelf")))
+    )
+    return with_group_values(materialize(items), ["shelf"], "item_id", shelf_share=F.sum("share"))
 
 
 def _shelves(items: DataFrame) -> DataFrame:
     """Each item's `place` on its own shelf and on that of the whole shop."""
     shelved = items.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
-    place = F.row_number().over(Window.partitionBy("shelf").orderBy(F.desc("share"), "item_id"))
-    return shelved.select("shelf", place.alias("place"), "item_id", "share")
+    lot = F.pmod(F.hash("item_id"), F.lit(_LOTS)) - F.col("visitors") * _LOTS
+    by_popularity = SlicedWindow(["shelf"], lot, [lot, "item_id"])
+    placed = by_popularity.running_totals(shelved, place=F.lit(1))
+    return placed.select("shelf", "place", "item_id", "share")
 
 
 def _shelf_weights(tastes: DataFrame, smoothing: float) -> DataFrame:

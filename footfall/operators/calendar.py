@@ -1,14 +1,16 @@
 """The dates that some rows have, and the gaps between them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dates_in(rows: DataFrame, column: str = "event_date") -> list[date | None]:
-    """The distinct dates of some rows: a list bounded by the calendar, not by the rows."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def dates_in(rows: DataFrame, column: str = "event_date") -> list[str | None]:
+    """The distinct dates of some rows: a list bounded by the calendar, not by the rows.
+
+    They come as text, because a wrong clock can give years that Python's dates cannot hold.
+    """
+    dates = rows.select(column).distinct().select(F.col(column).cast("string"))
+    return [row[0] for row in dates.collect()]
 
 
 def every_date(rows: DataFrame, column: str = "event_date") -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from footfall.sources.files import Files
 
+# A date, its text, or None for the rows without one.
+Day = date | str | None
+
 # The folder value that Spark gives to rows whose partition column is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -34,7 +37,7 @@ def arranged_for_writing(rows: DataFrame, column: str, few_rows: bool = False) -
     return rows.hint("rebalance", column)
 
 
-def partition_name(column: str, value: date | str | None) -> str:
+def partition_name(column: str, value: Day) -> str:
     """The name of the folder in which Spark keeps the rows of a date."""
     return f"{column}={NULL_PARTITION if value is None else value}"
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from footfall.sources.files import Files
 from footfall.sources.parquet import (
     NULL_PARTITION,
+    Day,
     arranged_for_writing,
     empty_frame,
     partition_name,
@@ -66,7 +67,7 @@ class DatedTable:
         values = [name.partition("=")[2] for name in sorted(partitions)]
         return [None if value == NULL_PARTITION else date.fromisoformat(value) for value in values]
 
-    def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
+    def read(self, dates: Iterable[Day] | None = None) -> DataFrame:
         """The table's rows, or those of some dates; other dates' files are not even listed."""
         state = self._required_state()
         if dates is None and state.staged_in is None:
@@ -78,7 +79,7 @@ class DatedTable:
             rows = rows.unionByName(self._scan(f"{self._staging}/{state.staged_in}", waiting))
         return rows
 
-    def read_or_empty(self, dates: Iterable[date | None] | None = None) -> DataFrame:
+    def read_or_empty(self, dates: Iterable[Day] | None = None) -> DataFrame:
         """Like `read`, but a table that doesn't exist yet has no rows."""
         return self.read(dates) if self.exists() else empty_frame(self.spark, self.schema)
 
@@ -105,7 +106,7 @@ class DatedTable:
     def replace_dates(
         self,
         rows: DataFrame,
-        dates: Iterable[date | None] = (),
+        dates: Iterable[Day] = (),
         change_id: str | None = None,
         on_staged: Callable[[], None] | None = None,
     ) -> None:
@@ -155,7 +156,7 @@ class DatedTable:
         prefix = f"{self.date_column}="
         return [name for name in self._files.names_in(folder) if name.startswith(prefix)]
 
-    def _partitions_of(self, dates: Iterable[date | None]) -> list[str]:
+    def _partitions_of(self, dates: Iterable[Day]) -> list[str]:
         return [partition_name(self.date_column, day) for day in dates]
 
     def _state(self) -> TableState | None:

@@ -1,0 +1,66 @@
+"""A stream's state: the partial results of all its batches, filed by the date that they affect."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from footfall.operators.calendar import dates_in
+from footfall.sources.parquet import (
+    Day,
+    arranged_for_writing,
+    partition_name,
+    read_folder,
+    read_partitions,
+)
+from footfall.sources.tables import DatedTable
+
+SETTLE_EVERY = 32
+
+
+@dataclass(frozen=True)
+class Partials:
+    """Partials that count once, however often their batch is replayed.
+
+    A recent batch has folders of its own, which a replay overwrites. Every `settle_every` batches
+    those are merged into one table, so that small files don't pile up.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    date_column: str
+    settle_every: int = SETTLE_EVERY
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Store the partials of the latest batch."""
+        starts_afresh = batch > 0 and batch % self.settle_every == 0
+        if starts_afresh:
+            self._settle(change_id=f"before batch {batch}")
+        numbered = arranged_for_writing(rows, self.date_column).withColumn("batch", F.lit(batch))
+        overwritten = "static" if starts_afresh else "dynamic"
+        writer = numbered.write.option("partitionOverwriteMode", overwritten)
+        writer.parquet(self._recent, mode="overwrite", partitionBy=[self.date_column, "batch"])
+
+    def read(self, dates: Sequence[Day]) -> DataFrame:
+        """All batches' partials for these dates."""
+        names = [partition_name(self.date_column, day) for day in dates]
+        recent = read_partitions(self.spark, self.schema, self._recent, names)
+        return recent.unionByName(self._settled.read_or_empty(dates))
+
+    def _settle(self, change_id: str) -> None:
+        settled = self._settled
+        if settled.last_change() != change_id:
+            recent = read_folder(self.spark, self.schema, self._recent)
+            settled.replace_dates(self.read(dates_in(recent, self.date_column)), change_id=change_id)
+
+    @property
+    def _recent(self) -> str:
+        return f"{self.folder}/recent"
+
+    @property
+    def _settled(self) -> DatedTable:
+        path = f"{self.folder}/settled"
+        return DatedTable(self.spark, path, self.schema, date_column=self.date_column)

@@ -7,9 +7,8 @@ their partials. The work per batch depends on the dates it touches, not on the l
 history, and a batch that is replayed after a failure merely overwrites its own files.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +19,11 @@ from footfall.marts.staging import flatten_events
 from footfall.operators.calendar import dates_in
 from footfall.operators.joins import join_null_safe
 from footfall.operators.merge import upsert_unique
-from footfall.sources.parquet import (
-    arranged_for_writing,
-    empty_frame,
-    partition_name,
-    read_partitions,
-)
+from footfall.sources.parquet import empty_frame
 from footfall.sources.schema import EXPORT
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import DatedTable
+from footfall.streaming.partials import Partials
 
 STAGED_EVENTS = "staged_events"
 
@@ -71,7 +66,9 @@ class LiveTable:
         dates = dates_in(partials, self.date_column)
         if not dates:
             return
-        history = self._file_partials(partials, number, dates, target)
+        state = Partials(spark, _state_folder(target, self.name), partials.schema, self.date_column)
+        state.add(partials, number)
+        history = state.read(dates)
         table = self._table(spark, target)
         if self.key and table.exists():
             changed = self.finish(join_null_safe(history, partials, self.key, "left_semi"))
@@ -80,18 +77,6 @@ class LiveTable:
         else:
             table.overwrite_dates(self.finish(history))
 
-    def _file_partials(
-        self, partials: DataFrame, number: int, dates: Sequence[date | None], target: str
-    ) -> DataFrame:
-        """Store a batch's partials, and return those of all batches for the same dates."""
-        folder = f"{target}/stream_state/{self.name}/partials"
-        arranged = arranged_for_writing(partials, self.date_column)
-        numbered = arranged.withColumn("batch", F.lit(number))
-        writer = numbered.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder, mode="overwrite", partitionBy=[self.date_column, "batch"])
-        names = [partition_name(self.date_column, day) for day in dates]
-        return read_partitions(partials.sparkSession, partials.schema, folder, names)
-
     def _table(self, spark: SparkSession, target: str) -> DatedTable:
         path = f"{target}/{self.name}"
         schema = self.finish(self.reduce(_no_events(spark))).schema
@@ -118,8 +103,14 @@ def _resumable(
     writer: DataStreamWriter, target: str, name: str, interval: str | None
 ) -> DataStreamWriter:
     """Keep the stream's progress with its table, so that the two are never mixed up."""
-    writer = writer.option("checkpointLocation", f"{target}/stream_state/{name}/progress")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", f"{_state_folder(target, name)}/progress")
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
+
+
+def _state_folder(target: str, name: str) -> str:
+    return f"{target}/stream_state/{name}"
 
 
 def _no_events(spark: SparkSession) -> DataFrame:

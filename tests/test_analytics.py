@@ -8,13 +8,14 @@ import numpy as np
 
 from footfall.analytics import queries
 from footfall.analytics.attribution import attribute_revenue
+from footfall.analytics.buyers import rfm_scores
 from footfall.analytics.funnels import funnel_in_order
 from footfall.analytics.sequences import frequent_sequences
 from footfall.marts.purchases import orders
 from footfall.marts.sessions import sessions
 from footfall.marts.staging import read_staged
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.shop import after, event, purchase, staged_of
+from tests.shop import MARCH_1, after, event, purchase, staged_of
 
 
 def test_sessions_too_long_for_an_array_take_the_same_steps(spark, odd_data):
@@ -45,6 +46,12 @@ def test_both_ends_of_the_attribution_window_count(spark):
     )
 
 
+def test_an_amount_that_is_no_number_adds_nothing_to_a_buyers_spending(spark):
+    sales = [purchase("T1", float("nan"), visitor="a"), purchase("T2", 0.125, visitor="b")]
+    scores = rfm_scores(orders(staged_of(spark, sales)), MARCH_1)
+    assert_rows(scores, [("a", 0, 1, 0, 1, 1, 1), ("b", 0, 1, 13, 1, 1, 3)])
+
+
 def test_removal_effects_equal_solving_the_chain_once_per_medium(spark, any_data):
     paths = list(journeys(rows_of(any_data, "sessions")))
     holding = Counter(state for path in paths for state in set(path[1:-1]))

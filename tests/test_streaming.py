@@ -8,9 +8,10 @@ import pytest
 from footfall.sources.export import stream_export
 from footfall.streaming import queries
 from footfall.streaming.marts import LIVE_SESSIONS
-from tests.compare import assert_matches_sql, assert_rows
+from footfall.streaming.partials import Partials
+from tests.compare import assert_matches_sql, assert_rows, frame
 from tests.odd_shop import odd_tables
-from tests.shop import after, data_files, event, write_export
+from tests.shop import MARCH_1, after, data_files, event, purchase, write_export
 
 STREAMS = [
     (queries.stream_stage_events, "staged_events"),
@@ -54,3 +55,20 @@ def test_a_running_stream_revises_only_the_dates_of_late_events(spark, tmp_path,
     found = LIVE_SESSIONS.read(spark, target).select("ga_session_id", "is_bounced")
     assert_rows(found, [(0, False), (40, True)])
     assert len(before.items() & data_files(f"{target}/sessions").items()) == 1
+
+
+def test_partials_count_once_and_are_settled_into_few_files(spark, target):
+    batches = [[(MARCH_1, number), (None, number)] for number in range(5)]
+    rows = [frame(spark, batch, "day DATE, number INT") for batch in batches]
+    state = Partials(spark, target, rows[0].schema, "day", settle_every=2)
+    for number in (0, 1, 1, 2, 2, 3, 4, 4):
+        state.add(rows[number], number)
+    assert_rows(state.read([MARCH_1, None]), [row for batch in batches for row in batch])
+    assert len(data_files(target)) == 4
+
+
+def test_a_time_in_the_wrong_unit_does_not_stop_a_stream(spark, tmp_path, target):
+    in_nanoseconds = purchase("T2", event_timestamp=purchase("T2")["event_timestamp"] * 1000)
+    write_export(tmp_path / "event_export.parquet", [purchase("T1"), in_nanoseconds])
+    hours = queries.stream_hourly_revenue(spark, str(tmp_path), target)
+    assert_rows(hours.selectExpr("year(hour_start)", "purchases"), [(2024, 1), (56135, 1)])
