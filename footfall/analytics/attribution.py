@@ -30,7 +30,7 @@ def attribute_revenue(
     """Per channel: the orders it touched and its revenue under each of the three rules.
 
     An order's touches are its visitor's sessions that began in the `window_days` up to it. Orders
-    without any go to the channel whose source and medium are null, so each rule credits all revenue.
+    without any go to the channel with null source and medium, so each rule credits all revenue.
     """
     if window_days < 1:
         raise ValueError("The window must be at least a day")

@@ -1,7 +1,9 @@
 -- needs: delivered_events
 WITH lines AS (
     SELECT DISTINCT transaction_id, event_name, event_timestamp, line, item.item_id, item.quantity
-    FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS line FROM delivered_events)
+    FROM (
+        SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS line FROM delivered_events
+    )
     WHERE event_name IN ('purchase', 'refund') AND transaction_id NOT IN ('', '(not set)')
 ), reports AS (
     SELECT item_id, event_name, sum(quantity) AS units

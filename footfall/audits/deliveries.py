@@ -10,6 +10,7 @@ from footfall.functions.nulls import all_present
 from footfall.functions.parameters import entries_by_key, int_parameter, repeats_parameter
 from footfall.marts.purchases import is_transaction
 from footfall.marts.staging import STAGED_PARAMETERS, dated_events
+from footfall.sources.parquet import store
 from footfall.sources.schema import EXPORT, RAW_EVENT, require_fields
 
 # The faults that stop a strict build or fail a check. The others only keep a row out of some marts.
@@ -44,11 +45,7 @@ def screen_export(export: DataFrame, target: str) -> DataFrame:
     found = F.array_remove(F.array(*names), "")
     verdict = F.when(_is_rejected(), "quarantined").otherwise("accepted")
     screened = export.withColumn("faults", found).withColumn("verdict", verdict)
-    folder = f"{target}/{SCREENED_EVENTS}"
-    screened.write.option("partitionOverwriteMode", "static").parquet(
-        folder, mode="overwrite", partitionBy="verdict"
-    )
-    return _fault_counts(export.sparkSession.read.schema(screened.schema).parquet(folder))
+    return _fault_counts(store(screened, f"{target}/{SCREENED_EVENTS}", "verdict"))
 
 
 def parameter_usage(export: DataFrame) -> DataFrame:

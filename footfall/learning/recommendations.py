@@ -94,7 +94,8 @@ def _shelf_weights(tastes: DataFrame, smoothing: float) -> DataFrame:
     own_weight = (F.col("met") / F.col("shelf_share") + smoothing) / history
     own = tastes.select(VISITOR, "shelf", "met", own_weight.alias("weight"))
     visitors = tastes.select(VISITOR, "met_in_all").distinct()
-    return own.union(visitors.select(VISITOR, F.lit(_WHOLE_SHOP), "met_in_all", smoothing / history))
+    whole_shop = visitors.select(VISITOR, F.lit(_WHOLE_SHOP), "met_in_all", smoothing / history)
+    return own.union(whole_shop)
 
 
 def _smoothing(tastes: DataFrame, items: DataFrame) -> float:

@@ -1,6 +1,8 @@
 """The dates that some rows have, and the gaps between them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,6 +15,12 @@ def dates_in(rows: DataFrame, column: str = "event_date") -> list[str | None]:
     return [row[0] for row in dates.collect()]
 
 
+def falls_on(column: str, dates: Sequence[str | None]) -> Column:
+    """Whether a date is one of those that `dates_in` gave, null included."""
+    is_listed = F.col(column).cast("string").isin([day for day in dates if day is not None])
+    return is_listed | F.col(column).isNull() if None in dates else is_listed
+
+
 def every_date(rows: DataFrame, column: str = "event_date") -> DataFrame:
     """One row per calendar date from the first to the last date of `rows`."""
     span = rows.agg(F.sequence(F.min(column), F.max(column)).alias("dates"))

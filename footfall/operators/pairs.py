@@ -46,7 +46,7 @@ def shared_pairs(lines: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
 
 
 def _count_by_tiles(members: DataFrame, large_baskets: DataFrame, block_items: int) -> DataFrame:
-    """Count pairs tile by tile. A tile is two blocks of a basket; most baskets are a single tile."""
+    """Count pairs tile by tile. A tile is two blocks of a basket; most baskets are one tile."""
     blocks = F.coalesce(F.ceil(F.col("size") / block_items), F.lit(1))
     placed = members.join(materialize(large_baskets), "basket", "left").select(
         "basket",

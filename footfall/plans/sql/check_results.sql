@@ -23,6 +23,7 @@ FROM (
     UNION ALL SELECT 'daily_metrics', 'event_date', 'not_null', count(), count() - count(event_date)
     FROM daily_metrics
     UNION ALL
-    SELECT 'daily_metrics', 'event_date', 'unique', count(), count(DISTINCT event_date) FILTER (n > 1)
+    SELECT 'daily_metrics', 'event_date', 'unique', count(),
+        count(DISTINCT event_date) FILTER (n > 1)
     FROM (SELECT event_date, count() OVER (PARTITION BY event_date) AS n FROM daily_metrics)
 ) AS results(table_name, column_name, check_name, rows_checked, failures)

@@ -9,8 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.dates import parse_event_date
-from footfall.sources.files import Files
-from footfall.sources.parquet import arranged_for_writing, read_partitions
+from footfall.sources.parquet import arranged_for_writing, partition_values, read_partitions
 from footfall.sources.schema import EXPORT
 
 SHARD_PREFIX = "events_"
@@ -65,8 +64,8 @@ def write_shards(export: DataFrame, folder: str) -> None:
 
 def read_shards(spark: SparkSession, folder: str, pattern: str = f"{SHARD_PREFIX}*") -> DataFrame:
     """Read the shards whose names match a pattern as one table; `*` and `?` are wildcards."""
-    shards = fnmatch.filter(Files(spark).names_in(folder), f"shard={pattern}")
-    return read_partitions(spark, SHARDED_EXPORT, folder, shards)
+    shards = fnmatch.filter(partition_values(spark, folder, "shard"), pattern)
+    return read_partitions(spark, SHARDED_EXPORT, folder, "shard", shards)
 
 
 def shard_inventory(shards: DataFrame) -> DataFrame:

@@ -9,12 +9,7 @@ from footfall.functions.json_values import is_json_object, parse_untyped, typed_
 from footfall.functions.nulls import all_present
 from footfall.functions.parameters import int_parameter, text_parameter
 from footfall.operators.calendar import dates_in
-from footfall.sources.parquet import (
-    arranged_for_writing,
-    partition_name,
-    read_folder,
-    read_partitions,
-)
+from footfall.sources.parquet import arranged_for_writing, read_folder, read_partitions
 from footfall.sources.schema import EVENT_LINES, EXPORT, RAW_EVENT
 from footfall.sources.scratch import materialize
 
@@ -118,8 +113,8 @@ class LineLoader:
 
     def _append_events(self, events: DataFrame) -> None:
         """Add the new events, looking for earlier copies only among the dates that they have."""
-        dates = {partition_name("event_date", day) for day in dates_in(events)}
-        known = read_partitions(self._spark, LOADED_EVENTS, self.events_path, dates)
+        dates = dates_in(events)
+        known = read_partitions(self._spark, LOADED_EVENTS, self.events_path, "event_date", dates)
         new = events.join(known, LINE_KEY, "left_anti").withColumn("received_at", F.now())
         writer = arranged_for_writing(new, "event_date").write
         writer.parquet(self.events_path, mode="append", partitionBy="event_date")

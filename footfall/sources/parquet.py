@@ -1,7 +1,6 @@
 """Reading and writing plain Parquet folders."""
 
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +8,6 @@ from pyspark.sql.types import StructType
 
 from footfall.sources.files import Files
 
-# A date, its text, or None for the rows without one.
-Day = date | str | None
-
 # The folder value that Spark gives to rows whose partition column is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -37,9 +33,15 @@ def arranged_for_writing(rows: DataFrame, column: str, few_rows: bool = False) -
     return rows.hint("rebalance", column)
 
 
-def partition_name(column: str, value: Day) -> str:
-    """The name of the folder in which Spark keeps the rows of a date."""
-    return f"{column}={NULL_PARTITION if value is None else value}"
+def partition_folder(table: str, column: str, value: str | None) -> str:
+    """The folder in which Spark keeps a table's rows with this date or plain name."""
+    return f"{table}/{column}={NULL_PARTITION if value is None else value}"
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str | None]:
+    """The values of a column that have a subfolder, found without reading any rows."""
+    names = (name.partition("=") for name in sorted(Files(spark).names_in(folder)))
+    return [None if value == NULL_PARTITION else value for key, _, value in names if key == column]
 
 
 def read_folder(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
@@ -50,18 +52,25 @@ def read_folder(spark: SparkSession, schema: StructType, folder: str) -> DataFra
 
 
 def read_partitions(
-    spark: SparkSession, schema: StructType, folder: str, partitions: Collection[str]
+    spark: SparkSession, schema: StructType, folder: str, column: str, values: Iterable[str | None]
 ) -> DataFrame:
-    """Read those of the named subfolders of a table that exist, and list no others."""
-    paths = list(filter(Files(spark).exists, (f"{folder}/{name}" for name in sorted(partitions))))
+    """Read a table's subfolders for those of the values that have one, and list no others."""
+    wanted = sorted(partition_folder(folder, column, value) for value in values)
+    paths = list(filter(Files(spark).exists, wanted))
     if not paths:
         return empty_frame(spark, schema)
     return _reader(spark, schema).option("basePath", folder).parquet(*paths).select(schema.names)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace an unpartitioned table and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+def overwrite(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace a whole table, even if the session is set to replace only the partitions written."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
+def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace a whole table and return it as stored."""
+    overwrite(rows, path, *partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,25 +1,28 @@
 """Plain Parquet tables with one folder per date, changed a few dates at a time."""
 
 import posixpath
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall.sources.files import Files
 from footfall.sources.parquet import (
-    NULL_PARTITION,
-    Day,
     arranged_for_writing,
     empty_frame,
-    partition_name,
+    overwrite,
+    partition_folder,
+    partition_values,
     read_folder,
     read_partitions,
 )
 
+# A date, its text, or None for the rows without one.
+Day = date | str | None
+
 
 class MissingTableError(FileNotFoundError):
     """A table was never written, or its only write did not finish."""
@@ -31,7 +34,7 @@ class TableState:
 
     change_id: str | None = None
     staged_in: str | None = None
-    staged_partitions: list[str] = field(default_factory=list)
+    staged_dates: list[str | None] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -63,17 +66,18 @@ class DatedTable:
 
     def dates(self) -> list[date | None]:
         """The dates that have a folder, found without reading any rows."""
-        partitions = {*self._partitions_in(self.path), *self._required_state().staged_partitions}
-        values = [name.partition("=")[2] for name in sorted(partitions)]
-        return [None if value == NULL_PARTITION else date.fromisoformat(value) for value in values]
+        texts = [*self._dates_in(self.path), *self._required_state().staged_dates]
+        return [text and date.fromisoformat(text) for text in dict.fromkeys(texts)]
 
     def read(self, dates: Iterable[Day] | None = None) -> DataFrame:
         """The table's rows, or those of some dates; other dates' files are not even listed."""
         state = self._required_state()
         if dates is None and state.staged_in is None:
             return read_folder(self.spark, self.schema, self.path)
-        wanted = set(self._partitions_of(self.dates() if dates is None else dates))
-        waiting = wanted.intersection(state.staged_partitions)
+        if dates is None:
+            dates = [*self._dates_in(self.path), *state.staged_dates]
+        wanted = _as_texts(dates)
+        waiting = wanted.intersection(state.staged_dates)
         rows = self._scan(self.path, wanted - waiting)
         if waiting:
             rows = rows.unionByName(self._scan(f"{self._staging}/{state.staged_in}", waiting))
@@ -84,14 +88,14 @@ class DatedTable:
         return self.read(dates) if self.exists() else empty_frame(self.spark, self.schema)
 
     def replace(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Make `rows` the table's whole content."""
-        self._writer(self._arranged(rows), "static").parquet(self.path)
+        """Make `rows` the table's whole content. Until that is done, the table doesn't exist."""
+        overwrite(self._arranged(rows), self.path, self.date_column)
         self._save(TableState(change_id))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A caller that may be repeated must leave out those already stored."""
         self.publish()
-        self._writer(self._arranged(rows), "static").mode("append").parquet(self.path)
+        self._arranged(rows).write.parquet(self.path, "append", self.date_column)
         self._save(TableState(self.last_change()))
 
     def overwrite_dates(self, rows: DataFrame) -> None:
@@ -100,7 +104,7 @@ class DatedTable:
         Only for rows that don't derive from this table and that a retry would write again.
         """
         self.publish()
-        self._writer(self._arranged(rows), "dynamic").parquet(self.path)
+        self._overwrite_dates(self._arranged(rows))
         self._save(TableState(self.last_change()))
 
     def replace_dates(
@@ -114,9 +118,9 @@ class DatedTable:
         self.publish()
         with self._files.work_folder(self._staging) as name:
             folder = f"{self._staging}/{name}"
-            self._writer(self._arranged(rows), "static").parquet(folder)
-            partitions = {*self._partitions_in(folder), *self._partitions_of(dates)}
-            self._save(TableState(change_id or self.last_change(), name, sorted(partitions)))
+            overwrite(self._arranged(rows), folder, self.date_column)
+            replaced = _as_texts([*self._dates_in(folder), *dates])
+            self._save(TableState(change_id or self.last_change(), name, list(replaced)))
             if on_staged:
                 on_staged()
             self.publish()
@@ -127,37 +131,35 @@ class DatedTable:
         if state is None or state.staged_in is None:
             return
         folder = f"{self._staging}/{state.staged_in}"
-        self._writer(read_folder(self.spark, self.schema, folder), "dynamic").parquet(self.path)
-        for partition in set(state.staged_partitions).difference(self._partitions_in(folder)):
-            self._empty(f"{self.path}/{partition}")
+        if not self._files.exists(folder):
+            raise MissingTableError(f"The rows staged for {self.path} are gone from {folder}")
+        self._overwrite_dates(self._clustered(read_folder(self.spark, self.schema, folder)))
+        for day in set(state.staged_dates).difference(self._dates_in(folder)):
+            self._empty(day)
         self._save(TableState(state.change_id))
 
-    def _empty(self, date_folder: str) -> None:
+    def _overwrite_dates(self, rows: DataFrame) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", self.date_column)
+
+    def _empty(self, day: str | None) -> None:
         """An overwrite by date passes over dates without rows, so these are written one by one."""
-        if self._files.exists(date_folder):
-            nothing = empty_frame(self.spark, self.schema).drop(self.date_column)
-            nothing.write.mode("overwrite").parquet(date_folder)
+        folder = partition_folder(self.path, self.date_column, day)
+        if self._files.exists(folder):
+            overwrite(empty_frame(self.spark, self.schema).drop(self.date_column), folder)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return arranged_for_writing(rows.select(self.schema.names), self.date_column, self.few_rows)
-
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        return (
-            rows.sortWithinPartitions(self.date_column, *self.cluster_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(self.date_column)
-        )
+        selected = rows.select(self.schema.names)
+        return self._clustered(arranged_for_writing(selected, self.date_column, self.few_rows))
 
-    def _scan(self, folder: str, partitions: Collection[str]) -> DataFrame:
-        return read_partitions(self.spark, self.schema, folder, partitions)
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.date_column, *self.cluster_by)
 
-    def _partitions_in(self, folder: str) -> list[str]:
-        prefix = f"{self.date_column}="
-        return [name for name in self._files.names_in(folder) if name.startswith(prefix)]
+    def _scan(self, folder: str, dates: Iterable[str | None]) -> DataFrame:
+        return read_partitions(self.spark, self.schema, folder, self.date_column, dates)
 
-    def _partitions_of(self, dates: Iterable[Day]) -> list[str]:
-        return [partition_name(self.date_column, day) for day in dates]
+    def _dates_in(self, folder: str) -> list[str | None]:
+        return partition_values(self.spark, folder, self.date_column)
 
     def _state(self) -> TableState | None:
         document = self._files.read_json(f"{self.path}/_state.json")
@@ -179,3 +181,7 @@ class DatedTable:
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark)
+
+
+def _as_texts(dates: Iterable[Day]) -> set[str | None]:
+    return {day and str(day) for day in dates}

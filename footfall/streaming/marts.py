@@ -9,9 +9,14 @@ from footfall.functions.nulls import all_present
 from footfall.marts.catalog import DAILY_METRICS, SESSIONS
 from footfall.marts.daily import daily_metrics
 from footfall.marts.purchases import is_transaction
-from footfall.marts.sessions import SESSION_KEY, combine_parts, session_parts, session_rows
+from footfall.marts.sessions import (
+    SESSION_DIMENSIONS,
+    SESSION_KEY,
+    combine_parts,
+    session_parts,
+    session_rows,
+)
 from footfall.marts.staging import with_dates
-from footfall.operators.filters import computed_once
 from footfall.streaming.runner import LiveTable
 
 
@@ -21,8 +26,7 @@ def _sessions(parts: DataFrame) -> DataFrame:
 
 def _daily_facts(staged: DataFrame) -> DataFrame:
     """What a batch tells about each session and order id; a row may speak of either or both."""
-    counts = all_present("ga_session_id") | is_transaction()
-    events = with_dates(computed_once(staged, "ga_session_id").where(counts))
+    events = with_dates(staged.where(all_present("ga_session_id") | is_transaction()))
     order_id = F.when(is_transaction(), F.col("transaction_id"))
     return events.groupBy(*SESSION_KEY, order_id.alias("transaction_id")).agg(
         (~any_row(~is_named("session_start"))).alias("is_bounced"),
@@ -46,6 +50,15 @@ def _daily_metrics(facts: DataFrame) -> DataFrame:
 
 LIVE_SESSIONS = LiveTable(
     name=SESSIONS.name,
+    columns=(
+        *SESSION_KEY,
+        *SESSION_DIMENSIONS,
+        "event_name",
+        "event_timestamp",
+        "ga_session_number",
+        "engagement_time_msec",
+        "session_engaged",
+    ),
     reduce=session_parts,
     finish=_sessions,
     date_column="event_date",
@@ -55,6 +68,7 @@ LIVE_SESSIONS = LiveTable(
 
 LIVE_DAILY_METRICS = LiveTable(
     name=DAILY_METRICS.name,
+    columns=(*SESSION_KEY, "event_name", "transaction_id", "revenue_usd", "total_item_quantity"),
     reduce=_daily_facts,
     finish=_daily_metrics,
     date_column="event_date",

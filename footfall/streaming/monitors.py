@@ -16,13 +16,13 @@ ACTIVITY_WINDOW = 30 * MINUTE
 ACTIVITY_STEP = 5 * MINUTE
 CHECKOUT_TIME_LIMIT = 60 * MINUTE
 
+_PURCHASE_IDENTITY = ("event_timestamp", "user_pseudo_id", "transaction_id", "revenue_usd")
 _STEPS_PER_WINDOW = ACTIVITY_WINDOW // ACTIVITY_STEP
 _ACTIVITY_COUNTS = ("events", "page_views", "purchases")
 
 
 def _distinct_purchases(staged: DataFrame) -> DataFrame:
-    identity = ("event_timestamp", "user_pseudo_id", "transaction_id", "revenue_usd")
-    purchases = staged.where(is_transaction()).select(*identity).distinct()
+    purchases = staged.where(is_transaction()).select(*_PURCHASE_IDENTITY).distinct()
     return purchases.withColumn(DAY_COLUMN, utc_date("event_timestamp"))
 
 
@@ -118,6 +118,8 @@ def _checkout_outcomes(events: DataFrame) -> DataFrame:
 
 HOURLY_REVENUE = LiveTable(
     name="hourly_revenue",
+    columns=("event_name", *_PURCHASE_IDENTITY),
+    event_names=("purchase",),
     reduce=_distinct_purchases,
     finish=_hourly_revenue,
     date_column=DAY_COLUMN,
@@ -126,6 +128,7 @@ HOURLY_REVENUE = LiveTable(
 
 LIVE_ACTIVITY = LiveTable(
     name="live_activity",
+    columns=("event_name", "event_timestamp", "user_pseudo_id"),
     reduce=_visitor_steps,
     finish=_live_activity,
     date_column=DAY_COLUMN,
@@ -134,6 +137,8 @@ LIVE_ACTIVITY = LiveTable(
 
 CHECKOUT_OUTCOMES = LiveTable(
     name="checkout_outcomes",
+    columns=("event_name", "event_timestamp", "user_pseudo_id"),
+    event_names=("begin_checkout", "purchase"),
     reduce=_checkouts_and_purchases,
     finish=_checkout_outcomes,
     date_column=DAY_COLUMN,

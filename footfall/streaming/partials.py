@@ -7,14 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.operators.calendar import dates_in
-from footfall.sources.parquet import (
-    Day,
-    arranged_for_writing,
-    partition_name,
-    read_folder,
-    read_partitions,
-)
+from footfall.operators.calendar import dates_in, falls_on
+from footfall.sources.parquet import arranged_for_writing, overwrite, partition_values, read_folder
 from footfall.sources.tables import DatedTable
 
 SETTLE_EVERY = 32
@@ -24,8 +18,8 @@ SETTLE_EVERY = 32
 class Partials:
     """Partials that count once, however often their batch is replayed.
 
-    A recent batch has folders of its own, which a replay overwrites. Every `settle_every` batches
-    those are merged into one table, so that small files don't pile up.
+    A recent batch has a folder of its own, which a replay overwrites. Every `settle_every` batches
+    those folders are merged into one table, so that small files don't pile up.
     """
 
     spark: SparkSession
@@ -34,27 +28,34 @@ class Partials:
     date_column: str
     settle_every: int = SETTLE_EVERY
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Store the partials of the latest batch."""
-        starts_afresh = batch > 0 and batch % self.settle_every == 0
-        if starts_afresh:
+    def add(self, rows: DataFrame, batch: int) -> list[str | None]:
+        """Store the partials of the latest batch, and return the dates that they affect."""
+        arranged = arranged_for_writing(rows, self.date_column)
+        if batch > 0 and batch % self.settle_every == 0:
             self._settle(change_id=f"before batch {batch}")
-        numbered = arranged_for_writing(rows, self.date_column).withColumn("batch", F.lit(batch))
-        overwritten = "static" if starts_afresh else "dynamic"
-        writer = numbered.write.option("partitionOverwriteMode", overwritten)
-        writer.parquet(self._recent, mode="overwrite", partitionBy=[self.date_column, "batch"])
+            numbered = arranged.withColumn("batch", F.lit(batch))
+            overwrite(numbered, self._recent, "batch", self.date_column)
+        else:
+            overwrite(arranged, self._folder_of(batch), self.date_column)
+        return partition_values(self.spark, self._folder_of(batch), self.date_column)
 
-    def read(self, dates: Sequence[Day]) -> DataFrame:
+    def of_batch(self, batch: int) -> DataFrame:
+        """The partials of the latest batch."""
+        return read_folder(self.spark, self.schema, self._folder_of(batch))
+
+    def of_dates(self, dates: Sequence[str | None]) -> DataFrame:
         """All batches' partials for these dates."""
-        names = [partition_name(self.date_column, day) for day in dates]
-        recent = read_partitions(self.spark, self.schema, self._recent, names)
-        return recent.unionByName(self._settled.read_or_empty(dates))
+        recent = read_folder(self.spark, self.schema, self._recent)
+        settled = self._settled.read_or_empty(dates)
+        return recent.where(falls_on(self.date_column, dates)).unionByName(settled)
 
     def _settle(self, change_id: str) -> None:
-        settled = self._settled
-        if settled.last_change() != change_id:
-            recent = read_folder(self.spark, self.schema, self._recent)
-            settled.replace_dates(self.read(dates_in(recent, self.date_column)), change_id=change_id)
+        if self._settled.last_change() != change_id:
+            dates = dates_in(read_folder(self.spark, self.schema, self._recent), self.date_column)
+            self._settled.replace_dates(self.of_dates(dates), change_id=change_id)
+
+    def _folder_of(self, batch: int) -> str:
+        return f"{self._recent}/batch={batch}"
 
     @property
     def _recent(self) -> str:

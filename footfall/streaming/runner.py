@@ -9,14 +9,16 @@ history, and a batch that is replayed after a failure merely overwrites its own
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from footfall.functions.dates import parse_event_date
+from footfall.functions.events import is_named
 from footfall.marts.staging import flatten_events
-from footfall.operators.calendar import dates_in
 from footfall.operators.joins import join_null_safe
 from footfall.operators.merge import upsert_unique
 from footfall.sources.parquet import empty_frame
@@ -35,9 +37,14 @@ class LiveTable:
     `reduce` turns staged events into partials, and `finish` turns all partials of some dates into
     those dates' rows; both results have `date_column`. If `key` is given, a row depends only on the
     partials with its key, and just the keys that a batch changed are recomputed and upserted.
+
+    Spark cannot prune a scan for what happens inside a batch. So the table names the staged
+    `columns` that it needs and, unless it needs all events, their `event_names`.
     """
 
     name: str
+    columns: tuple[str, ...]
+    event_names: tuple[str, ...] = ()
     reduce: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
     date_column: str
@@ -50,36 +57,35 @@ class LiveTable:
 
         With an `interval` such as "5 minutes" it keeps running; else it stops once it is current.
         """
-        writer = flatten_events(export).writeStream.foreachBatch(
-            lambda batch, number: self.apply_batch(batch, number, target)
-        )
+        events = export.where(is_named(*self.event_names)) if self.event_names else export
+        staged = flatten_events(events).select(*self.columns)
+        writer = staged.writeStream.foreachBatch(partial(self.apply_batch, target=target))
         return _resumable(writer, target, self.name, interval).start()
 
     def read(self, spark: SparkSession, target: str) -> DataFrame:
         """The table as stored; empty until some event has affected it."""
-        return self._table(spark, target).read_or_empty()
+        schema = self.finish(self.reduce(_no_events(spark))).schema
+        return self._table(spark, target, schema).read_or_empty()
 
     def apply_batch(self, staged: DataFrame, number: int, target: str) -> None:
         """Fold one numbered batch into the table. Applying it again changes nothing."""
-        spark = staged.sparkSession
-        partials = materialize(self.reduce(staged))
-        dates = dates_in(partials, self.date_column)
+        spark, reduced = staged.sparkSession, self.reduce(staged)
+        state = Partials(spark, _state_folder(target, self.name), reduced.schema, self.date_column)
+        dates = state.add(reduced, number)
         if not dates:
             return
-        state = Partials(spark, _state_folder(target, self.name), partials.schema, self.date_column)
-        state.add(partials, number)
-        history = state.read(dates)
-        table = self._table(spark, target)
+        history = state.of_dates(dates)
+        all_rows = self.finish(history)
+        table = self._table(spark, target, all_rows.schema)
         if self.key and table.exists():
-            changed = self.finish(join_null_safe(history, partials, self.key, "left_semi"))
-            rows = upsert_unique(table.read(dates), materialize(changed), self.key, null_safe=True)
-            table.replace_dates(rows)
+            affected = join_null_safe(history, state.of_batch(number), self.key, "left_semi")
+            changed = materialize(self.finish(affected))
+            table.replace_dates(upsert_unique(table.read(dates), changed, self.key, null_safe=True))
         else:
-            table.overwrite_dates(self.finish(history))
+            table.overwrite_dates(all_rows)
 
-    def _table(self, spark: SparkSession, target: str) -> DatedTable:
+    def _table(self, spark: SparkSession, target: str, schema: StructType) -> DatedTable:
         path = f"{target}/{self.name}"
-        schema = self.finish(self.reduce(_no_events(spark))).schema
         return DatedTable(spark, path, schema, self.cluster_by, self.date_column, self.few_rows)
 
 
@@ -88,7 +94,8 @@ def start_staging(export: DataFrame, target: str, interval: str | None = None) -
 
     The folders go by `event_day`, the date as read, because event_date must stay the text it was.
     """
-    staged = flatten_events(export, extra=[parse_event_date(F.col("event_date")).alias("event_day")])
+    day = parse_event_date(F.col("event_date")).alias("event_day")
+    staged = flatten_events(export, extra=[day])
     writer = staged.writeStream.format("parquet").partitionBy("event_day")
     return _resumable(writer, target, STAGED_EVENTS, interval).start(f"{target}/{STAGED_EVENTS}")
 

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.plain_sql import plain_sql
@@ -38,10 +39,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(query: DataFrame | StreamingQuery) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
+        query.explain()
     return text.getvalue()
 
 

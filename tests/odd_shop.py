@@ -92,7 +92,8 @@ def _automated_traffic() -> list[Record]:
     """Days just at and just short of the limits for bursts and sessions."""
     start = DAYS[-1] + timedelta(seconds=45)
     rows = [event(at=start, visitor=f"{n} ids", session=s) for n in (19, 20, 30) for s in range(n)]
-    for visitor, span in {"fast": timedelta(minutes=1) - TICK, "slow": timedelta(minutes=1)}.items():
+    minute = timedelta(minutes=1)
+    for visitor, span in {"fast": minute - TICK, "slow": minute}.items():
         rows += [event(at=start + span * step / 29, visitor=visitor) for step in range(30)]
     return rows
 

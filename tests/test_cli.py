@@ -39,7 +39,8 @@ def test_from_json_lines_to_reports_and_corrections(spark, footfall, tmp_path, t
 
 
 def test_screened_events_can_be_streamed(spark, footfall, tmp_path, target):
-    export = write_export(tmp_path / "export.parquet", [purchase("T1"), purchase("T2", event_date="")])
+    sales = [purchase("T1"), purchase("T2", event_date="")]
+    export = write_export(tmp_path / "export.parquet", sales)
     assert footfall(f"screen --export {export} --target {target}") == 0
     accepted = f"{target}/screened_events/verdict=accepted"
     assert footfall(f"stream hourly_revenue --export {accepted} --target {target}") == 0

@@ -44,7 +44,8 @@ def next_export(tmp_path_factory):
 @pytest.fixture(scope="module")
 def after_first_run(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("first")
-    run_daily(spark, write_export(folder / "export.parquet", FIRST_EXPORT), f"{folder}/marts", AS_OF)
+    export = write_export(folder / "export.parquet", FIRST_EXPORT)
+    run_daily(spark, export, f"{folder}/marts", AS_OF)
     return MartStore(spark, f"{folder}/marts")
 
 
@@ -73,6 +74,11 @@ def test_a_first_run_builds_all_dates_and_publishes_everything(spark, after_firs
     assert_rows(spark.read.parquet(f"{root}/reports/total_revenue"), [[31.0]])
 
 
+def test_stored_marts_can_be_queried_with_sql(spark, after_first_run):
+    after_first_run.register_views()
+    assert_rows(spark.sql("SELECT sum(total_sessions) FROM daily_metrics"), [[5]])
+
+
 def test_the_next_run_merges_only_the_lookback_days(after_first_run, after_next_run):
     on_march_1 = [(MARCH_1, name) for name in (None, None, "twice", "v", "withdrawn")]
     assert_rows(visitors(after_next_run), [(LEAP_DAY, "early"), *on_march_1, (AS_OF, "new")])
@@ -134,7 +140,8 @@ def test_a_strict_run_stops_before_it_changes_anything(spark, marts, tmp_path, f
 
 def test_a_backfill_makes_its_dates_mirror_the_export(spark, marts, tmp_path):
     events = [event(at=after(days=days), visitor="found") for days in (-2, -1, 1)]
-    backfill(spark, write_export(tmp_path / "export.parquet", events), marts.root, LEAP_DAY, MARCH_1)
+    export = write_export(tmp_path / "export.parquet", events)
+    backfill(spark, export, marts.root, LEAP_DAY, MARCH_1)
     assert_rows(visitors(marts), [(LEAP_DAY, "found")])
     expected = [("sessions", LEAP_DAY, 1, 1.0), ("daily_metrics", LEAP_DAY, 1, 0.0)]
     assert_rows(marts.control_totals(), expected)
@@ -149,7 +156,8 @@ def test_a_backfill_needs_built_marts_and_a_real_range(spark, next_export, targe
 
 def test_erasure_leaves_no_trace_in_any_file(spark, after_next_run, target):
     marts = MartStore(spark, shutil.copytree(after_next_run.root, target))
-    requests = frame(spark, [["early"], ["twice"], ["twice"], [None], [" v"]], "user_pseudo_id STRING")
+    entered = [["early"], ["twice"], ["twice"], [None], [" v"]]
+    requests = frame(spark, entered, "user_pseudo_id STRING")
     erase(marts, requests)
 
     files = [f"{target}/{name}" for name in data_files(target)]

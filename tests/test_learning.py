@@ -38,7 +38,8 @@ def test_propensity_beats_counting_events_and_is_calibrated(spark, large_data):
 def test_propensity_learns_nothing_from_later_events(spark, odd_data):
     staged, cutoff = read_staged(spark, odd_data), date(2024, 3, 1)
     history = staged.where(f"event_date < '{cutoff:%Y%m%d}'")
-    seen, unseen = (purchase_chances(rows, cutoff, 2).drop("purchased") for rows in (staged, history))
+    seen = purchase_chances(staged, cutoff, horizon_days=2).drop("purchased")
+    unseen = purchase_chances(history, cutoff, horizon_days=2).drop("purchased")
     assert seen.select("score").distinct().count() > 1
     assert_same(seen, unseen)
 
@@ -52,7 +53,7 @@ def test_segments_are_tighter_than_groups_by_activity(spark, large_data):
         return ((points - points.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
 
     means = points.groupby(visitors.segment).mean()
-    distances = pd.DataFrame({n: ((points - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()})
+    distances = means.apply(lambda mean: ((points - mean) ** 2).sum(axis=1), axis=1).T
     assert list(means.index) == [1, 2, 3, 4, 5] and means.events.is_monotonic_increasing
     assert (distances.idxmin(axis=1) == visitors.segment).mean() >= 0.9
     assert scatter(visitors.segment) < scatter(visitors.index * 5 // len(visitors))

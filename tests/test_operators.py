@@ -37,7 +37,8 @@ def test_upsert_copes_with_keys_that_repeat_on_either_side(spark, null_safe):
     rows, conflicts = upsert(
         frame(spark, stored, KEYED), frame(spark, source, KEYED), ["key"], null_safe
     )
-    expected = [("kept", 1), *[("twice", None)] * 2, ("clash", 1), ("new", 6), ("new", 7), (None, 8)]
+    inserted = [("new", 6), ("new", 7), (None, 8)]
+    expected = [("kept", 1), *[("twice", None)] * 2, ("clash", 1), *inserted]
     assert_rows(rows, expected if null_safe else [*expected, (None, 1)])
     assert_rows(conflicts, [("clash", 5)] * 2)
 
@@ -99,7 +100,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
 def test_shared_pairs_equal_counting_every_pair(spark, block_items):
     random = Random(7)
     sizes = [40, 40, 25, *random.choices([1, 2, 3, 5], k=60)]
-    lines = [(n, item) for n, size in enumerate(sizes) for item in random.choices(range(45), k=size)]
+    contents = [random.choices(range(45), k=size) for size in sizes]
+    lines = [(basket, item) for basket, items in enumerate(contents) for item in items]
     baskets = defaultdict(set)
     for basket, item in lines:
         baskets[basket].add(item)

@@ -12,8 +12,11 @@ from footfall.marts.staging import read_staged
 from footfall.operators.joins import lookup_side, with_group_values
 from footfall.operators.ordered import SlicedWindow
 from footfall.reports import queries as reports
+from footfall.sources.export import stream_export
+from footfall.sources.inputs import input_path
 from footfall.sources.parquet import arranged_for_writing
 from footfall.sources.scratch import scratch_folder, shared_folder
+from footfall.streaming.monitors import HOURLY_REVENUE
 from tests.compare import plan_of, settings
 
 PLAIN_SHUFFLES = {
@@ -65,6 +68,14 @@ def test_charts_scan_once_and_sort_no_more_than_their_top(spark, sample_data):
     assert "TakeOrderedAndProject" in plan_of(reports.report_top_items(spark, sample_data))
 
 
+def test_a_stream_reads_only_what_its_table_needs(spark, odd_data, target):
+    arrivals = stream_export(spark, input_path(odd_data, "event_export"))
+    stream = HOURLY_REVENUE.start(arrivals, target)
+    stream.awaitTermination()
+    plan = plan_of(stream)
+    assert "EqualTo(event_name,purchase)" in plan and "event_params" not in plan
+
+
 def test_one_huge_group_is_spread_over_tasks(spark):
     rows = spark.range(20_000).withColumn("key", F.lit("hot")).checkpoint()
     sliced = SlicedWindow(["key"], F.floor(F.col("id") / 100), ["id"])

@@ -25,7 +25,10 @@ def crowded_data(tmp_path_factory):
         event(
             at=after(days=number % 3),
             visitor=str(number // 2 if number < 20_000 else number),
-            parameters={"page_location": address(number), "engagement_time_msec": number**2 % 99991},
+            parameters={
+                "page_location": address(number),
+                "engagement_time_msec": number**2 % 99991,
+            },
             traffic_source={"medium": "organic" if number % 5 else "email"},
         )
         for number in range(120_000)

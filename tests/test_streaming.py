@@ -62,8 +62,8 @@ def test_partials_count_once_and_are_settled_into_few_files(spark, target):
     rows = [frame(spark, batch, "day DATE, number INT") for batch in batches]
     state = Partials(spark, target, rows[0].schema, "day", settle_every=2)
     for number in (0, 1, 1, 2, 2, 3, 4, 4):
-        state.add(rows[number], number)
-    assert_rows(state.read([MARCH_1, None]), [row for batch in batches for row in batch])
+        dates = state.add(rows[number], number)
+    assert_rows(state.of_dates(dates), [row for batch in batches for row in batch])
     assert len(data_files(target)) == 4
 
 
