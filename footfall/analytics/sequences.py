@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.nulls import all_present
 from footfall.marts.sessions import VISIT_KEY, visit_events
 from footfall.operators.joins import lookup_side, with_group_values
+from footfall.operators.partitions import spread_out
 from footfall.operators.traces import collect_traces
 from footfall.sources.scratch import materialize
 
@@ -80,9 +81,7 @@ def _shapes(traces: DataFrame) -> DataFrame:
         "times", lambda time: F.size("times") + 1 - F.array_position("backwards", time).cast("int")
     )
     alike = backwards.groupBy("names", through.alias("through"))
-    # A shape is a few bytes but much work, so shapes must not be packed into tasks by their size.
-    cores = traces.sparkSession.sparkContext.defaultParallelism
-    return alike.agg(F.count("*").alias("sessions")).repartition(cores, "names", "through")
+    return spread_out(alike.agg(F.count("*").alias("sessions")), "names", "through")
 
 
 def _extended(matches: DataFrame, step: str) -> DataFrame:

@@ -30,7 +30,7 @@ FREQUENT_PAGE_SHARE = 0.009
 def visitor_summary_table(spark: SparkSession, target: str) -> DatedTable:
     """Where daily visitor summaries are kept; a late day can be replaced on its own."""
     schema = StructType.fromDDL("event_date DATE, events BIGINT, visitors BINARY")
-    return DatedTable(spark, f"{target}/visitor_summaries", schema)
+    return DatedTable(spark, f"{target}/visitor_summaries", schema, few_rows=True)
 
 
 def daily_visitor_summaries(staged: DataFrame) -> DataFrame:

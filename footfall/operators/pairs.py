@@ -1,9 +1,11 @@
 """Exact counts of the item pairs that several baskets share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import any_row
+from footfall.operators.joins import lookup_side
+from footfall.operators.partitions import spread_out
 from footfall.sources.scratch import materialize
 
 # Baskets are cut into blocks of about this many items, and a task pairs two blocks at a time.
@@ -19,13 +21,14 @@ def shared_pairs(lines: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
 
     Nothing is capped, yet little is paired. An item found in one basket is in no shared pair. Every
     shared pair also occurs outside the largest basket, so that one is never expanded, only looked
-    up. The other pairs are counted in the task that forms them, and just the counts are shuffled.
+    up. Baskets with the same items are expanded once. The pairs are counted in the task that forms
+    them, and just the counts are shuffled.
     """
     members = materialize(lines.select("basket", "item").distinct())
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     all_baskets, largest = sizes.agg(F.count("*"), F.max_by("basket", "size")).first()
     is_largest = F.col("basket") == F.lit(largest)
-    items = materialize(
+    items = lookup_side(
         members.groupBy("item")
         .agg(F.count("*").alias("item_baskets"), any_row(is_largest).alias("item_in_largest"))
         .where(F.col("item_baskets") > 1)
@@ -33,7 +36,7 @@ def shared_pairs(lines: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     others = items.toDF("other", "other_baskets", "other_in_largest")
 
     pairable = members.where(~is_largest).join(items, "item", "left_semi")
-    counts = _count_by_tiles(pairable, sizes.where(F.col("size") > block_items), block_items)
+    counts = _count_pairs(_tiles(pairable, sizes.where(F.col("size") > block_items), block_items))
     both_in_largest = F.col("item_in_largest") & F.col("other_in_largest")
     return (
         counts.join(items, "item")
@@ -45,26 +48,38 @@ def shared_pairs(lines: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     )
 
 
-def _count_by_tiles(members: DataFrame, large_baskets: DataFrame, block_items: int) -> DataFrame:
-    """Count pairs tile by tile. A tile is two blocks of a basket; most baskets are one tile."""
+def _tiles(members: DataFrame, large_baskets: DataFrame, block_items: int) -> DataFrame:
+    """Cut baskets into tiles, each with the `items` of one block and the `partners` of another.
+
+    A tile without partners stands for the pairs within its block. Most baskets are one such tile.
+    """
     blocks = F.coalesce(F.ceil(F.col("size") / block_items), F.lit(1))
-    placed = members.join(materialize(large_baskets), "basket", "left").select(
+    placed = members.join(lookup_side(large_baskets), "basket", "left").select(
         "basket",
         "item",
         F.pmod(F.hash("item"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
     )
     block, partner = F.col("block"), F.col("partner")
-    tiles = placed.groupBy(
-        "basket", F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")
-    ).agg(
-        F.collect_list(F.when(block <= partner, F.col("item"))).alias("low_items"),
-        F.collect_list(F.when(block >= partner, F.col("item"))).alias("high_items"),
+
+    def items_where(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.col("item"))))
+
+    per_tile = placed.groupBy("basket", F.least(block, partner), F.greatest(block, partner))
+    tiles = per_tile.agg(
+        items_where(block <= partner).alias("items"),
+        F.when(F.bool_or(block != partner), items_where(block > partner)).alias("partners"),
     )
+    return tiles.where(F.col("partners").isNotNull() | (F.size("items") > 1))
+
+
+def _count_pairs(tiles: DataFrame) -> DataFrame:
+    """Expand each distinct tile once, weighted by the baskets that have it."""
+    distinct = spread_out(tiles.groupBy("items", "partners").count(), "items", "partners")
     pairs = (
-        tiles.withColumn("a", F.explode("low_items"))
-        .withColumn("b", F.explode("high_items"))
-        .where((F.col("low") < F.col("high")) | (F.col("a") < F.col("b")))
+        distinct.withColumn("a", F.explode("items"))
+        .withColumn("b", F.explode(F.coalesce("partners", "items")))
+        .where(F.col("partners").isNotNull() | (F.col("a") < F.col("b")))
     )
     ordered = [F.least("a", "b").alias("item"), F.greatest("a", "b").alias("other")]
-    return pairs.groupBy(ordered).count()
+    return pairs.groupBy(ordered).agg(F.sum("count").alias("count"))

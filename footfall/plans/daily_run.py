@@ -1,6 +1,7 @@
 """The daily job: update the marts, check them and publish the reports."""
 
 import logging
+import operator
 from collections.abc import Callable
 from datetime import date
 
@@ -14,7 +15,7 @@ from footfall.plans.refresh import Refresh
 from footfall.plans.run_log import Run, RunLog
 from footfall.reports.dashboard import publish_reports
 from footfall.sources.export import read_export
-from footfall.threads import DEFAULT_THREADS
+from footfall.threads import DEFAULT_THREADS, map_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +61,15 @@ def run_daily(
     rules = MergeRules(null_safe, strict)
     Refresh(marts, events, since, rules, run.run_id, threads, progress).apply(strict_input=strict)
     stored = marts.read_all()
-    results = check_tables(flatten_events(events), stored, target)
-    progress("checks stored")
-    publish_reports(stored, target, threads)
-    progress("reports stored")
-    return run_log.finish(run, failed_checks(results))
+
+    def check() -> list[str]:
+        results = check_tables(flatten_events(events), stored, target)
+        progress("checks stored")
+        return failed_checks(results)
+
+    def report() -> None:
+        publish_reports(stored, target, threads)
+        progress("reports stored")
+
+    failures, _ = map_concurrently(spark, operator.call, [check, report], threads)
+    return run_log.finish(run, failures)

@@ -1,6 +1,7 @@
 """Each named query returns what its plain SQL statement does, on usual, odd and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -119,6 +120,11 @@ def test_every_query_is_tested():
     assert set(named_queries()) == set(STATEMENTS) | WITHOUT_STATEMENT
 
 
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in named_queries() if f"`{name}`" not in catalogue] == []
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_statement(comparisons, name):
     comparisons[name].result()

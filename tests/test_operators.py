@@ -101,6 +101,7 @@ def test_shared_pairs_equal_counting_every_pair(spark, block_items):
     random = Random(7)
     sizes = [40, 40, 25, *random.choices([1, 2, 3, 5], k=60)]
     contents = [random.choices(range(45), k=size) for size in sizes]
+    contents += contents[1:6]
     lines = [(basket, item) for basket, items in enumerate(contents) for item in items]
     baskets = defaultdict(set)
     for basket, item in lines:
@@ -109,7 +110,7 @@ def test_shared_pairs_equal_counting_every_pair(spark, block_items):
     pairs = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
     assert_rows(
         shared_pairs(frame(spark, lines, "basket INT, item INT"), block_items),
-        [(a, b, n, singles[a], singles[b], len(sizes)) for (a, b), n in pairs.items() if n > 1],
+        [(a, b, n, singles[a], singles[b], len(baskets)) for (a, b), n in pairs.items() if n > 1],
     )
 
 
