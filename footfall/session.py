@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Nested events are much work per byte, so even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Keep a whole run's generated code, so that a stream's next batch need not compile it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # Recording the Python line of every expression takes longer than planning the query.
