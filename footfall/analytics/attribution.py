@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.dates import DAY, HOUR, time_slot
 from footfall.functions.nulls import all_present, nulls_last
+from footfall.operators.joins import lookup_side
 from footfall.operators.ordered import SlicedWindow
 from footfall.sources.scratch import materialize
 
@@ -35,7 +36,9 @@ def attribute_revenue(
     if window_days < 1:
         raise ValueError("The window must be at least a day")
     real_orders = materialize(real_orders)
-    timeline = _numbered_timeline(sessions, real_orders, window_days)
+    buyers = lookup_side(real_orders.select(VISITOR).distinct())
+    their_sessions = sessions.join(buyers, VISITOR, "left_semi")
+    timeline = _numbered_timeline(their_sessions, real_orders, window_days)
     is_touch = F.col("kind") == _TOUCH
     ranges = (
         timeline.where(~is_touch)

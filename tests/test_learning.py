@@ -126,12 +126,13 @@ def test_forecasts_equal_a_least_squares_fit(spark, any_data):
     assert_rows(queries.forecast_daily_metrics(spark, any_data), expected)
 
 
-def test_expected_revenue_fits_the_revenue_that_followed(spark, large_data):
-    staged, end = read_staged(spark, large_data), DEFAULT_CUTOFF + timedelta(days=14)
-    visitors = expected_revenue(staged, DEFAULT_CUTOFF, horizon_days=14).toArrow().to_pandas()
+@pytest.mark.parametrize("as_of, horizon_days", [(DEFAULT_CUTOFF, 14), (date(2024, 2, 3), 28)])
+def test_expected_revenue_fits_the_revenue_that_followed(spark, large_data, as_of, horizon_days):
+    staged, end = read_staged(spark, large_data), as_of + timedelta(days=horizon_days)
+    visitors = expected_revenue(staged, as_of, horizon_days).toArrow().to_pandas()
     spent = Counter()
     for order in rows_of(large_data, "real_orders"):
-        if order["event_date"] and DEFAULT_CUTOFF <= order["event_date"] < end:
+        if order["event_date"] and as_of <= order["event_date"] < end:
             spent[order["user_pseudo_id"]] += order["revenue_usd"]
     followed = visitors.user_pseudo_id.map(spent)
 

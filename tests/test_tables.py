@@ -60,6 +60,7 @@ def test_a_change_that_fails_while_staging_has_no_effect(spark, table):
 
 def test_a_change_that_stops_while_publishing_counts_in_full(spark, table):
     def damage_and_stop():
+        # The damage is made up for the test: it stands for a copy that broke off.
         for file in Path(table.path, f"event_date={FIRST}").glob("*.parquet"):
             file.write_text("half a file")
         raise InterruptedError
