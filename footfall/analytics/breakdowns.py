@@ -23,25 +23,12 @@ def segment_cube(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
     that dimension. This tells a subtotal from a segment whose value is null.
     """
     week = week_start("event_date")
-    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
-    # Reducing to one row per segment and visitor first keeps down what the cube multiplies.
-    traffic = (
-        sessions.withColumn("week_start", week)
-        .groupBy(*SEGMENT_DIMENSIONS, "user_pseudo_id")
-        .agg(F.count("*").alias("sessions"), F.count_if("is_bounced").alias("bounced"))
-        .cube(*SEGMENT_DIMENSIONS)
-        .agg(
-            rolled_up,
-            F.sum("sessions").alias("total_sessions"),
-            F.sum("bounced").alias("bounced_sessions"),
-            F.count_distinct("user_pseudo_id").alias("visitors"),
-        )
-    )
+    traffic = _traffic_cube(sessions.withColumn("week_start", week))
     sales = (
         transactions.withColumn("week_start", week)
         .cube(*SEGMENT_DIMENSIONS)
         .agg(
-            rolled_up,
+            F.grouping_id().cast("int").alias("rolled_up"),
             F.count_distinct(F.struct("event_date", "transaction_id")).alias("total_purchases"),
             F.sum("revenue_usd").alias("total_revenue_usd"),
         )
@@ -87,3 +74,29 @@ def daily_trends(daily: DataFrame) -> DataFrame:
             "alert": F.when(day_number > 7, alert),
         }
     )
+
+
+def _traffic_cube(sessions: DataFrame) -> DataFrame:
+    """A cube with distinct visitors that shuffles a visitor's segments once, not once per subtotal.
+
+    However many sessions a visitor has, their task gets only one row per segment.
+    """
+    sums = [F.sum(name).alias(name) for name in ("total_sessions", "bounced_sessions")]
+    subtotals = F.lit(list(range(2 ** len(SEGMENT_DIMENSIONS))))
+    unless_rolled_up = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(SEGMENT_DIMENSIONS))
+    }
+    return (
+        sessions.groupBy(*SEGMENT_DIMENSIONS, "user_pseudo_id")
+        .agg(
+            F.count("*").alias("total_sessions"), F.count_if("is_bounced").alias("bounced_sessions")
+        )
+        .repartition("user_pseudo_id")
+        .withColumn("rolled_up", F.explode(subtotals))
+        .withColumns(unless_rolled_up)
+        .groupBy("rolled_up", *SEGMENT_DIMENSIONS, "user_pseudo_id")
+        .agg(*sums)
+        .groupBy("rolled_up", *SEGMENT_DIMENSIONS)
+        .agg(*sums, F.count("user_pseudo_id").alias("visitors"))
+    )

@@ -75,12 +75,13 @@ def _shapes(traces: DataFrame) -> DataFrame:
 
     `through` tells for each event how many events happen before it or at the same time.
     """
-    times = traces.select(F.col("trace.step").alias("names"), F.col("trace.time").alias("times"))
-    backwards = times.withColumn("backwards", F.reverse("times"))
+    times = F.col("times_backwards")
     through = F.transform(
-        "times", lambda time: F.size("times") + 1 - F.array_position("backwards", time).cast("int")
+        "trace.time", lambda time: F.size(times) + 1 - F.array_position(times, time).cast("int")
+    )
+    alike = traces.withColumn("times_backwards", F.reverse("trace.time")).groupBy(
+        F.col("trace.step").alias("names"), through.alias("through")
     )
-    alike = backwards.groupBy("names", through.alias("through"))
     return spread_out(alike.agg(F.count("*").alias("sessions")), "names", "through")
 
 

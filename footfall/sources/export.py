@@ -16,6 +16,9 @@ SHARD_PREFIX = "events_"
 UNDATED_SHARD = f"{SHARD_PREFIX}undated"
 SHARDED_EXPORT = StructType([*EXPORT.fields, StructField("shard", StringType())])
 
+# Where tasks would write more files than this on average, rows are first gathered by shard.
+FILES_PER_TASK = 16
+
 # A stream works off a backlog in batches of this size, so a failure costs no more than one.
 STREAM_BATCH_BYTES = 100 * 1024**3
 
@@ -57,9 +60,14 @@ def require_readable_dates(export: DataFrame) -> None:
 
 
 def write_shards(export: DataFrame, folder: str) -> None:
-    """Store the export in a new folder, with one subfolder `shard=events_<date>` per day."""
+    """Store the export in a new folder, with one subfolder `shard=events_<date>` per day.
+
+    An export in order of delivery is nearly in order of date, and is copied without a shuffle.
+    """
     sharded = export.select(*EXPORT.names, _shard_name().alias("shard"))
-    arranged_for_writing(sharded, "shard").write.partitionBy("shard").parquet(folder)
+    if _is_scattered(sharded):
+        sharded = arranged_for_writing(sharded, "shard")
+    sharded.write.partitionBy("shard").parquet(folder)
 
 
 def read_shards(spark: SparkSession, folder: str, pattern: str = f"{SHARD_PREFIX}*") -> DataFrame:
@@ -79,6 +87,13 @@ def shard_inventory(shards: DataFrame) -> DataFrame:
     )
 
 
+def _is_scattered(sharded: DataFrame) -> bool:
+    """Whether writing the rows as they lie would make too many files beyond one per shard."""
+    files = sharded.select(F.spark_partition_id().alias("task"), "shard").distinct()
+    allowed = F.count_distinct("shard") + FILES_PER_TASK * F.count_distinct("task")
+    return files.agg(F.count("*") > allowed).first()[0]
+
+
 def _shard_name() -> Column:
     text = F.col("event_date")
     is_dated = parse_event_date(text).isNotNull()

@@ -25,7 +25,7 @@ Day = date | str | None
 
 
 class MissingTableError(FileNotFoundError):
-    """A table was never written, or its only write did not finish."""
+    """A table was never written in full, or has lost rows that were staged for it."""
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class DatedTable:
         waiting = wanted.intersection(state.staged_dates)
         rows = self._scan(self.path, wanted - waiting)
         if waiting:
-            rows = rows.unionByName(self._scan(f"{self._staging}/{state.staged_in}", waiting))
+            rows = rows.unionByName(self._scan(self._staged_folder(state), waiting))
         return rows
 
     def read_or_empty(self, dates: Iterable[Day] | None = None) -> DataFrame:
@@ -130,9 +130,7 @@ class DatedTable:
         state = self._state()
         if state is None or state.staged_in is None:
             return
-        folder = f"{self._staging}/{state.staged_in}"
-        if not self._files.exists(folder):
-            raise MissingTableError(f"The rows staged for {self.path} are gone from {folder}")
+        folder = self._staged_folder(state)
         self._overwrite_dates(self._clustered(read_folder(self.spark, self.schema, folder)))
         for day in set(state.staged_dates).difference(self._dates_in(folder)):
             self._empty(day)
@@ -161,6 +159,12 @@ class DatedTable:
     def _dates_in(self, folder: str) -> list[str | None]:
         return partition_values(self.spark, folder, self.date_column)
 
+    def _staged_folder(self, state: TableState) -> str:
+        folder = f"{self._staging}/{state.staged_in}"
+        if not self._files.exists(folder):
+            raise MissingTableError(f"The rows staged for {self.path} are gone from {folder}")
+        return folder
+
     def _state(self) -> TableState | None:
         document = self._files.read_json(f"{self.path}/_state.json")
         return None if document is None else TableState(**document)

@@ -12,7 +12,7 @@ from footfall.sources.export import dated_between, read_export, read_shards, wri
 from footfall.sources.inputs import read_input
 from footfall.sources.schema import EXPORT, SchemaError
 from tests.compare import assert_rows, assert_same, plan_of
-from tests.shop import MARCH_1
+from tests.shop import MARCH_1, data_files
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,11 @@ def test_shards_give_back_exactly_the_export(spark, export, shards):
     assert_same(read_shards(spark, shards).drop("shard"), export)
 
 
+def test_a_scattered_export_is_gathered_into_few_files(spark, sample_data, target):
+    write_shards(read_input(spark, sample_data, "event_export").repartition(12), target)
+    assert len(data_files(target)) == read_shards(spark, target).select("shard").distinct().count()
+
+
 def test_a_pattern_selects_shards(spark, shards):
     found = read_shards(spark, shards, "events_2024013?").select("shard").distinct()
     assert_rows(found, [["events_20240130"], ["events_20240131"]])

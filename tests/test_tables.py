@@ -76,6 +76,14 @@ def test_a_change_that_stops_while_publishing_counts_in_full(spark, table):
     assert_rows(as_others_see_it, [*changed, (None, "c")])
 
 
+def test_lost_staged_rows_are_an_error_rather_than_empty_dates(spark, table):
+    waiting = {"staged_in": "gone", "staged_dates": [str(FIRST)]}
+    Files(spark).write_json(f"{table.path}/_state.json", waiting)
+    for use in (table.read, table.publish):
+        with pytest.raises(MissingTableError, match="are gone"):
+            use()
+
+
 def test_files_of_an_unfinished_first_write_are_no_table(spark, target):
     frame(spark, ROWS, COLUMNS).write.partitionBy("event_date").parquet(target)
     with pytest.raises(MissingTableError):
