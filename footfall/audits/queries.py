@@ -6,14 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.audits import deliveries, merges, orders
+from footfall.audits import consistency, deliveries, merges, orders
 from footfall.audits.run_history import RunHistory
-from footfall.marts.catalog import EVENT_MARTS
+from footfall.marts.catalog import EVENT_MARTS, MartStore
 from footfall.marts.purchases import purchased_items, transactions
 from footfall.marts.sessions import SESSION_KEY, sessions
 from footfall.marts.staging import flatten_events, read_staged
 from footfall.operators.merge import upsert_unique
 from footfall.plans.merging import lookback_start
+from footfall.plans.refresh import Refresh
 from footfall.sources.export import dated_between
 from footfall.sources.inputs import DEFAULT_AS_OF, input_path, read_input
 from footfall.sources.parquet import store
@@ -63,6 +64,16 @@ def check_merge_keys(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
     return reduce(DataFrame.unionByName, findings)
 
 
+def check_mart_consistency(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """After a daily merge, count repeated keys and those on which the stored marts disagree."""
+    marts = MartStore(spark, scratch_folder(spark))
+    Refresh(marts, read_input(spark, data_dir, "event_export")).apply()
+    Refresh(marts, read_input(spark, data_dir, "event_reexport"), lookback_start(as_of)).apply()
+    return consistency.inconsistencies(marts.read_all())
+
+
 def incremental_drift(
     spark: SparkSession,
     data_dir: str,

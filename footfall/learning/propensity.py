@@ -23,7 +23,7 @@ def purchase_chances(
     """Score everyone seen before `cutoff` for a purchase in the `horizon_days` from it on.
 
     A logistic regression is trained by asking the same question of earlier cutoffs, whose outcomes
-    also lie before `cutoff`. Later events only fill `purchased`, by which scores can be judged.
+    also lie before `cutoff`. Later events only fill `purchased`, for evaluating the scores.
     """
     days = materialize(visitor_days(staged))
     history = days.where(F.col("event_date") < cutoff)

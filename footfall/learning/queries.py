@@ -17,7 +17,7 @@ from footfall.sources.export import dated_between
 from footfall.sources.inputs import DEFAULT_AS_OF, read_input
 from footfall.sources.scratch import materialize
 
-# Models learn from the dates before this one, which leaves two weeks to judge them by.
+# Models learn from the dates before this one, which leaves two weeks to evaluate them on.
 DEFAULT_CUTOFF = date(2024, 2, 17)
 
 

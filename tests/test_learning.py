@@ -1,4 +1,4 @@
-"""The models are judged on dates that they never saw, or against a direct computation."""
+"""The models are evaluated on dates that they never saw, or against a direct computation."""
 
 import math
 from collections import Counter, defaultdict

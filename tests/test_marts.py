@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from footfall.marts.catalog import DAILY_METRICS, EVENT_MARTS
+from footfall.audits.consistency import inconsistencies
+from footfall.marts.catalog import DAILY_METRICS, EVENT_MARTS, SESSIONS
 from footfall.marts.daily import daily_metrics_of_events
 from footfall.marts.purchases import orders, purchased_items, transactions
 from footfall.marts.sessions import funnel, sessions
@@ -15,13 +16,32 @@ from tests.shop import MARCH_1, NOON, after, event, item, purchase, staged_of
 MARCH_2 = date(2024, 3, 2)
 
 
-def test_built_rows_have_the_declared_columns(spark):
-    staged = staged_of(spark, [])
+def all_marts(spark, events):
+    staged = staged_of(spark, events)
     built = {mart: mart.build(staged) for mart in EVENT_MARTS}
-    for mart, rows in {**built, DAILY_METRICS: daily_metrics_of_events(staged)}.items():
+    return {**built, DAILY_METRICS: daily_metrics_of_events(staged)}
+
+
+def test_built_rows_have_the_declared_columns(spark):
+    for mart, rows in all_marts(spark, []).items():
         assert rows.schema.simpleString() == StructType.fromDDL(mart.columns).simpleString()
 
 
+def test_marts_agree_unless_they_come_from_different_events(spark):
+    marts = all_marts(spark, [purchase("T1"), event("view_item", session=2, event_date=None)])
+    assert_rows(inconsistencies(marts), [])
+    marts[SESSIONS] = sessions(staged_of(spark, [event()]))
+    assert_rows(
+        inconsistencies(marts),
+        [
+            ("funnel", MARCH_1, "purchase_differs", 1),
+            ("funnel", None, "no_session", 1),
+            ("daily_metrics", MARCH_1, "stale_totals", 1),
+            ("daily_metrics", None, "stale_totals", 1),
+        ],
+    )
+
+
 def test_a_session_bounces_unless_a_named_event_follows_its_start(spark):
     visits = {1: ["session_start"] * 2, 2: [None], 3: ["page_view"], 4: ["session_start", "Odd"]}
     events = [event(name, session=number) for number, names in visits.items() for name in names]

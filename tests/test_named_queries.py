@@ -46,6 +46,7 @@ STATEMENTS = {
     "dedupe_events": "distinct_events",
     "reconcile_orders_with_items": "reconciled_orders",
     "check_merge_keys": "merge_key_findings",
+    "check_mart_consistency": "mart_inconsistencies",
     "incremental_drift": "session_drift",
     "lookback_misses": "lookback_misses",
     "delivery_delays": "delay_profile",
