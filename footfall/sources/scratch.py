@@ -27,6 +27,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, for a result that several steps read."""
+    """Compute rows once and cut their lineage, for a result that several steps read.
+
+    The shuffle files behind them are released at once, not whenever the driver collects garbage.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    rows.rdd.cleanShuffleDependencies()
+    return saved
