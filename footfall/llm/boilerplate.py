@@ -5,10 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import document_key, look_up, unused_name
+from footfall.llm.columns import document_key, look_up, numbers_below, once
 from footfall.operators.joins import lookup_side
 from footfall.sources.scratch import materialize
 
+MIN_SITES = 10
+
+# A sketch has two to this power of registers, which gives a standard error of about 3%.
+SKETCH_BITS = 10
+
 # An estimate is trusted if it is this many standard errors away from the threshold.
 TRUSTED_ERRORS = 6
 
@@ -16,7 +21,10 @@ _SPACES = " \t\v\f\r"
 
 
 def remove_boilerplate(
-    documents: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 10
+    documents: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: str = "source",
+    sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """Take every line that at least `min_sites` different sites use out of `text`.
 
@@ -26,19 +34,27 @@ def remove_boilerplate(
     was all boilerplate becomes empty. Ids may be null or repeated. `n_lines` and `n_removed_lines`
     are added or replaced, and other columns stay as they are.
     """
-    hashed = documents.select(
-        document_key().alias("key"),
-        F.col(site).alias("site"),
-        F.transform(_lines(), _line_hash).alias("hashes"),
-    )
-    numbered = F.posexplode("hashes").alias("number", "line")
-    lines = materialize(hashed).select("key", "site", numbered).where(F.col("line").isNotNull())
-    widespread = widespread_lines(lines, min_sites, sketch_bits)
-    removals = lines.join(lookup_side(widespread), "line", "left_semi").groupBy("key")
-    return _without_lines(documents, removals.agg(F.collect_set("number").alias("numbers")))
+    rows, cleaned = _with_cleaned(documents, _removals(documents, min_sites, site, sketch_bits))
+    fields = ("text", "n_lines", "n_removed_lines")
+    return rows.withColumns({field: F.col(cleaned)[field] for field in fields}).drop(cleaned)
+
+
+def drop_boilerplate(
+    documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source"
+) -> DataFrame:
+    """Clean texts as `remove_boilerplate` does, and drop the rows that it leaves blank.
+
+    No column is added. If there is one named `n_chars`, it is corrected where the text changes.
+    """
+    rows, cleaned = _with_cleaned(documents, _removals(documents, min_sites, site, SKETCH_BITS))
+    text, changed = F.col(cleaned)["text"], F.col(cleaned)["n_removed_lines"] > 0
+    if "n_chars" in documents.columns:
+        length = F.length(text).cast(documents.schema["n_chars"].dataType)
+        rows = rows.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
+    return rows.where(~changed | text.rlike(r"\S")).withColumn("text", text).drop(cleaned)
 
 
-def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:
+def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Each `line` that occurs with at least `min_sites` distinct values of `site`.
 
     Tasks reduce their rows to one HyperLogLog sketch per line, so a line that is everywhere costs
@@ -56,18 +72,33 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) ->
     return likely.where(certain).union(counted).where(F.col("sites") >= min_sites).select("line")
 
 
-def _without_lines(documents: DataFrame, removals: DataFrame) -> DataFrame:
-    joined, found = look_up(documents, document_key(), removals)
-    split = unused_name(joined, "lines")
-    lines, removed = F.col(split), F.col(found)["numbers"]
-    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    rest = F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
-    cleaned = {
-        "text": F.when(removed.isNull(), F.col("text")).otherwise(rest),
-        "n_lines": F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("long"),
-        "n_removed_lines": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
-    }
-    return joined.withColumn(split, _lines()).withColumns(cleaned).drop(found, split)
+def _removals(documents: DataFrame, min_sites: int, site: str, sketch_bits: int) -> DataFrame:
+    """The `numbers` of the lines that go, for each document that loses any."""
+    hashed = documents.select(
+        document_key().alias("key"),
+        F.col(site).alias("site"),
+        F.transform(_lines(), _line_hash).alias("hashes"),
+    )
+    numbered = F.posexplode("hashes").alias("number", "line")
+    lines = materialize(hashed).select("key", "site", numbered).where(F.col("line").isNotNull())
+    widespread = lookup_side(widespread_lines(lines, min_sites, sketch_bits))
+    removed = lines.join(widespread, "line", "left_semi")
+    return removed.groupBy("key").agg(F.collect_set("number").alias("numbers"))
+
+
+def _with_cleaned(documents: DataFrame, removals: DataFrame) -> tuple[DataFrame, str]:
+    """Add the cleaned text and the counts of lines as one struct, and tell its name."""
+    rows, name = look_up(documents, document_key(), removals)
+    parts = F.struct(_lines().alias("lines"), F.col(name)["numbers"].alias("removed"))
+    lines, removed = F.col(name)["lines"], F.col(name)["removed"]
+    kept = F.array_except(numbers_below(F.size(lines)), removed)
+    rest = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+    cleaned = F.struct(
+        F.when(removed.isNull(), F.col("text")).otherwise(rest).alias("text"),
+        F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size(removed), F.lit(0)).cast("long").alias("n_removed_lines"),
+    )
+    return rows.withColumn(name, once(parts)).withColumn(name, once(cleaned)), name
 
 
 def _lines() -> Column:

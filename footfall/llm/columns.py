@@ -22,6 +22,16 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def numbers_below(count: Column) -> Column:
+    """The list of 0 to `count` - 1, for a positive count."""
+    return F.sequence(F.lit(0), count - 1)
+
+
+def once(value: Column) -> Column:
+    """A column that is computed once per row, because the optimizer can't copy it into its uses."""
+    return F.explode(F.array(value))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a temporary column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -46,3 +56,9 @@ def look_up(
     side = prepare(table.select(F.col("key").alias(other), values.alias(found)))
     joined = rows.withColumn(own, key).join(side, F.col(own) == F.col(other), "left")
     return joined.drop(own, other), found
+
+
+def with_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace each node in `column` with the root of its connected component."""
+    joined, found = look_up(rows, F.col(column), roots.withColumnRenamed("node", "key"))
+    return joined.withColumn(column, F.coalesce(F.col(found)["root"], column)).drop(found)

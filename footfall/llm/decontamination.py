@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import HashIndex, ranges
 from footfall.llm.batches import small_batches
-from footfall.llm.columns import document_key, look_up, text_or_empty
+from footfall.llm.columns import document_key, look_up, text_or_empty, unused_name
 from footfall.llm.words import PhraseHashes, Words, folded_words
 from footfall.operators.joins import lookup_side
 from footfall.sources.scratch import materialize
@@ -36,8 +36,9 @@ def with_leaks(
     error_rate: float = 0.2,
     min_line_words: int = 8,
     block_bytes: int = BLOCK_BYTES,
+    column: str = "leaks",
 ) -> DataFrame:
-    """Add, or replace, `leaks`: the items of `benchmark` (`item_id`, `text`) found in each `text`.
+    """Add, or replace, a list of the items of `benchmark` (`item_id`, `text`) in each `text`.
 
     Words are compared without case and punctuation. An item of n words is found where at most
     `error_rate * n` words must be inserted, deleted or replaced. Its lines of at least
@@ -62,7 +63,13 @@ def with_leaks(
     per_text = reduce(DataFrame.union, matches).groupBy("key")
     leaks = per_text.agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
     joined, found = look_up(documents, document_key(), leaks, lookup_side)
-    return joined.withColumn("leaks", F.coalesce(F.col(found)["leaks"], F.array())).drop(found)
+    return joined.withColumn(column, F.coalesce(F.col(found)["leaks"], F.array())).drop(found)
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows in which `with_leaks` finds nothing, with all their columns."""
+    leaks = unused_name(documents, "leaks")
+    return with_leaks(documents, benchmark, column=leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
 class PassageIndex:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import HashIndex, mixed, row_numbers
 from footfall.llm.batches import map_slices, text_slices
-from footfall.llm.columns import text_or_empty
+from footfall.llm.columns import text_or_empty, unused_name
 from footfall.llm.words import Words, folded_words
 from footfall.operators.partitions import spread_out
 from footfall.sources.scratch import materialize
@@ -107,6 +107,12 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "sco
     return documents.withColumn(column, toxicity(text_or_empty()))
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The rows that score below the threshold, with all their columns."""
+    score = unused_name(documents, "score")
+    return with_toxicity(documents, model, score).where(F.col(score) < threshold).drop(score)
+
+
 class FtrlProximal:
     """Online logistic regression with a learning rate, and an L1 penalty, for each coordinate."""
 

@@ -23,7 +23,7 @@ SOFT_TERMS = {
     **dict.fromkeys("adult sex sexy nude escort erotic fetish".split(), 0.7),
     **dict.fromkeys("bet bets betting poker slots jackpot roulette".split(), 0.7),
     **dict.fromkeys("pills pharmacy steroids replica payday torrent crack spam ads".split(), 0.7),
-    **dict.fromkeys("free cheap buy win bonus hot girls cams x loans click track farm".split(), 0.4),
+    **dict.fromkeys("free cheap buy win bonus hot girls cams x loan click track farm".split(), 0.4),
 }
 
 # The host, and then the path, after the first "://".
