@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from footfall.llm.boilerplate import remove_boilerplate
 from footfall.llm.decontamination import with_leaks
+from footfall.llm.minhash import Similarity
+from footfall.llm.near_duplicates import near_duplicate_groups
 from footfall.llm.packing import cut_into_pieces, pack_pieces, shards_for
+from footfall.llm.repeated_passages import remove_repeats
+from footfall.llm.similar_vectors import similar_vector_groups
+from footfall.llm.surrogates import with_surrogates
 from footfall.llm.token_counts import with_token_counts
 from footfall.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
 from footfall.llm.url_filter import ALLOW, BLOCK, Rule, with_url_verdicts
@@ -18,6 +23,9 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 4096
 TOXIC_SCORE = 0.7
 
+# Whoever knows the key can test guesses against surrogates, so real data needs a secret one.
+SAMPLE_KEY = "sample key"
+
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -27,6 +35,23 @@ URL_RULES = (
 )
 
 
+def texts_with_surrogates(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
+    """Each document with look-alikes in place of its personal data, and how many there are."""
+    replaced = with_surrogates(read_table(spark, data_dir, "documents"), key)
+    return replaced.select(
+        "doc_id",
+        F.size("surrogates").cast("long").alias("n_entities"),
+        F.col("surrogates.kind").alias("entity_kinds"),
+        "text",
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 80% of their pairs of adjacent words."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, Similarity(shingle_words=2, threshold=0.8))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds the context window."""
     model = tokenizer_file(COUNTING_MODEL, tokenizer_dir)
@@ -48,6 +73,14 @@ def packed_sequences(
     return pack_pieces(summed, shards_for(documents))
 
 
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeated runs of 35, and a digest of those it keeps."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), window=35)
+    kept_words = F.trim(F.regexp_replace(F.ifnull("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and the closest match's distance."""
     documents = read_table(spark, data_dir, "documents")
@@ -76,6 +109,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_url_verdicts(pages, URL_RULES).drop("url")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of neighbours with a cosine of 0.9 or more, and its group of them."""
+    return similar_vector_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that ten or more sources share."""
     cleaned = remove_boilerplate(read_table(spark, data_dir, "documents"))
