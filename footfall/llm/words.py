@@ -99,8 +99,10 @@ def folded_words(texts: pa.Array) -> Words:
 
 def numbered(strings: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
     """The distinct strings of all the parts, and for each string its position among them."""
-    encoded = pa.chunked_array(strings, pa.large_string()).dictionary_encode().combine_chunks()
-    return encoded.dictionary, encoded.indices.to_numpy()
+    parts = pa.chunked_array(strings, pa.large_string()).dictionary_encode().chunks
+    if not parts:
+        return pa.array([], pa.large_string()), np.empty(0, np.int32)
+    return parts[-1].dictionary, np.concatenate([part.indices for part in parts])
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
