@@ -1,22 +1,27 @@
 """How much each state of an absorbing Markov chain contributes to reaching a goal."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import with_group_values
 from footfall.sources.scratch import materialize
 
-# A chain with up to this many states is solved as one matrix, a larger one by joins.
-MAX_DENSE_STATES = 1000
+# The chain's matrix is cut into square blocks with about this many states on a side.
+BLOCK_STATES = 512
 
 # Walks are followed until the chance that one is still going is below this.
 NEGLIGIBLE = 1e-15
 
+_BLOCK = "is_sum boolean, row_block long, column_block long, cells binary"
+_ENTRY = "row_block long, column_block long, row long, column long, weight double"
+
 
 def removal_effects(
-    transitions: DataFrame, start: str, goal: str, max_dense_states: int = MAX_DENSE_STATES
+    transitions: DataFrame, start: str, goal: str, block_states: int = BLOCK_STATES
 ) -> DataFrame:
     """Per `state`, its `effect`: the share of the walks from start to goal that pass through it.
 
@@ -25,14 +30,87 @@ def removal_effects(
     V[start, m] / V[m, m] and goes on to the goal with chance V[m, goal]. One solution for V thus
     serves all states, instead of one per removed state. Effects are null if no walk has the goal.
     """
-    totals = with_group_values(materialize(transitions), ["source"], "target", total=F.sum("count"))
-    steps = materialize(totals.select("source", "target", F.expr("count / total").alias("weight")))
-    states = steps.select(F.explode(F.array("source", "target")).alias("state")).distinct()
-    if states.count() <= max_dense_states:
-        visits = _visits_by_inversion(steps)
-    else:
-        visits = _visits_by_squaring(steps, states)
+    # Staying in a state makes walks longer, but doesn't change where they get to.
+    moves = materialize(transitions.where(F.col("source") != F.col("target")))
+    totals = with_group_values(moves, ["source"], "target", total=F.sum("count"))
+    states = _numbered_states(moves, block_states)
+    rows = states.toDF("source", "row_block", "row")
+    columns = states.toDF("target", "column_block", "column")
+    steps = totals.withColumn("weight", F.expr("count / total")).join(rows, "source")
+    side = states.agg(F.max("place") + 1).first()[0] or 1
+    sums = _summed_powers(_blocks(steps.join(columns, "target"), side), side)
+
+    ends = [row.place for row in states.where(F.col("state").isin(start, goal)).collect()]
+    entries = _entries(sums, side, ends)
+    later = entries.join(rows, ["row_block", "row"]).join(columns, ["column_block", "column"])
+    at_once = states.select("state", "state", F.lit(1.0))
+    pairs = later.select("source", "target", "weight").union(at_once).groupBy("source", "target")
+    return _effects(materialize(pairs.agg(F.sum("weight").alias("weight"))), start, goal)
+
+
+def _numbered_states(moves: DataFrame, block_states: int) -> DataFrame:
+    """Each `state` with its `block` and its `place` in that block."""
+    ends = F.explode(F.array("source", "target")).alias("state")
+    states = materialize(moves.select(ends).distinct())
+    blocks = max(math.ceil(states.count() / block_states), 1)
+    place = F.row_number().over(Window.partitionBy("block").orderBy("state")) - 1
+    dealt = states.withColumn("block", F.pmod(F.xxhash64("state"), F.lit(blocks)))
+    return materialize(dealt.withColumn("place", place))
+
+
+def _blocks(steps: DataFrame, side: int) -> DataFrame:
+    """The blocks of the step matrix Q that aren't all zero, once as a power and once as a sum."""
+
+    def fill(key: tuple, entries: pa.Table) -> pa.Table:
+        cells = np.zeros((side, side))
+        cells[entries["row"].to_numpy(), entries["column"].to_numpy()] = entries["weight"]
+        block = {"row_block": key[0], "column_block": key[1], "cells": cells.tobytes()}
+        return pa.Table.from_pylist([{"is_sum": is_sum, **block} for is_sum in (False, True)])
+
+    return steps.groupBy("row_block", "column_block").applyInArrow(fill, _BLOCK)
+
+
+def _summed_powers(blocks: DataFrame, side: int) -> DataFrame:
+    """Q + Q^2 + Q^3 + ..., doubling the length of the walks in every pass.
+
+    With P the highest power so far and S the sum up to it, a pass makes P P and S + S P.
+    """
+    place = ["is_sum", "row_block", "column_block"]
+
+    def matrix(cells: pa.Scalar) -> np.ndarray:
+        return np.frombuffer(cells.as_py()).reshape(side, side)
+
+    def add_products(terms: pa.Table) -> pa.Table:
+        total = np.zeros((side, side))
+        for cells, factor in zip(terms["cells"], terms["factor"], strict=True):
+            total += matrix(cells) @ matrix(factor) if factor.is_valid else matrix(cells)
+        block = terms.select(place)[:1].append_column("cells", pa.array([total.tobytes()]))
+        return block if total.max() > NEGLIGIBLE else block[:0]
+
+    blocks = materialize(blocks)
+    while not (power := blocks.where("NOT is_sum").drop("is_sum")).isEmpty():
+        left = blocks.withColumnRenamed("column_block", "via")
+        products = left.join(power.toDF("via", "column_block", "factor"), "via").drop("via")
+        terms = products.unionByName(blocks.where("is_sum"), allowMissingColumns=True)
+        blocks = materialize(terms.groupBy(place).applyInArrow(add_products, _BLOCK))
+    return blocks
+
+
+def _entries(blocks: DataFrame, side: int, places: list[int]) -> DataFrame:
+    """The entries on the blocks' diagonals, and in their rows and columns at these places."""
+
+    def pick(key: tuple, block: pa.Table) -> pa.Table:
+        cells = np.frombuffer(block["cells"][0].as_py()).reshape(side, side)
+        wanted = np.eye(side, dtype=bool)
+        wanted[places] = wanted[:, places] = True
+        row, column = np.nonzero(wanted & (cells > 0))
+        values = [*(pa.repeat(number, len(row)) for number in key), row, column, cells[row, column]]
+        return pa.table(values, ["row_block", "column_block", "row", "column", "weight"])
+
+    return blocks.groupBy("row_block", "column_block").applyInArrow(pick, _ENTRY)
 
+
+def _effects(visits: DataFrame, start: str, goal: str) -> DataFrame:
     def entries(selected: Column, state: str, name: str) -> DataFrame:
         return visits.where(selected).select(state, "weight").toDF("state", name)
 
@@ -45,34 +123,3 @@ def removal_effects(
     )
     through = F.coalesce(F.col("arrivals") / F.col("returns") * F.col("success"), F.lit(0.0))
     return per_state.select("state", (through / F.lit(overall).cast("double")).alias("effect"))
-
-
-def _visits_by_inversion(steps: DataFrame) -> DataFrame:
-    """V = (I - Q)^-1 for the step matrix Q."""
-    table = steps.toArrow()
-    ends = [table[name].to_numpy() for name in ("source", "target")]
-    names, numbers = np.unique(np.concatenate(ends), return_inverse=True)
-    matrix = np.zeros((len(names), len(names)))
-    matrix[numbers[: len(table)], numbers[len(table) :]] = table["weight"].to_numpy()
-    visits = np.linalg.inv(np.eye(len(names)) - matrix)
-    sources, targets = np.nonzero(visits)
-    columns = [names[sources], names[targets], visits[sources, targets]]
-    return steps.sparkSession.createDataFrame(pa.table(columns, schema=table.schema))
-
-
-def _visits_by_squaring(steps: DataFrame, states: DataFrame) -> DataFrame:
-    """V = (I + Q)(I + Q^2)(I + Q^4)..., which doubles the length of the walks in every pass."""
-    visits = states.select("state", "state", F.lit(1.0)).toDF(*steps.columns)
-    while not steps.where(F.col("weight") > NEGLIGIBLE).isEmpty():
-        visits = _summed(visits.unionByName(_products(visits, steps)))
-        steps = _summed(_products(steps, steps))
-    return visits
-
-
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    joined = left.toDF("source", "via", "a").join(right.toDF("via", "target", "b"), "via")
-    return joined.select("source", "target", (F.col("a") * F.col("b")).alias("weight"))
-
-
-def _summed(terms: DataFrame) -> DataFrame:
-    return materialize(terms.groupBy("source", "target").agg(F.sum("weight").alias("weight")))

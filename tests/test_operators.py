@@ -114,8 +114,8 @@ def test_shared_pairs_equal_counting_every_pair(spark, block_items):
     )
 
 
-@pytest.mark.parametrize("max_dense_states", [0, 1000])
-def test_removal_effects_equal_solving_the_chain_without_each_state(spark, max_dense_states):
+@pytest.mark.parametrize("block_states", [2, 512])
+def test_removal_effects_equal_solving_the_chain_without_each_state(spark, block_states):
     states = ["start", "a", "b", "dead end", "goal", "lost"]
     counts = np.zeros((6, 6))
     counts[:4] = [[0, 5, 3, 1, 0, 0], [0, 1, 2, 0, 3, 4], [0, 1, 0, 1, 2, 6], [0, 0, 0, 0, 0, 2]]
@@ -127,5 +127,22 @@ def test_removal_effects_equal_solving_the_chain_without_each_state(spark, max_d
 
     edges = [(states[a], states[b], int(counts[a, b])) for a, b in zip(*counts.nonzero())]
     transitions = frame(spark, edges, "source STRING, target STRING, count BIGINT")
-    found = removal_effects(transitions, "start", "goal", max_dense_states)
+    found = removal_effects(transitions, "start", "goal", block_states)
     assert_rows(found, [(state, 1 - chance(state) / chance(None)) for state in states])
+
+
+def test_removal_effects_of_many_states_around_a_hub_equal_an_inverted_matrix(spark):
+    count, chance = 1503, np.random.default_rng(1)
+    start, hub, goal, lost = 0, 1, count - 2, count - 1
+    media = np.arange(hub, goal)
+    counts = np.zeros((count, count), int)
+    counts[start, media] = counts[hub, media] = counts[media, chance.permutation(media)] = 1
+    counts[media, hub], counts[media, goal], counts[media, lost] = 6, media % 3, 2
+    steps = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    visits = np.linalg.inv(np.eye(count) - steps)
+    effects = visits[start] / visits.diagonal() * visits[:, goal] / visits[start, goal]
+
+    edges = [(str(a), str(b), int(counts[a, b])) for a, b in zip(*counts.nonzero())]
+    transitions = frame(spark, edges, "source STRING, target STRING, count BIGINT")
+    found = removal_effects(transitions, str(start), str(goal))
+    assert_rows(found, zip(map(str, range(count)), effects.tolist()))
