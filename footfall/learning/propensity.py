@@ -1,5 +1,6 @@
 """Each known visitor's chance of buying soon."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,35 +12,53 @@ from footfall.learning.features import snapshots, visitor_days
 from footfall.sources.scratch import materialize
 
 HORIZON_DAYS = 14
-TRAINING_PERIODS = 2
+TRAINING_PERIODS = 6
 REGULARIZATION = 0.01
 # Further digits depend on the order in which tasks finish, and would differ between runs.
 SCORE_DIGITS = 6
 
 
 def purchase_chances(
-    staged: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS
+    staged: DataFrame,
+    cutoff: date,
+    horizon_days: int = HORIZON_DAYS,
+    training_periods: int = TRAINING_PERIODS,
 ) -> DataFrame:
     """Score everyone seen before `cutoff` for a purchase in the `horizon_days` from it on.
 
     A logistic regression is trained by asking the same question of earlier cutoffs, whose outcomes
-    also lie before `cutoff`. Later events only fill `purchased`, for evaluating the scores.
+    also lie before `cutoff`. `training_periods` bounds their number, and so the labelled examples
+    per visitor; features always cover the whole history. If that is shorter than two horizons, the
+    model learns a shorter period. Interest fades, so its chances are taken to grow with the square
+    root of time up to the horizon. Later events only fill `purchased`, for evaluating the scores.
     """
     days = materialize(visitor_days(staged))
     history = days.where(F.col("event_date") < cutoff)
-    earlier = [cutoff - timedelta(days=horizon_days * (n + 1)) for n in range(TRAINING_PERIODS)]
+    span = _days_covered(history, cutoff)
+    period = max(min(horizon_days, span // 2), 1)
+    earlier = [cutoff - timedelta(age) for age in range(period, span, period)[:training_periods]]
     bought = F.col("outcome") > 0
-    examples = snapshots(history, earlier, "purchases", horizon_days)
+    examples = snapshots(history, earlier, "purchases", period)
     examples = materialize(examples.select("features", bought.cast("double").alias("label")))
-    scored = _scored(snapshots(days, [cutoff], "purchases", horizon_days), examples)
-    return scored.select("user_pseudo_id", "prior_events", bought.alias("purchased"), "score")
 
+    scored = _with_chance(snapshots(days, [cutoff], "purchases", horizon_days), examples, history)
+    periods = math.sqrt(horizon_days / period) if earlier else 1
+    score = F.round(1 - F.pow(1 - F.col("chance"), periods), SCORE_DIGITS).alias("score")
+    return scored.select("user_pseudo_id", "prior_events", bought.alias("purchased"), score)
 
-def _scored(visitors: DataFrame, examples: DataFrame) -> DataFrame:
+
+def _days_covered(history: DataFrame, cutoff: date) -> int:
+    """The length of the history, which a few events from a wrong clock must not stretch."""
+    age = F.datediff(F.lit(cutoff), "event_date")
+    return int(history.agg(F.percentile(age, 0.99)).first()[0] or 0)
+
+
+def _with_chance(visitors: DataFrame, examples: DataFrame, history: DataFrame) -> DataFrame:
     total, buyers = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if buyers in (0, total):
-        # With one kind of outcome nothing tells visitors apart: all get its smoothed frequency.
-        return visitors.withColumn("score", F.lit((buyers + 1) / (total + 2)))
-    model = LogisticRegression(regParam=REGULARIZATION).fit(examples)
-    chance = vector_to_array("probability")[1]
-    return model.transform(visitors).withColumn("score", F.round(chance, SCORE_DIGITS))
+    if 0 < buyers < total:
+        model = LogisticRegression(regParam=REGULARIZATION).fit(examples)
+        return model.transform(visitors).withColumn("chance", vector_to_array("probability")[1])
+    if not total:
+        total, buyers = history.agg(F.count("*"), F.count_if(F.col("purchases") > 0)).first()
+    # Nothing tells visitors apart, so all get the smoothed frequency of buying.
+    return visitors.withColumn("chance", F.lit((buyers + 1) / (total + 2)))

@@ -17,7 +17,7 @@ from footfall.learning.queries import DEFAULT_CUTOFF
 from footfall.learning.segments import COUNTS
 from footfall.marts.staging import read_staged
 from tests.compare import assert_rows, assert_same, records, rows_of
-from tests.shop import after, event, item, purchase, staged_of, write_data_folder
+from tests.shop import MARCH_1, after, event, item, purchase, staged_of, write_data_folder
 
 INTERACTIONS = ("view_item", "add_to_cart", "purchase")
 
@@ -27,8 +27,10 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].mean() - (positives + 1) / 2) / negatives
 
 
-def test_propensity_beats_counting_events_and_is_calibrated(spark, large_data):
-    scored = queries.purchase_propensity(spark, large_data).toArrow().to_pandas()
+@pytest.mark.parametrize("first_date", ["00000000", "20240203"])
+def test_propensity_beats_counting_events_and_is_calibrated(spark, large_data, first_date):
+    staged = read_staged(spark, large_data).where(f"event_date >= '{first_date}'")
+    scored = purchase_chances(staged, DEFAULT_CUTOFF).toArrow().to_pandas()
     assert scored.purchased.sum() >= 100 and scored.score.between(0, 1).all()
     baseline = area_under_roc(scored.prior_events, scored.purchased)
     assert area_under_roc(scored.score, scored.purchased) > baseline
@@ -141,6 +143,25 @@ def test_expected_revenue_fits_the_revenue_that_followed(spark, large_data, as_o
     assert area_under_roc(visitors.expected_revenue_usd, followed > 0) > baseline
 
 
+def test_a_year_of_orders_is_foreseen_for_visitors_of_known_behaviour(spark):
+    # Generated visitors: most leave within weeks, and a fifth stay for most of a year on average.
+    chance, events, followed = np.random.default_rng(1), [], Counter()
+    for visitor in map(str, range(4000)):
+        first, stay = chance.integers(-365, 0), chance.exponential(chance.choice([15] * 4 + [300]))
+        days = np.arange(first, min(first + stay, 365))
+        for day in days[(days == first) | (chance.random(len(days)) < 0.08)]:
+            fields, buys = {"at": after(days=int(day)), "visitor": visitor}, chance.random() < 0.3
+            if day < 0:
+                events.append(purchase(f"{visitor}/{day}", **fields) if buys else event(**fields))
+            else:
+                followed[visitor] += buys
+
+    visitors = expected_revenue(staged_of(spark, events), MARCH_1).toArrow().to_pandas()
+    orders = visitors.user_pseudo_id.map(followed)
+    assert 0.8 < visitors.expected_orders.sum() / orders.sum() < 1.25
+    assert area_under_roc(visitors.expected_orders, orders > 0) > 0.95
+
+
 def test_new_kinds_of_abuse_score_above_nearly_all_known_sessions(spark, large_data):
     known = session_signals(read_staged(spark, large_data)).checkpoint()
     norms = SessionNorms.learn(known)
