@@ -1,11 +1,11 @@
 """What visitors look at and where they go next."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import any_row
 from footfall.functions.dates import MINUTE, time_slot
-from footfall.functions.events import is_named
+from footfall.functions.events import is_named, page_of
 from footfall.functions.nulls import all_present
 from footfall.marts.sessions import VISIT_KEY, visit_events
 from footfall.operators.filters import computed_once, where_known
@@ -19,11 +19,6 @@ def page_views(staged: DataFrame) -> DataFrame:
     return where_known(staged.where(is_named("page_view")), "page_location")
 
 
-def page_of(address: str) -> Column:
-    """An address without its query string and fragment."""
-    return F.substring_index(F.substring_index(address, "?", 1), "#", 1)
-
-
 def page_report(staged: DataFrame) -> DataFrame:
     """Per page: views, visitors, and the sessions that began or ended there."""
     # Purchases travel along as rows without a page, which saves a second scan and a join.

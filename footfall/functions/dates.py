@@ -9,6 +9,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# A wrong clock can send any 64-bit time, so results that would lie beyond these stop at them.
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
+
 
 def parse_event_date(text: Column, strict: bool = False) -> Column:
     """Read exactly eight digits that form a real yyyyMMdd date.
@@ -31,14 +34,30 @@ def week_start(day: Column | str) -> Column:
 def time_slot(timestamp: Column | str, width: int) -> Column:
     """The number of the slot of `width` microseconds, counted from the epoch, that holds a time."""
     micros = F.unix_micros(timestamp)
-    return F.call_function("div", micros - F.pmod(micros, F.lit(width)), F.lit(width))
+    return F.call_function("div", micros, F.lit(width)) - (micros % width < 0).cast("long")
+
+
+def slot_start(slot: Column, width: int) -> Column:
+    """The time at which a slot of `width` microseconds begins."""
+    return F.timestamp_micros(_or_bound(F.try_multiply(slot, F.lit(width)), slot, _LEAST))
+
 
+def earlier_by(timestamp: Column | str, micros: Column | int) -> Column:
+    """The time that lies some microseconds before another."""
+    time = F.unix_micros(timestamp)
+    return F.timestamp_micros(_or_bound(F.try_subtract(time, F.lit(micros)), time, _LEAST))
 
-def slot_start(timestamp: Column | str, width: int) -> Column:
-    """The beginning of the slot of `width` microseconds that holds a time."""
-    return F.timestamp_micros(time_slot(timestamp, width) * width)
+
+def elapsed(start: Column | str, end: Column | str) -> Column:
+    """The microseconds from one time to a later one."""
+    start, end = F.unix_micros(start), F.unix_micros(end)
+    return _or_bound(F.try_subtract(end, start), end > start, _GREATEST)
 
 
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC date of a time."""
     return F.date_from_unix_date(time_slot(timestamp, DAY).cast("int"))
+
+
+def _or_bound(result: Column, given: Column, bound: int) -> Column:
+    return F.coalesce(result, F.when(given.isNotNull(), bound))

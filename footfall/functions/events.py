@@ -41,6 +41,11 @@ def has_real_order_id() -> Column:
     return ~F.col("transaction_id").isin(*PLACEHOLDER_ORDER_IDS)
 
 
+def page_of(address: Column | str) -> Column:
+    """An address without its query string and fragment."""
+    return F.substring_index(F.substring_index(address, "?", 1), "#", 1)
+
+
 def step_order(name: Column) -> Column:
     """The place of an event name in the funnel, from 1; 0 for other names."""
     return F.array_position(F.lit(list(FUNNEL_STEPS)), name).cast("int")

@@ -12,21 +12,30 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How the entry at an index is read. The last takes its text or, failing that, its integer as text.
+AS_INTEGER = "get(event_params.value.int_value, {index})"
+AS_TEXT = "get(event_params, {index}).value.string_value"
+AS_EITHER = f"coalesce({AS_TEXT}, string(get(event_params, {{index}}).value.int_value))"
+
 
 def int_parameter(key: str) -> Column:
     """The integer of the first entry with exactly this key; text is never converted."""
-    return F.get("event_params.value.int_value", _first_index(key))
+    return F.expr(parameter_sql(key, AS_INTEGER))
 
 
 def text_parameter(key: str) -> Column:
     """The text of the first entry with exactly this key."""
-    return _value(key)["string_value"]
+    return F.expr(parameter_sql(key, AS_TEXT))
+
 
+def parameter_sql(key: str, reading: str) -> str:
+    """A lookup as SQL, which a view in a catalog can hold too."""
+    return reading.format(index=f"int(array_position(event_params.key, {sql_text(key)}) - 1)")
 
-def parameter_as_text(key: str) -> Column:
-    """A parameter that is sent in either type: its text or, failing that, its integer as text."""
-    value = _value(key)
-    return F.coalesce(value["string_value"], value["int_value"].cast("string"))
+
+def sql_text(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def repeats_parameter(keys: Iterable[str]) -> Column:
@@ -42,13 +51,5 @@ def entries_by_key() -> Column:
     return F.when(_has_repeats(entries["key"]), F.sort_array(entries)).otherwise(entries)
 
 
-def _value(key: str) -> Column:
-    return F.get("event_params", _first_index(key))["value"]
-
-
-def _first_index(key: str) -> Column:
-    return (F.array_position("event_params.key", key) - 1).cast("int")
-
-
 def _has_repeats(values: Column) -> Column:
     return F.array_size(F.array_distinct(values)) < F.array_size(values)

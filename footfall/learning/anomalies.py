@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import any_row
-from footfall.functions.dates import MINUTE
+from footfall.functions.dates import MINUTE, elapsed
 from footfall.functions.events import USUAL_EVENT_NAMES, is_named
 from footfall.marts.purchases import is_transaction
 from footfall.marts.sessions import SESSION_KEY, session_events
 
-# Signals are compared on a logarithmic scale with this many levels per doubling, up to 2^40.
+# Signals are compared on a logarithmic scale with this many levels per doubling.
 LEVELS_PER_DOUBLING = 4
-TOP_LEVEL = 40 * LEVELS_PER_DOUBLING
+# The level of the greatest finite number, which infinity shares.
+TOP_LEVEL = 1024 * LEVELS_PER_DOUBLING
 
 
 def session_signals(staged: DataFrame) -> DataFrame:
@@ -34,8 +35,7 @@ def session_signals(staged: DataFrame) -> DataFrame:
         return F.coalesce(F.min(known) != F.max(known), F.lit(False))
 
     events, purchases = F.count("*"), events_named("purchase")
-    time = F.unix_micros("event_timestamp")
-    minutes = (F.max(time) - F.min(time)) / MINUTE
+    minutes = elapsed(F.min("event_timestamp"), F.max("event_timestamp")) / MINUTE
     was_engaged = any_row(F.col("engagement_time_msec") > 0)
     signals = {
         "events": events,

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import parse_event_date
 from footfall.functions.parameters import (
-    int_parameter,
-    parameter_as_text,
+    AS_EITHER,
+    AS_INTEGER,
+    AS_TEXT,
+    parameter_sql,
     repeats_parameter,
-    text_parameter,
 )
 from footfall.operators.filters import where_known
 from footfall.sources.inputs import read_input
@@ -20,15 +21,15 @@ STAGING_VIEW = "staged_events"
 
 # Staged column: the parameter's key and how its value is read.
 PARAMETER_COLUMNS = {
-    "ga_session_id": ("ga_session_id", int_parameter),
-    "ga_session_number": ("ga_session_number", int_parameter),
-    "engagement_time_msec": ("engagement_time_msec", int_parameter),
-    "session_engaged": ("session_engaged", parameter_as_text),
-    "page_location": ("page_location", text_parameter),
-    "page_title": ("page_title", text_parameter),
-    "page_referrer": ("page_referrer", text_parameter),
-    "param_item_id": ("item_id", text_parameter),
-    "param_item_name": ("item_name", text_parameter),
+    "ga_session_id": ("ga_session_id", AS_INTEGER),
+    "ga_session_number": ("ga_session_number", AS_INTEGER),
+    "engagement_time_msec": ("engagement_time_msec", AS_INTEGER),
+    "session_engaged": ("session_engaged", AS_EITHER),
+    "page_location": ("page_location", AS_TEXT),
+    "page_title": ("page_title", AS_TEXT),
+    "page_referrer": ("page_referrer", AS_TEXT),
+    "param_item_id": ("item_id", AS_TEXT),
+    "param_item_name": ("item_name", AS_TEXT),
 }
 STAGED_PARAMETERS = tuple(key for key, _ in PARAMETER_COLUMNS.values())
 
@@ -48,6 +49,15 @@ FIELD_COLUMNS = {
     "traffic_campaign": "traffic_source.name",
 }
 
+STAGED_COLUMNS = (
+    "event_date",
+    "timestamp_micros(event_timestamp) AS event_timestamp",
+    "event_name",
+    "user_pseudo_id",
+    *(f"{parameter_sql(*lookup)} AS {name}" for name, lookup in PARAMETER_COLUMNS.items()),
+    *(f"{field} AS {name}" for name, field in FIELD_COLUMNS.items()),
+)
+
 
 def flatten_events(
     export: DataFrame, strict: bool = False, extra: Sequence[Column | str] = ()
@@ -84,11 +94,4 @@ def read_staged(spark: SparkSession, data_dir: str, table: str = "event_export")
 @cache
 def _staged_columns() -> tuple[Column, ...]:
     """Built once, because every job needs them and each takes several calls into the JVM."""
-    return (
-        F.col("event_date"),
-        F.timestamp_micros("event_timestamp").alias("event_timestamp"),
-        F.col("event_name"),
-        F.col("user_pseudo_id"),
-        *(read(key).alias(name) for name, (key, read) in PARAMETER_COLUMNS.items()),
-        *(F.col(field).alias(name) for name, field in FIELD_COLUMNS.items()),
-    )
+    return tuple(map(F.expr, STAGED_COLUMNS))
