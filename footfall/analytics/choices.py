@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import any_row
+from footfall.functions.dates import MINUTE, time_slot
 from footfall.functions.events import is_named
 from footfall.functions.nulls import all_present
 from footfall.functions.parameters import text_parameter
@@ -10,50 +12,77 @@ from footfall.marts.sessions import VISIT_KEY
 from footfall.marts.staging import flatten_events
 from footfall.operators.filters import computed_once
 from footfall.operators.joins import with_group_values
+from footfall.operators.ordered import SlicedWindow
 from footfall.sources.scratch import materialize
 
 
 def search_terms(export: DataFrame) -> DataFrame:
     """Per term, whatever its case and spacing: searches, sessions, and those that then bought."""
     tidied = F.trim(F.regexp_replace(F.lower(text_parameter("search_term")), r"\s+", " "))
-    outcomes = _outcomes(export, "view_search_results", tidied)
-    return outcomes.withColumnsRenamed({"choice": "term", "events": "searches"})
-
-
-def payment_methods(export: DataFrame) -> DataFrame:
-    """Per means of payment: attempts, sessions, and the share of those that then bought."""
-    outcomes = _outcomes(export, "add_payment_info", text_parameter("payment_type"))
-    named = outcomes.withColumnsRenamed({"choice": "payment_type", "events": "attempts"})
-    return named.withColumn("completion_rate", F.try_divide("converting_sessions", "sessions"))
-
-
-def _outcomes(export: DataFrame, event_name: str, choice: Column) -> DataFrame:
-    """Per non-empty choice made in events of this name: events, sessions and converting ones."""
-    is_choice = is_named(event_name)
-    events = flatten_events(
-        export.where(is_named(event_name, "purchase")),
-        extra=[F.when(is_choice, choice).alias("choice")],
-    )
-    # Purchases travel along as rows without a choice.
+    is_purchase = is_named("purchase")
     uses = materialize(
-        computed_once(events, "choice")
-        .where(~is_choice | (F.col("choice") != ""))
-        .groupBy(*VISIT_KEY, "choice")
+        _choices_and_purchases(export, "view_search_results", tidied, "term")
+        .where(is_purchase | (F.col("term") != ""))
+        .groupBy(*VISIT_KEY, "term")
         .agg(
-            F.count("*").alias("events"),
+            F.count("*").alias("searches"),
             F.min("event_timestamp").alias("chosen_at"),
-            F.max(F.when(~is_choice, F.col("event_timestamp"))).alias("bought_at"),
+            F.max(F.when(is_purchase, F.col("event_timestamp"))).alias("bought_at"),
         )
     )
     in_session = all_present(*VISIT_KEY)
     converts = in_session & (F.col("last_bought_at") >= F.col("chosen_at"))
     return (
-        with_group_values(uses, VISIT_KEY, "choice", last_bought_at=F.max("bought_at"))
-        .where(all_present("choice"))
-        .groupBy("choice")
+        with_group_values(uses, VISIT_KEY, "term", last_bought_at=F.max("bought_at"))
+        .where(all_present("term"))
+        .groupBy("term")
         .agg(
-            F.sum("events").alias("events"),
+            F.sum("searches").alias("searches"),
             F.count_if(in_session).alias("sessions"),
             F.count_if(converts).alias("converting_sessions"),
         )
     )
+
+
+def payment_methods(export: DataFrame) -> DataFrame:
+    """Per means of payment: attempts, sessions, and those that bought with it or switched away.
+
+    A purchase is credited only to the last attempt before it. A session has switched away if it
+    went on to try other means and never bought with these. Attempts that name none aren't listed.
+    """
+    named = F.coalesce(text_parameter("payment_type"), F.lit(""))
+    method, is_purchase = F.col("payment_type"), is_named("purchase")
+    steps = materialize(
+        _choices_and_purchases(export, "add_payment_info", named, "payment_type")
+        .groupBy(*VISIT_KEY, "event_timestamp", is_purchase.alias("is_purchase"), method)
+        .agg(F.count("*").alias("attempts"))
+    )
+    order = ["event_timestamp", "is_purchase", "payment_type"]
+    in_order = SlicedWindow(VISIT_KEY, time_slot("event_timestamp", 10 * MINUTE), order)
+    in_sessions = steps.where(all_present(*VISIT_KEY)).withColumn("step", F.struct(*order[1:]))
+    outcomes = (
+        in_order.next_value(in_sessions, "step", "next")
+        .groupBy(*VISIT_KEY, method)
+        .agg(
+            any_row(F.col("next.is_purchase")).alias("bought"),
+            any_row(F.col("next.payment_type") != method).alias("moved_on"),
+        )
+        .groupBy(method)
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if("bought").alias("converting_sessions"),
+            F.count_if(F.col("moved_on") & ~F.col("bought")).alias("switched_sessions"),
+        )
+    )
+    attempts = steps.where(method != "").groupBy(method).agg(F.sum("attempts").alias("attempts"))
+    methods = attempts.join(outcomes, "payment_type", "left").fillna(0)
+    return methods.withColumn("completion_rate", F.try_divide("converting_sessions", "sessions"))
+
+
+def _choices_and_purchases(
+    export: DataFrame, event_name: str, choice: Column, column: str
+) -> DataFrame:
+    """The staged events of this name with their choice, and the purchases, which have none."""
+    events = export.where(is_named(event_name, "purchase"))
+    chosen = F.when(is_named(event_name), choice).alias(column)
+    return computed_once(flatten_events(events, extra=[chosen]), column)

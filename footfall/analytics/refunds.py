@@ -1,6 +1,10 @@
-"""What is left of sales once refunds are taken off. The marts count purchases only."""
+"""What is left of sales once refunds are taken off. The marts count purchases only.
 
-from pyspark.sql import DataFrame
+A refund states its amount as a total, on its item lines, or both. One with neither a total nor
+lines takes back the whole order. A refund that is delivered again counts once.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import sum_or_zero
@@ -9,65 +13,112 @@ from footfall.functions.nulls import all_present
 from footfall.marts.purchases import orders
 from footfall.marts.staging import with_dates
 
+# Refunds that come this close to an order's revenue cover all of it.
+HALF_A_CENT = 0.005
+
 
 def net_revenue(staged: DataFrame) -> DataFrame:
     """Per date: the real orders placed, what has been refunded on them since, and what remains.
 
     A refund whose order is not in the export has no such date. It is shown apart, on its own.
+    `unpriced_refunds` counts those whose amount cannot be told, and so is missing from the sums.
     """
-    sales = orders(staged).select("transaction_id", "event_date", "revenue_usd")
-    is_order, refunded = all_present("revenue_usd"), F.col("refunded_usd")
+    is_order, is_bare = all_present("revenue_usd"), _is_bare()
+    per_order = _refunds(staged).groupBy("transaction_id")
+    refunds = per_order.agg(
+        F.min("event_date").alias("refunded_on"),
+        F.sum("amount").alias("amount"),
+        F.bool_or(is_bare).alias("in_full"),
+        F.count_if(F.col("amount").isNull()).alias("unpriced"),
+    )
+    in_full = is_order & F.col("in_full")
+    refunded = F.when(in_full, F.col("revenue_usd")).otherwise(F.col("amount"))
     day = F.when(is_order, F.col("event_date")).otherwise(F.col("refunded_on"))
     return (
-        sales.join(_refunds_per_order(staged), "transaction_id", "full")
+        orders(staged)
+        .join(refunds, "transaction_id", "full")
         .groupBy(day.alias("event_date"))
         .agg(
             F.count_if(is_order).alias("orders"),
-            F.count_if(is_order & refunded.isNotNull()).alias("refunded_orders"),
+            F.count_if(is_order & all_present("in_full")).alias("refunded_orders"),
             sum_or_zero("revenue_usd").alias("gross_revenue_usd"),
             sum_or_zero(F.when(is_order, refunded)).alias("refunded_usd"),
             sum_or_zero(F.when(~is_order, refunded)).alias("unmatched_refunds_usd"),
+            sum_or_zero(F.when(~in_full, F.col("unpriced"))).alias("unpriced_refunds"),
         )
-        .withColumn("net_revenue_usd", F.col("gross_revenue_usd") - refunded)
+        .withColumn("net_revenue_usd", F.col("gross_revenue_usd") - F.col("refunded_usd"))
     )
 
 
 def return_rates(staged: DataFrame) -> DataFrame:
-    """Per item: the units sold in real orders, those refunded, and the share that this is.
+    """Per item: the units sold in real orders, how many of them came back, and that share.
 
-    An order's reports repeat each other, so the greatest counts. Its refunds add up.
+    Units count as returned only up to what their own order sold. The rest, such as those of orders
+    from before the export, are `unmatched_units`. Refunds without lines return all of an order's
+    units if they cover its revenue, and otherwise none, being a discount after the fact.
     """
-    is_sale = is_named("purchase")
-    report = ["item_id", "transaction_id", "event_name", "event_timestamp"]
+    refunds, line = _refunds(staged), ["transaction_id", "item_id"]
+    refunded_lines = refunds.select("transaction_id", F.inline("items")).groupBy(line)
+    claimed = refunded_lines.agg(F.sum(F.abs("quantity")).alias("claimed"))
     lines = (
-        staged.where(is_named("purchase", "refund") & has_real_order_id())
-        .select(*report[1:], F.posexplode("items").alias("line", "item"))
-        .select("item.item_id", *report[1:], "line", "item.quantity")
-        .where(all_present("item_id"))
-        .distinct()
+        _units_sold(staged)
+        .join(claimed.where(all_present("item_id")), line, "full")
+        .join(_refunded_in_full(refunds, orders(staged)), "transaction_id", "left")
+        .fillna(0, ["sold", "claimed"])
     )
-    per_order = (
-        lines.groupBy(report)
-        .agg(F.sum("quantity").alias("units"))
-        .groupBy("item_id", "transaction_id")
-        .agg(
-            F.max(F.when(is_sale, F.col("units"))).alias("sold"),
-            F.sum(F.when(~is_sale, F.col("units"))).alias("refunded"),
-        )
-    )
-    per_item = per_order.groupBy("item_id").agg(
-        sum_or_zero("sold").alias("units_sold"), sum_or_zero("refunded").alias("units_refunded")
+    matched = F.least("sold", "claimed")
+    per_item = lines.groupBy("item_id").agg(
+        F.sum("sold").alias("units_sold"),
+        F.sum(F.when(F.col("in_full"), F.col("sold")).otherwise(matched)).alias("units_refunded"),
+        F.sum(F.col("claimed") - matched).alias("unmatched_units"),
     )
     return per_item.withColumn("return_rate", F.try_divide("units_refunded", "units_sold"))
 
 
-def _refunds_per_order(staged: DataFrame) -> DataFrame:
-    """A refund that is delivered again has the same time and amount, and counts once."""
-    events = staged.where(is_named("refund") & has_real_order_id() & all_present("revenue_usd"))
+def _refunds(staged: DataFrame) -> DataFrame:
+    """Each refund once, with its `total` and its `amount`: the total, or else that of its lines."""
+
+    def add_line(so_far: Column, line: Column) -> Column:
+        stated = F.coalesce(line["item_revenue_in_usd"], line["price_in_usd"] * line["quantity"])
+        return F.coalesce(so_far + F.abs(stated), so_far, F.abs(stated))
+
+    of_lines = F.aggregate("items", F.lit(None).cast("double"), add_line)
     return (
-        with_dates(events)
-        .groupBy("transaction_id", "event_timestamp", F.abs("revenue_usd").alias("amount"))
+        with_dates(staged.where(is_named("refund") & has_real_order_id()))
+        .groupBy("transaction_id", "event_timestamp", F.abs("revenue_usd").alias("total"), "items")
         .agg(F.min("event_date").alias("event_date"))
-        .groupBy("transaction_id")
-        .agg(F.min("event_date").alias("refunded_on"), F.sum("amount").alias("refunded_usd"))
+        .withColumn("amount", F.coalesce("total", of_lines))
     )
+
+
+def _units_sold(staged: DataFrame) -> DataFrame:
+    """Per order and item. An order's reports repeat each other, so the greatest counts."""
+    report = ["transaction_id", "event_timestamp"]
+    return (
+        staged.where(is_named("purchase") & has_real_order_id())
+        .select(*report, F.posexplode("items").alias("line", "item"))
+        .select(*report, "line", "item.item_id", "item.quantity")
+        .where(all_present("item_id"))
+        .distinct()
+        .groupBy(*report, "item_id")
+        .agg(F.sum("quantity").alias("units"))
+        .groupBy("transaction_id", "item_id")
+        .agg(F.greatest(F.max("units"), F.lit(0)).alias("sold"))
+    )
+
+
+def _refunded_in_full(refunds: DataFrame, real_orders: DataFrame) -> DataFrame:
+    per_order = refunds.where(_has_no_lines()).groupBy("transaction_id")
+    sums = per_order.agg(F.bool_or(_is_bare()).alias("is_bare"), F.sum("total").alias("total"))
+    covers = (F.col("total") > 0) & (F.col("total") >= F.col("revenue_usd") - HALF_A_CENT)
+    return sums.join(real_orders, "transaction_id", "left").select(
+        "transaction_id", (F.col("is_bare") | covers).alias("in_full")
+    )
+
+
+def _has_no_lines() -> Column:
+    return F.zeroifnull(F.array_size("items")) == 0
+
+
+def _is_bare() -> Column:
+    return _has_no_lines() & F.col("total").isNull()

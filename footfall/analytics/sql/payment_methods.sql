@@ -1,23 +1,30 @@
--- needs: delivered_events, visit_events
-WITH tries AS (
+-- needs: delivered_events
+WITH steps AS (
     SELECT
-        [p.value.string_value FOR p IN event_params IF p.key = 'payment_type'][1] AS payment_type,
         CASE WHEN user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
             THEN (user_pseudo_id, ga_session_id) END AS visit,
-        EXISTS (
-            FROM visit_events later
-            WHERE later.user_pseudo_id = e.user_pseudo_id AND later.ga_session_id = e.ga_session_id
-                AND later.event_name = 'purchase' AND later.event_timestamp >= e.event_timestamp
-        ) AS converts
-    FROM delivered_events e
-    WHERE event_name = 'add_payment_info'
+        event_timestamp,
+        event_name = 'purchase' AS is_purchase,
+        CASE WHEN event_name <> 'purchase' THEN ifnull(
+            [p.value.string_value FOR p IN event_params IF p.key = 'payment_type'][1], ''
+        ) END AS payment_type
+    FROM delivered_events
+    WHERE event_name IN ('add_payment_info', 'purchase')
+), followed AS (
+    SELECT
+        *,
+        lead(is_purchase) OVER in_order AS bought,
+        lead(payment_type) OVER in_order <> payment_type AS moved_on
+    FROM steps
+    WINDOW in_order AS (PARTITION BY visit ORDER BY event_timestamp, is_purchase, payment_type)
 )
 SELECT
     payment_type,
     count() AS attempts,
     count(DISTINCT visit) AS sessions,
-    count(DISTINCT visit) FILTER (converts) AS converting_sessions,
+    count(DISTINCT visit) FILTER (bought) AS converting_sessions,
+    count(DISTINCT visit) FILTER (bought OR moved_on) - converting_sessions AS switched_sessions,
     converting_sessions / nullif(sessions, 0) AS completion_rate
-FROM tries
+FROM followed
 WHERE payment_type <> ''
 GROUP BY payment_type
