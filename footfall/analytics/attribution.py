@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import sum_or_zero
-from footfall.functions.dates import DAY, HOUR, time_slot
+from footfall.functions.dates import DAY, HOUR, earlier_by, time_slot
 from footfall.functions.nulls import all_present, nulls_last
-from footfall.operators.joins import lookup_side
+from footfall.operators.joins import join_uneven
 from footfall.operators.ordered import SlicedWindow
 from footfall.sources.scratch import materialize
 
@@ -36,8 +36,8 @@ def attribute_revenue(
     if window_days < 1:
         raise ValueError("The window must be at least a day")
     real_orders = materialize(real_orders)
-    buyers = lookup_side(real_orders.select(VISITOR).distinct())
-    their_sessions = sessions.join(buyers, VISITOR, "left_semi")
+    buyers, known = real_orders.select(VISITOR).distinct(), sessions.where(all_present(VISITOR))
+    their_sessions = join_uneven(known, buyers, [VISITOR], "left_semi", "session_start_ts")
     timeline = _numbered_timeline(their_sessions, real_orders, window_days)
     is_touch = F.col("kind") == _TOUCH
     ranges = (
@@ -70,7 +70,7 @@ def _numbered_timeline(sessions: DataFrame, real_orders: DataFrame, window_days:
         "event_date",
         *CHANNEL,
     )
-    opens_at = F.timestamp_micros(F.unix_micros("purchased_at") - window_days * DAY)
+    opens_at = earlier_by("purchased_at", window_days * DAY)
     ends = F.create_map(F.lit(_WINDOW_OPENS), opens_at, F.lit(_WINDOW_CLOSES), "purchased_at")
     windows = real_orders.select(
         VISITOR, "transaction_id", "revenue_usd", F.explode(ends).alias("kind", "time")

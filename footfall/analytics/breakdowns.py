@@ -1,6 +1,6 @@
 """The dashboard's figures by segment and over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import sum_or_zero
@@ -10,6 +10,10 @@ from footfall.operators.calendar import every_date
 from footfall.sources.scratch import materialize
 
 SEGMENT_DIMENSIONS = ("week_start", "device_category", "country", "traffic_medium")
+CHANGE_SEGMENT = ("device_category", "traffic_medium")
+
+# Smaller changes in revenue are floating-point noise and reported as 0.
+NOISE_USD = 1e-6
 
 # A day raises an alert outside these multiples of the median of the seven days before it.
 LOW_TRAFFIC = 0.5
@@ -76,11 +80,60 @@ def daily_trends(daily: DataFrame) -> DataFrame:
     )
 
 
-def _traffic_cube(sessions: DataFrame) -> DataFrame:
-    """A cube with distinct visitors that shuffles a visitor's segments once, not once per subtotal.
+def revenue_changes(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Split each segment's weekly change in revenue into the parts that add up to it.
 
-    However many sessions a visitor has, their task gets only one row per segment.
+    Visits change first, then the conversion rate, then the order value. A segment without sessions
+    or purchases in the week before has no rates to start from, so its change is `unexplained`.
     """
+    key = [week_start("event_date").alias("week_start"), *CHANGE_SEGMENT]
+    traffic = sessions.groupBy(key).agg(F.count("*").alias("sessions"))
+    sales = transactions.groupBy(key).agg(
+        F.count_distinct("event_date", "transaction_id").alias("purchases"),
+        F.sum("revenue_usd").alias("revenue"),
+    )
+    both = traffic.unionByName(sales, allowMissingColumns=True)
+    weeks = materialize(both.where(all_present("week_start")))
+    first, last = weeks.agg(*(end("week_start").cast("string") for end in (F.min, F.max))).first()
+
+    def before_and_now(figure: str) -> list[Column]:
+        return [sum_or_zero(F.when(F.col("age") == days, F.col(figure))) for days in (7, 0)]
+
+    (s0, s1), (p0, p1), (r0, r1) = map(before_and_now, ("sessions", "purchases", "revenue"))
+    has_rates = (s0 > 0) & (p0 > 0)
+    visits, orders = F.try_divide(s1, s0), F.try_divide(p1, p0)
+    parts = {
+        "revenue_change": r1 - r0,
+        "traffic_effect": F.when(has_rates, r0 * (visits - 1)),
+        "conversion_effect": F.when(has_rates, r0 * (orders - visits)),
+        "order_value_effect": F.when(has_rates, r1 - r0 * orders),
+        "unexplained": F.when(~has_rates, r1 - r0),
+    }
+    rounded = (F.when(F.abs(v) > NOISE_USD, v).otherwise(0.0).alias(n) for n, v in parts.items())
+    return (
+        weeks.withColumn("age", F.explode(F.lit([0, 7])))
+        .withColumn("week_start", F.date_add("week_start", "age"))
+        .where((F.col("week_start") > F.lit(first)) & (F.col("week_start") <= F.lit(last)))
+        .groupBy("week_start", *CHANGE_SEGMENT)
+        .agg(*rounded)
+    )
+
+
+def segments_by_visitor(sessions: DataFrame) -> DataFrame:
+    """Each visitor's sessions per segment, all in one task.
+
+    However many sessions a visitor has, that is at most one row per segment. Sessions without a
+    visitor need no common task and are spread.
+    """
+    anonymous = F.when(F.col("user_pseudo_id").isNull(), F.hash(*SEGMENT_DIMENSIONS))
+    counts = sessions.groupBy(*SEGMENT_DIMENSIONS, "user_pseudo_id").agg(
+        F.count("*").alias("total_sessions"), F.count_if("is_bounced").alias("bounced_sessions")
+    )
+    return counts.withColumn("salt", anonymous).repartition("user_pseudo_id", "salt")
+
+
+def _traffic_cube(sessions: DataFrame) -> DataFrame:
+    """A cube with distinct visitors that shuffles a visitor's segments once, not per subtotal."""
     sums = [F.sum(name).alias(name) for name in ("total_sessions", "bounced_sessions")]
     subtotals = F.lit(list(range(2 ** len(SEGMENT_DIMENSIONS))))
     unless_rolled_up = {
@@ -88,14 +141,10 @@ def _traffic_cube(sessions: DataFrame) -> DataFrame:
         for bit, name in enumerate(reversed(SEGMENT_DIMENSIONS))
     }
     return (
-        sessions.groupBy(*SEGMENT_DIMENSIONS, "user_pseudo_id")
-        .agg(
-            F.count("*").alias("total_sessions"), F.count_if("is_bounced").alias("bounced_sessions")
-        )
-        .repartition("user_pseudo_id")
+        segments_by_visitor(sessions)
         .withColumn("rolled_up", F.explode(subtotals))
         .withColumns(unless_rolled_up)
-        .groupBy("rolled_up", *SEGMENT_DIMENSIONS, "user_pseudo_id")
+        .groupBy("rolled_up", *SEGMENT_DIMENSIONS, "user_pseudo_id", "salt")
         .agg(*sums)
         .groupBy("rolled_up", *SEGMENT_DIMENSIONS)
         .agg(*sums, F.count("user_pseudo_id").alias("visitors"))

@@ -18,14 +18,20 @@ def campaign_report(staged: DataFrame) -> DataFrame:
     A session belongs to the source, medium and campaign of its first event, taken together. The
     sessions mart can't tell that, as it picks source and medium independently.
     """
-    per_session = session_events(staged).groupBy(*reversed(SESSION_KEY))
-    sessions = per_session.agg(
-        F.min(F.struct("event_timestamp", *nulls_last(*CAMPAIGN))).alias("entry"),
+    # Grouping by the campaign keeps events in a hash table, and leaves only these parts to sort.
+    per_part = session_events(staged).groupBy(*SESSION_KEY, *CAMPAIGN)
+    parts = per_part.agg(
+        F.min("event_timestamp").alias("started_at"),
         F.max("ga_session_number").alias("ga_session_number"),
         was_engaged().alias("is_engaged"),
         any_row(is_named("purchase")).alias("has_purchase"),
         F.sum(F.when(is_transaction(), F.col("revenue_usd"))).alias("revenue_usd"),
     )
+    sessions = parts.groupBy(*reversed(SESSION_KEY)).agg(
+        F.min(F.struct("started_at", *nulls_last(*CAMPAIGN))).alias("entry"),
+        *(F.max(name).alias(name) for name in ("ga_session_number", "is_engaged", "has_purchase")),
+        F.sum("revenue_usd").alias("revenue_usd"),
+    )
     return sessions.groupBy(*(F.col("entry")[name].alias(name) for name in CAMPAIGN)).agg(
         F.count("*").alias("sessions"),
         F.count_if(F.col("ga_session_number") == 1).alias("new_sessions"),

@@ -14,6 +14,7 @@ from footfall.analytics import (
     funnels,
     identities,
     journeys,
+    lists,
     merchandise,
     pages,
     refunds,
@@ -53,6 +54,13 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.segment_cube(session_mart, transactions(staged))
 
 
+def explain_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each week's change in revenue per device and medium by visits, rate and value."""
+    staged = read_staged(spark, data_dir)
+    session_mart = sessions(staged, dimensions=breakdowns.CHANGE_SEGMENT)
+    return breakdowns.revenue_changes(session_mart, transactions(staged))
+
+
 def daily_metric_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a gap-free daily series with moving figures and an alert on unusual traffic."""
     return breakdowns.daily_trends(daily_metrics_of_events(read_staged(spark, data_dir)))
@@ -154,6 +162,11 @@ def item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchandise.conversion_per_item(read_staged(spark, data_dir))
 
 
+def list_position_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often the item at each position of each product list is clicked and then bought."""
+    return lists.position_report(read_staged(spark, data_dir))
+
+
 def abandoned_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the items that visitors put in the cart and neither bought nor removed."""
     return merchandise.open_cart_items(read_staged(spark, data_dir))

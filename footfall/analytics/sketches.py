@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,8 @@ from footfall.sources.tables import DatedTable
 VISITOR_SKETCH_BITS = 14
 # 2^15 sampled ids per audience: a standard error of 0.55% of the union in at most 512 KB.
 AUDIENCE_SKETCH_BITS = 15
+# About this many of them travel together.
+BLOCK_SKETCHES = 32
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -91,21 +93,36 @@ def frequent_addresses(staged: DataFrame) -> DataFrame:
     )
 
 
-def audience_overlap(staged: DataFrame) -> DataFrame:
+def audience_overlap(staged: DataFrame, block_sketches: int = BLOCK_SKETCHES) -> DataFrame:
     """Per pair of traffic media: the visitors that either brought, and that both did.
 
-    Each medium's audience becomes one theta sketch, and only sketches are paired.
+    Each medium's audience becomes one theta sketch. Blocks of sketches meet each other, and the
+    pairs are formed where two blocks lie, so no sketch is shuffled once per pair.
     """
     sketches = materialize(
         staged.where(all_present("user_pseudo_id", "traffic_medium"))
         .groupBy(F.col("traffic_medium").alias("medium"))
         .agg(F.theta_sketch_agg(_visitor_hash(), AUDIENCE_SKETCH_BITS).alias("audience"))
     )
-    numbers = sketches.select("medium", F.row_number().over(Window.orderBy("medium")).alias("n"))
-    numbered = sketches.join(numbers, "medium")
-    earlier_numbers = F.explode(F.sequence(F.lit(1), F.col("n") - 1))
-    later = numbered.where(F.col("n") > 1).withColumn("n", earlier_numbers)
-    pairs = numbered.toDF("medium_a", "a", "n").join(later.toDF("medium_b", "b", "n"), "n")
+    count = max(math.ceil(sketches.count() / block_sketches), 1)
+    block = F.pmod(F.hash("medium"), F.lit(count)).alias("block")
+    blocks = sketches.groupBy(block).agg(F.collect_list(F.struct("*")).alias("members"))
+    own, last, tile = F.col("block"), F.lit(count - 1), ["low", "high"]
+    left = blocks.select(own, F.explode(F.sequence(own, last)), "members").toDF(*tile, "left")
+    right = blocks.select(F.explode(F.sequence(F.lit(0), own)), own, "members").toDF(*tile, "right")
+    in_order = F.col("one.medium") < F.col("other.medium")
+    pairs = (
+        left.join(right, tile)
+        .select(*tile, "right", F.explode("left").alias("one"))
+        .select(*tile, "one", F.explode("right").alias("other"))
+        .where(in_order | (F.col("low") < F.col("high")))
+        .select(
+            F.least("one.medium", "other.medium").alias("medium_a"),
+            F.greatest("one.medium", "other.medium").alias("medium_b"),
+            F.col("one.audience").alias("a"),
+            F.col("other.audience").alias("b"),
+        )
+    )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", AUDIENCE_SKETCH_BITS))
     both = F.least(either, F.theta_sketch_estimate(F.theta_intersection("a", "b")))
     return pairs.select(

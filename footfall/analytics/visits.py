@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from footfall.analytics.visitors import known_visitor_events
 from footfall.functions.aggregates import any_row, earliest_value, sum_or_zero
-from footfall.functions.dates import MINUTE, time_slot
+from footfall.functions.dates import MINUTE, elapsed, time_slot
 from footfall.functions.events import is_named
 from footfall.functions.nulls import all_present
 from footfall.marts.sessions import VISIT_KEY, visit_events
 from footfall.marts.staging import with_dates
-from footfall.operators.joins import lookup_side
+from footfall.operators.joins import join_uneven
 from footfall.sources.scratch import materialize
 
 INACTIVITY_MINUTES = 30
@@ -59,7 +59,7 @@ def sessions_by_inactivity(staged: DataFrame, gap_minutes: int = INACTIVITY_MINU
     )
 
     in_order = Window.partitionBy("user_pseudo_id").orderBy("slot")
-    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    pause = elapsed(F.lag("ended_at").over(in_order), "started_at")
     numbered_slots = (
         pieces.groupBy(slot_key)
         .agg(*bounds)
@@ -96,8 +96,9 @@ def automated_visitor_days(
         .when(is_shared, "many_sessions")
     )
     # A day with fewer events than a burst cannot hold one, which spares most of the sweep.
-    suspects = lookup_side(totals.where((F.col("events") >= burst_events) | is_shared))
-    peaks = _peak_events(events.join(suspects, _VISITOR_DAY, "left_semi"))
+    suspects = materialize(totals.where((F.col("events") >= burst_events) | is_shared))
+    keys = suspects.select(_VISITOR_DAY)
+    peaks = _peak_events(join_uneven(events, keys, _VISITOR_DAY, "left_semi", "event_timestamp"))
     days = suspects.join(peaks, _VISITOR_DAY)
     return days.where(is_burst | is_shared).withColumn("reason", reason)
 

@@ -21,8 +21,32 @@ def lookup_side(rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES)
     other side's oversized partitions.
     """
     rows = materialize(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_broadcast_bytes else rows
+    return F.broadcast(rows) if _measured_bytes(rows) <= max_broadcast_bytes else rows
+
+
+def join_uneven(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str
+) -> DataFrame:
+    """An inner, left or semi join in which one key may hold any share of `rows`.
+
+    The lookup side is broadcast if it is measured to be small. Otherwise the keys are counted, and
+    each large one is split by `spread_by` in proportion to its share, with a copy of its lookup
+    rows for every part. Fewer than `SALTS` keys can be that large, so their list is broadcast.
+    """
+    lookup, keys = materialize(lookup), list(keys)
+    if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), keys, how)
+    counts = materialize(rows.groupBy(keys).count())
+    parts = F.ceil(F.col("count") * SALTS / (counts.agg(F.sum("count")).first()[0] or 1))
+    large = F.broadcast(counts.where(parts > 1).select(*keys, parts.alias("_parts")))
+    salts = F.coalesce("_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(side, large, keys, "left").withColumn("_salt", salt).drop("_parts")
+
+    left = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(
@@ -51,3 +75,7 @@ def with_group_values(
     )
     per_salt = per_group.withColumn("_salt", F.explode("_salt"))
     return join_null_safe(salted, per_salt, [*keys, "_salt"]).drop("_salt")
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

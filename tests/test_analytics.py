@@ -1,21 +1,29 @@
-"""The analyses' paths for very large sessions, and what plain SQL cannot state."""
+"""The analyses on cases worked out by hand, on very large sessions, and beyond plain SQL."""
 
 from collections import Counter
 from datetime import date
 from itertools import groupby, pairwise
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from footfall.analytics import queries
 from footfall.analytics.attribution import attribute_revenue
-from footfall.analytics.buyers import rfm_scores
+from footfall.analytics.buyers import rfm_scores, second_order_curve
+from footfall.analytics.choices import payment_methods
+from footfall.analytics.experiments import variant_results
 from footfall.analytics.funnels import funnel_in_order
+from footfall.analytics.lists import position_report
+from footfall.analytics.refunds import net_revenue, return_rates
 from footfall.analytics.sequences import frequent_sequences
+from footfall.analytics.sketches import audience_overlap
 from footfall.marts.purchases import orders
 from footfall.marts.sessions import sessions
 from footfall.marts.staging import read_staged
-from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.shop import MARCH_1, after, event, purchase, staged_of
+from tests.compare import assert_matches_sql, assert_rows, assert_same, rows_of
+from tests.shop import MARCH_1, after, event, export_of, item, purchase, staged_of
+
+MARCH_2 = date(2024, 3, 2)
 
 
 def test_sessions_too_long_for_an_array_take_the_same_steps(spark, odd_data):
@@ -52,6 +60,88 @@ def test_an_amount_that_is_no_number_adds_nothing_to_a_buyers_spending(spark):
     assert_rows(scores, [("a", 0, 1, 0, 1, 1, 1), ("b", 0, 1, 13, 1, 1, 3)])
 
 
+def test_a_purchase_is_credited_to_the_last_means_of_payment_tried(spark):
+    def attempt(method, minute, visitor):
+        parameters = {"payment_type": method}
+        return event("add_payment_info", after(minutes=minute), visitor, parameters=parameters)
+
+    events = [attempt("broken", 0, "gives up"), attempt("card", 0, None)]
+    for visitor in "abc":
+        events += [attempt(way, n, visitor) for n, way in enumerate(["broken", "broken", "card"])]
+        events.append(purchase(visitor, at=after(minutes=25), visitor=visitor))
+    expected = [("broken", 7, 4, 0, 3, 0.0), ("card", 4, 3, 3, 0, 1.0)]
+    assert_rows(payment_methods(export_of(spark, events)), expected)
+
+
+def test_refunds_without_order_lines_or_total(spark):
+    def refund(order, total, lines):
+        return purchase(order, total, name="refund", at=after(days=1), items=lines)
+
+    staged = staged_of(
+        spark,
+        [
+            *[purchase("whole", 30.0, items=[item("pan", 2), item("lid")])] * 2,
+            refund("whole", -30.0, []),
+            purchase("bare", 5.0, items=[item("cup")]),
+            refund("bare", None, None),
+            purchase("no total", 40.0, items=[item("pan", 4)]),
+            *[refund("no total", None, [item("pan", price_in_usd=10.0)])] * 2,
+            purchase("discount", 20.0, items=[item("lid", 3)]),
+            refund("discount", 2.0, []),
+            refund("discount", None, [item("lid")]),
+            refund("unknown order", 7.0, [item("pan", 3)]),
+        ],
+    )
+    by_date = [(MARCH_1, 4, 4, 95.0, 47.0, 0.0, 1, 48.0), (MARCH_2, 0, 0, 0.0, 0.0, 7.0, 0, 0.0)]
+    assert_rows(net_revenue(staged), by_date)
+    by_item = [("pan", 6, 3, 3, 0.5), ("lid", 4, 2, 0, 0.5), ("cup", 1, 1, 0, 1.0)]
+    assert_rows(return_rates(staged), by_item)
+
+
+def test_a_visitor_stays_with_the_variant_seen_first(spark):
+    def exposure(variant, visitor, minute=1):
+        return event(at=after(minutes=minute), visitor=visitor, parameters={"experiment": variant})
+
+    events = [exposure("old", "v"), exposure("new", "v", 2), purchase("T1", at=after(minutes=3))]
+    events += [exposure("old", "b"), purchase("T2", visitor="c"), exposure("new", "c")]
+    results = variant_results(export_of(spark, events))
+    rounded = results.withColumns({end: F.round(end, 4) for end in ("rate_low", "rate_high")})
+    expected = [("old", 2, 1, 1, 0.5, 0.0945, 0.9055), ("new", 1, 0, 0, 0.0, 0.0, 0.7935)]
+    assert_rows(rounded, expected)
+
+
+def test_recent_buyers_count_only_for_the_days_that_they_have_had(spark):
+    days = {"soon": (-10, -8), "late": (-10, -4, -3), "never": (-10,), "recent": (-3,)}
+    sales = [purchase(f"{v}{n}", at=after(days=n), visitor=v) for v in days for n in days[v]]
+    assert_rows(
+        second_order_curve(orders(staged_of(spark, sales)), MARCH_1),
+        [(2, 4, 1, 0.25), (3, 3, 0, 0.25), (6, 2, 1, 0.625), (10, 1, 0, 0.625)],
+    )
+
+
+def test_a_click_goes_to_the_latest_and_highest_showing(spark):
+    def listed(name, minute, ids, page="/list?sort=1"):
+        lines = [item_id and item(item_id) for item_id in ids]
+        return event(name, after(minutes=minute), parameters={"page_location": page}, items=lines)
+
+    events = [
+        listed("select_item", 0, "c"),
+        listed("view_item_list", 1, "abc"),
+        listed("purchase", 2, "b"),
+        listed("view_item_list", 3, [None, "a", "a"], "/sale"),
+        *(listed("select_item", minute, "ab") for minute in (40, 60)),
+        listed("purchase", 50, "a"),
+    ]
+    on_list = [("/list", 1, 1, 0, 0, 0.0), ("/list", 2, 1, 1, 0, 1.0), ("/list", 3, 1, 0, 0, 0.0)]
+    on_sale = [("/sale", 2, 1, 1, 1, 1.0), ("/sale", 3, 1, 0, 0, 0.0)]
+    assert_rows(position_report(staged_of(spark, events)), on_list + on_sale)
+
+
+def test_blocks_of_sketches_give_every_pair_once(spark, odd_data):
+    staged = read_staged(spark, odd_data)
+    assert_same(audience_overlap(staged, block_sketches=2), audience_overlap(staged))
+
+
 def test_removal_effects_equal_solving_the_chain_once_per_medium(spark, any_data):
     paths = list(journeys(rows_of(any_data, "sessions")))
     holding = Counter(state for path in paths for state in set(path[1:-1]))

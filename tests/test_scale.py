@@ -6,9 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.analytics.breakdowns import SEGMENT_DIMENSIONS, segments_by_visitor
+from footfall.analytics.queries import automated_traffic, revenue_attribution
 from footfall.marts.purchases import transactions
 from footfall.marts.sessions import funnel, sessions
 from footfall.marts.staging import read_staged
+from footfall.operators import joins
 from footfall.operators.joins import lookup_side, with_group_values
 from footfall.operators.ordered import SlicedWindow
 from footfall.reports import queries as reports
@@ -17,7 +20,7 @@ from footfall.sources.inputs import input_path
 from footfall.sources.parquet import arranged_for_writing
 from footfall.sources.scratch import scratch_folder, shared_folder
 from footfall.streaming.monitors import HOURLY_REVENUE
-from tests.compare import plan_of, settings
+from tests.compare import assert_matches_sql, assert_same, plan_of, settings
 
 PLAIN_SHUFFLES = {
     "spark.sql.shuffle.partitions": "8",
@@ -84,6 +87,34 @@ def test_one_huge_group_is_spread_over_tasks(spark):
         assert largest_task_share(sliced.running_totals(rows, total=F.col("id"))) < 0.25
 
 
+@pytest.fixture
+def shared_cookie(spark, monkeypatch):
+    """Sessions of which a third have one visitor and a third none, with all broadcasts off."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    visitor = "CASE id % 3 WHEN 0 THEN 'shared' WHEN 1 THEN string(id) END AS user_pseudo_id"
+    segments = [f"pmod(hash(id, {n}), 5) AS {name}" for n, name in enumerate(SEGMENT_DIMENSIONS)]
+    with settings(spark, {**PLAIN_SHUFFLES, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        yield spark.range(30_000).selectExpr("id", visitor, "true AS is_bounced", *segments)
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left"])
+def test_a_lookup_too_large_to_broadcast_splits_the_large_keys(shared_cookie, how):
+    lookup = shared_cookie.where("id < 29000").groupBy("user_pseudo_id").count()
+    joined = joins.join_uneven(shared_cookie, lookup, ["user_pseudo_id"], how, spread_by="id")
+    assert largest_task_share(joined) < 0.2
+    assert_same(joined, shared_cookie.join(lookup, "user_pseudo_id", how))
+
+
+def test_a_shared_cookie_is_a_few_rows_of_the_segment_cube(shared_cookie):
+    assert largest_task_share(segments_by_visitor(shared_cookie)) < 0.2
+
+
+@pytest.mark.usefixtures("shared_cookie")
+def test_split_lookups_change_no_result(spark, odd_data):
+    assert_matches_sql(automated_traffic(spark, odd_data), odd_data, "automated_visitor_days")
+    assert_matches_sql(revenue_attribution(spark, odd_data), odd_data, "attributed_revenue")
+
+
 def test_one_huge_date_is_written_by_several_tasks(spark):
     rows = spark.range(3_000_000, numPartitions=8).withColumn("day", F.least("id", F.lit(1)))
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
