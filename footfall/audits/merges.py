@@ -17,7 +17,7 @@ def merge_key_findings(mart: Mart, stored: DataFrame, source: DataFrame) -> Data
     """
     is_stored = F.col("is_stored")
     counts = (
-        _side_by_side(stored, source)
+        side_by_side(stored, source)
         .groupBy(*mart.key)
         .agg(
             F.count_if(~is_stored).alias("source_rows"),
@@ -51,7 +51,7 @@ def session_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     is_stored = F.col("is_stored")
     values = F.struct(*(name for name in stored.columns if name not in SESSION_KEY))
     per_key = (
-        _side_by_side(stored, rebuilt)
+        side_by_side(stored, rebuilt)
         .groupBy(*SESSION_KEY)
         .agg(
             F.count_if(is_stored).alias("stored_rows"),
@@ -72,7 +72,8 @@ def session_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
-def _side_by_side(stored: DataFrame, other: DataFrame) -> DataFrame:
+def side_by_side(stored: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows of both, told apart by `is_stored`."""
     return stored.withColumn("is_stored", F.lit(True)).unionByName(
         other.withColumn("is_stored", F.lit(False))
     )

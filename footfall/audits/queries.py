@@ -1,4 +1,7 @@
-"""Named audits of a data folder."""
+"""Named audits of a data folder.
+
+The audits of marts judge those stored in `target`, or else marts that they build from the folder.
+"""
 
 from datetime import date
 from functools import reduce
@@ -8,18 +11,22 @@ from pyspark.sql import functions as F
 
 from footfall.audits import consistency, deliveries, merges, orders
 from footfall.audits.run_history import RunHistory
-from footfall.marts.catalog import EVENT_MARTS, MartStore
+from footfall.audits.stored import audit_marts
+from footfall.marts.catalog import EVENT_MARTS, SESSIONS, Mart, MartStore
 from footfall.marts.purchases import purchased_items, transactions
 from footfall.marts.sessions import SESSION_KEY, sessions
 from footfall.marts.staging import flatten_events, read_staged
 from footfall.operators.merge import upsert_unique
 from footfall.plans.merging import lookback_start
-from footfall.plans.refresh import Refresh
+from footfall.plans.refresh import Refresh, build_rows
 from footfall.sources.export import dated_between
 from footfall.sources.inputs import DEFAULT_AS_OF, input_path, read_input
 from footfall.sources.parquet import store
 from footfall.sources.scratch import materialize, scratch_folder
 
+# The first date that the newer export covers.
+FIRST_COMPARED = date(2024, 2, 27)
+
 
 def validate_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the events that would break a strict build, and count each day's faults."""
@@ -52,25 +59,25 @@ def reconcile_orders_with_items(spark: SparkSession, data_dir: str) -> DataFrame
     return orders.reconcile(transactions(staged), purchased_items(staged))
 
 
-def check_merge_keys(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def check_merge_keys(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
     """List the keys that the next daily merge would refuse or would leave repeated."""
     since = lookback_start(as_of)
-    older = _staged_since(spark, data_dir, "event_export", since)
-    newer = _staged_since(spark, data_dir, "event_reexport", since)
-    findings = [
-        merges.merge_key_findings(mart, mart.build(older), mart.build(newer))
-        for mart in EVENT_MARTS
-    ]
+    newer = build_rows(_events_since(spark, data_dir, "event_reexport", since), EVENT_MARTS)
+    if target:
+        older = {mart: _stored_since(spark, target, mart, since) for mart in EVENT_MARTS}
+    else:
+        older = build_rows(_events_since(spark, data_dir, "event_export", since), EVENT_MARTS)
+    findings = (merges.merge_key_findings(mart, older[mart], newer[mart]) for mart in EVENT_MARTS)
     return reduce(DataFrame.unionByName, findings)
 
 
 def check_mart_consistency(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:
     """After a daily merge, count repeated keys and those on which the stored marts disagree."""
-    marts = MartStore(spark, scratch_folder(spark))
-    Refresh(marts, read_input(spark, data_dir, "event_export")).apply()
-    Refresh(marts, read_input(spark, data_dir, "event_reexport"), lookback_start(as_of)).apply()
+    marts = MartStore(spark, target or _merged_target(spark, data_dir, as_of))
     return consistency.inconsistencies(marts.read_all())
 
 
@@ -78,14 +85,32 @@ def incremental_drift(
     spark: SparkSession,
     data_dir: str,
     as_of: date = DEFAULT_AS_OF,
-    first_compared: date = date(2024, 2, 27),
+    first_compared: date = FIRST_COMPARED,
+    target: str | None = None,
 ) -> DataFrame:
     """Find the sessions on which the merged mart differs from a rebuild from the newer export."""
-    before = sessions(_staged_since(spark, data_dir, "event_export", first_compared))
-    newer = _staged_since(spark, data_dir, "event_reexport", first_compared)
-    rebuilt = materialize(sessions(newer))
+
+    def built_from(table: str) -> DataFrame:
+        return sessions(flatten_events(_events_since(spark, data_dir, table, first_compared)))
+
+    rebuilt = materialize(built_from("event_reexport"))
+    if target:
+        return merges.session_drift(_stored_since(spark, target, SESSIONS, first_compared), rebuilt)
     source = rebuilt.where(F.col("event_date") >= lookback_start(as_of))
-    return merges.session_drift(upsert_unique(before, source, SESSION_KEY), rebuilt)
+    merged = upsert_unique(built_from("event_export"), source, SESSION_KEY)
+    return merges.session_drift(merged, rebuilt)
+
+
+def audit_stored_marts(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    first_compared: date = FIRST_COMPARED,
+    target: str | None = None,
+) -> DataFrame:
+    """Tell which dates of which mart fail checks, would trouble a merge or need a rebuild."""
+    target = target or _merged_target(spark, data_dir, as_of)
+    return audit_marts(spark, target, input_path(data_dir, "event_reexport"), as_of, first_compared)
 
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +130,19 @@ def replay_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.replay(_delivered(spark, data_dir))
 
 
-def _staged_since(spark: SparkSession, data_dir: str, table: str, first: date) -> DataFrame:
-    return flatten_events(dated_between(read_input(spark, data_dir, table), first))
+def _events_since(spark: SparkSession, data_dir: str, table: str, first: date) -> DataFrame:
+    return dated_between(read_input(spark, data_dir, table), first)
+
+
+def _stored_since(spark: SparkSession, target: str, mart: Mart, first: date) -> DataFrame:
+    return MartStore(spark, target).read(mart).where(F.col("event_date") >= first)
+
+
+def _merged_target(spark: SparkSession, data_dir: str, as_of: date) -> str:
+    marts = MartStore(spark, scratch_folder(spark))
+    Refresh(marts, read_input(spark, data_dir, "event_export")).apply()
+    Refresh(marts, read_input(spark, data_dir, "event_reexport"), lookback_start(as_of)).apply()
+    return marts.root
 
 
 def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:

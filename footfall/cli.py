@@ -7,20 +7,27 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
+from pathlib import Path
 
+from footfall.audits.consistency import inconsistencies
 from footfall.audits.deliveries import screen_export
+from footfall.audits.stored import audit_marts
 from footfall.marts.catalog import MartStore
+from footfall.marts.namespace import publish_namespace
 from footfall.marts.staging import flatten_events
 from footfall.named_queries import named_queries
 from footfall.plans.backfill import backfill
 from footfall.plans.daily_run import run_daily
 from footfall.plans.erasure import erase
 from footfall.plans.merging import LOOKBACK_DAYS
-from footfall.plans.quality import check_tables, failed_checks
+from footfall.plans.quality import check_files, failed_checks
+from footfall.plans.shard_sync import sync_shards
 from footfall.reports.dashboard import refresh_reports
 from footfall.session import build_session
-from footfall.sources.export import read_export, stream_export, write_shards
+from footfall.sources.export import ShardFolder, read_export, stream_export
 from footfall.sources.json_lines import LineLoader, read_lines
+from footfall.sources.parquet import store
+from footfall.sources.pseudonyms import MIN_CITY_VISITORS, write_pseudonymized
 from footfall.streaming.tables import STREAMS
 from footfall.threads import DEFAULT_THREADS
 
@@ -32,6 +39,7 @@ SHOWN_ROWS = 50
 LOCATIONS = {
     "export": "the raw event export: a Parquet file, folder or glob",
     "target": "the folder in which the tables are kept",
+    "shards": "the folder with one subfolder events_<date> per day",
     "lines": "JSON-lines files: a file, folder or glob",
     "requests": "Parquet files with a user_pseudo_id column",
     "data": "a folder with event_export.parquet and the other inputs",
@@ -67,7 +75,7 @@ def _check(options: Namespace) -> int:
     """Run the data-quality checks on an export and the stored marts."""
     spark = build_session()
     staged = flatten_events(read_export(spark, options.export))
-    results = check_tables(staged, MartStore(spark, options.target).read_all(), options.target)
+    results = check_files(staged, MartStore(spark, options.target).read_all(), options.target)
     results.show(SHOWN_ROWS, truncate=False)
     return CHECK_FAILED if failed_checks(results) else 0
 
@@ -102,7 +110,37 @@ def _screen(options: Namespace) -> None:
 
 def _shard(options: Namespace) -> None:
     """Copy an export into daily shards, of which a daily run reads only the last few."""
-    write_shards(read_export(build_session(), options.export), options.target)
+    spark = build_session()
+    ShardFolder(spark, options.target).add(read_export(spark, options.export))
+
+
+def _sync(options: Namespace) -> None:
+    """Land a newer export on the daily shards, and rebuild the dates that it changes."""
+    places = options.shards, options.export, options.first, options.target
+    sync_shards(build_session(), *places).orderBy("event_date").show(SHOWN_ROWS)
+
+
+def _audit(options: Namespace) -> None:
+    """Tell which dates of the stored marts fail checks, disagree or need a rebuild."""
+    spark, as_of = build_session(), options.as_of or datetime.now(UTC).date()
+    audits = {
+        "audit_findings": audit_marts(spark, options.target, options.export, as_of, options.first),
+        "inconsistencies": inconsistencies(MartStore(spark, options.target).read_all()),
+    }
+    for name, findings in audits.items():
+        stored = store(findings, f"{options.target}/{name}")
+        stored.orderBy("event_date", ascending=False).show(SHOWN_ROWS)
+
+
+def _publish(options: Namespace) -> None:
+    """Enter staging and the marts in the catalog, under names that later runs keep current."""
+    publish_namespace(build_session(), options.export, options.target, options.namespace)
+
+
+def _pseudonymize(options: Namespace) -> None:
+    """Copy an export with pseudonyms for ids, no query strings and rare cities hidden."""
+    secret = options.secret_file.read_text(encoding="utf-8").strip()
+    write_pseudonymized(build_session(), options.export, options.target, secret, options.visitors)
 
 
 def _stream(options: Namespace) -> None:
@@ -159,6 +197,20 @@ def _parser() -> ArgumentParser:
     command("screen", _screen, "export", "target")
     command("shard", _shard, "export", "target")
 
+    sync = command("sync", _sync, "shards", "export", "target")
+    sync.add_argument("--first", **a_date, required=True, help="the first date delivered in full")
+
+    audit = command("audit", _audit, "export", "target")
+    audit.add_argument("--as-of", **a_date, help="the day of the next run; today if left out")
+    audit.add_argument("--first", **a_date, required=True, help="the first date to compare")
+
+    publish = command("publish", _publish, "export", "target")
+    publish.add_argument("--namespace", required=True, help="such as shop, for shop.sessions")
+
+    copy = command("pseudonymize", _pseudonymize, "export", "target")
+    copy.add_argument("--secret-file", type=Path, required=True, help="holds the secret")
+    copy.add_argument("--visitors", type=int, default=MIN_CITY_VISITORS, help="least per city")
+
     stream = command("stream", _stream, "export", "target")
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; else it stops once it is current")

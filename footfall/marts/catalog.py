@@ -1,6 +1,6 @@
 """The five marts as stored tables: their columns, keys and layout."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -140,11 +140,6 @@ class MartStore:
         """The stored rows of several marts, whose files are listed side by side."""
         return dict(zip(marts, map_concurrently(self.spark, self.read, marts, len(marts))))
 
-    def register_views(self) -> None:
-        """Offer each mart, as it is stored now, to Spark SQL under its name."""
-        for mart, rows in self.read_all().items():
-            rows.createOrReplaceTempView(mart.name)
-
     def require_built(self, marts: Sequence[Mart] = MARTS) -> None:
         """Fail unless the marts exist: part of a mart must not pass for a whole one."""
         missing = [mart.name for mart in marts if not self.table(mart).exists()]
@@ -153,8 +148,12 @@ class MartStore:
 
     def control_totals(self) -> DataFrame:
         """Row count and control total of every mart and date, as stored."""
-        totals = (_control_totals(mart, rows) for mart, rows in self.read_all().items())
-        return reduce(DataFrame.unionByName, totals)
+        return control_totals(self.read_all())
+
+
+def control_totals(marts: Mapping[Mart, DataFrame]) -> DataFrame:
+    """Row count and control total of each of these marts and their dates."""
+    return reduce(DataFrame.unionByName, (_control_totals(*entry) for entry in marts.items()))
 
 
 def _control_totals(mart: Mart, rows: DataFrame) -> DataFrame:

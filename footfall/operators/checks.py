@@ -1,6 +1,6 @@
 """Declared data-quality checks on columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import reduce
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup_side
+from footfall.threads import map_concurrently
 
 
 class CheckKind(StrEnum):
@@ -27,10 +28,20 @@ class ColumnCheck:
     kind: CheckKind
 
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[ColumnCheck]) -> DataFrame:
+def count_rows(name: str, table: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """One row with the number of the table's rows that meet each condition."""
+    return table.agg(*(F.count_if(test).alias(label) for label, test in conditions.items()))
+
+
+def run_checks(
+    tables: Mapping[str, DataFrame],
+    checks: Sequence[ColumnCheck],
+    count: Callable[[str, DataFrame, Mapping[str, Column]], DataFrame] = count_rows,
+) -> DataFrame:
     """One row per check, with the rows checked, the failures and whether it passed.
 
-    All null checks of a table share one scan, and no failure keeps another check from running.
+    All null checks of a table share one call of `count`, and no failure keeps another check from
+    running.
     """
     null_checks: dict[str, list[ColumnCheck]] = {}
     results = []
@@ -39,7 +50,10 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[ColumnCheck]) -
             null_checks.setdefault(check.table, []).append(check)
         else:
             results.append(_count_repeats(tables[check.table], check))
-    results += [_count_nulls(tables[name], group) for name, group in null_checks.items()]
+    spark = next(iter(tables.values())).sparkSession
+    results += map_concurrently(
+        spark, lambda name: _count_nulls(tables[name], null_checks[name], count), null_checks
+    )
     return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
 
 
@@ -51,11 +65,11 @@ def failing_rows(table: DataFrame, check: ColumnCheck) -> DataFrame:
     return table.join(lookup_side(repeated), check.column, "left_semi").select(table.columns)
 
 
-def _count_nulls(table: DataFrame, checks: Sequence[ColumnCheck]) -> DataFrame:
-    outcomes = [
-        _outcome(check, F.count("*"), F.count_if(F.col(check.column).isNull())) for check in checks
-    ]
-    return table.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+def _count_nulls(table: DataFrame, checks: Sequence[ColumnCheck], count: Callable) -> DataFrame:
+    nulls = {f"null_{check.column}": F.col(check.column).isNull() for check in checks}
+    counts = count(checks[0].table, table, {"rows": F.lit(True), **nulls})
+    outcomes = [_outcome(check, F.col("rows"), F.col(f"`null_{check.column}`")) for check in checks]
+    return counts.select(F.inline(F.array(*outcomes)))
 
 
 def _count_repeats(table: DataFrame, check: ColumnCheck) -> DataFrame:

@@ -64,8 +64,14 @@ def upsert(
     can_match = F.lit(True) if null_safe else all_present(*key)
     is_stored_key = can_match & (F.col("_stored_rows") > 0)
     is_updated = is_stored_key & (F.col("_source_rows") == 1)
-    merged = counted.where(~(is_source & is_stored_key)).withColumns(
-        {name: F.when(is_updated, F.col("_update")[name]).otherwise(F.col(name)) for name in values}
+    is_conflict = is_source & is_stored_key & ~is_updated
+    updates = {
+        name: F.when(is_updated, F.col("_update")[name]).otherwise(F.col(name)) for name in values
+    }
+    decided = materialize(
+        counted.where(~(is_source & is_updated))
+        .withColumns({**updates, "_is_conflict": is_conflict})
+        .select(*stored.columns, "_is_conflict")
     )
-    conflicts = counted.where(is_source & is_stored_key & (F.col("_source_rows") > 1))
-    return Upsert(merged.select(stored.columns), conflicts.select(stored.columns))
+    rows, conflicts = (decided.where(F.col("_is_conflict") == side) for side in (False, True))
+    return Upsert(rows.select(stored.columns), conflicts.select(stored.columns))

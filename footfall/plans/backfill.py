@@ -1,11 +1,12 @@
 """Rebuilding dates that the daily lookback no longer reaches."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall.marts.catalog import DAILY_METRICS, EVENT_MARTS, MartStore
-from footfall.plans.refresh import build_rows, stored_daily_metrics
+from footfall.plans.refresh import build_rows, republish, stored_daily_metrics
 from footfall.sources.export import dated_between, read_export
 from footfall.threads import map_concurrently
 
@@ -21,6 +22,12 @@ def backfill(spark: SparkSession, export: str, target: str, first: date, last: d
     marts = MartStore(spark, target)
     marts.require_built()
     dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    rows = build_rows(dated_between(read_export(spark, export), first, last), EVENT_MARTS)
-    map_concurrently(spark, lambda mart: marts.table(mart).replace_dates(rows[mart], dates), rows)
+    rebuild_dates(marts, dated_between(read_export(spark, export), first, last), dates)
+
+
+def rebuild_dates(marts: MartStore, events: DataFrame, dates: Sequence[date]) -> None:
+    """Make some dates of all marts mirror their events, and update what is published from them."""
+    rows = build_rows(events, EVENT_MARTS)
+    map_concurrently(marts.spark, lambda m: marts.table(m).replace_dates(rows[m], dates), rows)
     marts.table(DAILY_METRICS).replace_dates(stored_daily_metrics(marts, dates), dates)
+    republish(marts)

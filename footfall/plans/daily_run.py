@@ -7,12 +7,13 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from footfall.marts.catalog import MartStore
+from footfall.marts.catalog import MARTS, MartStore
+from footfall.marts.namespace import refresh_namespaces
 from footfall.marts.staging import flatten_events
 from footfall.plans.merging import LOOKBACK_DAYS, MergeRules, lookback_start
-from footfall.plans.quality import check_tables, failed_checks
+from footfall.plans.quality import check_files, failed_checks
 from footfall.plans.refresh import Refresh
-from footfall.plans.run_log import Run, RunLog
+from footfall.plans.run_log import Run, RunLog, RunStatus
 from footfall.reports.dashboard import publish_reports
 from footfall.sources.export import read_export
 from footfall.threads import DEFAULT_THREADS, map_concurrently
@@ -20,6 +21,10 @@ from footfall.threads import DEFAULT_THREADS, map_concurrently
 log = logging.getLogger(__name__)
 
 
+class UnfinishedRefreshError(RuntimeError):
+    """Some marts are rebuilt and others aren't, and a merge would leave them so for good."""
+
+
 def run_daily(
     spark: SparkSession,
     export: str,
@@ -40,6 +45,8 @@ def run_daily(
     A failed check marks the run as failed but undoes nothing, and the reports are still published.
 
     After an interruption, call it again with the same arguments: each merge takes effect once.
+    The old rows stay readable meanwhile. A full refresh that has replaced only some marts must be
+    finished, or done anew, before any merge.
 
     `null_safe` lets null key parts match. `strict` stops the run on a repeated parameter, an
     unreadable date or a merge conflict; a run stopped that way can be resumed without it.
@@ -48,6 +55,8 @@ def run_daily(
     events = read_export(spark, export)
     marts = MartStore(spark, target)
     run_log = RunLog(spark, target)
+    if not full_refresh:
+        _require_whole(marts, run_log.latest())
     run = run_log.begin(
         {
             "export": export,
@@ -60,10 +69,11 @@ def run_daily(
 
     rules = MergeRules(null_safe, strict)
     Refresh(marts, events, since, rules, run.run_id, threads, progress).apply(strict_input=strict)
+    refresh_namespaces(marts)
     stored = marts.read_all()
 
     def check() -> list[str]:
-        results = check_tables(flatten_events(events), stored, target)
+        results = check_files(flatten_events(events), stored, target)
         progress("checks stored")
         return failed_checks(results)
 
@@ -73,3 +83,10 @@ def run_daily(
 
     failures, _ = map_concurrently(spark, operator.call, [check, report], threads)
     return run_log.finish(run, failures)
+
+
+def _require_whole(marts: MartStore, latest: Run | None) -> None:
+    if latest and latest.status == RunStatus.UNFINISHED and latest.arguments["full_refresh"]:
+        left = [mart.name for mart in MARTS if marts.table(mart).last_change() != latest.run_id]
+        if 0 < len(left) < len(MARTS):
+            raise UnfinishedRefreshError(f"A full refresh stopped before {', '.join(left)}")

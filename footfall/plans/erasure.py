@@ -6,7 +6,7 @@ from footfall.functions.nulls import all_present
 from footfall.marts.catalog import DAILY_METRICS, EVENT_MARTS, MartStore
 from footfall.operators.calendar import dates_in
 from footfall.operators.joins import lookup_side
-from footfall.plans.refresh import stored_daily_metrics
+from footfall.plans.refresh import republish, stored_daily_metrics
 from footfall.sources.tables import DatedTable
 from footfall.threads import map_concurrently
 
@@ -16,9 +16,9 @@ VISITOR = "user_pseudo_id"
 def erase(marts: MartStore, requests: DataFrame) -> None:
     """Rewrite the marts and their quarantines without the requesting visitors' rows.
 
-    Ids must match exactly. The daily metrics are then recomputed for all dates, so that repeating
-    an interrupted erasure also corrects them. The export is not changed: erase the visitors there
-    too, or the next run that reads their dates brings them back.
+    Ids must match exactly. The daily metrics and the reports are then recomputed for all dates, so
+    that repeating an interrupted erasure also corrects them. The export is not changed: erase the
+    visitors there too, or the next run that reads their dates brings them back.
     """
     marts.require_built(EVENT_MARTS)
     visitors = lookup_side(requests.where(all_present(VISITOR)).select(VISITOR).distinct())
@@ -26,6 +26,7 @@ def erase(marts: MartStore, requests: DataFrame) -> None:
     tables += [table for table in map(marts.quarantine, EVENT_MARTS) if table.exists()]
     map_concurrently(marts.spark, lambda table: _erase_from(table, visitors), tables)
     marts.table(DAILY_METRICS).replace(stored_daily_metrics(marts))
+    republish(marts)
 
 
 def _erase_from(table: DatedTable, visitors: DataFrame) -> None:

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.marts.catalog import Mart
 from footfall.operators.checks import CheckKind, ColumnCheck, failing_rows, run_checks
 from footfall.sources.parquet import store
+from footfall.sources.totals import remembered_counts
 
 CHECKS = (
     ColumnCheck("staging", "event_date", CheckKind.NOT_NULL),
@@ -32,14 +33,16 @@ def check_tables(staged: DataFrame, marts: Mapping[Mart, DataFrame], target: str
 
     They go to the table `check_results`, and their overall verdict to `check_status`.
     """
-    results = store(run_checks(_by_name(staged, marts), CHECKS), f"{target}/check_results")
-    verdict = results.agg(
-        F.when(F.bool_and("passed"), "pass").otherwise("fail").alias("status"),
-        F.count("*").alias("checks"),
-        F.count_if(~F.col("passed")).alias("failed_checks"),
-    )
-    store(verdict, f"{target}/check_status")
-    return results
+    return _stored(run_checks(_by_name(staged, marts), CHECKS), target)
+
+
+def check_files(staged: DataFrame, marts: Mapping[Mart, DataFrame], target: str) -> DataFrame:
+    """The same for tables that come straight from files, reading only new dates and shards."""
+
+    def count(name: str, rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+        return remembered_counts(rows, conditions, f"{target}/_counts/checks_of_{name}.json")
+
+    return _stored(run_checks(_by_name(staged, marts), CHECKS, count), target)
 
 
 def failed_checks(results: DataFrame) -> list[str]:
@@ -66,5 +69,16 @@ def trace_failures(staged: DataFrame, marts: Mapping[Mart, DataFrame]) -> DataFr
     return failures.groupBy(failures.columns).agg(F.count("*").alias("failing_rows"))
 
 
+def _stored(results: DataFrame, target: str) -> DataFrame:
+    results = store(results.coalesce(1), f"{target}/check_results")
+    verdict = results.agg(
+        F.when(F.bool_and("passed"), "pass").otherwise("fail").alias("status"),
+        F.count("*").alias("checks"),
+        F.count_if(~F.col("passed")).alias("failed_checks"),
+    )
+    store(verdict, f"{target}/check_status")
+    return results
+
+
 def _by_name(staged: DataFrame, marts: Mapping[Mart, DataFrame]) -> dict[str, DataFrame]:
     return {"staging": staged, **{mart.name: rows for mart, rows in marts.items()}}

@@ -7,22 +7,26 @@ Jobs that change several marts return the row count and control total of each ma
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.marts import catalog
-from footfall.marts.catalog import Mart, MartStore
-from footfall.marts.daily import daily_metrics
-from footfall.marts.staging import flatten_events
+from footfall.marts.catalog import Mart, MartStore, control_totals
+from footfall.marts.namespace import publish_namespace
+from footfall.marts.staging import flatten_events, with_dates
 from footfall.plans.backfill import backfill
 from footfall.plans.daily_run import run_daily
 from footfall.plans.erasure import erase
 from footfall.plans.merging import MergeRules, lookback_start
 from footfall.plans.quality import check_tables, trace_failures
-from footfall.plans.refresh import Refresh, build_rows
+from footfall.plans.refresh import Refresh, build_all_rows
+from footfall.plans.shard_sync import sync_shards
 from footfall.reports.dashboard import long_form, refresh_reports
+from footfall.sources.export import ShardFolder
 from footfall.sources.inputs import DEFAULT_AS_OF, input_path, read_input
-from footfall.sources.scratch import scratch_folder
+from footfall.sources.scratch import materialize, scratch_folder
 
 
 class _PlannedStop(Exception):
@@ -31,9 +35,7 @@ class _PlannedStop(Exception):
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all five marts from the export, check them and publish the reports."""
-    target = scratch_folder(spark)
-    run_daily(spark, input_path(data_dir, "event_export"), target, DEFAULT_AS_OF, full_refresh=True)
-    return MartStore(spark, target).control_totals()
+    return _after_first_run(spark, data_dir).control_totals()
 
 
 def daily_incremental_run(
@@ -78,6 +80,27 @@ def backfill_date_range(
     return marts.control_totals()
 
 
+def sync_changed_shards(
+    spark: SparkSession, data_dir: str, first: date = date(2024, 2, 27)
+) -> DataFrame:
+    """Land the newer export on daily shards, tell what it changes, and rebuild just those dates."""
+    marts, shards = _after_first_run(spark, data_dir), ShardFolder(spark, scratch_folder(spark))
+    shards.add(read_input(spark, data_dir, "event_export"))
+    delivery = input_path(data_dir, "event_reexport")
+    return sync_shards(spark, shards.path, delivery, first, marts.root)
+
+
+def publish_mart_catalog(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, namespace: str | None = None
+) -> DataFrame:
+    """Give staging and the marts qualified names, and read them before and after a daily run."""
+    marts, namespace = _after_first_run(spark, data_dir), namespace or f"footfall_{uuid4().hex}"
+    publish_namespace(spark, input_path(data_dir, "event_export"), marts.root, namespace)
+    before = _totals_by_name(spark, namespace, "before")
+    run_daily(spark, input_path(data_dir, "event_reexport"), marts.root, as_of)
+    return before.union(_totals_by_name(spark, namespace, "after"))
+
+
 def erase_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the visitors who asked for it from the marts, and correct the daily metrics."""
     marts = _built(spark, data_dir)
@@ -93,13 +116,13 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared checks on staging and the marts, and tell which fail."""
     export = read_input(spark, data_dir, "event_export")
-    return check_tables(flatten_events(export), _mart_rows(export), scratch_folder(spark))
+    return check_tables(flatten_events(export), build_all_rows(export), scratch_folder(spark))
 
 
 def trace_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the dates, visitors, sessions and orders whose rows make a check fail."""
     export = read_input(spark, data_dir, "event_export")
-    return trace_failures(flatten_events(export), _mart_rows(export))
+    return trace_failures(flatten_events(export), build_all_rows(export))
 
 
 def merge_sessions(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -142,10 +165,19 @@ def merge_daily_metrics(
     return _merged(spark, data_dir, needed, [as_of])
 
 
-def _mart_rows(export: DataFrame) -> dict[Mart, DataFrame]:
-    rows = build_rows(export, catalog.EVENT_MARTS)
-    daily = daily_metrics(rows[catalog.SESSIONS], rows[catalog.TRANSACTIONS])
-    return {**rows, catalog.DAILY_METRICS: daily}
+def _after_first_run(spark: SparkSession, data_dir: str) -> MartStore:
+    target = scratch_folder(spark)
+    run_daily(spark, input_path(data_dir, "event_export"), target, DEFAULT_AS_OF, full_refresh=True)
+    return MartStore(spark, target)
+
+
+def _totals_by_name(spark: SparkSession, namespace: str, phase: str) -> DataFrame:
+    """Each table's control totals as they are now, read through its qualified name."""
+    marts = {mart: spark.table(f"{namespace}.{mart.name}") for mart in catalog.MARTS}
+    dates = with_dates(spark.table(f"{namespace}.staging")).groupBy(F.lit("staging"), "event_date")
+    totals = control_totals(marts).union(dates.agg(F.count("*"), F.count("ga_session_id")))
+    labelled = totals.withColumnRenamed("mart", "table_name")
+    return materialize(labelled.select(F.lit(phase).alias("phase"), "*"))
 
 
 def _built(

@@ -4,12 +4,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from footfall.marts.catalog import (
     DAILY_METRICS,
+    EVENT_MARTS,
     MARTS,
     SESSIONS,
     TRANSACTIONS,
@@ -18,9 +20,12 @@ from footfall.marts.catalog import (
     MartStore,
 )
 from footfall.marts.daily import daily_metrics
+from footfall.marts.namespace import refresh_namespaces
 from footfall.marts.staging import flatten_events
 from footfall.plans.merging import MergeRules, merge_into
+from footfall.reports.dashboard import refresh_reports
 from footfall.sources.export import dated_between, require_readable_dates
+from footfall.sources.files import Files
 from footfall.sources.scratch import materialize
 from footfall.threads import DEFAULT_THREADS, map_concurrently
 
@@ -43,6 +48,19 @@ def build_rows(
     return {mart: mart.project(extracted[mart.extract]) for mart in marts}
 
 
+def build_all_rows(export: DataFrame) -> dict[Mart, DataFrame]:
+    """The rows of all five marts, without storing them."""
+    rows = build_rows(export, EVENT_MARTS)
+    return {**rows, DAILY_METRICS: daily_metrics(rows[SESSIONS], rows[TRANSACTIONS])}
+
+
+def republish(marts: MartStore) -> None:
+    """After a correction, update the catalog's names and the reports, where there are any."""
+    refresh_namespaces(marts)
+    if Files(marts.spark).exists(f"{marts.root}/reports"):
+        refresh_reports(marts.spark, marts.root)
+
+
 def stored_daily_metrics(marts: MartStore, dates: Sequence[date] | None = None) -> DataFrame:
     """The daily metrics of the stored sessions and transactions, for some dates or all."""
     return daily_metrics(marts.table(SESSIONS).read(dates), marts.table(TRANSACTIONS).read(dates))
@@ -107,15 +125,9 @@ class Refresh:
         return materialize(stored_daily_metrics(self.marts, dates))
 
     def _write(self, mart: Mart, rows: DataFrame) -> None:
+        on_staged = partial(self.progress, f"{mart.name} staged")
         if self._is_merged(mart):
-            merge_into(
-                self.marts,
-                mart,
-                rows,
-                self.run_id,
-                self.rules,
-                on_staged=lambda: self.progress(f"{mart.name} staged"),
-            )
+            merge_into(self.marts, mart, rows, self.run_id, self.rules, on_staged)
         else:
-            self.marts.table(mart).replace(rows, self.run_id)
+            self.marts.table(mart).replace(rows, self.run_id, on_staged)
         self.progress(f"{mart.name} stored")

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.marts.catalog import DAILY_METRICS, FUNNEL, PURCHASED_ITEMS, Mart, MartStore
+from footfall.marts.sessions import STEP_COLUMNS
 from footfall.reports import figures
 from footfall.sources.parquet import store
 from footfall.sources.scratch import materialize
+from footfall.sources.totals import remembered_counts
 from footfall.threads import DEFAULT_THREADS, map_concurrently
 
 
@@ -47,11 +49,17 @@ def refresh_reports(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 def publish_reports(
     marts: Mapping[Mart, DataFrame], target: str, threads: int = DEFAULT_THREADS
 ) -> dict[str, DataFrame]:
-    """Replace the tables `reports/<name>` in `target`, and return them as stored."""
+    """Replace the tables `reports/<name>` from the stored marts, and return them as stored.
+
+    Of the funnel, only changed dates are read. The top items need all purchased items, because an
+    order that is reported on several dates counts once.
+    """
     # Most reports read the daily metrics: one row per date, each in a file of its own. Gathered
     # once, those rows need no further shuffle.
     daily = materialize(marts[DAILY_METRICS]).coalesce(1)
-    inputs = {**marts, DAILY_METRICS: daily}
+    steps = {column: F.col(column) for column in STEP_COLUMNS}
+    funnel = remembered_counts(marts[FUNNEL], steps, f"{target}/_counts/funnel_steps.json")
+    inputs = {**marts, DAILY_METRICS: daily, FUNNEL: funnel}
 
     def publish(report: Report) -> tuple[str, DataFrame]:
         rows = report.compute(inputs[report.mart])

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.events import FUNNEL_STEPS, step_order
 from footfall.marts.sessions import STEP_COLUMNS
 
@@ -49,10 +50,9 @@ def top_items(items: DataFrame) -> DataFrame:
 
 
 def purchase_funnel(funnel: DataFrame) -> DataFrame:
-    """The number of sessions that took each shopping step, all counted in one scan."""
-    counts = funnel.agg(
-        *(F.count_if(column).alias(step) for column, step in zip(STEP_COLUMNS, FUNNEL_STEPS))
-    )
+    """The number of sessions that took each shopping step, from their flags or sums of those."""
+    sums = (sum_or_zero(F.col(column).cast("long")) for column in STEP_COLUMNS)
+    counts = funnel.agg(*sums).toDF(*FUNNEL_STEPS)
     steps = counts.unpivot([], list(FUNNEL_STEPS), "funnel_step", "sessions")
     order = step_order(F.col("funnel_step")).alias("step_order")
     return steps.select("funnel_step", order, "sessions").orderBy("step_order")

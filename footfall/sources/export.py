@@ -1,20 +1,31 @@
 """The raw event export: as one table, as daily shards, or as a stream of arriving files."""
 
 import fnmatch
+from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.dates import parse_event_date
-from footfall.sources.parquet import arranged_for_writing, partition_values, read_partitions
+from footfall.sources.files import Files
+from footfall.sources.parquet import (
+    arranged_for_writing,
+    empty_frame,
+    overwrite,
+    partition_folder,
+    partition_values,
+    reader,
+)
 from footfall.sources.schema import EXPORT
 
 SHARD_PREFIX = "events_"
 UNDATED_SHARD = f"{SHARD_PREFIX}undated"
-SHARDED_EXPORT = StructType([*EXPORT.fields, StructField("shard", StringType())])
+
+# The shard in which a file lies.
+_SHARD_OF_FILE = rf"[/=]({SHARD_PREFIX}[0-9]{{8}}|{UNDATED_SHARD})/[^/]*$"
 
 # Where tasks would write more files than this on average, rows are first gathered by shard.
 FILES_PER_TASK = 16
@@ -23,13 +34,18 @@ FILES_PER_TASK = 16
 STREAM_BATCH_BYTES = 100 * 1024**3
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file, a folder or a glob such as `raw/events_*` with the declared schema.
+def read_export(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read Parquet files, folders or globs such as `raw/events_*` with the declared schema.
 
-    A folder written by `write_shards` also yields its `shard` column, which lets `dated_between`
-    skip whole shards.
+    Rows from a folder named like `events_20240301` have that name as their `shard`, which lets
+    `dated_between` skip the folder's files unopened. For other rows it is empty.
     """
-    return spark.read.schema(EXPORT).parquet(path)
+    events = reader(spark, EXPORT).parquet(*paths)
+    if not events.inputFiles():
+        # Spark looks into plain subfolders only on request, and then ignores partition folders.
+        events = reader(spark, EXPORT).option("recursiveFileLookup", True).parquet(*paths)
+    shard = F.regexp_extract("_metadata.file_path", _SHARD_OF_FILE, 1)
+    return events.withColumn("shard", shard)
 
 
 def stream_export(
@@ -46,10 +62,10 @@ def dated_between(export: DataFrame, first: date, last: date = date.max) -> Data
     yyyyMMdd text sorts like the dates it spells, so the bounds are compared as text. That way they
     reach Parquet's row-group statistics and the shard folders, which a parsed date would not.
     """
-    low, high = (day.isoformat().replace("-", "") for day in (first, last))
     if "shard" in export.columns:
-        export = export.where(F.col("shard").between(SHARD_PREFIX + low, SHARD_PREFIX + high))
-    text = F.col("event_date")
+        shard = F.col("shard")
+        export = export.where((shard == "") | shard.between(shard_name(first), shard_name(last)))
+    text, (low, high) = F.col("event_date"), (_digits(day) for day in (first, last))
     return export.where(text.between(low, high) & parse_event_date(text).isNotNull())
 
 
@@ -59,21 +75,57 @@ def require_readable_dates(export: DataFrame) -> None:
     texts.select(F.max(parse_event_date(F.col("event_date"), strict=True))).first()
 
 
-def write_shards(export: DataFrame, folder: str) -> None:
-    """Store the export in a new folder, with one subfolder `shard=events_<date>` per day.
+@dataclass(frozen=True)
+class ShardFolder:
+    """An export kept as one subfolder `events_<date>` per day, and one for unreadable dates."""
 
-    An export in order of delivery is nearly in order of date, and is copied without a shuffle.
-    """
-    sharded = export.select(*EXPORT.names, _shard_name().alias("shard"))
-    if _is_scattered(sharded):
-        sharded = arranged_for_writing(sharded, "shard")
-    sharded.write.partitionBy("shard").parquet(folder)
+    spark: SparkSession
+    path: str
+
+    def add(self, export: DataFrame) -> None:
+        """Store events as shards that the folder lacks so far. Each appears whole or not at all.
+
+        An export in order of delivery is nearly in order of date, and is copied without a shuffle.
+        """
+        sharded = export.select(*EXPORT.names, _shard_of_event().alias("shard"))
+        if _is_scattered(sharded):
+            sharded = arranged_for_writing(sharded, "shard")
+        files = Files(self.spark)
+        with files.work_folder(f"{self.path}/_staging") as name:
+            staged = f"{self.path}/_staging/{name}/shards"
+            sharded.write.partitionBy("shard").parquet(staged)
+            for shard in partition_values(self.spark, staged, "shard"):
+                files.move(partition_folder(staged, "shard", shard), f"{self.path}/{shard}")
+
+    def replace(self, day: date, events: DataFrame) -> None:
+        """Make these events the shard of one date."""
+        overwrite(events.select(EXPORT.names), f"{self.path}/{shard_name(day)}")
+
+    def dates(self) -> list[date]:
+        """The dates that have a shard."""
+        names = self._names(SHARD_PREFIX + "[0-9]" * 8)
+        return [date.fromisoformat(name.removeprefix(SHARD_PREFIX)) for name in names]
 
+    def read(self, dates: Iterable[date]) -> DataFrame:
+        """The shards of those dates that have one, as one table."""
+        return self._read(set(map(shard_name, dates)).intersection(self._names("*")))
 
-def read_shards(spark: SparkSession, folder: str, pattern: str = f"{SHARD_PREFIX}*") -> DataFrame:
-    """Read the shards whose names match a pattern as one table; `*` and `?` are wildcards."""
-    shards = fnmatch.filter(partition_values(spark, folder, "shard"), pattern)
-    return read_partitions(spark, SHARDED_EXPORT, folder, "shard", shards)
+    def read_matching(self, pattern: str = f"{SHARD_PREFIX}*") -> DataFrame:
+        """The shards whose names match a pattern, as one table; `*` and `?` are wildcards."""
+        return self._read(self._names(pattern))
+
+    def _names(self, pattern: str) -> list[str]:
+        return sorted(fnmatch.filter(Files(self.spark).names_in(self.path), pattern))
+
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        if folders := [f"{self.path}/{name}" for name in names]:
+            return read_export(self.spark, *folders)
+        return empty_frame(self.spark, EXPORT).withColumn("shard", F.lit(""))
+
+
+def shard_name(day: date) -> str:
+    """The name of a date's shard."""
+    return SHARD_PREFIX + _digits(day)
 
 
 def shard_inventory(shards: DataFrame) -> DataFrame:
@@ -94,7 +146,11 @@ def _is_scattered(sharded: DataFrame) -> bool:
     return files.agg(F.count("*") > allowed).first()[0]
 
 
-def _shard_name() -> Column:
+def _digits(day: date) -> str:
+    return day.isoformat().replace("-", "")
+
+
+def _shard_of_event() -> Column:
     text = F.col("event_date")
     is_dated = parse_event_date(text).isNotNull()
     return F.when(is_dated, F.concat(F.lit(SHARD_PREFIX), text)).otherwise(UNDATED_SHARD)

@@ -1,9 +1,10 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop-compatible file system."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager, suppress
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,23 @@ class Files:
             return []
         return [status.getPath().getName() for status in system.listStatus(path)]
 
+    def qualified(self, location: str) -> str:
+        """A location in full, so that it doesn't depend on the working directory."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toString()
+
+    def stamp(self, uris: Sequence[str]) -> tuple[int, int]:
+        """For the files of one folder: when the first was written, and their total size."""
+        system, path = self._resolve(unquote(uris[0]))
+        size = system.getContentSummary(path.getParent() if uris[1:] else path).getLength()
+        return system.getFileStatus(path).getModificationTime(), size
+
+    def move(self, source: str, destination: str) -> None:
+        """Move a folder to a location at which there is nothing yet."""
+        (system, old), (_, new) = self._resolve(source), self._resolve(destination)
+        if system.exists(new) or not system.rename(old, new):
+            raise FileExistsError(f"Cannot move {source} to {destination}")
+
     def read_json(self, location: str) -> dict[str, Any] | None:
         """A stored document, or None if there is none.
 

@@ -21,16 +21,16 @@ LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 DIRECTLY_LISTED_FOLDERS = 128
 
 
-def arranged_for_writing(rows: DataFrame, column: str, few_rows: bool = False) -> DataFrame:
-    """Shuffle rows so that a write partitioned by `column` makes few, well-sized files.
+def arranged_for_writing(rows: DataFrame, *columns: str, few_rows: bool = False) -> DataFrame:
+    """Shuffle rows so that a write partitioned by `columns` makes few, well-sized files.
 
     Rebalancing splits a big partition over many tasks, but would leave all folders of a small table
     to one task. Such a table, known by `few_rows` or by Spark's estimate, is dealt out instead.
     """
     if few_rows or _estimated_bytes(rows) <= SMALL_WRITE_BYTES:
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartition(min(cores, SMALL_WRITE_TASKS), column)
-    return rows.hint("rebalance", column)
+        return rows.repartition(min(cores, SMALL_WRITE_TASKS), *columns)
+    return rows.hint("rebalance", *columns)
 
 
 def partition_folder(table: str, column: str, value: str | None) -> str:
@@ -48,7 +48,7 @@ def read_folder(spark: SparkSession, schema: StructType, folder: str) -> DataFra
     """Read a table with its columns in the schema's order; one not yet written has no rows."""
     if not Files(spark).exists(folder):
         return empty_frame(spark, schema)
-    return _reader(spark, schema).parquet(folder).select(schema.names)
+    return reader(spark, schema).parquet(folder).select(schema.names)
 
 
 def read_partitions(
@@ -59,7 +59,7 @@ def read_partitions(
     paths = list(filter(Files(spark).exists, wanted))
     if not paths:
         return empty_frame(spark, schema)
-    return _reader(spark, schema).option("basePath", folder).parquet(*paths).select(schema.names)
+    return reader(spark, schema).option("basePath", folder).parquet(*paths).select(schema.names)
 
 
 def overwrite(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -79,7 +79,8 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+def reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """A reader with a declared schema that lists a moderate number of folders directly."""
     if spark.conf.get(LISTING_SETTING, None) is None:
         spark.conf.set(LISTING_SETTING, DIRECTLY_LISTED_FOLDERS)
     return spark.read.schema(schema)

@@ -1,18 +1,21 @@
 """Named queries that load a data folder's raw inputs into scratch storage."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.sources.export import read_shards, shard_inventory, write_shards
-from footfall.sources.inputs import read_input
+from footfall.marts.staging import flatten_events
+from footfall.sources.export import ShardFolder, read_export, shard_inventory
+from footfall.sources.inputs import input_path, read_input
 from footfall.sources.json_lines import LineLoader
+from footfall.sources.pseudonyms import write_pseudonymized
 from footfall.sources.scratch import scratch_folder
 
 
 def read_daily_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the export as daily shards, read them back as one table and tell what each holds."""
-    folder = scratch_folder(spark)
-    write_shards(read_input(spark, data_dir, "event_export"), folder)
-    return shard_inventory(read_shards(spark, folder))
+    shards = ShardFolder(spark, scratch_folder(spark))
+    shards.add(read_input(spark, data_dir, "event_export"))
+    return shard_inventory(shards.read_matching())
 
 
 def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +23,26 @@ def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = LineLoader(spark, scratch_folder(spark))
     loader.load(read_input(spark, data_dir, "event_lines"))
     return loader.outcomes()
+
+
+def pseudonymize_export(
+    spark: SparkSession, data_dir: str, destination: str | None = None, secret: str = "trial:"
+) -> DataFrame:
+    """Copy the export with pseudonyms for ids, no query strings and rare cities hidden."""
+    destination = destination or scratch_folder(spark)
+    write_pseudonymized(spark, input_path(data_dir, "event_export"), destination, secret)
+    entries = F.array_size("event_params").cast("long").alias("parameter_entries")
+    return flatten_events(read_export(spark, destination), extra=["user_id", entries]).select(
+        "event_date",
+        "event_timestamp",
+        "event_name",
+        "user_pseudo_id",
+        "user_id",
+        "ga_session_id",
+        "transaction_id",
+        "page_location",
+        "page_referrer",
+        "country",
+        "city",
+        "parameter_entries",
+    )

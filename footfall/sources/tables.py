@@ -87,24 +87,37 @@ class DatedTable:
         """Like `read`, but a table that doesn't exist yet has no rows."""
         return self.read(dates) if self.exists() else empty_frame(self.spark, self.schema)
 
-    def replace(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Make `rows` the table's whole content. Until that is done, the table doesn't exist."""
-        overwrite(self._arranged(rows), self.path, self.date_column)
-        self._save(TableState(change_id))
+    def replace(
+        self,
+        rows: DataFrame,
+        change_id: str | None = None,
+        on_staged: Callable[[], None] | None = None,
+    ) -> None:
+        """Make `rows` the table's whole content: all or nothing. A first write needs no staging."""
+        if self.exists():
+            self.publish()
+            self.replace_dates(rows, self._dates_in(self.path), change_id, on_staged)
+        else:
+            overwrite(self._arranged(rows), self.path, *self._folder_columns)
+            self._save(TableState(change_id))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A caller that may be repeated must leave out those already stored."""
         self.publish()
-        self._arranged(rows).write.parquet(self.path, "append", self.date_column)
+        self._arranged(rows).write.parquet(self.path, "append", self._folder_columns)
         self._save(TableState(self.last_change()))
 
-    def overwrite_dates(self, rows: DataFrame) -> None:
-        """Replace the dates that occur in `rows` directly, without staging.
+    def overwrite_dates(self, rows: DataFrame, emptied: Iterable[Day] = ()) -> None:
+        """Replace the dates that occur in `rows`, and empty some others, without staging.
 
         Only for rows that don't derive from this table and that a retry would write again.
         """
+        if not self.exists():
+            return self.replace(rows)
         self.publish()
         self._overwrite_dates(self._arranged(rows))
+        for day in _as_texts(emptied):
+            self._empty(day)
         self._save(TableState(self.last_change()))
 
     def replace_dates(
@@ -118,7 +131,7 @@ class DatedTable:
         self.publish()
         with self._files.work_folder(self._staging) as name:
             folder = f"{self._staging}/{name}"
-            overwrite(self._arranged(rows), folder, self.date_column)
+            overwrite(self._arranged(rows), folder, *self._folder_columns)
             replaced = _as_texts([*self._dates_in(folder), *dates])
             self._save(TableState(change_id or self.last_change(), name, list(replaced)))
             if on_staged:
@@ -138,20 +151,20 @@ class DatedTable:
 
     def _overwrite_dates(self, rows: DataFrame) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", self.date_column)
+        writer.parquet(self.path, "overwrite", self._folder_columns)
 
     def _empty(self, day: str | None) -> None:
         """An overwrite by date passes over dates without rows, so these are written one by one."""
         folder = partition_folder(self.path, self.date_column, day)
         if self._files.exists(folder):
-            overwrite(empty_frame(self.spark, self.schema).drop(self.date_column), folder)
+            overwrite(empty_frame(self.spark, self.schema).drop(*self._folder_columns), folder)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        selected = rows.select(self.schema.names)
-        return self._clustered(arranged_for_writing(selected, self.date_column, self.few_rows))
+        selected, columns = rows.select(self.schema.names), self._folder_columns
+        return self._clustered(arranged_for_writing(selected, *columns, few_rows=self.few_rows))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.date_column, *self.cluster_by)
+        return rows.sortWithinPartitions(*self._folder_columns, *self.cluster_by)
 
     def _scan(self, folder: str, dates: Iterable[str | None]) -> DataFrame:
         return read_partitions(self.spark, self.schema, folder, self.date_column, dates)
@@ -178,6 +191,10 @@ class DatedTable:
     def _save(self, state: TableState) -> None:
         self._files.write_json(f"{self.path}/_state.json", asdict(state))
 
+    @property
+    def _folder_columns(self) -> list[str]:
+        return [self.date_column]
+
     @property
     def _staging(self) -> str:
         return posixpath.join(posixpath.dirname(self.path), "_staging")

@@ -1,6 +1,8 @@
 """Builders of small inputs. All visitors, accounts and orders are made up for the tests."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import os
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -86,5 +88,25 @@ def data_files(folder: str | Path) -> dict[str, int]:
     return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in files}
 
 
+@contextmanager
+def unreadable(*folders: str | Path) -> Iterator[None]:
+    """Blank the Parquet files in these folders for a while, so that opening one fails.
+
+    Their sizes and times stay the same. The damage is made up for the test.
+    """
+    files = [file for folder in folders for file in Path(folder).glob("*.parquet")]
+    saved = {file: (file.read_bytes(), file.stat()) for file in files}
+    assert len(saved) >= len(folders)
+
+    def write(blank: bool) -> None:
+        for file, (content, status) in saved.items():
+            file.write_bytes(bytes(len(content)) if blank else content)
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    write(blank=True)
+    yield
+    write(blank=False)
+
+
 def _arrow_table(name: str, rows: Iterable[Record]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))

@@ -5,7 +5,6 @@ import json
 import pytest
 
 from footfall import cli
-from footfall.marts.catalog import TRANSACTIONS, MartStore
 from tests.compare import assert_matches_sql, assert_rows
 from tests.shop import event, purchase, write_export
 
@@ -29,19 +28,26 @@ def test_from_json_lines_to_reports_and_corrections(spark, footfall, tmp_path, t
     places = f"--export {newer} --target {target}"
     assert footfall(f"backfill {places} --first 2024-03-01 --last 2024-03-01") == 0
     assert footfall(f"check {places}") == cli.CHECK_FAILED
+    assert footfall(f"sync {places} --shards {target}/shards --first 2024-03-01") == 0
+    assert footfall(f"audit {places} --as-of 2024-03-02 --first 2024-03-01") == 0
+    assert spark.read.parquet(f"{target}/audit_findings").isEmpty()
+    assert footfall(f"publish {places} --namespace by_command") == 0
 
     requests = write_export(tmp_path / "requests.parquet", [event(visitor="leaves")])
     assert footfall(f"erase --requests {requests} --target {target}") == 0
     assert footfall(f"reports --target {target}") == 0
-    remaining = MartStore(spark, target).read(TRANSACTIONS)
+    remaining = spark.table("by_command.transactions")
     assert_rows(remaining.select("transaction_id"), [["T1"], ["T3"]])
     assert_rows(spark.read.parquet(f"{target}/reports/total_revenue"), [[15.0]])
 
 
-def test_screened_events_can_be_streamed(spark, footfall, tmp_path, target):
+def test_pseudonymized_and_screened_events_can_be_streamed(spark, footfall, tmp_path, target):
     sales = [purchase("T1"), purchase("T2", event_date="")]
     export = write_export(tmp_path / "export.parquet", sales)
-    assert footfall(f"screen --export {export} --target {target}") == 0
+    secret, copy = tmp_path / "secret", tmp_path / "copy"
+    secret.write_text("made up for the test")
+    assert footfall(f"pseudonymize --export {export} --target {copy} --secret-file {secret}") == 0
+    assert footfall(f"screen --export {copy} --target {target}") == 0
     accepted = f"{target}/screened_events/verdict=accepted"
     assert footfall(f"stream hourly_revenue --export {accepted} --target {target}") == 0
     assert_rows(spark.read.parquet(f"{target}/hourly_revenue").select("revenue_usd"), [[10.0]])

@@ -3,19 +3,45 @@
 import shutil
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 
-from footfall.marts.catalog import DAILY_METRICS, SESSIONS, TRANSACTIONS, MartStore
+from footfall.audits import queries as audits
+from footfall.audits.stored import audit_marts
+from footfall.marts.catalog import (
+    DAILY_METRICS,
+    FUNNEL,
+    MARTS,
+    SESSIONS,
+    TRANSACTIONS,
+    MartStore,
+)
+from footfall.marts.namespace import publish_namespace
+from footfall.marts.staging import flatten_events
+from footfall.plans import shard_sync
 from footfall.plans.backfill import backfill
-from footfall.plans.daily_run import run_daily
+from footfall.plans.daily_run import UnfinishedRefreshError, run_daily
 from footfall.plans.erasure import erase
+from footfall.plans.quality import check_tables
 from footfall.plans.run_log import RunLog, RunStatus
 from footfall.reports.dashboard import REPORTS
+from footfall.reports.figures import purchase_funnel
+from footfall.sources.export import ShardFolder, read_export
 from footfall.sources.tables import MissingTableError
 from tests.compare import assert_rows, assert_same, frame
-from tests.shop import MARCH_1, after, data_files, event, item, purchase, write_export
+from tests.shop import (
+    MARCH_1,
+    after,
+    data_files,
+    event,
+    export_of,
+    item,
+    purchase,
+    unreadable,
+    write_export,
+)
 
 # A run on this day looks back to March 1.
 AS_OF = date(2024, 3, 4)
@@ -74,9 +100,17 @@ def test_a_first_run_builds_all_dates_and_publishes_everything(spark, after_firs
     assert_rows(spark.read.parquet(f"{root}/reports/total_revenue"), [[31.0]])
 
 
-def test_stored_marts_can_be_queried_with_sql(spark, after_first_run):
-    after_first_run.register_views()
-    assert_rows(spark.sql("SELECT sum(total_sessions) FROM daily_metrics"), [[5]])
+def test_qualified_names_stay_current(spark, marts, next_export, after_next_run):
+    total = "SELECT sum(total_sessions) FROM shop.daily_metrics"
+    sessions = f"SELECT count(*), ({total}) FROM shop.sessions"
+    for _ in range(2):
+        publish_namespace(spark, next_export, marts.root, "shop")
+        assert_rows(spark.sql(sessions), [(5, 5)])
+    assert_same(spark.table("shop.staging"), flatten_events(read_export(spark, next_export)))
+    backfill(spark, next_export, marts.root, LEAP_DAY, AS_OF)
+    assert_rows(spark.sql(sessions), [(6, 6)])
+    with pytest.raises(ValueError, match="is not the one"):
+        publish_namespace(spark, next_export, after_next_run.root, "shop")
 
 
 def test_the_next_run_merges_only_the_lookback_days(after_first_run, after_next_run):
@@ -129,6 +163,74 @@ def test_a_full_refresh_replaces_whatever_was_stored(spark, marts, tmp_path):
     assert_rows(marts.control_totals(), [("sessions", day, 1, 1.0), ("daily_metrics", day, 1, 0.0)])
 
 
+def test_a_full_refresh_stopped_in_any_mart_loses_no_date(spark, marts, next_export):
+    dates = {mart: marts.read(mart).select("event_date").distinct().collect() for mart in MARTS}
+    for mart in MARTS:
+
+        def stop(step, last=f"{mart.name} staged"):
+            if step == last:
+                raise InterruptedError(step)
+
+        with pytest.raises(InterruptedError):
+            run_daily(spark, next_export, marts.root, AS_OF, True, threads=1, progress=stop)
+        assert set(dates[mart]) <= set(marts.read(mart).select("event_date").collect())
+        if mart is not MARTS[-1]:
+            with pytest.raises(UnfinishedRefreshError, match="daily_metrics"):
+                run_daily(spark, next_export, marts.root, AS_OF)
+    assert run_daily(spark, next_export, marts.root, AS_OF, True).attempts == 6
+    assert marts.read(SESSIONS).count() == 6
+
+
+def test_a_daily_run_opens_no_old_date_yet_checks_and_reports_on_all(spark, tmp_path, target):
+    shards, marts = ShardFolder(spark, f"{tmp_path}/raw 100%é"), MartStore(spark, target)
+    shards.add(export_of(spark, [*FIRST_EXPORT, event(None, at=after(days=-1))]))
+    run_daily(spark, f"{shards.path}/events_*", target, AS_OF)
+
+    shards.replace(MARCH_1, export_of(spark, [purchase("new", visitor="w"), event(None)]))
+    old = [f"{target}/{m.name}/event_date={LEAP_DAY}" for m in (SESSIONS, TRANSACTIONS, FUNNEL)]
+    with unreadable(f"{shards.path}/events_20240229", *old):
+        run_daily(spark, f"{shards.path}/events_*", target, AS_OF)
+
+    in_full = check_tables(flatten_events(shards.read_matching()), marts.read_all(), str(tmp_path))
+    assert_same(spark.read.parquet(f"{target}/check_results"), in_full)
+    assert_rows(in_full.where("NOT passed").select("rows_checked", "failures"), [(4, 2)])
+    published = spark.read.parquet(f"{target}/reports/purchase_funnel")
+    assert_same(published, purchase_funnel(marts.read(FUNNEL)))
+
+
+def test_a_stopped_sync_is_finished_and_opens_no_other_shard(
+    spark, marts, next_export, tmp_path, monkeypatch
+):
+    shards = ShardFolder(spark, f"{tmp_path}/raw")
+    shards.add(export_of(spark, FIRST_EXPORT))
+    arguments = spark, shards.path, next_export, MARCH_1, marts.root
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(shard_sync, "rebuild_dates", Mock(side_effect=InterruptedError))
+        shard_sync.sync_shards(*arguments)
+    with unreadable(f"{shards.path}/events_20240229"):
+        result = shard_sync.sync_shards(*arguments)
+    expected = [(MARCH_1, "unchanged", 4, 0, 0, 3, 32.0), (AS_OF, "unchanged", 1, 0, 0, 1, 0.0)]
+    assert_rows(result, expected)
+    assert_rows(spark.read.parquet(f"{marts.root}/reports/total_revenue"), [[42.0]])
+
+
+def test_audits_judge_the_marts_of_a_target(spark, after_next_run, tmp_path):
+    export = write_export(tmp_path / "event_reexport.parquet", NEXT_EXPORT)
+    root, before = after_next_run.root, data_files(after_next_run.root)
+    found = audit_marts(spark, root, export, AS_OF, LEAP_DAY).where("mart = 'sessions'")
+    drift = [(LEAP_DAY, "missing"), (MARCH_1, "withdrawn"), (MARCH_1, "repeated")]
+    expected = [("merge_keys", MARCH_1, "null_key", 1), *(("drift", *case, 1) for case in drift)]
+    assert_rows(found.drop("mart"), expected)
+
+    arguments = {"spark": spark, "data_dir": str(tmp_path), "as_of": AS_OF, "target": root}
+    assert_rows(audits.incremental_drift(**arguments).select("event_date", "finding"), drift)
+    keys = audits.check_merge_keys(**arguments).where("mart = 'sessions'")
+    assert_rows(keys.select("finding", "stored_rows"), [("null_key", 2)])
+    repeats = audits.check_mart_consistency(**arguments).where("mart = 'sessions'")
+    assert_rows(repeats, [("sessions", MARCH_1, "repeated_key", 1)])
+    assert data_files(root) == before
+
+
 @pytest.mark.parametrize("full_refresh", [False, True])
 def test_a_strict_run_stops_before_it_changes_anything(spark, marts, tmp_path, full_refresh):
     export = write_export(tmp_path / "export.parquet", [event(), event(event_date="2024-03-01")])
@@ -145,6 +247,7 @@ def test_a_backfill_makes_its_dates_mirror_the_export(spark, marts, tmp_path):
     assert_rows(visitors(marts), [(LEAP_DAY, "found")])
     expected = [("sessions", LEAP_DAY, 1, 1.0), ("daily_metrics", LEAP_DAY, 1, 0.0)]
     assert_rows(marts.control_totals(), expected)
+    assert_rows(spark.read.parquet(f"{marts.root}/reports/total_revenue"), [[0.0]])
 
 
 def test_a_backfill_needs_built_marts_and_a_real_range(spark, next_export, target):
@@ -165,3 +268,4 @@ def test_erasure_leaves_no_trace_in_any_file(spark, after_next_run, target):
     assert_rows(remaining, [[None], ["v"], ["withdrawn"], ["new"]])
     daily = marts.read(DAILY_METRICS).select("event_date", "total_sessions", "total_revenue_usd")
     assert_rows(daily, [(MARCH_1, 4, 12.0), (AS_OF, 1, 0.0)])
+    assert_rows(spark.read.parquet(f"{target}/reports/total_revenue"), [[12.0]])

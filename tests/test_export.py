@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.audits.deliveries import SCREENED_EVENTS, screen_export
+from footfall.marts.daily import daily_metrics_of_events
 from footfall.marts.sessions import sessions
 from footfall.marts.staging import flatten_events
-from footfall.sources.export import dated_between, read_export, read_shards, write_shards
+from footfall.sources.export import ShardFolder, dated_between, read_export
 from footfall.sources.inputs import read_input
+from footfall.sources.pseudonyms import write_pseudonymized
 from footfall.sources.schema import EXPORT, SchemaError
-from tests.compare import assert_rows, assert_same, plan_of
-from tests.shop import MARCH_1, data_files
+from tests.compare import assert_rows, assert_same
+from tests.shop import MARCH_1, data_files, unreadable
 
 
 @pytest.fixture(scope="module")
@@ -21,31 +23,45 @@ def export(spark, odd_data):
 
 
 @pytest.fixture(scope="module")
-def shards(export, tmp_path_factory):
-    folder = f"{tmp_path_factory.mktemp('export')}/shards"
-    write_shards(export, folder)
+def shards(spark, export, tmp_path_factory):
+    folder = ShardFolder(spark, f"{tmp_path_factory.mktemp('export')}/shards")
+    folder.add(export)
     return folder
 
 
-def test_shards_give_back_exactly_the_export(spark, export, shards):
-    assert_same(read_shards(spark, shards).drop("shard"), export)
+def test_shards_give_back_exactly_the_export_and_are_never_overwritten(export, shards):
+    with pytest.raises(FileExistsError):
+        shards.add(export.limit(1))
+    assert_same(shards.read_matching().drop("shard"), export)
 
 
 def test_a_scattered_export_is_gathered_into_few_files(spark, sample_data, target):
-    write_shards(read_input(spark, sample_data, "event_export").repartition(12), target)
-    assert len(data_files(target)) == read_shards(spark, target).select("shard").distinct().count()
+    shards = ShardFolder(spark, target)
+    shards.add(read_input(spark, sample_data, "event_export").repartition(12))
+    assert len(data_files(target)) == shards.read_matching().select("shard").distinct().count()
 
 
-def test_a_pattern_selects_shards(spark, shards):
-    found = read_shards(spark, shards, "events_2024013?").select("shard").distinct()
+def test_a_pattern_selects_shards(shards):
+    found = shards.read_matching("events_2024013?").select("shard").distinct()
     assert_rows(found, [["events_20240130"], ["events_20240131"]])
-    assert read_shards(spark, shards, "events_1999*").isEmpty()
+    assert shards.read_matching("events_1999*").isEmpty()
 
 
-def test_a_range_of_dates_skips_other_shards(spark, export, shards):
-    chosen = dated_between(read_export(spark, shards), date(2024, 2, 29), MARCH_1)
-    assert "events_20240229" in plan_of(chosen).partition("PartitionFilters")[2]
-    assert_same(chosen.drop("shard"), export.where("event_date IN ('20240229', '20240301')"))
+@pytest.mark.parametrize("pattern", ["", "/events_*"])
+def test_a_range_of_dates_skips_other_shards(spark, export, shards, pattern):
+    chosen = dated_between(read_export(spark, shards.path + pattern), date(2024, 2, 29), MARCH_1)
+    with unreadable(*(f"{shards.path}/events_{day}" for day in (20240228, 20240302, "undated"))):
+        assert_same(chosen.drop("shard"), export.where("event_date IN ('20240229', '20240301')"))
+
+
+def test_a_pseudonymized_copy_gives_the_same_daily_metrics(spark, export, shards, target):
+    # The secret is made up for the test.
+    write_pseudonymized(spark, shards.path, target, "a test secret", min_city_visitors=3)
+    copy = spark.read.parquet(target)
+    assert copy.schema == EXPORT and copy.where("user_pseudo_id = 'shared'").isEmpty()
+    assert_same(*(daily_metrics_of_events(flatten_events(rows)) for rows in (copy, export)))
+    nulls = [F.isnull(name) for name in ("event_params", "ecommerce", "geo", "geo.city")]
+    assert_same(copy.select(nulls), export.select(nulls))
 
 
 def test_screening_loses_nothing_and_accepts_what_a_strict_build_does(spark, export, target):

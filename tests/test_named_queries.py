@@ -7,14 +7,17 @@ import pytest
 
 from footfall.named_queries import named_queries
 from tests.compare import assert_matches_sql
+from tests.shop import event, purchase, write_data_folder
 
 STATEMENTS = {
     "full_refresh_run": "totals_after_rebuild",
     "daily_incremental_run": "totals_after_merge",
     "daily_run_restart": "totals_after_merge",
     "backfill_date_range": "totals_after_backfill",
+    "sync_changed_shards": "shard_changes",
     "erase_visitors": "totals_after_erasure",
     "refresh_dashboard": "dashboard_figures",
+    "publish_mart_catalog": "totals_by_qualified_name",
     "run_column_checks": "check_results",
     "trace_check_failures": "check_failures",
     "merge_sessions": "merged_sessions",
@@ -31,6 +34,7 @@ STATEMENTS = {
     "build_daily_metrics": "daily_metrics",
     "dedupe_transactions": "real_orders",
     "read_daily_shards": "shard_inventory",
+    "pseudonymize_export": "pseudonymized_events",
     "report_total_revenue": "total_revenue",
     "report_items_purchased": "items_purchased",
     "report_conversion_rate": "overall_conversion_rate",
@@ -48,6 +52,7 @@ STATEMENTS = {
     "check_merge_keys": "merge_key_findings",
     "check_mart_consistency": "mart_inconsistencies",
     "incremental_drift": "session_drift",
+    "audit_stored_marts": "stored_mart_findings",
     "lookback_misses": "lookback_misses",
     "delivery_delays": "delay_profile",
     "replay_run_history": "figures_per_run",
@@ -55,6 +60,7 @@ STATEMENTS = {
     "sessionize_by_inactivity": "sessions_by_inactivity",
     "automated_traffic": "automated_visitor_days",
     "metrics_by_segment": "segment_cube",
+    "explain_revenue_change": "revenue_changes",
     "daily_metric_trends": "daily_trends",
     "funnel_dropoff_by_device": "dropoff_by_device",
     "ordered_funnel": "funnel_in_order",
@@ -73,6 +79,7 @@ STATEMENTS = {
     "campaign_performance": "campaign_report",
     "revenue_attribution": "attributed_revenue",
     "item_conversion": "conversion_per_item",
+    "list_position_performance": "list_positions",
     "abandoned_cart_items": "open_cart_items",
     "top_items_by_category_week": "weekly_best_sellers",
     "items_bought_together": "item_associations",
@@ -129,3 +136,23 @@ def test_every_query_is_documented():
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_statement(comparisons, name):
     comparisons[name].result()
+
+
+def test_times_at_the_ends_of_their_range_stop_no_query(spark, tmp_path):
+    events = [
+        {**row, "event_timestamp": time}
+        for time in (-(2**63), -1, 2**63 - 1)
+        for row in (event("begin_checkout"), purchase(f"T{time}"))
+    ]
+    data = write_data_folder(tmp_path, event_export=events)
+    sizes = {
+        "sessionize_by_inactivity": 3,
+        "unusual_sessions": 1,
+        "revenue_attribution": 1,
+        "stream_hourly_revenue": 3,
+        "stream_live_activity": 13,
+        "stream_checkout_outcomes": 3,
+    }
+    with ThreadPoolExecutor(3) as pool:
+        results = pool.map(lambda name: named_queries()[name](spark, data).toArrow(), sizes)
+    assert dict(zip(sizes, map(len, results))) == sizes

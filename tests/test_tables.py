@@ -50,10 +50,11 @@ def test_replacing_dates_keeps_rows_clustered_and_other_files_untouched(spark, t
     assert not data_files(f"{target}/_staging")
 
 
-def test_a_change_that_fails_while_staging_has_no_effect(spark, table):
+@pytest.mark.parametrize("change", [DatedTable.replace, DatedTable.replace_dates])
+def test_a_change_that_fails_while_staging_has_no_effect(spark, table, change):
     broken = frame(spark, ROWS, COLUMNS).withColumn("name", F.raise_error("name").cast("string"))
     with pytest.raises(PySparkException):
-        table.replace_dates(broken, change_id="broken")
+        change(table, broken, change_id="broken")
     assert table.last_change() is None
     assert_rows(table.read(), ROWS)
 
