@@ -7,6 +7,7 @@ from footfall.functions.aggregates import sum_or_zero
 from footfall.marts.purchases import transactions
 from footfall.marts.sessions import session_flags
 
+TRAFFIC_TOTALS = ("total_sessions", "bounced_sessions", "converting_sessions")
 SALES_TOTALS = ("total_purchases", "total_revenue_usd", "total_items_purchased")
 
 
@@ -27,6 +28,11 @@ def daily_metrics(session_mart: DataFrame, transaction_mart: DataFrame) -> DataF
         sum_or_zero("revenue_usd").alias("total_revenue_usd"),
         sum_or_zero("total_item_quantity").alias("total_items_purchased"),
     )
+    return with_ratios(traffic, sales)
+
+
+def with_ratios(traffic: DataFrame, sales: DataFrame) -> DataFrame:
+    """The mart's rows, from the totals of the dates with sessions and of those with sales."""
     return traffic.join(sales, "event_date", "left").select(
         *traffic.columns,
         F.try_divide("bounced_sessions", "total_sessions").alias("bounce_rate"),

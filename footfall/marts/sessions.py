@@ -105,14 +105,25 @@ def session_parts(
     )
 
 
-def combine_parts(parts: DataFrame, of_several_batches: bool = False) -> DataFrame:
-    """Finish the rollup. Parts made from several batches of events may repeat an unusual name."""
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """The parts of several batches of events, as if they had been made from all at once."""
+    return parts.groupBy(*SESSION_KEY, *SESSION_DIMENSIONS, "unusual_name").agg(
+        F.sum("events").alias("events"),
+        F.bit_or("names").alias("names"),
+        F.bool_or("engaged").alias("engaged"),
+        F.min("started_at").alias("started_at"),
+        F.max("ga_session_number").alias("ga_session_number"),
+        F.max("engagement_time_msec").alias("engagement_time_msec"),
+    )
+
+
+def combine_parts(parts: DataFrame) -> DataFrame:
+    """Finish the rollup."""
     names = F.bit_or("names")
-    count_unusual = F.count_distinct if of_several_batches else F.count
     # The parts are sorted by the grouping columns, which is quickest with the most varied first.
     rollup = parts.groupBy(*reversed(SESSION_KEY)).agg(
         F.max("ga_session_number").alias("ga_session_number"),
-        (count_usual(names) + count_unusual("unusual_name")).alias("unique_event_types"),
+        (count_usual(names) + F.count("unusual_name")).alias("unique_event_types"),
         F.sum("events").alias("total_events"),
         F.max("engagement_time_msec").alias("max_engagement_time_msec"),
         F.bool_or("engaged").cast("int").alias("is_engaged"),

@@ -3,49 +3,76 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.aggregates import any_row
+from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.events import is_named
 from footfall.functions.nulls import all_present
 from footfall.marts.catalog import DAILY_METRICS, SESSIONS
-from footfall.marts.daily import daily_metrics
+from footfall.marts.daily import SALES_TOTALS, TRAFFIC_TOTALS, with_ratios
 from footfall.marts.purchases import is_transaction
 from footfall.marts.sessions import (
     SESSION_DIMENSIONS,
     SESSION_KEY,
+    VISIT_KEY,
     combine_parts,
+    merge_parts,
     session_parts,
     session_rows,
 )
 from footfall.marts.staging import with_dates
+from footfall.streaming.buckets import BUCKET
 from footfall.streaming.runner import LiveTable
 
+_ORDER_COLUMNS = ("transaction_id", "revenue_usd", "total_item_quantity")
+
 
 def _sessions(parts: DataFrame) -> DataFrame:
-    return session_rows(combine_parts(parts, of_several_batches=True))
+    return session_rows(combine_parts(parts))
 
 
 def _daily_facts(staged: DataFrame) -> DataFrame:
-    """What a batch tells about each session and order id; a row may speak of either or both."""
-    events = with_dates(staged.where(all_present("ga_session_id") | is_transaction()))
-    order_id = F.when(is_transaction(), F.col("transaction_id"))
-    return events.groupBy(*SESSION_KEY, order_id.alias("transaction_id")).agg(
-        (~any_row(~is_named("session_start"))).alias("is_bounced"),
-        any_row(is_named("purchase")).alias("has_purchase"),
+    """What a batch tells about each session and each order id, in rows that have only one."""
+    is_order = F.col("is_order")
+    kinds = F.array(F.when(all_present("ga_session_id"), False), F.when(is_transaction(), True))
+    events = with_dates(staged).withColumn("is_order", F.explode(kinds)).dropna(subset="is_order")
+    facts = events.select(
+        "event_date",
+        *(F.when(~is_order, F.col(name)).alias(name) for name in VISIT_KEY),
+        *(F.when(is_order, F.col(name)).alias(name) for name in _ORDER_COLUMNS),
+        F.coalesce(is_named("session_start"), F.lit(True)).alias("is_bounced"),
+        is_named("purchase").alias("has_purchase"),
+    )
+    return _merged_facts(facts)
+
+
+def _merged_facts(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(*SESSION_KEY, "transaction_id").agg(
+        F.bool_and("is_bounced").alias("is_bounced"),
+        F.bool_or("has_purchase").alias("has_purchase"),
         F.sum("revenue_usd").alias("revenue_usd"),
         F.sum("total_item_quantity").alias("total_item_quantity"),
     )
 
 
-def _daily_metrics(facts: DataFrame) -> DataFrame:
-    sessions = (
-        facts.where(all_present("ga_session_id"))
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.bool_and("is_bounced").alias("is_bounced"),
-            F.bool_or("has_purchase").alias("has_purchase"),
-        )
+def _daily_subtotals(facts: DataFrame) -> DataFrame:
+    is_session = all_present("ga_session_id")
+    return facts.groupBy("event_date", BUCKET).agg(
+        F.count_if(is_session).alias("total_sessions"),
+        F.count_if(is_session & F.col("is_bounced")).alias("bounced_sessions"),
+        F.count_if(is_session & F.col("has_purchase")).alias("converting_sessions"),
+        F.count("transaction_id").alias("total_purchases"),
+        sum_or_zero("revenue_usd").alias("total_revenue_usd"),
+        sum_or_zero("total_item_quantity").alias("total_items_purchased"),
     )
-    return daily_metrics(sessions, facts.where(all_present("transaction_id")))
+
+
+def _daily_metrics(subtotals: DataFrame) -> DataFrame:
+    traffic, sales = (
+        subtotals.where(F.col(names[0]) > 0)
+        .groupBy("event_date")
+        .agg(*(F.sum(name).alias(name) for name in names))
+        for names in (TRAFFIC_TOTALS, SALES_TOTALS)
+    )
+    return with_ratios(traffic, sales)
 
 
 LIVE_SESSIONS = LiveTable(
@@ -59,18 +86,21 @@ LIVE_SESSIONS = LiveTable(
         "engagement_time_msec",
         "session_engaged",
     ),
+    date_column="event_date",
+    key=VISIT_KEY,
     reduce=session_parts,
+    merge=merge_parts,
     finish=_sessions,
-    date_column="event_date",
-    key=SESSIONS.key,
     cluster_by=SESSIONS.cluster_by,
 )
 
 LIVE_DAILY_METRICS = LiveTable(
     name=DAILY_METRICS.name,
-    columns=(*SESSION_KEY, "event_name", "transaction_id", "revenue_usd", "total_item_quantity"),
-    reduce=_daily_facts,
-    finish=_daily_metrics,
+    columns=(*SESSION_KEY, "event_name", *_ORDER_COLUMNS),
     date_column="event_date",
-    few_rows=True,
+    key=(*VISIT_KEY, "transaction_id"),
+    reduce=_daily_facts,
+    merge=_merged_facts,
+    finish=_daily_subtotals,
+    total=_daily_metrics,
 )

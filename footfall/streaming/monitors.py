@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import HOUR, MINUTE, slot_start, time_slot, utc_date
+from footfall.functions.dates import (
+    HOUR,
+    MINUTE,
+    earlier_by,
+    elapsed,
+    slot_start,
+    time_slot,
+    utc_date,
+)
 from footfall.functions.events import is_named
 from footfall.functions.nulls import all_present
 from footfall.marts.purchases import is_transaction
 from footfall.operators.ordered import SlicedWindow
+from footfall.streaming.buckets import BUCKET
 from footfall.streaming.runner import LiveTable
 
 DAY_COLUMN = "utc_date"
@@ -26,17 +35,17 @@ def _distinct_purchases(staged: DataFrame) -> DataFrame:
     return purchases.withColumn(DAY_COLUMN, utc_date("event_timestamp"))
 
 
-def _hourly_revenue(purchases: DataFrame) -> DataFrame:
-    """Purchases and revenue per hour; an event delivered in several batches counts once."""
-    hour = slot_start("event_timestamp", HOUR).alias("hour_start")
-    return (
-        purchases.distinct()
-        .groupBy(DAY_COLUMN, hour)
-        .agg(
-            F.count("*").alias("purchases"),
-            F.sum("revenue_usd").alias("revenue_usd"),
-            F.max("revenue_usd").alias("largest_usd"),
-        )
+def _hourly_subtotals(purchases: DataFrame) -> DataFrame:
+    hour = slot_start(time_slot("event_timestamp", HOUR), HOUR)
+    figures = {"hour_start": hour, "purchases": F.lit(1), "largest_usd": F.col("revenue_usd")}
+    return _hourly_revenue(purchases.withColumns(figures), BUCKET)
+
+
+def _hourly_revenue(figures: DataFrame, *more_keys: str) -> DataFrame:
+    return figures.groupBy(DAY_COLUMN, "hour_start", *more_keys).agg(
+        F.sum("purchases").alias("purchases"),
+        F.sum("revenue_usd").alias("revenue_usd"),
+        F.max("largest_usd").alias("largest_usd"),
     )
 
 
@@ -49,14 +58,19 @@ def _visitor_steps(staged: DataFrame) -> DataFrame:
         F.count_if(is_named("purchase")).alias("purchases"),
     )
     days = [
-        utc_date(F.timestamp_micros((F.col("step") - back) * ACTIVITY_STEP))
+        utc_date(slot_start(F.col("step") - back, ACTIVITY_STEP))
         for back in (0, _STEPS_PER_WINDOW - 1)
     ]
     return counts.withColumn(DAY_COLUMN, F.explode(F.array_distinct(F.array(*days))))
 
 
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    figures = rows.drop(DAY_COLUMN, BUCKET, *keys).columns
+    return rows.groupBy(DAY_COLUMN, *keys).agg(*(F.sum(name).alias(name) for name in figures))
+
+
 def _live_activity(steps: DataFrame) -> DataFrame:
-    """Events and exact visitors per sliding window.
+    """Events and exact visitors per sliding window, for the visitors of each bucket.
 
     In each window a visitor is counted by their first step in it, which is a step that follows a
     pause longer than its distance from the window's start. So rows are summed per step and pause
@@ -66,19 +80,17 @@ def _live_activity(steps: DataFrame) -> DataFrame:
     pause = F.least(F.col("step") - F.lag("step").over(in_order), F.lit(_STEPS_PER_WINDOW))
     sums = [F.sum(name).alias(name) for name in _ACTIVITY_COUNTS]
     by_pause = (
-        steps.groupBy(DAY_COLUMN, "user_pseudo_id", "step")
-        .agg(*sums)
-        .withColumn("pause", pause)
-        .groupBy(DAY_COLUMN, "step", "pause")
+        steps.withColumn("pause", pause)
+        .groupBy(DAY_COLUMN, BUCKET, "step", "pause")
         .agg(*sums, F.count("user_pseudo_id").alias("visitors"))
     )
     distance = F.col("distance")
     newcomers = F.when(F.col("pause") > distance, F.col("visitors")).otherwise(0)
     return (
         by_pause.withColumn("distance", F.explode(F.lit(list(range(_STEPS_PER_WINDOW)))))
-        .withColumn("window_start", F.timestamp_micros((F.col("step") - distance) * ACTIVITY_STEP))
+        .withColumn("window_start", slot_start(F.col("step") - distance, ACTIVITY_STEP))
         .where(utc_date("window_start") == F.col(DAY_COLUMN))
-        .groupBy(DAY_COLUMN, "window_start")
+        .groupBy(DAY_COLUMN, BUCKET, "window_start")
         .agg(*sums, F.sum(newcomers).alias("active_visitors"))
     )
 
@@ -88,7 +100,7 @@ def _checkouts_and_purchases(staged: DataFrame) -> DataFrame:
     events = staged.where(is_named("begin_checkout", "purchase") & all_present("user_pseudo_id"))
     is_purchase = is_named("purchase")
     reach = F.when(is_purchase, CHECKOUT_TIME_LIMIT).otherwise(0)
-    earliest = F.timestamp_micros(F.unix_micros("event_timestamp") - reach)
+    earliest = earlier_by("event_timestamp", reach)
     days = F.array(utc_date(earliest), utc_date("event_timestamp"))
     return events.select(
         F.explode(days).alias(DAY_COLUMN),
@@ -104,9 +116,9 @@ def _checkout_outcomes(events: DataFrame) -> DataFrame:
     in_order = SlicedWindow(
         [DAY_COLUMN, "user_pseudo_id"], time_slot(time, MINUTE), [time, "is_purchase"]
     )
-    moments = events.distinct().withColumn("bought_at", F.when(F.col("is_purchase"), time))
+    moments = events.withColumn("bought_at", F.when(F.col("is_purchase"), time))
     checkouts = in_order.next_value(moments, "bought_at", "next_at").where(~F.col("is_purchase"))
-    is_in_time = F.unix_micros("next_at") - F.unix_micros(time) <= CHECKOUT_TIME_LIMIT
+    is_in_time = elapsed(time, "next_at") <= CHECKOUT_TIME_LIMIT
     return checkouts.select(
         DAY_COLUMN,
         "user_pseudo_id",
@@ -120,26 +132,32 @@ HOURLY_REVENUE = LiveTable(
     name="hourly_revenue",
     columns=("event_name", *_PURCHASE_IDENTITY),
     event_names=("purchase",),
-    reduce=_distinct_purchases,
-    finish=_hourly_revenue,
     date_column=DAY_COLUMN,
-    few_rows=True,
+    key=("event_timestamp", "transaction_id"),
+    reduce=_distinct_purchases,
+    merge=lambda purchases: purchases.distinct(),
+    finish=_hourly_subtotals,
+    total=_hourly_revenue,
 )
 
 LIVE_ACTIVITY = LiveTable(
     name="live_activity",
     columns=("event_name", "event_timestamp", "user_pseudo_id"),
+    date_column=DAY_COLUMN,
+    key=("user_pseudo_id",),
     reduce=_visitor_steps,
+    merge=lambda steps: _summed(steps, "user_pseudo_id", "step"),
     finish=_live_activity,
-    date_column=DAY_COLUMN,
-    few_rows=True,
+    total=lambda windows: _summed(windows, "window_start"),
 )
 
 CHECKOUT_OUTCOMES = LiveTable(
     name="checkout_outcomes",
     columns=("event_name", "event_timestamp", "user_pseudo_id"),
     event_names=("begin_checkout", "purchase"),
+    date_column=DAY_COLUMN,
+    key=("user_pseudo_id",),
     reduce=_checkouts_and_purchases,
+    merge=lambda events: events.distinct(),
     finish=_checkout_outcomes,
-    date_column=DAY_COLUMN,
 )

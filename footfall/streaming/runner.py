@@ -1,42 +1,41 @@
 """Keeping a stored table current from the event stream, exactly and however late events come.
 
 Events arrive up to days late and none may be dropped, so no watermark could ever clear Spark's
-state store. The state lives in Parquet instead. Each micro-batch is reduced to partial results,
-filed under the dates that they affect and the batch's number. Those dates are then recomputed from
-their partials. The work per batch depends on the dates it touches, not on the length of the
-history, and a batch that is replayed after a failure merely overwrites its own files.
+state store. The state lives in Parquet instead, as partial results per date and key. A large date
+is split into buckets of a bounded number of keys, and a batch reads and rewrites only the buckets
+that hold its keys. So a late event costs the same however large its date or long the history.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from footfall.functions.dates import parse_event_date
 from footfall.functions.events import is_named
 from footfall.marts.staging import flatten_events
-from footfall.operators.joins import join_null_safe
-from footfall.operators.merge import upsert_unique
 from footfall.sources.parquet import empty_frame
 from footfall.sources.schema import EXPORT
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import DatedTable
-from footfall.streaming.partials import Partials
+from footfall.streaming.buckets import BUCKET, BucketedTable, Bucketing
 
 STAGED_EVENTS = "staged_events"
 
+# A date's buckets are doubled whenever they hold more keys than this.
+KEYS_PER_BUCKET = 100_000
+
 
 @dataclass(frozen=True, kw_only=True)
 class LiveTable:
     """A table kept current from the stream.
 
-    `reduce` turns staged events into partials, and `finish` turns all partials of some dates into
-    those dates' rows; both results have `date_column`. If `key` is given, a row depends only on the
-    partials with its key, and just the keys that a batch changed are recomputed and upserted.
+    `reduce` turns staged events into partials per `date_column` and `key`, and `merge` combines
+    those of several batches. `finish` turns the partials of whole buckets into the table's rows.
+    If those sum over keys, it gives subtotals per bucket instead, and `total` adds up a date's.
 
     Spark cannot prune a scan for what happens inside a batch. So the table names the staged
     `columns` that it needs and, unless it needs all events, their `event_names`.
@@ -45,12 +44,14 @@ class LiveTable:
     name: str
     columns: tuple[str, ...]
     event_names: tuple[str, ...] = ()
+    date_column: str
+    key: tuple[str, ...]
     reduce: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
-    date_column: str
-    key: tuple[str, ...] = ()
+    total: Callable[[DataFrame], DataFrame] | None = None
     cluster_by: tuple[str, ...] = ()
-    few_rows: bool = False
+    keys_per_bucket: int = KEYS_PER_BUCKET
 
     def start(self, export: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume feeding the table from a stream of the export.
@@ -64,29 +65,72 @@ class LiveTable:
 
     def read(self, spark: SparkSession, target: str) -> DataFrame:
         """The table as stored; empty until some event has affected it."""
-        schema = self.finish(self.reduce(_no_events(spark))).schema
-        return self._table(spark, target, schema).read_or_empty()
+        rows = self._finished(self._bucketing.assign(self.reduce(_no_events(spark)), {}), {})
+        if self.total:
+            return self._totals_table(self.total(rows), target).read_or_empty()
+        return self._finished_table(rows, target).read_or_empty().drop(BUCKET)
 
     def apply_batch(self, staged: DataFrame, number: int, target: str) -> None:
-        """Fold one numbered batch into the table. Applying it again changes nothing."""
-        spark, reduced = staged.sparkSession, self.reduce(staged)
-        state = Partials(spark, _state_folder(target, self.name), reduced.schema, self.date_column)
-        dates = state.add(reduced, number)
-        if not dates:
+        """Fold one numbered batch into the table. Applying it again changes nothing.
+
+        The state changes last and all at once, so a replay repeats exactly the same writes.
+        """
+        reduced, bucketing, batch = self.reduce(staged), self._bucketing, f"batch {number}"
+        folder = f"{_state_folder(target, self.name)}/partials"
+        schema = bucketing.assign(reduced, {}).schema
+        state = BucketedTable(staged.sparkSession, folder, schema, date_column=self.date_column)
+        state.publish()
+        if state.last_change() == batch:
+            return
+        arrived = materialize(reduced)
+        counts = state.bucket_counts(bucketing.days(arrived))
+        if not counts:
             return
-        history = state.of_dates(dates)
-        all_rows = self.finish(history)
-        table = self._table(spark, target, all_rows.schema)
-        if self.key and table.exists():
-            affected = join_null_safe(history, state.of_batch(number), self.key, "left_semi")
-            changed = materialize(self.finish(affected))
-            table.replace_dates(upsert_unique(table.read(dates), changed, self.key, null_safe=True))
-        else:
-            table.overwrite_dates(all_rows)
 
-    def _table(self, spark: SparkSession, target: str, schema: StructType) -> DatedTable:
-        path = f"{target}/{self.name}"
-        return DatedTable(spark, path, schema, self.cluster_by, self.date_column, self.few_rows)
+        partials, cells = bucketing.assign(arrived, counts), set()
+        if state.exists():
+            cells = set(bucketing.cells(partials))
+            merged = self.merge(state.read(cells).drop(BUCKET).unionByName(arrived))
+            partials = materialize(bucketing.assign(merged, counts))
+        growth = bucketing.growth(partials, self.keys_per_bucket)
+        regrouped = set(state.cells(growth))
+        counts |= {day: counts[day] * factor for day, factor in growth.items()}
+        partials = partials.unionByName(state.read_or_empty(regrouped - cells))
+        partials = bucketing.assign(partials, counts)
+
+        self._update(self._finished(partials, counts), regrouped, counts, target)
+        if state.exists():
+            state.replace_dates(partials, regrouped, batch)
+        else:
+            state.replace(partials, batch)
+
+    def _finished(self, partials: DataFrame, counts: dict[str, int]) -> DataFrame:
+        rows = self.finish(partials)
+        return rows if self.total else self._bucketing.assign(rows, counts)
+
+    def _update(
+        self, rows: DataFrame, regrouped: set[str], days: Iterable[str], target: str
+    ) -> None:
+        """Store the finished rows of some buckets and, if they are subtotals, their dates' sums."""
+        table = self._finished_table(rows, target)
+        table.overwrite_dates(rows, regrouped and regrouped - set(self._bucketing.cells(rows)))
+        if self.total:
+            totals = self.total(table.read(table.cells(days)))
+            self._totals_table(totals, target).overwrite_dates(totals)
+
+    def _finished_table(self, rows: DataFrame, target: str) -> BucketedTable:
+        subtotals = f"{_state_folder(target, self.name)}/subtotals"
+        path, few_rows = (subtotals, True) if self.total else (f"{target}/{self.name}", False)
+        layout = self.cluster_by, self.date_column, few_rows
+        return BucketedTable(rows.sparkSession, path, rows.schema, *layout)
+
+    def _totals_table(self, rows: DataFrame, target: str) -> DatedTable:
+        path, spark = f"{target}/{self.name}", rows.sparkSession
+        return DatedTable(spark, path, rows.schema, date_column=self.date_column, few_rows=True)
+
+    @property
+    def _bucketing(self) -> Bucketing:
+        return Bucketing(self.date_column, self.key)
 
 
 def start_staging(export: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:

@@ -1,17 +1,22 @@
 """Streams give the batch result, however events are cut into batches and wherever they stop."""
 
+import shutil
+from dataclasses import replace
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from footfall.sources.export import stream_export
 from footfall.streaming import queries
+from footfall.streaming.buckets import BucketedTable
 from footfall.streaming.marts import LIVE_SESSIONS
-from footfall.streaming.partials import Partials
-from tests.compare import assert_matches_sql, assert_rows, frame
+from footfall.streaming.monitors import DAY_COLUMN
+from footfall.streaming.tables import LIVE_TABLES
+from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_shop import odd_tables
-from tests.shop import MARCH_1, after, data_files, event, purchase, write_export
+from tests.shop import after, data_files, event, purchase, staged_of, unreadable, write_export
 
 STREAMS = [
     (queries.stream_stage_events, "staged_events"),
@@ -57,14 +62,40 @@ def test_a_running_stream_revises_only_the_dates_of_late_events(spark, tmp_path,
     assert len(before.items() & data_files(f"{target}/sessions").items()) == 1
 
 
-def test_partials_count_once_and_are_settled_into_few_files(spark, target):
-    batches = [[(MARCH_1, number), (None, number)] for number in range(5)]
-    rows = [frame(spark, batch, "day DATE, number INT") for batch in batches]
-    state = Partials(spark, target, rows[0].schema, "day", settle_every=2)
-    for number in (0, 1, 1, 2, 2, 3, 4, 4):
-        dates = state.add(rows[number], number)
-    assert_rows(state.of_dates(dates), [row for batch in batches for row in batch])
-    assert len(data_files(target)) == 4
+@pytest.mark.parametrize("table", LIVE_TABLES, ids=lambda table: table.name)
+def test_a_late_event_touches_one_bucket_of_a_date_that_has_grown(spark, tmp_path, target, table):
+    def visit(number):
+        fields = {"visitor": f"v{number}", "at": after(seconds=number)}
+        return [event("begin_checkout", **fields), purchase(f"T{number}", **fields)]
+
+    table = replace(table, keys_per_bucket=40)
+    batches = [sum(map(visit, numbers), []) for numbers in (range(60), range(50, 400))]
+    for number in (0, 1, 1):
+        table.apply_batch(staged_of(spark, batches[number]), number, target)
+
+    # A trial on a copy shows which buckets change. All others are then made unreadable.
+    late, trial = staged_of(spark, visit(7)), shutil.copytree(target, f"{tmp_path}/trial")
+    table.apply_batch(late, 2, trial)
+    files = {name for name in data_files(target) if "bucket=" in name}
+    untouched = files & data_files(trial).keys()
+    assert len(files) >= 32 and len(untouched) >= 0.9 * len(files)
+    with unreadable(*(Path(target, name).parent for name in untouched if "subtotals" not in name)):
+        table.apply_batch(late, 2, target)
+
+    write_export(tmp_path / "event_export.parquet", sum(batches, visit(7)))
+    assert_matches_sql(table.read(spark, target).drop(DAY_COLUMN), tmp_path, table.name)
+
+
+def test_a_batch_that_stops_before_its_state_is_stored_counts_once(spark, target, monkeypatch):
+    table = replace(LIVE_SESSIONS, keys_per_bucket=2)
+    batches = [[event(session=number) for number in range(count)] for count in (2, 9)]
+    table.apply_batch(staged_of(spark, batches[0]), 0, target)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BucketedTable, "replace_dates", Mock(side_effect=InterruptedError))
+        table.apply_batch(staged_of(spark, batches[1]), 1, target)
+    table.apply_batch(staged_of(spark, batches[1]), 1, target)
+    found = table.read(spark, target).select("ga_session_id", "total_events")
+    assert_rows(found, [(number, 1 + (number < 2)) for number in range(9)])
 
 
 def test_a_time_in_the_wrong_unit_does_not_stop_a_stream(spark, tmp_path, target):
