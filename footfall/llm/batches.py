@@ -11,6 +11,9 @@ from footfall.llm.arrays import offsets_of, run_offsets
 # Arrays with a few numbers per word of this much text still fit the processor's cache.
 SLICE_BYTES = 512 * 1024
 
+# Within this much text, a tokenizer works out each distinct word only once.
+SHARING_BYTES = 12 * 1024 * 1024
+
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts, each no larger than `slice_bytes` plus its last text."""
@@ -24,6 +27,7 @@ def map_slices(
 ) -> pa.Array:
     """Apply a function with one result per text to a slice of the texts at a time."""
     parts = [function(texts[rows]) for rows in text_slices(texts, slice_bytes)]
+    release_memory()
     return pa.concat_arrays(parts or [function(texts)])
 
 
@@ -34,6 +38,7 @@ def small_batches(
     for batch in batches:
         for rows in text_slices(batch["text"], slice_bytes):
             yield batch[rows]
+        release_memory()
 
 
 def whole_groups(
@@ -53,3 +58,10 @@ def whole_groups(
         rest = rest[taken:]
     if rest is not None and len(rest):
         yield rest
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Spark keeps idle workers, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

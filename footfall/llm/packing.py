@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import offsets_of, ranges, row_numbers
+from footfall.llm.batches import SHARING_BYTES, small_batches
 from footfall.llm.columns import text_or_empty
 from footfall.llm.token_ids import TokenEncoder
 from footfall.operators.partitions import spread_out
@@ -56,7 +57,7 @@ def cut_into_pieces(
     encoder = TokenEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, SHARING_BYTES):
             for rows, ids in encoder.encode(batch["text"]):
                 yield _pieces(batch["doc_id"][rows], ids, capacity, end_id)
 
@@ -70,28 +71,27 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = DEFAULT_CAPACITY
 
     Pieces are dealt to shards by a hash, which also mixes the corpus, and stream through the
     packer from long to short. Ties go by `doc_id` and `piece`, so the result doesn't depend on
-    the partitioning. A task holds only the numbers of a shard's open sequences.
+    the partitioning. The packer sees only lengths, and holds only the numbers of open sequences.
     """
     # Until a piece is placed, its sequence id is the first of its shard.
     shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
-    dealt = pieces.withColumns({"sequence_id": shard * 2**32, "offset": F.lit(0).cast("long")})
+    dealt = spread_out(pieces.withColumn("sequence_id", shard * 2**32), "sequence_id")
+    in_order = dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         packer = None
-        for batch in batches:
-            places = np.empty((2, len(batch)), np.int64)
-            wanted = zip(batch["sequence_id"].to_pylist(), batch["length"].to_pylist(), strict=True)
-            for row, (first_id, length) in enumerate(wanted):
+        for first_ids, lengths in batches:
+            places = np.empty((2, len(lengths)), np.int64)
+            for row, (first_id, length) in enumerate(zip(first_ids.tolist(), lengths.tolist())):
                 if packer is None or packer.first_id != first_id:
                     packer = SumOfSquaresPacker(capacity, first_id)
                 places[:, row] = packer.place(length)
-            for name, values in zip(("sequence_id", "offset"), places, strict=True):
-                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values))
-            yield batch
+            yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
 
-    order = "sequence_id", F.desc("length"), "doc_id", "piece"
-    in_order = spread_out(dealt, "sequence_id").sortWithinPartitions(*order)
-    return in_order.mapInArrow(place, dealt.schema.toNullable())
+    # A place depends on the rows before it, so the optimizer must not filter or reorder them.
+    placed = in_order.withColumn("offset", place.asNondeterministic()("sequence_id", "length"))
+    return placed.withColumns({name: F.col("offset")[name] for name in ("sequence_id", "offset")})
 
 
 class SumOfSquaresPacker:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from footfall.llm.arrays import offsets_of, row_sums
-from footfall.llm.batches import map_slices, text_slices
+from footfall.llm.batches import SHARING_BYTES, map_slices, text_slices
 from footfall.llm.columns import text_or_empty
 from footfall.llm.merging import INERT, MergeRules
 from footfall.llm.words import bytes_of, characters_of, numbered, strings_from
@@ -19,9 +19,6 @@ from footfall.llm.words import bytes_of, characters_of, numbered, strings_from
 # How SentencePiece writes a space.
 SPACE_MARK = "▁"
 
-# Within this much text, each distinct pre-token is merged only once.
-SHARING_BYTES = 16 * 1024 * 1024
-
 _FIRST_OF_UTF8_WIDTH = (0, 0x80, 0x800, 0x10000)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import HashIndex, mixed, row_numbers
-from footfall.llm.batches import map_slices, text_slices
+from footfall.llm.batches import map_slices, release_memory, text_slices
 from footfall.llm.columns import text_or_empty, unused_name
 from footfall.llm.words import Words, folded_words
 from footfall.operators.partitions import spread_out
@@ -71,7 +71,13 @@ def train_toxicity(
     size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shard = F.pmod(F.xxhash64("text"), F.lit(math.ceil(size / training.shard_bytes)))
     by_shard = spread_out(examples.withColumn("shard", shard), "shard").groupBy("shard")
-    fitted = by_shard.applyInArrow(lambda rows: _fit(rows, training), "feature long, weight double")
+
+    def fit(rows: pa.Table) -> pa.Table:
+        weights = _fit(rows, training)
+        release_memory()
+        return weights
+
+    fitted = by_shard.applyInArrow(fit, "feature long, weight double")
 
     # The bias is the weight of the null feature, which every shard reports.
     sums = fitted.groupBy("feature").agg(F.sum("weight").alias("sum"), F.count("*").alias("shards"))
