@@ -10,6 +10,10 @@ from footfall.sources.scratch import materialize
 # The most parts into which one group is split.
 SALTS = 4096
 
+# A large key is found in a sample of this share of the rows, and split into parts of this size.
+SAMPLED_SHARE = 0.01
+ROWS_PER_PART = 500
+
 # The largest table that is broadcast, measured as JSON text.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -26,23 +30,35 @@ def lookup_side(rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES)
 
 def join_uneven(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str
+) -> DataFrame:
+    """Broadcast the lookup side if it is measured to be small, and else use `join_salted`."""
+    lookup = materialize(lookup)
+    if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how, spread_by)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str
 ) -> DataFrame:
     """An inner, left or semi join in which one key may hold any share of `rows`.
 
-    The lookup side is broadcast if it is measured to be small. Otherwise the keys are counted, and
-    each large one is split by `spread_by` in proportion to its share, with a copy of its lookup
-    rows for every part. Fewer than `SALTS` keys can be that large, so their list is broadcast.
+    A sample tells the largest keys, `SALTS` at most, so every other has only a tiny share. Each is
+    split by `spread_by` in proportion to its size, with a copy of its lookup rows for every part.
+    The sample decides where rows meet, never which. `rows` is read twice.
     """
-    lookup, keys = materialize(lookup), list(keys)
-    if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), keys, how)
-    counts = materialize(rows.groupBy(keys).count())
-    parts = F.ceil(F.col("count") * SALTS / (counts.agg(F.sum("count")).first()[0] or 1))
-    large = F.broadcast(counts.where(parts > 1).select(*keys, parts.alias("_parts")))
+    key, parts = F.xxhash64(*keys).alias("_key"), F.col("count") / SAMPLED_SHARE / ROWS_PER_PART
+    counts = rows.sample(SAMPLED_SHARE, seed=0).groupBy(key).count().where(parts > 1)
+    largest = counts.orderBy(F.desc("count")).limit(SALTS)
+    split = largest.select("_key", F.least(F.ceil(parts), F.lit(SALTS)).alias("_parts")).toArrow()
+    if not len(split):
+        return rows.join(lookup, list(keys), how)
+    large = F.broadcast(rows.sparkSession.createDataFrame(split))
     salts = F.coalesce("_parts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(side, large, keys, "left").withColumn("_salt", salt).drop("_parts")
+        sized = side.select("*", key).join(large, "_key", "left")
+        return sized.withColumn("_salt", salt).drop("_key", "_parts")
 
     left = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
