@@ -58,7 +58,10 @@ def look_up(
     return joined.drop(own, other), found
 
 
-def with_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace each node in `column` with the root of its connected component."""
-    joined, found = look_up(rows, F.col(column), roots.withColumnRenamed("node", "key"))
-    return joined.withColumn(column, F.coalesce(F.col(found)["root"], column)).drop(found)
+def with_components(rows: DataFrame, id_column: str, roots: DataFrame) -> DataFrame:
+    """Add each id's `component_id`, from connected components, and whether it is the one `kept`."""
+    own = F.col(id_column)
+    component = F.coalesce("root", own)
+    return rows.join(roots, own == F.col("node"), "left").select(
+        *rows.columns, component.alias("component_id"), own.eqNullSafe(component).alias("kept")
+    )

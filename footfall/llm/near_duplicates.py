@@ -21,9 +21,16 @@ from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import ranges, row_numbers, row_sums, run_offsets
 from footfall.llm.batches import small_batches, text_slices, whole_groups
-from footfall.llm.columns import document_key, look_up, numbers_below, text_or_empty, with_roots
+from footfall.llm.columns import (
+    document_key,
+    look_up,
+    numbers_below,
+    text_or_empty,
+    with_components,
+)
 from footfall.llm.minhash import MinHasher, Similarity
 from footfall.operators.components import connected_components
+from footfall.operators.joins import join_salted
 from footfall.operators.partitions import spread_out
 from footfall.sources.scratch import materialize
 
@@ -69,14 +76,12 @@ def _groups(documents: DataFrame, hasher: MinHasher, block: int) -> DataFrame:
     sets = materialize(per_set.agg(F.min("key").alias("key"), F.count("*").alias("copies")))
     sets = sets.withColumn("node", F.col("key.doc_id"))
 
-    identity = F.struct("set_hash", F.xxhash64("signature").alias("signature_hash"))
-    originals = sets.where(F.col("copies") > 1).select(identity.alias("key"), "node")
-    rows, original = look_up(sketches, identity, originals)
-    node = F.when(F.col("doc_id").isNotNull(), F.coalesce(F.col(original)["node"], "doc_id"))
-    rows = rows.select("key", "doc_id", "n_shingles", node.alias("component_id"))
-    for roots in _link_sets(sets, texts, hasher, block):
-        rows = with_roots(rows, "component_id", roots)
-    return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    identity = F.struct("set_hash", F.xxhash64("signature")).alias("identity")
+    originals = sets.where(F.col("copies") > 1).select(identity, "node")
+    rows = comparable.select(identity, "doc_id")
+    copies = join_salted(rows, originals, ["identity"], "inner", spread_by="doc_id")
+    roots = _components(sets, copies.drop("identity"), texts, hasher, block)
+    return with_components(sketches.select("key", "doc_id", "n_shingles"), "doc_id", roots)
 
 
 def _sketches(texts: DataFrame, hasher: MinHasher) -> DataFrame:
@@ -96,19 +101,25 @@ def _sketches(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     return texts.mapInArrow(sketch, StructType([texts.schema["key"], *added]))
 
 
-def _link_sets(sets: DataFrame, texts: DataFrame, hasher: MinHasher, block: int) -> list[DataFrame]:
-    """The tables of roots that, applied one after the other, lead each set to its component."""
+def _components(
+    sets: DataFrame, copies: DataFrame, texts: DataFrame, hasher: MinHasher, block: int
+) -> DataFrame:
+    """The root of each document that is a copy, or whose set is linked with another."""
     members = materialize(_bucket_members(sets, hasher, block))
     candidates = materialize(sets.join(members.select("node").distinct(), "node"))
     texts = materialize(texts.join(candidates, "key", "left_semi").distinct())
     signatures = candidates.select("node", "key", "signature")
 
-    roots = _link_tiles(_tiles_within_blocks(members), signatures, texts, hasher)
-    split = members.where(F.col("blocks") > 1).withColumn("group", F.col("node"))
+    def roots_after(tiles: DataFrame, known_links: DataFrame) -> DataFrame:
+        links = _link_tiles(tiles, signatures, texts, hasher).union(known_links)
+        return connected_components(links, *links.columns)
+
+    roots = roots_after(_tiles_within_blocks(members), copies)
+    split = members.where(F.col("blocks") > 1)
     if split.isEmpty():
-        return [roots]
-    tiles = _tiles_for_strays(materialize(with_roots(split, "group", roots)), block)
-    return [roots, _link_tiles(tiles, signatures, texts, hasher)]
+        return roots
+    grouped = split.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    return roots_after(_tiles_for_strays(materialize(grouped), block), roots)
 
 
 def _bucket_members(sets: DataFrame, hasher: MinHasher, block: int) -> DataFrame:
@@ -123,7 +134,8 @@ def _bucket_members(sets: DataFrame, hasher: MinHasher, block: int) -> DataFrame
         F.ceil(F.sum("load") / block).alias("blocks"),
         F.min("node").alias("leader"),
     )
-    return entries.join(materialize(buckets.where(F.col("size") > 1).drop("size")), "bucket")
+    shared = materialize(buckets.where(F.col("size") > 1).drop("size"))
+    return join_salted(entries, shared, ["bucket"], "inner", spread_by="node")
 
 
 def _tiles_within_blocks(members: DataFrame) -> DataFrame:
@@ -141,7 +153,8 @@ def _tiles_for_strays(members: DataFrame, block: int) -> DataFrame:
         F.max_by("group", "load").alias("largest"),
         F.ceil((F.sum("load") - F.max("load")) / block).alias("stray_blocks"),
     )
-    members = members.join(materialize(buckets.where(F.col("stray_blocks") > 0)), "bucket")
+    mixed = materialize(buckets.where(F.col("stray_blocks") > 0))
+    members = join_salted(members, mixed, ["bucket"], "inner", spread_by="node")
     strays = members.where(F.col("group") != F.col("largest"))
     asking = strays.withColumn("other", F.explode(numbers_below(F.col("blocks"))))
     asked = members.withColumn("other", F.explode(numbers_below(F.col("stray_blocks"))))
@@ -165,7 +178,7 @@ def _seats(members: DataFrame, tile: Column, asks: bool, answers: bool) -> DataF
 def _link_tiles(
     seats: DataFrame, signatures: DataFrame, texts: DataFrame, hasher: MinHasher
 ) -> DataFrame:
-    """The roots of the groups that confirmed links unite."""
+    """Confirmed links between groups, just enough of them to connect what the tiles find alike."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, "tile", 8 * BLOCK_DOCUMENTS):
@@ -178,7 +191,7 @@ def _link_tiles(
     signed = _by_tile(seats.join(signatures, "node").drop("node"))
     survivors = _by_tile(signed.mapInArrow(screen, signed.schema).join(texts, "key"))
     link_schema = seats.select("group", F.col("group").alias("other")).schema
-    return connected_components(survivors.mapInArrow(confirm, link_schema), "group", "other")
+    return survivors.mapInArrow(confirm, link_schema)
 
 
 def _by_tile(seats: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import offsets_of
-from footfall.llm.columns import look_up, numbers_below, once, with_roots
+from footfall.llm.columns import numbers_below, once, with_components
 from footfall.operators.components import connected_components
+from footfall.operators.joins import join_salted
 from footfall.operators.partitions import spread_out
 from footfall.sources.scratch import materialize
 
@@ -57,14 +58,11 @@ def similar_vector_groups(
 
     # A vector's own copies are among those within its reach.
     reach = joined.groupBy("key", "node").agg((F.sum("copies") - 1).alias("n_links"))
-    rows, found = look_up(rows, F.col("key"), reach, materialize)
-    rows = rows.select(
-        "vec_id",
-        F.coalesce(F.col(found)["n_links"], F.lit(0)).alias("n_links"),
-        F.coalesce(F.col(found)["node"], "vec_id").alias("component_id"),
-    )
-    rows = with_roots(rows, "component_id", connected_components(joined, "node", "root"))
-    return rows.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    rows = rows.drop("embedding")
+    rows = materialize(join_salted(rows, materialize(reach), ["key"], "left", spread_by="vec_id"))
+    links = joined.select("node", "root").union(rows.select("vec_id", "node"))
+    counted = rows.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return with_components(counted, "vec_id", connected_components(links, "node", "root"))
 
 
 class Pivots:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import entities
 from footfall.llm.columns import document_key, look_up
+from footfall.operators.joins import join_salted
 from footfall.sources.scratch import materialize
 
 # The consonants and vowels from which words are made up, by script. Other scripts get Latin ones.
@@ -44,8 +45,8 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     chosen = assign_surrogates(mentions.select("kind", "identity").distinct(), key)
     written = F.concat("lead", _in_layout(F.col("surrogate"), F.col("body")), "tail")
     replacement = F.struct("position", "kind", written.alias("text"))
-    per_text = mentions.join(chosen, ["kind", "identity"]).groupBy("key")
-    changes = per_text.agg(
+    replaced = join_salted(mentions, chosen, ["kind", "identity"], "inner", spread_by="key")
+    changes = replaced.groupBy("key").agg(
         F.sort_array(F.collect_set(replacement)).alias("replacements"),
         F.collect_set("name").alias("names"),
     )

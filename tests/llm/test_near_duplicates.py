@@ -49,10 +49,11 @@ def test_split_buckets_lose_no_link(spark):
 def test_null_and_repeated_ids(spark):
     one, two, three = (corpus.prose(60, seed) for seed in range(3))
     rows = [("b", one), ("b", one), ("b", two), ("a", two + " x"), (None, one), ("c", three)]
+    rows += [("d", three), ("d", one), ("e", "other words")]
     result = near_duplicate_groups(frame(spark, rows, "doc_id string, text string"))
     assert_rows(
         result.drop("n_shingles"),
-        [*[("b", "a", False)] * 3, ("a", "a", True), (None, None, True), ("c", "c", True)],
+        [*((name, "a", name == "a") for name in "abbbcdd"), (None, None, True), ("e", "e", True)],
     )
 
 
