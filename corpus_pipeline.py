@@ -9,7 +9,7 @@ empty table passes through all of them.
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import queries
-from footfall.llm.boilerplate import drop_boilerplate
+from footfall.llm.boilerplate import trim_boilerplate
 from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.near_duplicates import drop_near_duplicates
 from footfall.llm.packing import pack_documents
@@ -24,11 +24,12 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that ten or more sources share, and documents that had nothing else.
+    """Remove lines that ten or more sources share, and correct `n_chars`. Every row stays.
 
-    Null and empty texts stay, and `n_chars` is corrected where a text changes.
+    Null and empty texts are unchanged. So is one without any line of its own: it is a copy, of
+    which the next stage keeps one.
     """
-    return drop_boilerplate(docs)
+    return trim_boilerplate(docs)
 
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

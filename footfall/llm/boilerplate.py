@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import document_key, look_up, numbers_below, once
-from footfall.operators.joins import lookup_side
+from footfall.operators.joins import join_uneven
 from footfall.sources.scratch import materialize
 
 MIN_SITES = 10
@@ -39,23 +39,27 @@ def remove_boilerplate(
     return rows.withColumns({field: F.col(cleaned)[field] for field in fields}).drop(cleaned)
 
 
-def drop_boilerplate(
+def trim_boilerplate(
     documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source"
 ) -> DataFrame:
-    """Clean texts as `remove_boilerplate` does, and drop the rows that it leaves blank.
+    """Clean texts as `remove_boilerplate` does, except those of which nothing would be left.
 
-    No column is added. If there is one named `n_chars`, it is corrected where the text changes.
+    Such a text is a document that many sites copy, rather than the frame around one. It stays whole
+    so that deduplication can keep one copy. No column is added; if there is one named `n_chars`, it
+    is corrected where the text changes.
     """
     rows, cleaned = _with_cleaned(documents, _removals(documents, min_sites, site, SKETCH_BITS))
-    text, changed = F.col(cleaned)["text"], F.col(cleaned)["n_removed_lines"] > 0
+    updates = {"text": F.col(cleaned)["text"]}
     if "n_chars" in documents.columns:
-        length = F.length(text).cast(documents.schema["n_chars"].dataType)
-        rows = rows.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
-    return rows.where(~changed | text.rlike(r"\S")).withColumn("text", text).drop(cleaned)
+        updates["n_chars"] = F.length(updates["text"]).cast(documents.schema["n_chars"].dataType)
+    changes = (F.col(cleaned)["n_removed_lines"] > 0) & updates["text"].rlike(r"\S")
+    return rows.withColumns(
+        {name: F.when(changes, value).otherwise(F.col(name)) for name, value in updates.items()}
+    ).drop(cleaned)
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """Each `line` that occurs with at least `min_sites` distinct values of `site`.
+    """Each `line` with at least `min_sites` values of `site`; `key` names a row's document.
 
     Tasks reduce their rows to one HyperLogLog sketch per line, so a line that is everywhere costs
     no more than any other. Only lines whose estimate is too close to call are counted exactly.
@@ -67,7 +71,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH
     likely = materialize(spread.where(F.col("sites") >= min_sites - margin))
 
     certain = F.col("sites") > min_sites + margin
-    doubtful = lines.join(lookup_side(likely.where(~certain).select("line")), "line", "left_semi")
+    doubtful = _occurrences(likely.where(~certain).select("line"), lines)
     counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites"))
     return likely.where(certain).union(counted).where(F.col("sites") >= min_sites).select("line")
 
@@ -81,11 +85,14 @@ def _removals(documents: DataFrame, min_sites: int, site: str, sketch_bits: int)
     )
     numbered = F.posexplode("hashes").alias("number", "line")
     lines = materialize(hashed).select("key", "site", numbered).where(F.col("line").isNotNull())
-    widespread = lookup_side(widespread_lines(lines, min_sites, sketch_bits))
-    removed = lines.join(widespread, "line", "left_semi")
+    removed = _occurrences(widespread_lines(lines, min_sites, sketch_bits), lines)
     return removed.groupBy("key").agg(F.collect_set("number").alias("numbers"))
 
 
+def _occurrences(chosen: DataFrame, lines: DataFrame) -> DataFrame:
+    return join_uneven(lines, chosen, ["line"], "left_semi", spread_by="key")
+
+
 def _with_cleaned(documents: DataFrame, removals: DataFrame) -> tuple[DataFrame, str]:
     """Add the cleaned text and the counts of lines as one struct, and tell its name."""
     rows, name = look_up(documents, document_key(), removals)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from footfall.llm import queries
-from footfall.llm.boilerplate import drop_boilerplate, remove_boilerplate, widespread_lines
+from footfall.llm.boilerplate import remove_boilerplate, trim_boilerplate, widespread_lines
 from tests.compare import assert_rows, frame, records
 from tests.llm import corpus
 
@@ -41,11 +41,11 @@ def test_odd_rows_by_hand(spark):
     assert remove_boilerplate(cases(spark).limit(0)).collect() == []
 
 
-def test_dropping_loses_only_emptied_rows_and_corrects_lengths(spark):
+def test_trimming_spares_wholly_copied_texts_and_corrects_lengths(spark):
     table = cases(spark).withColumn("n_chars", F.length("text"))
-    result = drop_boilerplate(table, min_sites=3)
+    result = trim_boilerplate(table, min_sites=3)
     assert result.dtypes == table.dtypes
-    left = [text for _, site, _, text in CASES if site != "c"]
+    left = [cleaned or text for _, _, text, cleaned in CASES]
     lengths = [None if text is None else len(text) for text in left]
     assert_rows(result.select("text", "n_chars"), zip(left, lengths))
     corpus.assert_extras_kept(records(result), "n_lines")
@@ -55,5 +55,6 @@ def test_a_coarse_sketch_still_decides_exactly(spark):
     spreads = [1, 500, *range(980, 1020), 5000]
     lines = frame(spark, [(spread,) for spread in spreads], "line long")
     lines = lines.withColumn("site", F.explode(F.sequence(F.col("line") + 1, F.col("line") * 2)))
-    found = widespread_lines(lines.union(lines), min_sites=1000, sketch_bits=8)
+    twice = lines.withColumn("key", F.explode(F.lit([1, 2])))
+    found = widespread_lines(twice, min_sites=1000, sketch_bits=8)
     assert_rows(found, [(spread,) for spread in spreads if spread >= 1000])

@@ -32,7 +32,7 @@ def data_dir(spark, tmp_path_factory):
 
 def test_each_stage_drops_what_it_should_and_nothing_else(spark, data_dir, tmp_path):
     extra = [
-        (100, "See our terms.", "a"),
+        *((number, corpus.prose(40, 80), f"site{number}") for number in range(80, 100)),
         (101, corpus.prose(60, 25) + " again", "a"),
         (102, f"{corpus.prose(40, 102)} {corpus.edited(ITEM, 2, seed=1)}", "a"),
         *[(103, corpus.prose(40, 103), None)] * 2,
@@ -43,7 +43,7 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, data_dir, tmp_p
     ]
     rows = queries.read_table(spark, data_dir, "documents").union(frame(spark, extra, COLUMNS))
     rows = corpus.with_clashing_columns(rows, "score", "n_lines", "kept", "leaks", "offset")
-    losses, stages = [range(20), [100], [101, 103], [102]], corpus_pipeline.STAGES
+    losses, stages = [range(20), [], [*range(81, 100), 101, 103], [102]], corpus_pipeline.STAGES
     ids = Counter(row["doc_id"] for row in records(rows))
     for (name, stage), lost in zip(stages, losses):
         columns, rows = rows.dtypes, store(stage(spark, rows, data_dir), f"{tmp_path}/{name}")
