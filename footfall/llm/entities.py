@@ -67,7 +67,7 @@ IDENTIFIERS = (
     Form("secret", r"[\w-]{20,255}", lead="gh[opsu]_|sk-|xox[bp]-"),
     Form(
         "secret",
-        r"[\w+/-]{16,255}",
+        r"(?=[\w+/-]{0,254}\d)[\w+/-]{16,255}",
         context=r"""(?=[\w+/-]{16})(?<=(?i:key|token|secret|password)["']? ?[:=] ?["']?)""",
     ),
 )
