@@ -75,7 +75,7 @@ def _check(options: Namespace) -> int:
     """Run the data-quality checks on an export and the stored marts."""
     spark = build_session()
     staged = flatten_events(read_export(spark, options.export))
-    results = check_files(staged, MartStore(spark, options.target).read_all(), options.target)
+    results = check_files(staged, MartStore(spark, options.target).read_published(), options.target)
     results.show(SHOWN_ROWS, truncate=False)
     return CHECK_FAILED if failed_checks(results) else 0
 

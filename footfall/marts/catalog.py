@@ -140,6 +140,12 @@ class MartStore:
         """The stored rows of several marts, whose files are listed side by side."""
         return dict(zip(marts, map_concurrently(self.spark, self.read, marts, len(marts))))
 
+    def read_published(self, marts: Sequence[Mart] = MARTS) -> dict[Mart, DataFrame]:
+        """Like `read_all`, after finishing any interrupted change, so each mart is a plain scan."""
+        for mart in marts:
+            self.table(mart).publish()
+        return self.read_all(marts)
+
     def require_built(self, marts: Sequence[Mart] = MARTS) -> None:
         """Fail unless the marts exist: part of a mart must not pass for a whole one."""
         missing = [mart.name for mart in marts if not self.table(mart).exists()]

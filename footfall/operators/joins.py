@@ -47,17 +47,17 @@ def join_salted(
     split by `spread_by` in proportion to its size, with a copy of its lookup rows for every part.
     The sample decides where rows meet, never which. `rows` is read twice.
     """
-    key, parts = F.xxhash64(*keys).alias("_key"), F.col("count") / SAMPLED_SHARE / ROWS_PER_PART
+    key = F.xxhash64(*keys).alias("_key")
+    parts = F.ceil(F.col("count") / SAMPLED_SHARE / ROWS_PER_PART)
     counts = rows.sample(SAMPLED_SHARE, seed=0).groupBy(key).count().where(parts > 1)
     largest = counts.orderBy(F.desc("count")).limit(SALTS)
-    split = largest.select("_key", F.least(F.ceil(parts), F.lit(SALTS)).alias("_parts")).toArrow()
-    if not len(split):
+    large = materialize(largest.select("_key", F.least(parts, F.lit(SALTS)).alias("_parts")))
+    if large.isEmpty():
         return rows.join(lookup, list(keys), how)
-    large = F.broadcast(rows.sparkSession.createDataFrame(split))
     salts = F.coalesce("_parts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.select("*", key).join(large, "_key", "left")
+        sized = side.select("*", key).join(F.broadcast(large), "_key", "left")
         return sized.withColumn("_salt", salt).drop("_key", "_parts")
 
     left = salted(rows, F.pmod(F.xxhash64(spread_by), salts))

@@ -43,7 +43,7 @@ REPORTS = (
 def refresh_reports(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """Publish the reports of the marts stored in `target`, and return them as stored."""
     needed = list({report.mart for report in REPORTS})
-    return publish_reports(MartStore(spark, target).read_all(needed), target)
+    return publish_reports(MartStore(spark, target).read_published(needed), target)
 
 
 def publish_reports(

@@ -14,6 +14,7 @@ from footfall.sources.files import Files
 from footfall.sources.parquet import (
     arranged_for_writing,
     empty_frame,
+    estimated_bytes,
     overwrite,
     partition_folder,
     partition_values,
@@ -41,7 +42,7 @@ def read_export(spark: SparkSession, *paths: str) -> DataFrame:
     `dated_between` skip the folder's files unopened. For other rows it is empty.
     """
     events = reader(spark, EXPORT).parquet(*paths)
-    if not events.inputFiles():
+    if not estimated_bytes(events):
         # Spark looks into plain subfolders only on request, and then ignores partition folders.
         events = reader(spark, EXPORT).option("recursiveFileLookup", True).parquet(*paths)
     shard = F.regexp_extract("_metadata.file_path", _SHARD_OF_FILE, 1)

@@ -27,7 +27,7 @@ def arranged_for_writing(rows: DataFrame, *columns: str, few_rows: bool = False)
     Rebalancing splits a big partition over many tasks, but would leave all folders of a small table
     to one task. Such a table, known by `few_rows` or by Spark's estimate, is dealt out instead.
     """
-    if few_rows or _estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+    if few_rows or estimated_bytes(rows) <= SMALL_WRITE_BYTES:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         return rows.repartition(min(cores, SMALL_WRITE_TASKS), *columns)
     return rows.hint("rebalance", *columns)
@@ -86,6 +86,6 @@ def reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     return spark.read.schema(schema)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -29,7 +29,7 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for a result that several steps read.
 
-    The shuffle files behind them are released at once, not whenever the driver collects garbage.
+    The shuffle files behind them are released at once, not at the next garbage collection.
     """
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()

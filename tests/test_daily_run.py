@@ -26,7 +26,7 @@ from footfall.plans.daily_run import UnfinishedRefreshError, run_daily
 from footfall.plans.erasure import erase
 from footfall.plans.quality import check_tables
 from footfall.plans.run_log import RunLog, RunStatus
-from footfall.reports.dashboard import REPORTS
+from footfall.reports.dashboard import REPORTS, refresh_reports
 from footfall.reports.figures import purchase_funnel
 from footfall.sources.export import ShardFolder, read_export
 from footfall.sources.tables import MissingTableError
@@ -177,6 +177,7 @@ def test_a_full_refresh_stopped_in_any_mart_loses_no_date(spark, marts, next_exp
         if mart is not MARTS[-1]:
             with pytest.raises(UnfinishedRefreshError, match="daily_metrics"):
                 run_daily(spark, next_export, marts.root, AS_OF)
+    assert_rows(refresh_reports(spark, marts.root)["total_revenue"], [[42.0]])
     assert run_daily(spark, next_export, marts.root, AS_OF, True).attempts == 6
     assert marts.read(SESSIONS).count() == 6
 
