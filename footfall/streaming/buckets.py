@@ -12,6 +12,9 @@ from footfall.sources.tables import DatedTable
 
 BUCKET = "bucket"
 
+# Enough to tell the hours of a day apart.
+_HOUR_BITS = 5
+
 
 @dataclass(frozen=True)
 class BucketedTable(DatedTable):
@@ -42,10 +45,15 @@ class BucketedTable(DatedTable):
 
 @dataclass(frozen=True)
 class Bucketing:
-    """Which cell each row belongs to."""
+    """Which cell each row belongs to.
+
+    A date is split first by `hour`, SQL that tells from a key when its events mostly come, and only
+    then by a hash of the key. So the many keys that are active at one time share few buckets.
+    """
 
     date_column: str
     key: Sequence[str]
+    hour: str = "NULL"
 
     def assign(self, rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
         """Add or replace each row's bucket, given its date's number of buckets."""
@@ -74,4 +82,6 @@ class Bucketing:
 
     @property
     def _hash(self) -> Column:
-        return F.xxhash64(*self.key)
+        hashed = F.xxhash64(*self.key)
+        hour = F.pmod(F.coalesce(F.expr(self.hour), hashed), F.lit(2**_HOUR_BITS))
+        return F.shiftleft(hashed, _HOUR_BITS).bitwiseOR(hour)

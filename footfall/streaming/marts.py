@@ -22,6 +22,9 @@ from footfall.marts.staging import with_dates
 from footfall.streaming.buckets import BUCKET
 from footfall.streaming.runner import LiveTable
 
+# A session's id is the second in which it began.
+_SESSION_HOUR = "ga_session_id div 3600"
+
 _ORDER_COLUMNS = ("transaction_id", "revenue_usd", "total_item_quantity")
 
 
@@ -88,6 +91,7 @@ LIVE_SESSIONS = LiveTable(
     ),
     date_column="event_date",
     key=VISIT_KEY,
+    hour=_SESSION_HOUR,
     reduce=session_parts,
     merge=merge_parts,
     finish=_sessions,
@@ -99,6 +103,7 @@ LIVE_DAILY_METRICS = LiveTable(
     columns=(*SESSION_KEY, "event_name", *_ORDER_COLUMNS),
     date_column="event_date",
     key=(*VISIT_KEY, "transaction_id"),
+    hour=_SESSION_HOUR,
     reduce=_daily_facts,
     merge=_merged_facts,
     finish=_daily_subtotals,

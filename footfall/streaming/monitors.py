@@ -1,6 +1,6 @@
 """Live tables for watching the shop by event time. Each is partitioned by `utc_date`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import (
@@ -50,18 +50,20 @@ def _hourly_revenue(figures: DataFrame, *more_keys: str) -> DataFrame:
 
 
 def _visitor_steps(staged: DataFrame) -> DataFrame:
-    """Counts per visitor and five-minute step, filed under each day with a window holding it."""
+    """Counts per visitor and five-minute step, filed under each hour with a window holding it."""
     step = time_slot("event_timestamp", ACTIVITY_STEP).alias("step")
     counts = staged.groupBy("user_pseudo_id", step).agg(
         F.count("*").alias("events"),
         F.count_if(is_named("page_view")).alias("page_views"),
         F.count_if(is_named("purchase")).alias("purchases"),
     )
-    days = [
-        utc_date(slot_start(F.col("step") - back, ACTIVITY_STEP))
-        for back in (0, _STEPS_PER_WINDOW - 1)
-    ]
-    return counts.withColumn(DAY_COLUMN, F.explode(F.array_distinct(F.array(*days))))
+    hours = (_hour_of_step(F.col("step") - back) for back in (0, _STEPS_PER_WINDOW - 1))
+    filed = counts.withColumn("hour", F.explode(F.array_distinct(F.array(*hours))))
+    return filed.withColumn(DAY_COLUMN, utc_date(slot_start(F.col("hour"), HOUR)))
+
+
+def _hour_of_step(step: Column) -> Column:
+    return time_slot(slot_start(step, ACTIVITY_STEP), HOUR)
 
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:
@@ -76,12 +78,12 @@ def _live_activity(steps: DataFrame) -> DataFrame:
     pause longer than its distance from the window's start. So rows are summed per step and pause
     before they are copied to their windows.
     """
-    in_order = Window.partitionBy(DAY_COLUMN, "user_pseudo_id").orderBy("step")
+    in_order = Window.partitionBy("hour", "user_pseudo_id").orderBy("step")
     pause = F.least(F.col("step") - F.lag("step").over(in_order), F.lit(_STEPS_PER_WINDOW))
     sums = [F.sum(name).alias(name) for name in _ACTIVITY_COUNTS]
     by_pause = (
         steps.withColumn("pause", pause)
-        .groupBy(DAY_COLUMN, BUCKET, "step", "pause")
+        .groupBy(DAY_COLUMN, BUCKET, "hour", "step", "pause")
         .agg(*sums, F.count("user_pseudo_id").alias("visitors"))
     )
     distance = F.col("distance")
@@ -89,7 +91,7 @@ def _live_activity(steps: DataFrame) -> DataFrame:
     return (
         by_pause.withColumn("distance", F.explode(F.lit(list(range(_STEPS_PER_WINDOW)))))
         .withColumn("window_start", slot_start(F.col("step") - distance, ACTIVITY_STEP))
-        .where(utc_date("window_start") == F.col(DAY_COLUMN))
+        .where(time_slot("window_start", HOUR) == F.col("hour"))
         .groupBy(DAY_COLUMN, BUCKET, "window_start")
         .agg(*sums, F.sum(newcomers).alias("active_visitors"))
     )
@@ -134,6 +136,7 @@ HOURLY_REVENUE = LiveTable(
     event_names=("purchase",),
     date_column=DAY_COLUMN,
     key=("event_timestamp", "transaction_id"),
+    hour="unix_seconds(event_timestamp) div 3600",
     reduce=_distinct_purchases,
     merge=lambda purchases: purchases.distinct(),
     finish=_hourly_subtotals,
@@ -144,9 +147,10 @@ LIVE_ACTIVITY = LiveTable(
     name="live_activity",
     columns=("event_name", "event_timestamp", "user_pseudo_id"),
     date_column=DAY_COLUMN,
-    key=("user_pseudo_id",),
+    key=("user_pseudo_id", "hour"),
+    hour="hour",
     reduce=_visitor_steps,
-    merge=lambda steps: _summed(steps, "user_pseudo_id", "step"),
+    merge=lambda steps: _summed(steps, "user_pseudo_id", "hour", "step"),
     finish=_live_activity,
     total=lambda windows: _summed(windows, "window_start"),
 )

@@ -36,6 +36,7 @@ class LiveTable:
     `reduce` turns staged events into partials per `date_column` and `key`, and `merge` combines
     those of several batches. `finish` turns the partials of whole buckets into the table's rows.
     If those sum over keys, it gives subtotals per bucket instead, and `total` adds up a date's.
+    `hour` is that of `Bucketing`.
 
     Spark cannot prune a scan for what happens inside a batch. So the table names the staged
     `columns` that it needs and, unless it needs all events, their `event_names`.
@@ -46,6 +47,7 @@ class LiveTable:
     event_names: tuple[str, ...] = ()
     date_column: str
     key: tuple[str, ...]
+    hour: str = "NULL"
     reduce: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
@@ -92,11 +94,12 @@ class LiveTable:
             cells = set(bucketing.cells(partials))
             merged = self.merge(state.read(cells).drop(BUCKET).unionByName(arrived))
             partials = materialize(bucketing.assign(merged, counts))
-        growth = bucketing.growth(partials, self.keys_per_bucket)
-        regrouped = set(state.cells(growth))
-        counts |= {day: counts[day] * factor for day, factor in growth.items()}
-        partials = partials.unionByName(state.read_or_empty(regrouped - cells))
-        partials = bucketing.assign(partials, counts)
+        regrouped = set()
+        while growth := bucketing.growth(partials, self.keys_per_bucket):
+            regrouped.update(state.cells(growth))
+            counts |= {day: counts[day] * factor for day, factor in growth.items()}
+            whole_dates = partials.unionByName(state.read_or_empty(regrouped - cells))
+            partials, cells = bucketing.assign(whole_dates, counts), cells | regrouped
 
         self._update(self._finished(partials, counts), regrouped, counts, target)
         if state.exists():
@@ -130,7 +133,7 @@ class LiveTable:
 
     @property
     def _bucketing(self) -> Bucketing:
-        return Bucketing(self.date_column, self.key)
+        return Bucketing(self.date_column, self.key, self.hour)
 
 
 def start_staging(export: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:

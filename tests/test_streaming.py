@@ -10,7 +10,7 @@ import pytest
 
 from footfall.sources.export import stream_export
 from footfall.streaming import queries
-from footfall.streaming.buckets import BucketedTable
+from footfall.streaming.buckets import BucketedTable, Bucketing
 from footfall.streaming.marts import LIVE_SESSIONS
 from footfall.streaming.monitors import DAY_COLUMN
 from footfall.streaming.tables import LIVE_TABLES
@@ -65,10 +65,11 @@ def test_a_running_stream_revises_only_the_dates_of_late_events(spark, tmp_path,
 @pytest.mark.parametrize("table", LIVE_TABLES, ids=lambda table: table.name)
 def test_a_late_event_touches_one_bucket_of_a_date_that_has_grown(spark, tmp_path, target, table):
     def visit(number):
-        fields = {"visitor": f"v{number}", "at": after(seconds=number)}
+        start = number * 216
+        fields = {"visitor": f"v{number}", "at": after(hours=-12, seconds=start), "session": start}
         return [event("begin_checkout", **fields), purchase(f"T{number}", **fields)]
 
-    table = replace(table, keys_per_bucket=40)
+    table = replace(table, keys_per_bucket=35)
     batches = [sum(map(visit, numbers), []) for numbers in (range(60), range(50, 400))]
     for number in (0, 1, 1):
         table.apply_batch(staged_of(spark, batches[number]), number, target)
@@ -86,6 +87,16 @@ def test_a_late_event_touches_one_bucket_of_a_date_that_has_grown(spark, tmp_pat
     assert_matches_sql(table.read(spark, target).drop(DAY_COLUMN), tmp_path, table.name)
 
 
+def test_the_sessions_of_one_hour_lie_in_few_of_a_dates_buckets(spark):
+    sessions = spark.range(86_400).selectExpr(
+        "DATE '2024-03-01' AS event_date", "string(id) AS user_pseudo_id", "id AS ga_session_id"
+    )
+    bucketing = Bucketing("event_date", LIVE_SESSIONS.key, LIVE_SESSIONS.hour)
+    placed = bucketing.assign(sessions, {"2024-03-01": 256})
+    assert len(bucketing.cells(placed)) == 24 * 8
+    assert len(bucketing.cells(placed.where("ga_session_id < 3600"))) == 8
+
+
 def test_a_batch_that_stops_before_its_state_is_stored_counts_once(spark, target, monkeypatch):
     table = replace(LIVE_SESSIONS, keys_per_bucket=2)
     batches = [[event(session=number) for number in range(count)] for count in (2, 9)]
