@@ -56,12 +56,3 @@ def look_up(
     side = prepare(table.select(F.col("key").alias(other), values.alias(found)))
     joined = rows.withColumn(own, key).join(side, F.col(own) == F.col(other), "left")
     return joined.drop(own, other), found
-
-
-def with_components(rows: DataFrame, id_column: str, roots: DataFrame) -> DataFrame:
-    """Add each id's `component_id`, from connected components, and whether it is the one `kept`."""
-    own = F.col(id_column)
-    component = F.coalesce("root", own)
-    return rows.join(roots, own == F.col("node"), "left").select(
-        *rows.columns, component.alias("component_id"), own.eqNullSafe(component).alias("kept")
-    )

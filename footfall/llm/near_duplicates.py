@@ -21,15 +21,9 @@ from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import ranges, row_numbers, row_sums, run_offsets
 from footfall.llm.batches import small_batches, text_slices, whole_groups
-from footfall.llm.columns import (
-    document_key,
-    look_up,
-    numbers_below,
-    text_or_empty,
-    with_components,
-)
+from footfall.llm.columns import document_key, look_up, numbers_below, text_or_empty
+from footfall.llm.links import roots_of, with_components
 from footfall.llm.minhash import MinHasher, Similarity
-from footfall.operators.components import connected_components
 from footfall.operators.joins import join_salted
 from footfall.operators.partitions import spread_out
 from footfall.sources.scratch import materialize
@@ -111,8 +105,7 @@ def _components(
     signatures = candidates.select("node", "key", "signature")
 
     def roots_after(tiles: DataFrame, known_links: DataFrame) -> DataFrame:
-        links = _link_tiles(tiles, signatures, texts, hasher).union(known_links)
-        return connected_components(links, *links.columns)
+        return roots_of(_link_tiles(tiles, signatures, texts, hasher).union(known_links))
 
     roots = roots_after(_tiles_within_blocks(members), copies)
     split = members.where(F.col("blocks") > 1)

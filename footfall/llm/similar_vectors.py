@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import offsets_of
-from footfall.llm.columns import numbers_below, once, with_components
-from footfall.operators.components import connected_components
+from footfall.llm.columns import numbers_below, once
+from footfall.llm.links import roots_of, united, with_components
 from footfall.operators.joins import join_salted
 from footfall.operators.partitions import spread_out
 from footfall.sources.scratch import materialize
@@ -62,7 +62,7 @@ def similar_vector_groups(
     rows = materialize(join_salted(rows, materialize(reach), ["key"], "left", spread_by="vec_id"))
     links = joined.select("node", "root").union(rows.select("vec_id", "node"))
     counted = rows.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return with_components(counted, "vec_id", connected_components(links, "node", "root"))
+    return with_components(counted, "vec_id", roots_of(links))
 
 
 class Pivots:
@@ -159,22 +159,12 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
         guest, partner = rows[close // len(hosts)], hosts[close % len(hosts)]
         np.add.at(reached, guest, copies[partner])
         np.add.at(reached, partner, copies[guest] * ~home[guest])
-        roots = _united(roots, guest, partner)
+        roots = united(roots, guest, partner)
     found = tile.select(["key", "node"]).append_column("root", tile["node"].take(roots))
     matched = (reached > 0) | (roots != np.arange(len(tile)))
     return found.append_column("copies", pa.array(reached)).filter(matched)
 
 
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each row's smallest relative, once these links are added to those that gave `roots`."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
-
-
 def _unit_vectors(embeddings: pa.ListArray, width: int) -> np.ndarray:
     vectors = embeddings.flatten().to_numpy().reshape(-1, width).astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
