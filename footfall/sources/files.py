@@ -37,10 +37,15 @@ class Files:
         system, path = self._resolve(location)
         return system.makeQualified(path).toString()
 
+    def size(self, location: str) -> int:
+        """The bytes in a file or below a folder."""
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength()
+
     def stamp(self, uris: Sequence[str]) -> tuple[int, int]:
         """For the files of one folder: when the first was written, and their total size."""
         system, path = self._resolve(unquote(uris[0]))
-        size = system.getContentSummary(path.getParent() if uris[1:] else path).getLength()
+        size = self.size(str(path.getParent() if uris[1:] else path))
         return system.getFileStatus(path).getModificationTime(), size
 
     def move(self, source: str, destination: str) -> None:

@@ -1,12 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so they outlive any executor."""
 
+import math
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Less than this much of a checkpoint isn't worth a task of its own.
+TASK_BYTES = 8 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the session names for checkpoints. Only a local session may go without one."""
@@ -34,4 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()
     rows.rdd.cleanShuffleDependencies()
-    return saved
+    return _in_fitting_tasks(saved)
+
+
+def _in_fitting_tasks(saved: DataFrame) -> DataFrame:
+    """Read a checkpoint's small files several to a task, as Spark does with those of a table."""
+    parts, spark = saved._jdf.logicalPlan().rdd(), saved.sparkSession
+    least = 2 * spark.sparkContext.defaultParallelism
+    if parts.getNumPartitions() <= least:
+        return saved
+    size = Files(spark).size(parts.getCheckpointFile().get())
+    return saved.coalesce(max(math.ceil(size / TASK_BYTES), least))

@@ -18,7 +18,7 @@ from footfall.reports import queries as reports
 from footfall.sources.export import stream_export
 from footfall.sources.inputs import input_path
 from footfall.sources.parquet import arranged_for_writing
-from footfall.sources.scratch import scratch_folder, shared_folder
+from footfall.sources.scratch import materialize, scratch_folder, shared_folder
 from footfall.streaming.monitors import HOURLY_REVENUE
 from tests.compare import assert_matches_sql, assert_same, plan_of, settings
 
@@ -128,6 +128,12 @@ def test_only_a_side_measured_to_be_small_is_broadcast(spark):
         assert "Broadcast" not in plan_of(rows.join(lookup_side(rows, 100), "id"))
 
 
+def test_many_small_checkpoint_files_are_read_by_few_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    saved = materialize(spark.range(100).repartition(4 * cores))
+    assert saved.rdd.getNumPartitions() == 2 * cores and saved.count() == 100
+
+
 def test_scratch_storage_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
