@@ -19,7 +19,6 @@ from footfall.llm.arrays import offsets_of, ranges, row_numbers
 from footfall.llm.batches import SHARING_BYTES, small_batches
 from footfall.llm.columns import text_or_empty
 from footfall.llm.token_ids import TokenEncoder
-from footfall.operators.partitions import spread_out
 
 DEFAULT_CAPACITY = 2048
 
@@ -74,8 +73,8 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = DEFAULT_CAPACITY
     the partitioning. The packer sees only lengths, and holds only the numbers of open sequences.
     """
     # Until a piece is placed, its sequence id is the first of its shard.
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
-    dealt = spread_out(pieces.withColumn("sequence_id", shard * 2**32), "sequence_id")
+    shard = F.pmod(F.hash("doc_id", "piece", "length"), F.lit(shards))
+    dealt = pieces.repartitionById(shards, shard).withColumn("sequence_id", shard * 2**32)
     in_order = dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
 
     @F.arrow_udf("sequence_id long, offset long")

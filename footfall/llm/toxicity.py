@@ -18,7 +18,6 @@ from footfall.llm.arrays import HashIndex, mixed, row_numbers
 from footfall.llm.batches import map_slices, release_memory, text_slices
 from footfall.llm.columns import text_or_empty, unused_name
 from footfall.llm.words import Words, folded_words
-from footfall.operators.partitions import spread_out
 from footfall.sources.scratch import materialize
 
 # A word's beginning is a feature too, so that its inflected forms share what is learned.
@@ -39,7 +38,11 @@ SparseRow = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Training:
-    """`max_examples` bounds the sample of labelled documents, half of it for each label."""
+    """How the classifier learns.
+
+    `max_examples` bounds the sample of labelled documents, half of it for each label, and
+    `max_weights` the model that is broadcast.
+    """
 
     max_examples: int = 32_768
     shard_bytes: int = 8 * 1024 * 1024
@@ -69,8 +72,9 @@ def train_toxicity(
     """
     examples = materialize(_examples(documents, labels, training.max_examples))
     size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    shard = F.pmod(F.xxhash64("text"), F.lit(math.ceil(size / training.shard_bytes)))
-    by_shard = spread_out(examples.withColumn("shard", shard), "shard").groupBy("shard")
+    count = math.ceil(size / training.shard_bytes)
+    dealt = examples.withColumn("shard", F.pmod(F.hash("text"), F.lit(count)))
+    by_shard = dealt.repartitionById(count, "shard").groupBy("shard")
 
     def fit(rows: pa.Table) -> pa.Table:
         weights = _fit(rows, training)
