@@ -22,9 +22,13 @@ from footfall.llm.token_ids import TokenEncoder
 
 DEFAULT_CAPACITY = 2048
 
-# Shards are packed independently, and each ends with about ten sequences' worth of gaps.
+# Shards are packed independently, and each ends with a few sequences' worth of gaps at most.
 PIECES_PER_SHARD = 16_384
 
+# Pieces come from long to short, but each counts as up to this much longer than it is. In strict
+# order, runs of equal lengths would leave equal gaps, which the rule avoids at the cost of room.
+_STRETCH_PERCENT = 30
+
 # Only used to guess the number of pieces, before any text is encoded.
 _BYTES_PER_TOKEN = 4
 
@@ -68,14 +72,15 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, shards: int, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, keeping whatever else it carries.
 
-    Pieces are dealt to shards by a hash, which also mixes the corpus, and stream through the
-    packer from long to short. Ties go by `doc_id` and `piece`, so the result doesn't depend on
-    the partitioning. The packer sees only lengths, and holds only the numbers of open sequences.
+    Pieces are dealt to shards by a hash, which also mixes the corpus, and stream through the packer
+    roughly from long to short. Ties go by `doc_id` and `piece`, so the result doesn't depend on the
+    partitioning. The packer sees only lengths, and holds only the numbers of open sequences.
     """
     # Until a piece is placed, its sequence id is the first of its shard.
     shard = F.pmod(F.hash("doc_id", "piece", "length"), F.lit(shards))
     dealt = pieces.repartitionById(shards, shard).withColumn("sequence_id", shard * 2**32)
-    in_order = dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
+    stretched = F.col("length") * (100 + F.pmod(F.xxhash64("doc_id"), F.lit(_STRETCH_PERCENT)))
+    in_order = dealt.sortWithinPartitions("sequence_id", -stretched, "doc_id", "piece")
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

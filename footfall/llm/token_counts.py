@@ -27,7 +27,7 @@ def with_token_counts(documents: DataFrame, model_file: str) -> DataFrame:
 
     No begin or end token is counted, and a null or empty text has 0 tokens. Rows are counted one
     by one without a shuffle, so ids may repeat or be null. Other columns stay as they are, except
-    that an existing `n_tokens` is replaced. Only the driver needs to see `model_file`.
+    that an existing `n_tokens` is replaced. Executors need no access to `model_file`.
     """
     counter = PieceCounter(Path(model_file).read_bytes())
 
