@@ -29,7 +29,7 @@ from footfall.operators.partitions import spread_out
 from footfall.sources.scratch import materialize
 
 # About this many documents of a bucket form a block.
-BLOCK_DOCUMENTS = 256
+BLOCK_DOCUMENTS = 128
 
 # A document counts towards a block's size once for every so many shingles.
 _SHINGLES_PER_LOAD = 8192
@@ -144,7 +144,7 @@ def _tiles_for_strays(members: DataFrame, block: int) -> DataFrame:
     groups = members.groupBy("bucket", "group").agg(F.sum("load").alias("load"))
     buckets = groups.groupBy("bucket").agg(
         F.max_by("group", "load").alias("largest"),
-        F.ceil((F.sum("load") - F.max("load")) / block).alias("stray_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / (2 * block)).alias("stray_blocks"),
     )
     mixed = materialize(buckets.where(F.col("stray_blocks") > 0))
     members = join_salted(members, mixed, ["bucket"], "inner", spread_by="node")
@@ -174,11 +174,11 @@ def _link_tiles(
     """Confirmed links between groups, just enough of them to connect what the tiles find alike."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in whole_groups(batches, "tile", 8 * BLOCK_DOCUMENTS):
+        for tiles in whole_groups(batches, "tile", 16 * BLOCK_DOCUMENTS):
             yield tiles.take(np.unique(_plausible_pairs(tiles, hasher)))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in whole_groups(batches, "tile", BLOCK_DOCUMENTS):
+        for tiles in whole_groups(batches, "tile", 2 * BLOCK_DOCUMENTS):
             yield _confirmed_links(tiles, hasher)
 
     signed = _by_tile(seats.join(signatures, "node").drop("node"))
