@@ -21,13 +21,16 @@ from footfall.llm.batches import small_batches, text_slices, whole_groups
 from footfall.llm.columns import document_key, look_up, text_or_empty
 from footfall.llm.fm_index import SEPARATOR, FmIndex
 from footfall.llm.words import PhraseHashes, Words, numbered, split_words, strings_from
-from footfall.operators.joins import with_group_values
+from footfall.operators.joins import join_salted, join_uneven, with_group_values
 from footfall.operators.partitions import spread_out
 from footfall.sources.scratch import materialize
 
 # About this many passages are indexed together.
 SHARD_PASSAGES = 8192
 
+# An anchor is crowded if a shard could hold fewer than this many of its size.
+_ANCHORS_PER_SHARD = 32
+
 # A window's anchor is placed by the least of its phrases of this many words.
 _RANKED_WORDS = 4
 
@@ -51,12 +54,13 @@ def remove_repeats(
     texts = documents.select(document_key().alias("key"), text_or_empty())
     passages = materialize(_marks(texts, window)).select("key", F.inline("passages"))
     uses = passages.groupBy("anchor").count().where(F.col("count") > 1)
-    anchors = uses.select("anchor", (F.col("count") > shard_passages).alias("crowded"))
-    candidates = materialize(passages.join(materialize(anchors), "anchor"))
+    anchors = materialize(uses.select("anchor"))
+    candidates = materialize(join_salted(passages, anchors, ["anchor"], "inner", spread_by="key"))
 
-    repeats = _repeats(_distinct_with_text(candidates, texts), window, shard_passages)
+    distinct = _distinct(candidates, shard_passages // _ANCHORS_PER_SHARD)
+    repeats = materialize(_repeats(_with_text(distinct, texts), window, shard_passages))
     span = F.struct(*((F.col("first_word") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    per_text = candidates.join(materialize(repeats), _PASSAGE).groupBy("key")
+    per_text = join_salted(candidates, repeats, _PASSAGE, "inner", spread_by="key").groupBy("key")
     spans = per_text.agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
     joined, found = look_up(documents, document_key(), spans)
@@ -124,11 +128,19 @@ def _marks(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(mark, StructType([texts.schema["key"], *StructType.fromDDL(added)]))
 
 
-def _distinct_with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+def _distinct(candidates: DataFrame, most_per_anchor: int) -> DataFrame:
     """One copy of each passage, so that a passage in millions of documents is indexed once."""
-    distinct = candidates.groupBy(*_PASSAGE, "length", "crowded").agg(
-        F.min(F.struct("key", "first_word")).alias("place"), (F.count("*") > 1).alias("copied")
+    distinct = materialize(
+        candidates.groupBy(*_PASSAGE, "length").agg(
+            F.min(F.struct("key", "first_word")).alias("place"), (F.count("*") > 1).alias("copied")
+        )
     )
+    crowds = distinct.groupBy("anchor").count().where(F.col("count") > most_per_anchor)
+    counted = join_uneven(distinct, crowds, ["anchor"], "left", spread_by="content")
+    return counted.withColumn("crowded", F.col("count").isNotNull())
+
+
+def _with_text(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = F.struct(*_PASSAGE, "crowded", "copied", "place.first_word", "length")
     per_text = distinct.groupBy("place.key").agg(F.collect_list(wanted).alias("wanted"))
 
@@ -150,8 +162,8 @@ def _distinct_with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 def _repeats(passages: DataFrame, window: int, shard_passages: int) -> DataFrame:
     """The repeated intervals of each distinct passage.
 
-    The passages of an anchor that would overfill a shard are scattered over all shards. What they
-    share across shards is found by counting the hashes of their windows.
+    The passages of a crowded anchor are scattered over all shards. What they share across shards is
+    found by counting the hashes of their windows.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
