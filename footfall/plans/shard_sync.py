@@ -12,7 +12,7 @@ from footfall.plans.backfill import rebuild_dates
 from footfall.sources.export import ShardFolder, dated_between, read_export
 from footfall.sources.files import Files
 from footfall.sources.schema import RAW_EVENT
-from footfall.sources.scratch import materialize, shared_folder
+from footfall.sources.scratch import materialize, temporary_folder
 from footfall.threads import map_concurrently
 
 
@@ -28,8 +28,8 @@ def sync_shards(
     marts, stored, files = MartStore(spark, target), ShardFolder(spark, shards), Files(spark)
     marts.require_built()
     note = f"{target}/sync.json"
-    with files.work_folder(shared_folder(spark)) as name:
-        delivered = ShardFolder(spark, f"{shared_folder(spark)}/{name}")
+    with temporary_folder(spark) as folder:
+        delivered = ShardFolder(spark, folder)
         delivered.add(dated_between(read_export(spark, delivery), first))
         dates = delivered.dates()
         changes = materialize(_changes(stored.read(dates), delivered.read(dates)))

@@ -2,6 +2,8 @@
 
 import math
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/footfall-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, which is removed again once the work in it has succeeded."""
+    with Files(spark).work_folder(shared_folder(spark)) as name:
+        yield f"{shared_folder(spark)}/{name}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for a result that several steps read.
 
