@@ -23,7 +23,8 @@ from footfall.llm.fm_index import SEPARATOR, FmIndex
 from footfall.llm.words import PhraseHashes, Words, numbered, split_words, strings_from
 from footfall.operators.joins import join_salted, join_uneven, with_group_values
 from footfall.operators.partitions import spread_out
-from footfall.sources.scratch import materialize
+from footfall.sources.parquet import store
+from footfall.sources.scratch import materialize, temporary_folder
 
 # About this many passages are indexed together.
 SHARD_PASSAGES = 8192
@@ -52,16 +53,12 @@ def remove_repeats(
     if window < 1:
         raise ValueError("A window has at least one word")
     texts = documents.select(document_key().alias("key"), text_or_empty())
-    passages = materialize(_marks(texts, window)).select("key", F.inline("passages"))
-    uses = passages.groupBy("anchor").count().where(F.col("count") > 1)
-    anchors = materialize(uses.select("anchor"))
-    candidates = materialize(join_salted(passages, anchors, ["anchor"], "inner", spread_by="key"))
-
+    candidates = _candidates(texts, window)
     distinct = _distinct(candidates, shard_passages // _ANCHORS_PER_SHARD)
     repeats = materialize(_repeats(_with_text(distinct, texts), window, shard_passages))
     span = F.struct(*((F.col("first_word") + F.col(edge)).alias(edge) for edge in ("start", "end")))
     per_text = join_salted(candidates, repeats, _PASSAGE, "inner", spread_by="key").groupBy("key")
-    spans = per_text.agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    spans = materialize(per_text.agg(F.sort_array(F.collect_set(span)).alias("spans")))
 
     joined, found = look_up(documents, document_key(), spans)
     cleaned = F.arrow_udf(_cleaned, _CLEANED)(text_or_empty(), F.col(found)["spans"])
@@ -118,6 +115,16 @@ def repeated_intervals(passages: Words, copied: np.ndarray, window: int) -> np.n
     return found[:, longest]
 
 
+def _candidates(texts: DataFrame, window: int) -> DataFrame:
+    """Every occurrence of a passage whose anchor occurs more than once."""
+    with temporary_folder(texts.sparkSession) as folder:
+        marks = store(_marks(texts, window), f"{folder}/marks")
+        passages = marks.select("key", F.inline("passages"))
+        uses = marks.select(F.explode("passages.anchor").alias("anchor")).groupBy("anchor").count()
+        anchors = materialize(uses.where(F.col("count") > 1).select("anchor"))
+        return materialize(join_salted(passages, anchors, ["anchor"], "inner", spread_by="key"))
+
+
 def _marks(texts: DataFrame, window: int) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
