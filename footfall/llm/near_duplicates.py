@@ -74,7 +74,7 @@ def _groups(documents: DataFrame, hasher: MinHasher, block: int) -> DataFrame:
     originals = sets.where(F.col("copies") > 1).select(identity, "node")
     rows = comparable.select(identity, "doc_id")
     copies = join_salted(rows, originals, ["identity"], "inner", spread_by="doc_id")
-    roots = _components(sets, copies.drop("identity"), texts, hasher, block)
+    roots = _components(sets, materialize(copies.drop("identity")), texts, hasher, block)
     return with_components(sketches.select("key", "doc_id", "n_shingles"), "doc_id", roots)
 
 
