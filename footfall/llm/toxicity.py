@@ -20,8 +20,9 @@ from footfall.llm.columns import text_or_empty, unused_name
 from footfall.llm.words import Words, folded_words
 from footfall.sources.scratch import materialize
 
-# A word's beginning is a feature too, so that its inflected forms share what is learned.
-STEM_BYTES = 4
+# A word's beginnings of these lengths are features too, so that its inflected forms share what is
+# learned. The labels decide at which length a stem stops being shared with harmless words.
+STEM_BYTES = (4, 5, 6, 7)
 
 # Two words form a skip-gram if at most this many stand between them.
 MAX_SKIPPED = 2
@@ -218,8 +219,10 @@ def _feature_values(texts: pa.Array, known: HashIndex) -> tuple[np.ndarray, np.n
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every word, stem, bigram and skip-gram."""
     owners, hashes = row_numbers(words.counts), words.hashes()
-    long = words.ends - words.starts > STEM_BYTES
-    kinds = [(owners, hashes), (owners[long], mixed(words.hashes(STEM_BYTES)[long] + 1))]
+    kinds = [(owners, hashes)]
+    for size in STEM_BYTES:
+        longer = words.ends - words.starts > size
+        kinds.append((owners[longer], mixed(words.hashes(size)[longer] + 1)))
     for step in range(1, MAX_SKIPPED + 2):
         together = owners[:-step] == owners[step:]
         pairs = 3 * hashes[:-step] + hashes[step:] + min(step, 2)

@@ -44,7 +44,7 @@ def test_held_out_documents_are_judged_well(spark, large_data):
         for label in (0, 1)
     )
     assert (toxic[:, None] > clean).mean() > 0.97
-    assert (toxic >= 0.7).mean() > 0.85 and (clean >= 0.7).mean() < 0.01
+    assert (toxic >= 0.7).mean() > 0.92 and (clean >= 0.7).mean() < 0.01
 
 
 def test_held_out_labels_have_no_influence(spark, sample_data, tmp_path):
@@ -63,6 +63,18 @@ def test_skip_grams_are_learned_with_few_weights(spark, model):
     assert len(model.weights) < 100
 
 
+def test_a_long_stem_is_learned_although_harmless_words_begin_alike(spark):
+    def inflected(number):
+        """Forms of the invented insult "grokbl", or of the harmless "grokna"."""
+        stem = "grokna" if number % 4 else "grokbl"
+        return number, f"{corpus.prose(30, number)} {stem}{corpus.prose(1, -number)}"
+
+    known = labels(spark, [(number, int(number % 4 == 0)) for number in range(400)])
+    model = train_toxicity(corpus.documents(spark, map(inflected, range(400))), known)
+    kept = drop_toxic(corpus.documents(spark, map(inflected, range(400, 500))), model, 0.7)
+    assert_rows(kept.select("doc_id"), [(number,) for number in range(400, 500) if number % 4])
+
+
 def test_odd_rows_get_a_score(spark, model):
     rows = [*enumerate([*corpus.ODD_TEXTS, corpus.prose(200_000, 1)]), (None, "one"), (4, "one")]
     table = corpus.with_clashing_columns(corpus.documents(spark, rows), "score")
