@@ -27,12 +27,19 @@ HONORIFICS = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señor
 # Endings by which Slavic and Greek surnames show their bearer's gender.
 GENDERED_ENDINGS = "ski ska ová ов ова ев ева ин ина ский ская ος ου ης η".split()
 
+# European countries, as they open an international bank account number.
+IBAN_COUNTRIES = (
+    "AD AL AT BA BE BG CH CY CZ DE DK EE ES FI FR GB GR HR HU IE IS IT LI LT LU LV MC MD ME MK MT"
+    " NL NO PL PT RO RS SE SI SK SM TR UA"
+).split()
+
 # The characters that identify: cased letters and digits. All others are layout.
 SYMBOL = r"[\p{LC}0-9]"
 LAYOUT = r"[^\p{LC}0-9]"
 
 _START, _END = rf"(?<!{SYMBOL})", rf"(?!{SYMBOL})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"(?::\p{XDigit}{1,4})"
 _LABEL = r"[\p{LC}0-9-]{1,63}"
 _NAME_WORD = r"(?:Ma?c|O')?\p{Lu}\p{Ll}{1,30}"
 _GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
@@ -59,6 +66,22 @@ IDENTIFIERS = (
         tail=r"\.\p{LC}{2,24}",
     ),
     Form("ip_address", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", context=r"(?=\d)(?<!\d\.)"),
+    Form(
+        "ipv6_address",
+        rf"\p{{XDigit}}{{4}}(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}})",
+        context=r"(?=[23fF])",
+    ),
+    Form(
+        "mac_address",
+        rf"(?![\d-]{{17}}){_HEX_PAIR}(?:[:-]{_HEX_PAIR}){{5}}(?![:-]\p{{XDigit}})",
+        context=rf"(?={_HEX_PAIR}[:-])(?<!\b{_HEX_PAIR}[:-])",
+    ),
+    Form(
+        "iban",
+        rf"(?:{'|'.join(IBAN_COUNTRIES)})\d\d ?[A-Z\d]{{4}}"
+        r"(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}(?: ?\d{1,3})?",
+        context=r"(?=[A-Z]{2}\d\d(?: ?[A-Z\d]){11})",
+    ),
     Form("card", r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"),
     Form("national_id", r"\d{3}-\d{2}-\d{4}"),
     Form("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", lead=r"(?:\+\d{1,3}[ .-])?"),
@@ -116,6 +139,6 @@ def identity(kind: Column, body: Column) -> Column:
     """What all spellings of one entity share: no case, and no layout unless that tells apart."""
     return (
         F.when(kind.isin("secret", "ip_address", "given_name"), body)
-        .when(kind == "email", F.lower(body))
+        .when(kind.isin("email", "ipv6_address"), F.lower(body))
         .otherwise(F.lower(F.regexp_replace(body, LAYOUT, "")))
     )

@@ -30,7 +30,7 @@ MAX_ATTEMPTS = 64
 
 
 def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
-    """Replace names, e-mail and IP addresses, phone, card and id numbers and secrets in `text`.
+    """Replace names, mail and network addresses, phone, bank and id numbers and secrets in `text`.
 
     Throughout the corpus, all spellings of an entity get one surrogate, different entities get
     different ones, and none is an entity that the corpus really holds; only given names, of which
@@ -125,6 +125,7 @@ def _draw(attempt: int) -> Column:
     return (
         F.when(kind == "ip_address", _redrawn_address(keep_widths=not growth))
         .when(kind == "card", _with_check_digit(card))
+        .when(kind == "iban", _valid_iban(F.left(identity, F.lit(2)), F.substr(redrawn, F.lit(5))))
         .otherwise(redrawn)
     )
 
@@ -135,6 +136,7 @@ def _redrawn_character(character: Column, place: Column) -> Column:
     choices = (
         F.when(character.rlike(entities.LAYOUT), character)
         .when(character.between("0", "9"), string.digits)
+        .when(F.col("kind").isin("ipv6_address", "mac_address"), "abcdef")
         .when(secret & F.col("identity").rlike(r"^\p{XDigit}+$"), "abcdef")
         .when(secret, string.ascii_lowercase)
     )
@@ -167,6 +169,18 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _valid_iban(country: Column, account: Column) -> Column:
+    """Join them with the check digits that leave a remainder of 1 modulo 97."""
+
+    def appended(remainder: Column, character: Column) -> Column:
+        digits = F.concat(remainder.cast("string"), F.conv(character, 36, 10))
+        return digits.cast("int") % 97
+
+    characters = F.split(F.concat(account, country, F.lit("00")), "")
+    check = 98 - F.aggregate(characters, F.lit(0), appended)
+    return F.format_string("%s%02d%s", country, check, account)
+
+
 def _random(place: Column, bound: Column) -> Column:
     return F.pmod(F.xxhash64("seed", place), bound).cast("int")
 
