@@ -2,11 +2,14 @@
 
 The rule is from Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing" (2006). It keeps
 open sequences with as many different gaps as it can, so that most pieces find one to fill exactly.
+The rule alone decides where a piece goes. Which piece comes next is chosen to help it close gaps.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -25,9 +28,8 @@ DEFAULT_CAPACITY = 2048
 # Shards are packed independently, and each ends with a few sequences' worth of gaps at most.
 PIECES_PER_SHARD = 16_384
 
-# Pieces come from long to short, but each counts as up to this much longer than it is. In strict
-# order, runs of equal lengths would leave equal gaps, which the rule avoids at the cost of room.
-_STRETCH_PERCENT = 30
+# The packer chooses among this many pieces at a time, which is all of any ordinary shard.
+_PIECES_AT_ONCE = 4 * PIECES_PER_SHARD
 
 # Only used to guess the number of pieces, before any text is encoded.
 _BYTES_PER_TOKEN = 4
@@ -72,28 +74,25 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, shards: int, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, keeping whatever else it carries.
 
-    Pieces are dealt to shards by a hash, which also mixes the corpus, and stream through the packer
-    roughly from long to short. Ties go by `doc_id` and `piece`, so the result doesn't depend on the
-    partitioning. The packer sees only lengths, and holds only the numbers of open sequences.
+    Pieces are dealt to shards by a hash, which also mixes the corpus. Ties go by `doc_id` and
+    `piece`, so the result doesn't depend on the partitioning. The packer sees only lengths, a
+    bounded number at a time, while the pieces themselves wait in Spark's spillable buffers.
     """
     # Until a piece is placed, its sequence id is the first of its shard.
     shard = F.pmod(F.hash("doc_id", "piece", "length"), F.lit(shards))
     dealt = pieces.repartitionById(shards, shard).withColumn("sequence_id", shard * 2**32)
-    stretched = F.col("length") * (100 + F.pmod(F.xxhash64("doc_id"), F.lit(_STRETCH_PERCENT)))
-    in_order = dealt.sortWithinPartitions("sequence_id", -stretched, "doc_id", "piece")
+    in_order = dealt.sortWithinPartitions("sequence_id", "doc_id", "piece", "length")
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        packer = None
-        for first_ids, lengths in batches:
-            places = np.empty((2, len(lengths)), np.int64)
-            for row, (first_id, length) in enumerate(zip(first_ids.tolist(), lengths.tolist())):
-                if packer is None or packer.first_id != first_id:
-                    packer = SumOfSquaresPacker(capacity, first_id)
-                places[:, row] = packer.place(length)
-            yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
-
-    # A place depends on the rows before it, so the optimizer must not filter or reorder them.
+        rows = (row for ids, lengths in batches for row in zip(ids.tolist(), lengths.tolist()))
+        for first_id, own in groupby(rows, itemgetter(0)):
+            packer = SumOfSquaresPacker(capacity, first_id)
+            while lengths := [length for _, length in islice(own, _PIECES_AT_ONCE)]:
+                places = packer.place_all(lengths)
+                yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
+
+    # A place depends on the shard's other rows, so the optimizer must not filter or reorder them.
     placed = in_order.withColumn("offset", place.asNondeterministic()("sequence_id", "length"))
     return placed.withColumns({name: F.col("offset")[name] for name in ("sequence_id", "offset")})
 
@@ -102,7 +101,7 @@ class SumOfSquaresPacker:
     """Places pieces one by one, keeping the squared counts of open sequences per gap small."""
 
     def __init__(self, capacity: int, first_id: int = 0) -> None:
-        self.first_id = self._next_id = first_id
+        self._next_id = first_id
         self._capacity = capacity
         self._open: dict[int, list[int]] = defaultdict(list)
         # How the sum changes if a sequence gives up, or takes on, each gap. New sequences, whose
@@ -110,6 +109,27 @@ class SumOfSquaresPacker:
         self._leaving = np.append(np.full(capacity, np.inf), 0)
         self._arriving = np.append(0, np.ones(capacity))
 
+    def place_all(self, lengths: Sequence[int]) -> np.ndarray:
+        """A row with each piece's sequence and one with its offset.
+
+        Pieces are placed from long to short, except that one or two which would just fill the gap
+        left by the last go ahead of their turn.
+        """
+        waiting = defaultdict(list)
+        for piece, length in enumerate(lengths):
+            waiting[length].append(piece)
+        counts = np.bincount(lengths, minlength=self._capacity + 1)
+        places = np.empty((2, len(lengths)), np.int64)
+        filler = None
+        for longest in sorted(waiting, reverse=True):
+            while filler or counts[longest]:
+                length = filler or longest
+                sequence, offset = self.place(length)
+                places[:, waiting[length].pop()] = sequence, offset
+                counts[length] -= 1
+                filler = _filler(self._capacity - offset - length, counts)
+        return places
+
     def place(self, length: int) -> tuple[int, int]:
         """The piece's sequence and its offset there. Of equally good gaps, the tightest wins."""
         if not 0 < length <= self._capacity:
@@ -132,6 +152,15 @@ class SumOfSquaresPacker:
         self._arriving[gap] = 1 + 2 * count
 
 
+def _filler(gap: int, counts: np.ndarray) -> int | None:
+    """A length that fills the gap, or else the longer of the most plentiful pair that does."""
+    if counts[gap]:
+        return gap
+    partners = counts[gap::-1] - (2 * np.arange(gap + 1) == gap)
+    pairs = counts[: gap + 1] * partners
+    return gap - int(pairs.argmax()) if pairs.any() else None
+
+
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     offsets = encoded.offsets.to_numpy().astype(np.int64)
     ids = np.insert(encoded.values.to_numpy().astype("<u4"), offsets[1:], end_id)

@@ -92,6 +92,19 @@ def test_each_placement_leaves_the_least_sum_of_squares():
         packer.place(21)
 
 
+@pytest.mark.parametrize(("shortest", "longest", "waste"), [(1, 1500, 0.002), (300, 900, 0.02)])
+def test_the_order_of_pieces_brings_the_rule_close_to_the_lower_bound(shortest, longest, waste):
+    lengths = np.random.default_rng(1).integers(shortest, longest, 2000).tolist()
+    places = zip(*SumOfSquaresPacker(2048).place_all(lengths), lengths)
+    pieces = [dict(zip(("sequence_id", "offset", "length"), place)) for place in places]
+    assert len(filled_sequences(pieces, 2048)) <= sum(lengths) / 2048 * (1 + waste) + 1
+
+
+def test_a_row_repeated_beyond_any_shard_s_size_is_packed_without_gaps(spark):
+    copies = spark.range(70_002).selectExpr("1L AS doc_id", "0 AS piece", "3L AS length")
+    assert set(filled_sequences(records(pack_pieces(copies, shards=5, capacity=9)), 9)) == {9}
+
+
 def test_shards_pack_alike_however_rows_are_partitioned(spark):
     chance = random.Random(5)
     rows = [(number, 0, chance.randint(1, 50)) for number in range(3000)]
