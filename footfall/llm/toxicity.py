@@ -7,14 +7,14 @@ few thousand of millions of features, so scoring is one pass over the corpus wit
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import HashIndex, mixed, row_numbers
+from footfall.llm.arrays import HashIndex, mixed, row_numbers, run_offsets
 from footfall.llm.batches import map_slices, release_memory, text_slices
 from footfall.llm.columns import text_or_empty, unused_name
 from footfall.llm.words import Words, folded_words
@@ -180,15 +180,19 @@ def _fit(examples: pa.Table, training: Training) -> pa.Table:
 
 
 def _repeated_features(texts: pa.Array) -> np.ndarray:
-    hashes = np.concatenate([_features(folded_words(texts[s]))[1] for s in text_slices(texts)])
+    """The sorted hashes that occur more than once. A slice passes on at most two of each."""
+    parts = (np.sort(_features(folded_words(texts[rows]))[1]) for rows in text_slices(texts))
+    hashes = np.concatenate([np.append(own[:2], own[2:][own[2:] != own[:-2]]) for own in parts])
     hashes.sort()
-    return np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
+    repeats = hashes[1:][hashes[1:] == hashes[:-1]]
+    return repeats[run_offsets(repeats)[:-1]]
 
 
 def _sparse_rows(texts: pa.Array, known: HashIndex) -> Iterator[SparseRow]:
     for rows in text_slices(texts):
         text, feature, value = _feature_values(texts[rows], known)
         cuts = np.searchsorted(text, np.arange(1, rows.stop - rows.start))
+        feature, value = feature.astype(np.int32), value.astype(np.float32)
         yield from zip(np.split(feature, cuts), np.split(value, cuts), strict=True)
 
 
@@ -221,8 +225,9 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     owners, hashes = row_numbers(words.counts), words.hashes()
     kinds = [(owners, hashes)]
     for size in STEM_BYTES:
-        longer = words.ends - words.starts > size
-        kinds.append((owners[longer], mixed(words.hashes(size)[longer] + 1)))
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        stems = replace(words, starts=words.starts[longer], ends=words.starts[longer] + size)
+        kinds.append((owners[longer], mixed(stems.hashes() + 1)))
     for step in range(1, MAX_SKIPPED + 2):
         together = owners[:-step] == owners[step:]
         pairs = 3 * hashes[:-step] + hashes[step:] + min(step, 2)

@@ -42,11 +42,9 @@ class Words:
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         return strings_from(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
 
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its beginning, that is the same in every batch."""
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word that is the same in every batch."""
         sizes = self.ends - self.starts
-        if first_bytes:
-            sizes = np.minimum(sizes, first_bytes)
         padded = np.append(self.data, np.zeros(8, np.uint8))
         eight_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         sums = eight_at[self.starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
