@@ -19,6 +19,7 @@ from footfall.sources.parquet import (
     partition_folder,
     partition_values,
     reader,
+    unsorted_writes,
 )
 from footfall.sources.schema import EXPORT
 
@@ -28,8 +29,10 @@ UNDATED_SHARD = f"{SHARD_PREFIX}undated"
 # The shard in which a file lies.
 _SHARD_OF_FILE = rf"[/=]({SHARD_PREFIX}[0-9]{{8}}|{UNDATED_SHARD})/[^/]*$"
 
-# Where tasks would write more files than this on average, rows are first gathered by shard.
+# Rows are first gathered by shard only where tasks would on average write more files than this,
+# with fewer rows each than this. Shuffled events take about five times their size in Parquet.
 FILES_PER_TASK = 16
+ROWS_PER_FILE = 5_000
 
 # A stream works off a backlog in batches of this size, so a failure costs no more than one.
 STREAM_BATCH_BYTES = 100 * 1024**3
@@ -86,7 +89,8 @@ class ShardFolder:
     def add(self, export: DataFrame) -> None:
         """Store events as shards that the folder lacks so far. Each appears whole or not at all.
 
-        An export in order of delivery is nearly in order of date, and is copied without a shuffle.
+        Events go straight from the scan into their shards' files, without a shuffle or a sort,
+        unless that would make many tiny files.
         """
         sharded = export.select(*EXPORT.names, _shard_of_event().alias("shard"))
         if _is_scattered(sharded):
@@ -94,7 +98,8 @@ class ShardFolder:
         files = Files(self.spark)
         with files.work_folder(f"{self.path}/_staging") as name:
             staged = f"{self.path}/_staging/{name}/shards"
-            sharded.write.partitionBy("shard").parquet(staged)
+            with unsorted_writes(self.spark):
+                sharded.write.partitionBy("shard").parquet(staged)
             for shard in partition_values(self.spark, staged, "shard"):
                 files.move(partition_folder(staged, "shard", shard), f"{self.path}/{shard}")
 
@@ -141,10 +146,10 @@ def shard_inventory(shards: DataFrame) -> DataFrame:
 
 
 def _is_scattered(sharded: DataFrame) -> bool:
-    """Whether writing the rows as they lie would make too many files beyond one per shard."""
-    files = sharded.select(F.spark_partition_id().alias("task"), "shard").distinct()
+    """Whether writing the rows as they lie would make many tiny files beyond one per shard."""
+    files = sharded.groupBy(F.spark_partition_id().alias("task"), "shard").count()
     allowed = F.count_distinct("shard") + FILES_PER_TASK * F.count_distinct("task")
-    return files.agg(F.count("*") > allowed).first()[0]
+    return files.agg((F.count("*") > allowed) & (F.avg("count") < ROWS_PER_FILE)).first()[0]
 
 
 def _digits(day: date) -> str:

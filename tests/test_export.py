@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from footfall.audits.deliveries import SCREENED_EVENTS, screen_export
@@ -11,9 +12,10 @@ from footfall.marts.sessions import sessions
 from footfall.marts.staging import flatten_events
 from footfall.sources.export import ShardFolder, dated_between, read_export
 from footfall.sources.inputs import read_input
+from footfall.sources.parquet import OPEN_FILES_SETTING, unsorted_writes
 from footfall.sources.pseudonyms import write_pseudonymized
 from footfall.sources.schema import EXPORT, SchemaError
-from tests.compare import assert_rows, assert_same
+from tests.compare import assert_rows, assert_same, plan_of, settings
 from tests.shop import MARCH_1, data_files, unreadable
 
 
@@ -41,6 +43,36 @@ def test_a_scattered_export_is_gathered_into_few_files(spark, sample_data, targe
     assert len(data_files(target)) == shards.read_matching().select("shard").distinct().count()
 
 
+def test_mixed_dates_that_fill_their_files_are_not_shuffled_or_sorted(spark, target, monkeypatch):
+    day = F.date_add(F.lit(MARCH_1), (F.col("id") % 40).cast("int"))
+    columns = {field.name: F.lit(None).cast(field.dataType) for field in EXPORT}
+    columns |= {"event_date": F.date_format(day, "yyyyMMdd"), "event_timestamp": F.col("id")}
+    writes, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        writes.append((plan_of(writer._df), int(spark.conf.get(OPEN_FILES_SETTING))))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    shards = ShardFolder(spark, target)
+    shards.add(spark.range(400_000, numPartitions=2).withColumns(columns))
+
+    [(plan, open_files)] = writes
+    assert "Exchange" not in plan and open_files > 40
+    sizes = shards.read_matching().groupBy("shard").count()
+    assert_rows(sizes.select("count"), [[10_000]] * 40)
+
+
+def test_unsorted_writes_leave_the_session_as_it_was(spark):
+    with pytest.raises(OSError), unsorted_writes(spark):
+        raise OSError
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    with settings(spark, {OPEN_FILES_SETTING: "0"}):
+        with unsorted_writes(spark):
+            assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+        assert spark.conf.get(OPEN_FILES_SETTING, None) == "0"
+
+
 def test_a_pattern_selects_shards(shards):
     found = shards.read_matching("events_2024013?").select("shard").distinct()
     assert_rows(found, [["events_20240130"], ["events_20240131"]])
