@@ -10,6 +10,7 @@ from footfall.functions.nulls import all_present
 from footfall.functions.parameters import entries_by_key, int_parameter, repeats_parameter
 from footfall.marts.purchases import is_transaction
 from footfall.marts.staging import STAGED_PARAMETERS, dated_events
+from footfall.operators.repeats import split_repeats
 from footfall.sources.parquet import store
 from footfall.sources.schema import EXPORT, RAW_EVENT, require_fields
 
@@ -73,13 +74,17 @@ def distinct_events(export: DataFrame) -> DataFrame:
     """Each event once, in the export's own schema plus `last_received_at` and `copies`.
 
     There is no event id, so deliveries are the same event if all else but `received_at` is equal.
-    Whole rows are compared rather than hashes, which could collide.
+    Hashes only tell which events surely came once, and those are never shuffled. All others are
+    compared as whole rows, since hashes could collide. `export` is read three times.
     """
-    return export.groupBy(*RAW_EVENT.names).agg(
+    single, others = split_repeats(export.select(EXPORT.names), RAW_EVENT.names)
+    compared = others.groupBy(*RAW_EVENT.names).agg(
         F.min("received_at").alias("received_at"),
         F.max("received_at").alias("last_received_at"),
         F.count("*").alias("copies"),
     )
+    once = {"last_received_at": F.col("received_at"), "copies": F.lit(1).cast("long")}
+    return single.withColumns(once).unionByName(compared)
 
 
 def delay_profile(staged: DataFrame) -> DataFrame:

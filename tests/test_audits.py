@@ -1,7 +1,13 @@
 """Audits on cases worked out by hand."""
 
-from footfall.audits.queries import delivery_delays
+import pytest
+from pyspark.sql import functions as F
+
+from footfall.audits.deliveries import distinct_events
+from footfall.audits.queries import dedupe_events, delivery_delays
+from footfall.operators import repeats
 from footfall.plans.queries import trace_check_failures
+from footfall.sources.inputs import read_input
 from tests.compare import assert_rows
 from tests.shop import after, event, item, purchase, write_data_folder
 
@@ -13,6 +19,37 @@ def test_delays_add_up_to_the_share_delivered(spark, tmp_path):
     assert_rows(found, [(-1, 1, 0.0, 0.25), (0, 2, 0.0, 0.75), (3, 1, 8.0, 1.0)])
 
 
+def test_only_repeated_events_are_shuffled(spark, tmp_path):
+    events = [event(visitor=str(number)) for number in (*range(200), 0, 0, 1)]
+    export = read_input(spark, write_data_folder(tmp_path, event_export=events), "event_export")
+    # The export is one partition, so a row in any other has been through a shuffle.
+    found = distinct_events(export).select("copies", F.spark_partition_id() > 0)
+    assert_rows(found, [(1, False)] * 198 + [(2, True), (3, True)])
+
+
+@pytest.mark.parametrize("filter_words", [1, repeats.FILTER_WORDS])
+def test_events_that_hash_alike_are_compared_in_full(spark, tmp_path, monkeypatch, filter_words):
+    monkeypatch.setattr(repeats, "FILTER_WORDS", filter_words)
+    events = [
+        *(event(visitor="lists", items=items) for items in (None, [], [None])),
+        *(purchase("T1", revenue, visitor="zero") for revenue in (0.0, -0.0)),
+        *(purchase("T2", float(text), visitor="nan") for text in ("nan", "-nan")),
+        *(event(visitor=str(n % 150), received_at=after(days=n)) for n in range(250)),
+    ]
+    found = dedupe_events(spark, write_data_folder(tmp_path, event_export=events))
+    days_apart = F.datediff("last_received_at", "first_received_at")
+    assert_rows(
+        found.select("user_pseudo_id", "copies", days_apart),
+        [
+            *[("lists", 1, 0)] * 3,
+            ("zero", 2, 0),
+            ("nan", 2, 0),
+            *((str(n), 2, 150) for n in range(100)),
+            *((str(n), 1, 0) for n in range(100, 150)),
+        ],
+    )
+
+
 def test_failures_are_traced_to_their_visitors_and_orders(spark, tmp_path):
     nameless_lines = purchase("T1", items=[item("pan", item_name=None)] * 2)
     events = [event(), event(None, visitor="a"), event(visitor="b", event_date="?"), nameless_lines]
