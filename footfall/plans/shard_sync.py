@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.dates import parse_event_date
 from footfall.marts.catalog import DAILY_METRICS, MartStore
 from footfall.operators.calendar import dates_in
+from footfall.operators.repeats import split_repeats
 from footfall.plans.backfill import rebuild_dates
 from footfall.sources.export import ShardFolder, dated_between, read_export
 from footfall.sources.files import Files
@@ -15,6 +17,9 @@ from footfall.sources.schema import RAW_EVENT
 from footfall.sources.scratch import materialize, temporary_folder
 from footfall.threads import map_concurrently
 
+# A visitor's events of these ten minutes travel together, because they are alike and compress well.
+SLICE_MICROS = 10 * 60 * 1_000_000
+
 
 def sync_shards(
     spark: SparkSession, shards: str, delivery: str, first: date, target: str
@@ -49,13 +54,23 @@ def sync_shards(
 
 
 def _changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Compare whole events, counting repeats; when they were received doesn't matter."""
+    """Compare whole events, counting repeats; when they were received doesn't matter.
+
+    Only a side's repeats are combined before the shuffle. Trying that on all events would hold
+    them in memory and spill them, to save next to nothing.
+    """
     is_old, old, new = F.col("is_old"), F.col("old"), F.col("new")
     both = stored.withColumn("is_old", F.lit(True)).union(
         delivered.withColumn("is_old", F.lit(False))
     )
-    events = both.groupBy(*RAW_EVENT.names).agg(
-        F.count_if(is_old).alias("old"), F.count_if(~is_old).alias("new")
+    keys = [*RAW_EVENT.names, "is_old"]
+    single, others = split_repeats(both.select(keys), keys)
+    counted = single.withColumn("count", F.lit(1).cast("long")).union(others.groupBy(keys).count())
+    sliced = counted.withColumn("slice", F.floor(F.col("event_timestamp") / SLICE_MICROS))
+    gathered = sliced.repartition("user_pseudo_id", "slice")
+    events = gathered.groupBy(*RAW_EVENT.names, "slice").agg(
+        sum_or_zero(F.when(is_old, F.col("count"))).alias("old"),
+        sum_or_zero(F.when(~is_old, F.col("count"))).alias("new"),
     )
     kept = F.sum(F.least(old, new))
     status = F.when(F.sum(old) == 0, "new").when(F.bool_or(old != new), "changed")

@@ -30,7 +30,7 @@ from footfall.reports.dashboard import REPORTS, refresh_reports
 from footfall.reports.figures import purchase_funnel
 from footfall.sources.export import ShardFolder, read_export
 from footfall.sources.tables import MissingTableError
-from tests.compare import assert_rows, assert_same, frame
+from tests.compare import assert_rows, assert_same, frame, plan_of
 from tests.shop import (
     MARCH_1,
     after,
@@ -215,6 +215,15 @@ def test_a_stopped_sync_is_finished_and_opens_no_other_shard(
     assert_rows(spark.read.parquet(f"{marts.root}/reports/total_revenue"), [[42.0]])
 
 
+def test_a_sync_counts_repeats_and_does_not_buffer_events_before_their_shuffle(spark):
+    stored = [*[event()] * 3, purchase("T1", 5.0), event(items=[]), event(visitor=None)]
+    delivered = [*[event()] * 2, purchase("T1", 6.0), *[event(visitor=None)] * 3]
+    changes = shard_sync._changes(export_of(spark, stored), export_of(spark, delivered))
+    stages = plan_of(changes).partition("Union")[0].split("Exchange")
+    assert len(stages) == 3 and "Aggregate" not in stages[-1]
+    assert_rows(changes, [(MARCH_1, "changed", 3, 3, 3)])
+
+
 def test_audits_judge_the_marts_of_a_target(spark, after_next_run, tmp_path):
     export = write_export(tmp_path / "event_reexport.parquet", NEXT_EXPORT)
     root, before = after_next_run.root, data_files(after_next_run.root)
