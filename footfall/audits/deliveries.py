Write the tables of validate_export without sorting events

Symptom: validate_export held all events of a task in memory before writing them, and spilled them to disk once an input split was large.
Fix: A task keeps the accepted and the quarantined file open and writes each row as it is scanned, so nothing is left to spill. Stored rows and counts are the same.
Effect: at 1 GB of input CPU 613 -> 579 s, shuffle 0.00 -> 0.00 GB, spill 2.53 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 906 -> 34 MB; at 6 GB of input CPU 2124 -> 2040 s, shuffle 0.00 -> 0.00 GB, spill 18.27 -> 0.00 GB, read 4.42 -> 4.42 GB, longest task 56 -> 58 s, peak JVM execution memory of a task 1812 -> 34 MB; with hot keys, at 1 GB of input CPU 641 -> 608 s, shuffle 0.00 -> 0.00 GB, spill 2.57 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 906 -> 34 MB.

@@ -11,7 +11,7 @@ from footfall.functions.parameters import entries_by_key, int_parameter, repeats
 from footfall.marts.purchases import is_transaction
 from footfall.marts.staging import STAGED_PARAMETERS, dated_events
 from footfall.operators.repeats import split_repeats
-from footfall.sources.parquet import store
+from footfall.sources.parquet import store, unsorted_writes
 from footfall.sources.schema import EXPORT, RAW_EVENT, require_fields
 
 # The faults that stop a strict build or fail a check. The others only keep a row out of some marts.
@@ -38,15 +38,17 @@ def screen_export(export: DataFrame, target: str) -> DataFrame:
     """Split the export into accepted and quarantined rows, and count each day's faults.
 
     `export` must be read with the schema that its files have, so that it can be compared with the
-    declared one. It is scanned once. Every stored row carries the list of its `faults`, and the
-    counts are taken from those lists.
+    declared one. It is scanned once, and rows go straight into their table's file without a sort.
+    Every stored row carries the list of its `faults`, and the counts are taken from those lists.
     """
     require_fields(export.schema, EXPORT)
     names = [F.when(test, name).otherwise("") for name, test in faults().items()]
     found = F.array_remove(F.array(*names), "")
     verdict = F.when(_is_rejected(), "quarantined").otherwise("accepted")
     screened = export.withColumn("faults", found).withColumn("verdict", verdict)
-    return _fault_counts(store(screened, f"{target}/{SCREENED_EVENTS}", "verdict"))
+    with unsorted_writes(export.sparkSession):
+        stored = store(screened, f"{target}/{SCREENED_EVENTS}", "verdict")
+    return _fault_counts(stored)
 
 
 def parameter_usage(export: DataFrame) -> DataFrame:

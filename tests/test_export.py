@@ -16,7 +16,7 @@ from footfall.sources.parquet import OPEN_FILES_SETTING, unsorted_writes
 from footfall.sources.pseudonyms import write_pseudonymized
 from footfall.sources.schema import EXPORT, SchemaError
 from tests.compare import assert_rows, assert_same, plan_of, settings
-from tests.shop import MARCH_1, data_files, unreadable
+from tests.shop import MARCH_1, data_files, event, export_of, unreadable
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +105,33 @@ def test_screening_loses_nothing_and_accepts_what_a_strict_build_does(spark, exp
     assert sessions(flatten_events(accepted, strict=True), strict=True).collect()
 
 
+def test_screening_keeps_both_tables_open_instead_of_sorting(spark, export, target, monkeypatch):
+    writes, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        writes.append((plan_of(writer._df), int(spark.conf.get(OPEN_FILES_SETTING))))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    spark.conf.unset(OPEN_FILES_SETTING)
+    screen_export(export, target)
+
+    [(plan, open_files)] = writes
+    # A task sorts its remaining rows as soon as it has reached the limit of open files.
+    assert "Exchange" not in plan and "Sort" not in plan and open_files > 2
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_screening_stores_alternating_null_and_repeated_rows_by_verdict(spark, target):
+    events = [event(), event(None), event(visitor=None, event_params=None), event(event_date="")]
+    counts = screen_export(export_of(spark, events * 2).coalesce(1), target)
+    assert_rows(counts, [(MARCH_1, 8, 2, 2, 0, 2, 2, 0, 4)])
+    stored = spark.read.parquet(f"{target}/{SCREENED_EVENTS}").select("verdict", "faults")
+    accepted = [("accepted", []), ("accepted", ["no_visitor", "no_session"])]
+    quarantined = [("quarantined", ["no_name"]), ("quarantined", ["bad_date"])]
+    assert_rows(stored, (accepted + quarantined) * 2)
+
+
 def test_screening_names_every_missing_or_mistyped_field(export, target):
     changed = export.withColumns(
         {"event_timestamp": F.lit("noon"), "geo": F.col("geo").dropFields("city")}
