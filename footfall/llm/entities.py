Shuffle only texts that may hold personal data in texts_with_surrogates

Symptom: texts_with_surrogates shuffled 1.13 times its input, although most documents come out unchanged.
Evidence: On 0.51 GB, 568 of the 576 MB shuffled were the texts of all 256,410 documents, on their way to the join with their edits.
Fix: A quick per-row test that every text with a mention passes picks the documents to search and join; the others go straight to the output. This takes a third scan and no broadcast, and results are the same.
Effect: at 0.6 GB of input CPU 443 -> 382 s, shuffle 0.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2456 -> 1480 s, shuffle 7.02 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 18.13 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 101 -> 102 MB; with hot keys, at 0.6 GB of input CPU 267 -> 244 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -1,5 +1,6 @@
 """Finding personal data in text with Spark's regular expressions."""
 
+import string
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -58,7 +59,7 @@ class Form(NamedTuple):
     context: str = ""
 
 
-# Where several forms fit at one place, the first wins.
+# Where several forms fit at one place, the first wins. Each form needs an entry in `CLUES`.
 IDENTIFIERS = (
     Form(
         "email",
@@ -99,6 +100,38 @@ NAMES = (
     Form("surname", r"\p{Lu}[\p{LC}']+?", tail=f"(?:{'|'.join(GENDERED_ENDINGS)})?"),
 )
 
+# Every text with a mention holds one of these clues, and no other text is searched for mentions.
+# They are grouped by the characters with which they start.
+CLUES = {
+    r"\p{Lu}": {
+        "name": rf"(?=.\p{{Ll}}++\.? \p{{Lu}})(?:(?:{'|'.join(HONORIFICS)})\.?|{_GIVEN_NAME}) ",
+        "access key": "A[KS]IA[A-Z0-9]{16}",
+    },
+    string.digits: {
+        "ip address": r"\d(?:\.\d{1,3}){3}",
+        "iban": r"(?<=[A-Z]{2})\d\d ?[A-Z\d]{4} ?[A-Z\d]{4}",
+        "card": r"\d{4}(?:[ -]?\d){9}",
+        "national id": r"\d{3}-\d{2}-\d{4}",
+        "phone": r"(?<!\d)\d{3}[ .-]\d{4}",
+    },
+    r"@:=+_\-": {
+        "email": rf"@(?:{_LABEL}\.){{1,9}}\p{{LC}}{{2}}",
+        "ipv6 address": rf"{_HEX_GROUP}{{7}}|:{_HEX_GROUP}",
+        "mac address": rf"(?:[:-]{_HEX_PAIR}){{5}}",
+        "international phone": r"\+\d[\d ().-]{5}",
+        "token": r"[_-](?<=gh[opsu]_|sk-|xox[bp]-)[\w-]{20}",
+        "secret": r"""[:=](?= ?["']?[\w+/-]{16})(?<=(?i:key|token|secret|password)["']? ?[:=])""",
+    },
+}
+
+
+def has_clue(text: Column) -> Column:
+    """A quick test that every text with a mention passes, and few others do; never null."""
+    clue = "|".join(f"(?=[{start}])(?:{'|'.join(own.values())})" for start, own in CLUES.items())
+    # Passing over whole runs of other characters is quicker than trying a clue at every place.
+    without_clue = rf"^(?:[^{''.join(CLUES)}]+|(?!{clue}).)*+\z"
+    return text.isNotNull() & ~text.rlike(without_clue)
+
 
 def name_words(text: Column) -> Column:
     """The distinct words of the names that follow a form of address or start with a given name."""

@@ -40,8 +40,15 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     `surrogates`, a list of `kind` and `text` in order of appearance, is added or replaced; other
     columns stay. A text without personal data, or a null one, is unchanged and has an empty list.
     Ids may be null or repeated. The entities found are kept in the session's checkpoint folder.
+
+    Only documents with a clue to personal data are searched and shuffled. `documents` is read
+    three times and must give the same result each time.
     """
-    mentions = materialize(_mentions(documents))
+    has_clue = entities.has_clue(F.col("text"))
+    candidates = documents.where(has_clue)
+    unchanged = documents.where(~has_clue).withColumn("surrogates", F.array())
+
+    mentions = materialize(_mentions(candidates))
     chosen = assign_surrogates(mentions.select("kind", "identity").distinct(), key)
     written = F.concat("lead", _in_layout(F.col("surrogate"), F.col("body")), "tail")
     replacement = F.struct("position", "kind", written.alias("text"))
@@ -51,14 +58,14 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
         F.collect_set("name").alias("names"),
     )
 
-    joined, found = look_up(documents, document_key(), changes)
+    joined, found = look_up(candidates, document_key(), changes)
     replacements = F.col(found)["replacements"]
     between = F.split("text", entities.mention_pattern(F.col(found)["names"]))
     parts = F.zip_with(between, replacements, lambda kept, new: F.concat_ws("", kept, new["text"]))
     listed = F.transform(replacements, lambda new: new.dropFields("position"))
     text = F.when(replacements.isNull(), F.col("text")).otherwise(F.array_join(parts, ""))
     changed = {"text": text, "surrogates": F.coalesce(listed, F.array())}
-    return joined.withColumns(changed).drop(found)
+    return joined.withColumns(changed).drop(found).union(unchanged)
 
 
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
